@@ -1,0 +1,75 @@
+"""Small metadata files and folder names, on any file system that Spark can write to."""
+
+from __future__ import annotations
+
+import json
+import uuid
+from typing import Any
+
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+from routebook.functions.columns import ColumnOrName
+
+
+def folder_name(text: ColumnOrName) -> Column:
+    """Text in a form that can name a partition folder on machines with any locale."""
+    return F.url_encode(text)
+
+
+class Folder:
+    """A folder on one of the session's Hadoop file systems."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._new_path(path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @property
+    def location(self) -> str:
+        """The folder's full path, with its scheme, as Spark reports the paths of files."""
+        return self._files.makeQualified(self._path).toString()
+
+    def names(self) -> list[str]:
+        """The names of the folder's files and folders; none if it does not exist."""
+        if not self._files.exists(self._path):
+            return []
+        return [status.getPath().getName() for status in self._files.listStatus(self._path)]
+
+    def read(self, name: str) -> bytes:
+        """The content of a small file."""
+        stream = self._files.open(self._new_path(self._path, name))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def create(self, name: str, content: bytes) -> None:
+        """Make a small file appear whole or not at all. An existing file is never replaced."""
+        draft = self._new_path(self._path, f"{uuid.uuid4().hex}.draft")
+        final = self._new_path(self._path, name)
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(bytearray(content))
+        finally:
+            stream.close()
+        if self._files.exists(final) or not self._files.rename(draft, final):
+            raise FileExistsError(f"another writer has already made {final.toString()}")
+
+
+class Journal:
+    """A folder of numbered JSON documents, of which the latest counts."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._folder = Folder(spark, path)
+
+    def latest(self) -> tuple[int, Any]:
+        """The latest document with its number, or ``(0, None)`` before the first."""
+        name = max((name for name in self._folder.names() if name.endswith(".json")), default=None)
+        if name is None:
+            return 0, None
+        return int(name.removesuffix(".json")), json.loads(self._folder.read(name))
+
+    def publish(self, number: int, document: Any) -> None:
+        """Add the document ``number``, or fail if another writer got there first."""
+        self._folder.create(f"{number:012d}.json", json.dumps(document).encode())
