@@ -73,3 +73,7 @@ class Journal:
     def publish(self, number: int, document: Any) -> None:
         """Add the document ``number``, or fail if another writer got there first."""
         self._folder.create(f"{number:012d}.json", json.dumps(document).encode())
+
+    def append(self, document: Any) -> None:
+        """Add a document after the latest."""
+        self.publish(self.latest()[0] + 1, document)
