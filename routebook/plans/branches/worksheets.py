@@ -68,9 +68,9 @@ def branch_worksheets(
     return run_branches(tables.csv_files, tables.workbook_files, run, output_folder(spark, output_dir)).worksheets
 
 
-def run_branch_folders(spark: SparkSession, root: str, run: Run, output_dir: str) -> BranchRun:
-    """``run_branches`` for a folder that holds one folder of raw files per branch."""
-    return run_branches(*read_branch_folders(spark, root), run, output_dir)
+def worksheets_from_branch_folders(spark: SparkSession, data_dir: str, *, run: Run, output_dir: str) -> DataFrame:
+    """Run the daily job for a folder that holds each branch's raw files, and return the branches' statuses."""
+    return run_branches(*read_branch_folders(spark, data_dir), run, output_dir).statuses
 
 
 def run_branches(csv_files: DataFrame, workbook_files: DataFrame, run: Run, output_dir: str) -> BranchRun:

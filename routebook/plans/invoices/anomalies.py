@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from routebook.functions.dates import day_of
-from routebook.functions.quantities import is_order
+from routebook.functions.dates import day_of, timestamp
+from routebook.functions.quantities import is_order, is_sale
 from routebook.operators.asof import latest_at_or_before
 from routebook.operators.keyed import lookup
 from routebook.operators.ranking import running_totals
 from routebook.operators.schedule import with_customer
-from routebook.run import LOOKBACK_DAYS
+from routebook.run import DEFAULT_RUN, LOOKBACK_DAYS, Run
 from routebook.sources.tables import Tables
 from routebook.workspace import materialize
 
@@ -44,6 +44,44 @@ def reversed_sales(spark: SparkSession, data_dir: str, *, within_days: int = LOO
     )
 
 
+def misdated_invoices(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run: Run = DEFAULT_RUN,
+    max_days_ahead: int = 14,
+    max_days_late: int = 60,
+) -> DataFrame:
+    """Invoices whose date cannot be right given when they arrived, with the date that was probably meant.
+
+    The ``cause`` is ``wrong_year`` if the same day in another year fits the arrival. Otherwise it is
+    ``placeholder``, and the date of arrival is suggested. ``hides_misses`` marks a sale dated after the
+    run: the lookback has no upper limit, so its customer cannot be reported as missed until then.
+    """
+    day, arrival = day_of("invoice_ts"), day_of("received_ts")
+
+    def fits(date: Column) -> Column:
+        return F.datediff(arrival, date).between(-max_days_ahead, max_days_late)
+
+    in_other_years = (F.add_months(day, (F.year(arrival) - F.year(day) + shift) * 12) for shift in (0, -1, 1))
+    meant = F.coalesce(*(F.when(fits(date), date) for date in in_other_years))
+    hides_misses = F.col("customer_id").isNotNull() & is_sale() & (F.col("invoice_ts") > timestamp(run.time))
+    return (
+        Tables(spark, data_dir)
+        .invoices.where(~fits(day))
+        .select(
+            "seq",
+            "customer_id",
+            "invoice_no",
+            "invoice_ts",
+            "received_ts",
+            F.when(meant.isNotNull(), "wrong_year").otherwise("placeholder").alias("cause"),
+            F.coalesce(meant, arrival).alias("suggested_day"),
+            hides_misses.alias("hides_misses"),
+        )
+    )
+
+
 def quantity_outliers(spark: SparkSession, data_dir: str, *, min_orders: int = 8, factor: float = 20) -> DataFrame:
     """Orders so far above the customer's usual one that the quantity is probably a typing error.
 

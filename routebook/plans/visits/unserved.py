@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from routebook.functions.dates import cycle_start
 from routebook.operators.keyed import lookup
+from routebook.operators.schedule import with_region
 from routebook.operators.visits import customer_timeline
 from routebook.plans.visits.log import answered_visits
 from routebook.run import DEFAULT_RUN, Run
@@ -79,6 +80,30 @@ def abandoned_routes(
     )
 
 
+def standstill_days(
+    spark: SparkSession, data_dir: str, *, run: Run = DEFAULT_RUN, below: float = 0.5
+) -> DataFrame:
+    """Days on which a whole region hardly worked, such as holidays, and whose misses are nobody's fault.
+
+    The daily job knows no holidays, so they are found in the data: a day is listed when its share of
+    served or surveyed visits is less than ``below`` times that of the region's median day.
+    """
+    tables = Tables(spark, data_dir)
+    routes = (
+        answered_visits(tables, run.history)
+        .groupBy("territory", "visit_day")
+        .agg(F.count("*").alias("visits"), F.count_if(F.col("served") | F.col("surveyed")).alias("worked_visits"))
+    )
+    return (
+        with_region(routes, tables.territories)
+        .groupBy("region", "visit_day")
+        .agg(F.sum("visits").alias("visits"), F.sum("worked_visits").alias("worked_visits"))
+        .withColumn("worked_share", F.col("worked_visits") / F.col("visits"))
+        .withColumn("usual_share", F.median("worked_share").over(Window.partitionBy("region")))
+        .where(F.col("worked_share") < F.col("usual_share") * below)
+    )
+
+
 def lost_cases_estimate(
     spark: SparkSession, data_dir: str, *, run: Run = DEFAULT_RUN, recent_orders: int = 3
 ) -> DataFrame:

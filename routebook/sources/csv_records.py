@@ -2,7 +2,7 @@
 
 Spark's CSV reader takes one header for all the files of a scan and does not number records, so it
 cannot bind columns per file or tell a branch where a fault is. The expressions here do both, and
-run in the JVM without a shuffle.
+run in the JVM.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routebook.functions.text import known_text
-from routebook.sources.files import files_of
+from routebook.sources.files import files_to_parse
 from routebook.sources.layouts import Layout, typed_value
 
 # A field may open with a quoted part, in which a quote is doubled. Everywhere else a quote, and a CR
@@ -30,7 +30,7 @@ def checked_records(csv_files: DataFrame, layout: Layout) -> DataFrame:
     ``missing_column``, ``extra_fields`` and ``bad_value``; ``column_name`` and ``raw_value`` point
     to the first faulty column. Missing markers and absent trailing fields are null and no fault.
     """
-    records = _split_records(files_of(csv_files, layout), layout)
+    records = _split_records(files_to_parse(csv_files, layout), layout)
     texts = records.withColumns(
         {
             f"{field.name}_text": known_text(_unquote(F.get("fields", F.col("places")[index])))

@@ -42,6 +42,17 @@ def files_of(files: DataFrame, layout: Layout) -> DataFrame:
     return files.where(is_named_as([layout])).withColumn("branch", branch_of())
 
 
+def files_to_parse(files: DataFrame, layout: Layout) -> DataFrame:
+    """``files_of``, dealt over all cores if the scan alone would leave some of them idle.
+
+    Spark sizes a scan's tasks by compressed bytes, which says little about the work of parsing. A
+    table that is large enough to occupy the cluster is not shuffled.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    chosen = files_of(files, layout)
+    return chosen if files.rdd.getNumPartitions() >= cores else chosen.repartition(cores, "branch")
+
+
 def accepted(checked: DataFrame) -> DataFrame:
     """The checked records that have no problem, without the columns that would describe one."""
     return checked.where(F.col("problem").isNull()).drop("file_path", "problem", "column_name", "raw_value")

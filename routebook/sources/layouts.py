@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,6 +32,11 @@ class Layout:
         """The names of the loaded columns."""
         return [field.name for field in self.fields]
 
+    def with_type(self, name: str, value_type: str) -> Layout:
+        """This layout with another type for one column."""
+        fields = (replace(field, type=value_type) if field.name == name else field for field in self.fields)
+        return replace(self, fields=tuple(fields))
+
 
 STOPS = Layout(
     "stops",

@@ -7,33 +7,62 @@ from dataclasses import astuple
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from routebook.functions.text import known_text
 from routebook.shipping import ship_with_tasks
-from routebook.sources.files import branch_of, files_of
+from routebook.sources.files import branch_of, files_to_parse
 from routebook.sources.layouts import Layout
 from routebook.sources.xlsx import DAMAGE, first_sheet
 
 ship_with_tasks(__name__)
 
+_ARROW_TYPES = {"string": pa.string(), "timestamp_ntz": pa.timestamp("us")}
+
 
 def checked_rows(workbook_files: DataFrame, layout: Layout) -> DataFrame:
-    """Every non-empty sheet row below the header in the layout's workbooks, with its typed values.
+    """The ``sheet_rows`` of every branch's workbook of one layout, each with its ``branch``."""
+    return sheet_rows(files_to_parse(workbook_files, layout), layout).select(branch_of().alias("branch"), "*")
+
+
+def sheet_rows(workbooks: DataFrame, layout: Layout) -> DataFrame:
+    """Every non-empty row below the header on each workbook's first sheet, with its typed values.
 
     ``record_no`` is the row's number in the sheet. Empty cells and missing markers are null, and so is
     a text cell in a date column. A workbook that cannot be used gives one row with ``record_no`` 0 and
     the ``problem`` ``unreadable_file`` or ``missing_column``, the latter with its ``column_name``.
     """
-    values = ", ".join(f"{field.name} {field.type}" for field in layout.fields)
-    faults = "problem string, column_name string, raw_value string"
-    schema = StructType.fromDDL(f"file_path string, record_no int, {values}, {faults}")
-    read = partial(_read_workbooks, fields=list(map(astuple, layout.fields)), schema=to_arrow_schema(schema))
-    rows = files_of(workbook_files, layout).select("file_path", "file_bytes").mapInArrow(read, schema)
-    texts = {field.name: known_text(field.name) for field in layout.fields if field.type == "string"}
-    return rows.withColumns(texts).select(branch_of().alias("branch"), "*")
+    schema = pa.schema(
+        [
+            ("file_path", pa.string()),
+            ("record_no", pa.int32()),
+            *((field.name, _ARROW_TYPES[field.type]) for field in layout.fields),
+            *((name, pa.string()) for name in ("problem", "column_name", "raw_value")),
+        ]
+    )
+    read = partial(_read_workbooks, fields=list(map(astuple, layout.fields)), schema=schema)
+    rows = workbooks.select("file_path", "file_bytes").mapInArrow(
+        read, from_arrow_schema(schema, prefer_timestamp_ntz=True)
+    )
+    return rows.withColumns({field.name: known_text(field.name) for field in layout.fields if field.type == "string"})
+
+
+def sheet_headers(content: Column) -> Column:
+    """The texts in row 1 of a workbook's first sheet, from left to right; null if it cannot be opened."""
+
+    def headers(workbooks: pa.Array) -> pa.Array:
+        return pa.array(map(_headers, workbooks.to_pylist()), pa.list_(pa.string()))
+
+    return F.arrow_udf(headers, "array<string>")(content)
+
+
+def _headers(content: bytes) -> list[str] | None:
+    try:
+        return [cell.text for _, cell in sorted(first_sheet(content).get(1, {}).items())]
+    except DAMAGE:
+        return None
 
 
 def _read_workbooks(

@@ -44,8 +44,8 @@ def file_intake_feed(csv_files: DataFrame, output_dir: str) -> Feed:
     totals = StoredTable(spark, f"{folder}/daily_totals", TOTALS_SCHEMA, "year")
     quarantine = open_quarantine(spark, folder)
 
-    def apply(checked: DataFrame, label: str) -> None:
-        checked = materialize(checked)
+    def apply(files: DataFrame, label: str) -> None:
+        checked = materialize(checked_records(files, INVOICES))
         invoices = accepted(checked).withColumn("invoice_day", day_of("invoice_ts"))
         daily = invoices.groupBy("branch", "invoice_day").agg(
             F.count("*").alias("invoices"),
@@ -56,7 +56,7 @@ def file_intake_feed(csv_files: DataFrame, output_dir: str) -> Feed:
         quarantine.commit(rejected(checked), label=label)
         totals.commit(daily.withColumn("year", F.year("invoice_day")), label=label)
 
-    return Feed(folder, checked_records(csv_files, INVOICES), apply, lambda: totals.read().drop("year"))
+    return Feed(folder, csv_files, apply, lambda: totals.read().drop("year"))
 
 
 def stream_invoice_dedup(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
