@@ -14,6 +14,7 @@ from routebook.workspace import materialize
 _FORM_PREFIX = r"(?i)\A\s*other\s*:"
 _CLAUSE_END = r"[.,;:!?\r\n]+"
 _WORD = r"[\p{L}\p{M}\p{N}][\p{L}\p{M}\p{N}']*"
+_ARTICLES = ("a", "an", "the")
 _LONGEST_PHRASE = 6
 
 
@@ -63,9 +64,9 @@ def _plain_words(text: Column) -> Column:
 def _place_clauses(clauses: DataFrame, min_uses: int) -> DataFrame:
     """Give each clause the ``theme`` that it belongs to, if any of its phrases recurs.
 
-    A clause shares out its vote among its phrases, favouring the frequent and the long, and then joins
-    the one that got the most votes overall. A phrase that merely accompanies many different reasons,
-    such as the person who gave them, gets a small share of each vote and so attracts no clauses.
+    A clause gives a whole vote to its best phrase, by frequency and length, and part of a vote to each
+    other one. It then joins the phrase that got the most votes overall. A phrase that merely accompanies
+    many different reasons, such as the person who gave them, gets only parts and attracts no clauses.
     """
     clauses = clauses.withColumn("clause_id", F.sha2("clause", 256))
     word_count = F.size("words")
@@ -75,6 +76,7 @@ def _place_clauses(clauses: DataFrame, min_uses: int) -> DataFrame:
         clauses.withColumn("words", F.split("clause", " "))
         .withColumn("length", F.explode(lengths))
         .withColumn("start", F.explode(F.sequence(F.lit(1), word_count - F.col("length") + 1)))
+        .where(~F.element_at("words", F.col("start")).isin(*_ARTICLES))
         .select("clause_id", "uses", "length", phrase.alias("theme"))
         .distinct()
     )
@@ -82,7 +84,7 @@ def _place_clauses(clauses: DataFrame, min_uses: int) -> DataFrame:
 
     # Votes are whole millionths, so that their sums do not depend on the order of rows.
     merit = F.col("support") * F.col("length") * F.col("length")
-    vote = F.floor(merit / F.sum(merit).over(Window.partitionBy("clause_id")) * F.col("uses") * 1e6)
+    vote = F.floor(merit / F.max(merit).over(Window.partitionBy("clause_id")) * F.col("uses") * 1e6)
     ballots = materialize(lookup(phrases, recurring, ["theme"], "inner").select("clause_id", "theme", vote.alias("vote")))
     tally = ballots.groupBy("theme").agg(F.sum("vote").alias("votes"))
     themes = (

@@ -31,10 +31,11 @@ HEADERS = {
     "outcome": "Survey Results",
 }
 
-# Spark's defaults would escape quotes with a backslash and trim white space.
+# Spark's defaults would escape quotes with a backslash, trim white space and lose NUL characters.
 _DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

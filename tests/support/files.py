@@ -114,7 +114,7 @@ def read_exports(files: Iterable[tuple[str, str]], layout: Layout) -> tuple[list
         branch, _, name = path.partition("/")
         if name != layout.file_name:
             continue
-        header, *records = _records(text.removeprefix("﻿")) or [None]
+        header, *records = _records(text.removeprefix("\ufeff")) or [None]
         absent = [field.header for field in layout.fields if field.required and field.header not in (header or [])]
         if absent:
             faults.append((path, 0, *(("missing_column", absent[0]) if header else ("empty_file", None)), None))
@@ -133,6 +133,7 @@ def read_exports(files: Iterable[tuple[str, str]], layout: Layout) -> tuple[list
 
 
 def _records(text: str) -> list[list[str]]:
+    csv.field_size_limit(2**30)
     return [record for record in csv.reader(io.StringIO(text, newline="")) if record]
 
 
