@@ -9,12 +9,17 @@ from typing import Any
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from routebook.functions.columns import ColumnOrName
+from routebook.functions.columns import ColumnOrName, column
 
 
 def folder_name(text: ColumnOrName) -> Column:
-    """Text in a form that can name a partition folder on machines with any locale."""
-    return F.url_encode(text)
+    """Text in a form that can name a folder under any locale and limit on length.
+
+    A short, plain name stays as it is. Any other is abridged, and a hash of it keeps it distinct.
+    """
+    is_plain = column(text).rlike(r"\A[\w ,.-]{1,100}\z")
+    abridged = F.left(F.regexp_replace(text, r"\W+", "_"), F.lit(80))
+    return F.when(is_plain, column(text)).otherwise(F.concat(abridged, F.lit("~"), F.hex(F.xxhash64(text))))
 
 
 class Folder:
