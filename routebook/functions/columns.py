@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,3 +15,8 @@ def column(value: ColumnOrName) -> Column:
     if isinstance(value, Column):
         return value
     return F.col("`" + value.replace("`", "``") + "`")
+
+
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """Each column under its key as its name."""
+    return [value.alias(name) for name, value in columns.items()]

@@ -24,7 +24,7 @@ def timestamp(value: date | datetime) -> Column:
 
 def days(count: Column | int) -> Column:
     """An interval of ``count`` times 24 hours."""
-    return F.make_dt_interval(F.lit(count))
+    return F.expr("INTERVAL 24 HOURS") * count
 
 
 def day_of(moment: ColumnOrName) -> Column:
@@ -44,7 +44,7 @@ def is_midnight(moment: ColumnOrName) -> Column:
 
 def hour_start(moment: ColumnOrName) -> Column:
     """A timestamp cut to the hour."""
-    return midnight(moment) + F.make_dt_interval(F.lit(0), F.hour(moment))
+    return midnight(moment) + F.expr("INTERVAL 1 HOUR") * F.hour(moment)
 
 
 def week_start(moment: ColumnOrName) -> Column:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,9 +53,3 @@ def outcome_kind(verdict: Column, lookback_days: int) -> Column:
 def kind_counts() -> list[Column]:
     """Aggregates over a ``kind`` column: ``due``, and one count per kind that add up to it."""
     return [F.count("*").alias("due"), *(F.count_if(F.col("kind") == kind).alias(kind) for kind in KINDS)]
-
-
-def findings(rules: Mapping[str, Column]) -> Column:
-    """A ``finding`` column that repeats a row once for each named rule that holds for it."""
-    names = F.array(*(F.when(holds, name) for name, holds in rules.items()))
-    return F.explode(F.array_compact(names)).alias("finding")

@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from routebook.functions.dates import CYCLE_DAYS, cycle_start
+from routebook.functions.columns import named
+from routebook.functions.dates import CYCLE_DAYS, cycle_start, day_of, is_midnight
+from routebook.functions.daysets import bit_at
+from routebook.functions.quantities import is_sale
+from routebook.functions.slots import SLOT
 from routebook.functions.text import clean_reason
 from routebook.models.linear import LinearModel, fit_logistic
-from routebook.operators.visits import customer_days, customer_timeline, planned_visits
+from routebook.operators.keyed import stack
+from routebook.operators.visits import customer_timeline, visit_days
 from routebook.run import DEFAULT_RUN, Run
 from routebook.sources.tables import Tables
 from routebook.workspace import materialize, output_folder
@@ -38,52 +43,57 @@ def lapse_risk_model(
 
 def _buyers_by_cycle(tables: Tables, run: Run) -> DataFrame:
     """One row per customer and cycle in which it bought: what was known at the cycle's end, and the label."""
-    period = run.closed_cycles
-    days = customer_days(
-        planned_visits(tables.stops, tables.calendar, period), tables.invoices.where(period.holds("invoice_ts"))
-    )
-    # Within a cycle, a set of days is a bit mask whose lowest bit is the cycle's first day.
-    day_bit = F.expr("shiftleft(1, datediff(visit_day, cycle))")
-    bought, unserved = F.col("sales") > 0, F.col("planned") & ~F.col("served")
-    cycles = (
-        days.withColumn("cycle", cycle_start("visit_day", run.history_start))
-        .groupBy("customer_id", "cycle")
-        .agg(
-            F.count_if(bought).alias("sale_days"),
-            F.count_if("planned").alias("visits"),
-            F.max(F.when(bought, F.datediff("visit_day", "cycle"))).alias("last_sale"),
-            F.bit_or(F.when(unserved, day_bit).otherwise(0)).alias("unserved_days"),
-        )
-        .where(F.col("sale_days") > 0)
-    )
-    reasons = (
-        tables.surveys.where(period.holds("survey_ts"))
-        .groupBy("customer_id", cycle_start("survey_ts", run.history_start).alias("cycle"))
-        .agg(
-            F.count("*").alias("surveys"),
-            F.count_if(clean_reason("reason").isin(*PARTING_REASONS)).alias("parting_reasons"),
-        )
-    )
+    cycles = _activity_by_cycle(tables, run).where(F.col("sold") != 0)
+    last_sale = F.floor(F.log2(F.col("sold") + 0.5)).cast("int")
+    sale_days, visits = F.bit_count("sold"), F.bit_count("planned")
+    unserved = F.col("planned").bitwiseAND(F.bitwise_not("served"))
 
     timeline = customer_timeline("cycle")
     so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cycles_known = F.datediff("cycle", F.min("cycle").over(so_far)) / CYCLE_DAYS + 1
-    sale_days_per_cycle = F.sum("sale_days").over(so_far) / cycles_known
-    quiet_share = (CYCLE_DAYS - 1 - F.col("last_sale")) / CYCLE_DAYS
+    sale_days_per_cycle = F.sum(sale_days).over(so_far) / cycles_known
+    quiet_share = (CYCLE_DAYS - 1 - last_sale) / CYCLE_DAYS
     features = {
-        "log_sale_days": F.log("sale_days"),
+        "log_sale_days": F.log(sale_days),
         "log_usual_sale_days": F.log(sale_days_per_cycle),
         "quiet_share": quiet_share,
         "log_sales_overdue": F.log1p(quiet_share * sale_days_per_cycle),
-        "unscheduled": (F.col("visits") == 0).cast("int"),
-        "unserved_share": F.bit_count("unserved_days") / (F.col("visits") + 1),
-        "log_unserved_since_sale": F.log1p(F.bit_count(F.expr("shiftright(unserved_days, last_sale + 1)"))),
+        "unscheduled": (visits == 0).cast("int"),
+        "unserved_share": F.bit_count(unserved) / (visits + 1),
+        "log_unserved_since_sale": F.log1p(F.bit_count(unserved.bitwiseAND(-bit_at(last_sale + 1)))),
         "log_surveys": F.log1p("surveys"),
         "log_parting_reasons": F.log1p("parting_reasons"),
     }
     lapsed = ~F.lead("cycle").over(timeline).eqNullSafe(F.date_add("cycle", CYCLE_DAYS))
+    return cycles.select("customer_id", "cycle", *named({"lapsed": lapsed, **features}))
+
+
+def _activity_by_cycle(tables: Tables, run: Run) -> DataFrame:
+    """Per customer and closed cycle, its surveys and the days that were ``planned``, ``served`` and ``sold``.
+
+    Each set of days is a word whose lowest bit is the cycle's first day.
+    """
+    stops, invoices, surveys, calendar = tables.open("stops", "invoices", "surveys", "route_calendar")
+    period = run.closed_cycles
+    facts = stack(
+        stops.join(visit_days(calendar, period), list(SLOT)).select(
+            "customer_id", F.col("visit_day").alias("day"), F.lit(True).alias("planned")
+        ),
+        invoices.where(period.holds("invoice_ts")).select(
+            "customer_id", *named({"day": day_of("invoice_ts"), "served": is_midnight("invoice_ts"), "sold": is_sale()})
+        ),
+        surveys.where(period.holds("survey_ts")).select(
+            "customer_id", day_of("survey_ts").alias("day"), "survey_ts", clean_reason("reason").alias("reason")
+        ),
+    )
+    day_bit = bit_at(F.datediff("day", "cycle"))
     return (
-        cycles.join(reasons, ["customer_id", "cycle"], "left")
-        .fillna({"surveys": 0, "parting_reasons": 0})
-        .select("customer_id", "cycle", lapsed.alias("lapsed"), *(f.alias(name) for name, f in features.items()))
+        facts.where(F.col("customer_id").isNotNull())
+        .withColumn("cycle", cycle_start("day", run.history_start))
+        .groupBy("customer_id", "cycle")
+        .agg(
+            *(F.bit_or(F.when(F.col(name), day_bit).otherwise(0)).alias(name) for name in ("planned", "served", "sold")),
+            F.count("survey_ts").alias("surveys"),
+            F.count_if(F.col("reason").isin(*PARTING_REASONS)).alias("parting_reasons"),
+        )
     )

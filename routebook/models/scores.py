@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routebook.models.effects import adjusted_means
-from routebook.plans.visits.log import answered_visits
+from routebook.plans.visits.log import past_visits
 from routebook.run import DEFAULT_RUN, Run
 from routebook.sources.tables import Tables
 
@@ -21,7 +21,7 @@ def adjusted_territory_scores(
     pulls territories with few visits towards the overall share.
     """
     cells = (
-        answered_visits(Tables(spark, data_dir), run.history)
+        past_visits(Tables(spark, data_dir), run)
         .groupBy("territory", "visit_day", "channel")
         .agg(F.count("*").alias("count"), F.count_if(~F.col("served")).alias("total"))
     )

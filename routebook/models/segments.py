@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routebook.functions.quantities import is_order
-from routebook.plans.visits.log import answered_visits
+from routebook.plans.visits.log import past_visits
 from routebook.run import DEFAULT_RUN, Run
 from routebook.sinks.folders import Journal
 from routebook.sources.tables import Tables
@@ -63,7 +63,7 @@ def customer_segments(
         "log_cases": F.log1p(mean_order),
     }
     customers = materialize(
-        answered_visits(Tables(spark, data_dir), run.history)
+        past_visits(Tables(spark, data_dir), run)
         .groupBy("customer_id")
         .agg(*(feature.alias(name) for name, feature in features.items()))
     )

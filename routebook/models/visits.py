@@ -11,11 +11,12 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from routebook.functions.columns import named
 from routebook.functions.dates import CYCLE_DAYS
 from routebook.functions.quantities import exact_sum, is_order
 from routebook.models.linear import LinearModel, fit_linear, fit_logistic
 from routebook.operators.visits import customer_timeline
-from routebook.plans.visits.log import answered_visits
+from routebook.plans.visits.log import past_visits
 from routebook.run import DEFAULT_RUN, Run
 from routebook.sources.tables import Tables
 from routebook.workspace import materialize, output_folder
@@ -41,9 +42,9 @@ def unserved_risk_model(
         "novelty": 1 / (visits + 1),
     }
     examples = materialize(
-        answered_visits(Tables(spark, data_dir), run.history)
+        past_visits(Tables(spark, data_dir), run)
         .withColumn("visit_no", visit_no)
-        .select("visit_day", "customer_id", (~F.col("served")).alias("unserved"), *_named(features))
+        .select("visit_day", "customer_id", (~F.col("served")).alias("unserved"), *named(features))
     )
 
     folder = f"{output_folder(spark, output_dir)}/unserved_risk_model"
@@ -69,10 +70,10 @@ def expected_cases_model(
         "first_order": (novelty == 1).cast("int"),
     }
     examples = materialize(
-        answered_visits(Tables(spark, data_dir), run.history)
+        past_visits(Tables(spark, data_dir), run)
         .where(is_order("cases"))
         .withColumn("log_cases", F.log1p("cases"))
-        .select("visit_day", "customer_id", "cases", "log_cases", *_named(features))
+        .select("visit_day", "customer_id", "cases", "log_cases", *named(features))
     )
 
     folder = f"{output_folder(spark, output_dir)}/expected_cases_model"
@@ -97,7 +98,7 @@ def route_volume_forecast(
     chance = F.try_divide(F.sum(weight * ordered.cast("int")).over(customer), F.sum(weight).over(customer))
     typical_order = F.expm1(F.avg(F.when(known & ordered, F.log1p("cases"))).over(customer))
     return (
-        answered_visits(Tables(spark, data_dir), run.history)
+        past_visits(Tables(spark, data_dir), run)
         .withColumn("expected", chance * typical_order)
         .where(_is_held_out(run) & F.col("territory").isNotNull())
         .groupBy("territory", "visit_day")
@@ -121,7 +122,3 @@ def _earlier(aggregate: Column, visits: int | None = None) -> Column:
     """An aggregate over all the customer's earlier visits, or the latest few; 0 if there are none."""
     frame = customer_timeline().rowsBetween(-visits if visits else Window.unboundedPreceding, -1)
     return F.coalesce(aggregate.over(frame), F.lit(0))
-
-
-def _named(features: dict[str, Column]) -> list[Column]:
-    return [feature.alias(name) for name, feature in features.items()]

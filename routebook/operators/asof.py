@@ -14,16 +14,19 @@ from routebook.operators.keyed import lookup, stack
 def latest_at_or_before(
     rows: DataFrame, events: DataFrame, keys: Sequence[str], within_days: int
 ) -> DataFrame:
-    """Add ``event``: the greatest event of the row's key from ``within_days`` before its ``ts`` through it.
+    """Add ``event``: the latest event of the row's key from ``within_days`` before its ``ts`` through it.
 
-    ``events`` has the keys and an ``event`` struct whose first field is ``ts``; its further fields
-    break ties. The added struct is null where there is no such event.
+    ``events`` has the keys, ``ts`` and ``seq``, of which the highest wins a tie. The added struct holds
+    the event's columns other than the keys, and is null where there is no such event.
     """
     return _nearest(rows, events, keys, within_days, forward=False)
 
 
 def earliest_after(rows: DataFrame, events: DataFrame, keys: Sequence[str], within_days: int) -> DataFrame:
-    """Add ``event``: the least event of the row's key strictly after its ``ts``, by at most ``within_days``."""
+    """Add ``event``: the earliest event of the row's key strictly after its ``ts``, by at most ``within_days``.
+
+    The lowest ``seq`` wins a tie.
+    """
     return _nearest(rows, events, keys, within_days, forward=True)
 
 
@@ -36,11 +39,13 @@ def _nearest(
     ``within_days`` dates, which spreads a hot key's history over many tasks. A row's reach covers
     two stretches, so it asks in both and keeps the better answer.
     """
-    best = F.min if forward else F.max
+    best, best_by = (F.min, F.min_by) if forward else (F.max, F.max_by)
+    details = [best_by(name, "seq").alias(name) for name in events.columns if name not in (*keys, "ts", "seq")]
+    event = F.when(best("seq").isNotNull(), F.struct("ts", best("seq").alias("seq"), *details))
     instants = (
-        stack(rows.select(*keys, "ts"), events.select(*keys, F.col("event.ts").alias("ts"), "event"))
+        stack(rows.select(*keys, "ts"), events)
         .groupBy(*keys, "ts")
-        .agg(best("event").alias("event"), F.bool_or(F.col("event").isNull()).alias("asked"))
+        .agg(event.alias("event"), F.bool_or(F.col("seq").isNull()).alias("asked"))
     )
 
     stretch = F.floor(F.unix_date(day_of("ts")) / within_days)

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from routebook.functions.columns import named
 from routebook.functions.dates import (
     DAYS_UNTIL_WORKDAY,
     day_of,
@@ -17,9 +18,11 @@ from routebook.functions.dates import (
     previous_workday,
 )
 from routebook.functions.outcomes import outcome_kind
+from routebook.functions.slots import SLOT
 from routebook.operators.evidence import events, evidence_aggregate, since, verdict_columns
 from routebook.operators.keyed import stack
-from routebook.operators.visits import customer_timeline, due_visits
+from routebook.operators.schedule import slot_stops
+from routebook.operators.visits import customer_timeline, visit_days
 from routebook.run import Period, Run
 
 
@@ -39,29 +42,30 @@ def replay_worksheets(
 
     The cost does not grow with the lookback. Every invoice is reduced once, under the first run that
     sees it, and a running maximum along the customer's days carries the last sale on to later runs.
-    The result stays partitioned by customer, so per-customer reports need no further shuffle.
+    Stops are unrolled into visits only after the shuffle, and the result stays partitioned by customer.
     """
-    visits = due_visits(stops, calendar, period).select(
-        "customer_id", F.col("visit_day").alias("expected_day"), "territory", F.lit(True).alias("due")
+    day = F.col("expected_day")
+    cutoff = judging_run("visit_day", run.time.time()) - days(run.lookback_days)
+    slots = slot_stops(stops).select("customer_id", *SLOT, "territory")
+    timeline = (
+        stack(slots, _daily_evidence(invoices, surveys, period, run))
+        .repartition("customer_id")
+        .join(visit_days(calendar, period).withColumn("cutoff", cutoff), list(SLOT), "left")
+        .withColumn("expected_day", F.coalesce("visit_day", day))
     )
-    timeline = stack(visits, _daily_evidence(invoices, surveys, period, run))
 
     # A customer has at most two rows a day here: the day's evidence, and then its visit.
-    in_order = Window.partitionBy("customer_id").orderBy("expected_day", F.asc_nulls_first("due"))
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    day = F.col("expected_day")
+    in_order = Window.partitionBy("customer_id").orderBy(day, F.asc_nulls_first("cutoff"))
     same_day = F.when(F.lag(day).over(in_order) == day, F.lag("evidence").over(in_order))
     evidence = F.struct(
         *(same_day[name].alias(name) for name in ("invoiced", "net_cases", "reason")),
-        F.max("evidence.last_sale").over(so_far).alias("last_sale"),
+        F.max("evidence.last_sale").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("last_sale"),
     )
-    cutoff = judging_run(day, run.time.time()) - days(run.lookback_days)
-    verdict = verdict_columns(day, run.lookback_days)
     return (
         timeline.withColumn("evidence", evidence)
-        .where("due")
-        .withColumn("evidence", since(cutoff, day))
-        .select("customer_id", "territory", *(value.alias(name) for name, value in verdict.items()))
+        .where(F.col("cutoff").isNotNull())
+        .withColumn("evidence", since(F.col("cutoff"), day))
+        .select("customer_id", "territory", *named(verdict_columns(day, run.lookback_days)))
         .withColumn("kind", outcome_kind(F.col("outcome"), run.lookback_days))
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from routebook.functions.slots import SLOT, is_valid_slot, is_workday_slot
 from routebook.operators.calendar import Slot
-from routebook.operators.keyed import first_per_key, hot_keys, lookup, salted_lookup
+from routebook.operators.keyed import enrich, first_per_key, lookup
 
 
 def stops_in_slot(stops: DataFrame, slot: Slot) -> DataFrame:
@@ -64,6 +64,5 @@ def customer_regions(stops: DataFrame, territories: DataFrame) -> DataFrame:
 
 
 def with_customer(export: DataFrame, customers: DataFrame, how: str = "left") -> DataFrame:
-    """Add a per-customer table's columns to the rows of an export, salting accounts such as cash sales."""
-    hot = hot_keys(export, "customer_id")
-    return salted_lookup(export, customers, "customer_id", hot, spread_by=["seq"], how=how)
+    """Add the columns of a table of known customers to the rows of an export."""
+    return enrich(export, customers, "customer_id", spread_by=["seq"], how=how)

@@ -1,4 +1,10 @@
-"""The cyclic schedule unrolled into dated visits, and what answered each of them."""
+"""The cyclic schedule unrolled into dated visits, and what answered each of them.
+
+There are more visits than rows in any input, so they are never shuffled. Everything that bears on a
+customer is first reduced to one row of a size that the calendar bounds, and is joined to the customer's
+stops. Only then are the stops unrolled, against the broadcast calendar. The visits come out
+partitioned by customer, so a window along a customer's visits needs no further shuffle either.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from routebook.functions.dates import day_of, is_midnight, is_workday
-from routebook.functions.quantities import exact_sum, is_sale
+from routebook.functions.quantities import exact_sum
 from routebook.functions.slots import SLOT
 from routebook.operators.calendar import driven_days
 from routebook.operators.schedule import slot_stops
@@ -30,21 +36,39 @@ def visit_days(calendar: DataFrame, period: Period) -> DataFrame:
     return F.broadcast(days.withColumnRenamed("day", "visit_day"))
 
 
-def due_visits(stops: DataFrame, calendar: DataFrame, period: Period) -> DataFrame:
-    """One row per workday and due customer, with its first stop's columns. Null customers count as one."""
-    return slot_stops(stops).join(visit_days(calendar, period), list(SLOT))
+def planned_visits(stops: DataFrame, calendar: DataFrame, period: Period, *customer_facts: DataFrame) -> DataFrame:
+    """One row per workday and known customer who is due, with the columns of its first stop in that slot.
 
+    Each of ``customer_facts`` has at most one row per customer, and its columns are added.
+    """
+    rows = slot_stops(stops.where(F.col("customer_id").isNotNull())).repartition("customer_id")
+    for facts in customer_facts:
+        rows = rows.join(facts, "customer_id", "left")
+    return rows.join(visit_days(calendar, period), list(SLOT))
 
-def planned_visits(stops: DataFrame, calendar: DataFrame, period: Period) -> DataFrame:
-    """The due visits of known customers."""
-    return due_visits(stops.where(F.col("customer_id").isNotNull()), calendar, period)
 
+def answered_visits(
+    stops: DataFrame, invoices: DataFrame, surveys: DataFrame, calendar: DataFrame, period: Period
+) -> DataFrame:
+    """The planned visits with ``served``, ``surveyed``, and the ``cases`` billed, which is null if unserved.
 
-def on_planned_visits(rows: DataFrame, stops: DataFrame, calendar: DataFrame, period: Period) -> DataFrame:
-    """Keep the rows whose customer and ``visit_day`` name a planned visit, and add its stop's columns.
-
-    This looks the rows' slots up in the schedule, which spares unrolling and shuffling every visit.
+    Each of the three comes from a join of its own, which Spark leaves out if nothing reads the column.
     """
+    daily = visit_answers(invoices, "invoice_ts", period).groupBy(*VISIT).agg(exact_sum("total_cases").alias("cases"))
+    visits = planned_visits(
+        stops,
+        calendar,
+        period,
+        answered_days(invoices, "invoice_ts", period, "served"),
+        answered_days(surveys, "survey_ts", period, "surveyed"),
+        per_customer(daily, F.map_from_entries(F.collect_list(F.struct("visit_day", "cases"))).alias("cases")),
+    )
+    flags = {name: period.day_sets.has(name, "visit_day") for name in ("served", "surveyed")}
+    return visits.withColumns({**flags, "cases": F.try_element_at("cases", "visit_day")})
+
+
+def on_planned_visits(rows: DataFrame, stops: DataFrame, calendar: DataFrame, period: Period) -> DataFrame:
+    """Keep the rows whose customer and ``visit_day`` name a planned visit, and add its stop's columns."""
     in_slots = rows.join(visit_days(calendar, period), "visit_day")
     return in_slots.join(slot_stops(stops), ["customer_id", *SLOT])
 
@@ -55,28 +79,22 @@ def visit_answers(export: DataFrame, stamp: str, period: Period) -> DataFrame:
     return export.where(usable).withColumn("visit_day", day_of(stamp))
 
 
-def with_invoices(visits: DataFrame, invoices: DataFrame, period: Period) -> DataFrame:
-    """Add ``served``, and the invoices' ``cases``, which is null for an unserved visit."""
-    billed = visit_answers(invoices, "invoice_ts", period).groupBy(*VISIT)
-    cases = billed.agg(exact_sum("total_cases").alias("cases"))
-    return visits.join(cases, VISIT, "left").withColumn("served", F.col("cases").isNotNull())
+def answered_days(export: DataFrame, stamp: str, period: Period, name: str) -> DataFrame:
+    """Per customer, the set of days on which an invoice or survey would answer a visit."""
+    answers = visit_answers(export, stamp, period)
+    return answers.groupBy("customer_id").agg(period.day_sets.collect("visit_day").alias(name))
 
 
-def with_surveys(visits: DataFrame, surveys: DataFrame, period: Period) -> DataFrame:
-    """Add ``surveyed``: whether a survey answered the visit, whatever its reason."""
-    forms = visit_answers(surveys, "survey_ts", period).groupBy(*VISIT).agg(F.count("*").alias("surveyed"))
-    return visits.join(forms, VISIT, "left").withColumn("surveyed", F.col("surveyed").isNotNull())
+def planned_days(stops: DataFrame, calendar: DataFrame, period: Period) -> DataFrame:
+    """Per customer, the set of days on which a visit is ``planned``."""
+    due = stops.join(visit_days(calendar, period), list(SLOT))
+    return due.groupBy("customer_id").agg(period.day_sets.collect("visit_day").alias("planned"))
 
 
-def customer_days(planned: DataFrame, invoices: DataFrame, *aggregates: Column) -> DataFrame:
-    """One row per customer and ``visit_day`` that has a planned visit, an invoice at any time, or both.
+def per_customer(daily: DataFrame, collection: Column) -> DataFrame:
+    """Gather a table with one row per customer and day into one row per customer.
 
-    ``planned`` tells whether there was a visit, and ``served`` whether an invoice has that plain date.
-    ``sales`` counts the day's non-zero invoices. ``aggregates`` add further facts about its invoices.
+    A customer's days lie in different tasks, so gathering them before the shuffle would save nothing
+    and cost a sort.
     """
-    dated = invoices.where(F.col("customer_id").isNotNull() & F.col("invoice_ts").isNotNull())
-    billed = dated.groupBy("customer_id", day_of("invoice_ts").alias("visit_day")).agg(
-        F.bool_or(is_midnight("invoice_ts")).alias("served"), F.count_if(is_sale()).alias("sales"), *aggregates
-    )
-    both = planned.withColumn("planned", F.lit(True)).join(billed, VISIT, "full")
-    return both.fillna({"planned": False, "served": False, "sales": 0})
+    return daily.repartition("customer_id").groupBy("customer_id").agg(collection)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from routebook.functions.dates import day_of
 from routebook.operators.calendar import with_slot_codes
 from routebook.operators.keyed import stack
+from routebook.session import together
 from routebook.sinks.tables import StoredTable, hash_bucket
 from routebook.sources.csv_records import checked_records
 from routebook.sources.files import accepted, files_of, is_named_as, rejected
@@ -93,6 +94,9 @@ def _store(checked: DataFrame, files: DataFrame, layout: Layout, output_dir: str
     rows = rows.withColumn(partition_by, partition)
 
     table = StoredTable(spark, f"{output_dir}/branch_{layout.table}", rows.schema, partition_by)
-    table.reload(rows, loaded.select("branch"))
-    open_quarantine(spark, output_dir).reload(rejected(checked), loaded.select("file_path"))
+    together(
+        spark,
+        lambda: table.reload(rows, loaded.select("branch")),
+        lambda: open_quarantine(spark, output_dir).reload(rejected(checked), loaded.select("file_path")),
+    )
     return table.read().drop(partition_by)

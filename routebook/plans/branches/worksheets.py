@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from routebook.operators.calendar import with_slot_codes
 from routebook.operators.keyed import lookup, stack
 from routebook.operators.worksheet import judge_stops
 from routebook.run import DEFAULT_RUN, Run
+from routebook.session import together
 from routebook.sinks.tables import rebuild_table
 from routebook.sinks.worksheet_csv import export_branch_worksheets
 from routebook.sources.csv_records import checked_records
@@ -55,8 +57,7 @@ def branch_preflight(spark: SparkSession, data_dir: str, *, run: Run = DEFAULT_R
     ``status`` is the first that applies of ``missing_file``, ``unreadable_file``, ``missing_column``,
     ``bad_record``, ``no_calendar_day``, ``unknown_word`` and ``ok``. Good branches have their slot.
     """
-    tables = Tables(spark, data_dir)
-    files = (tables.csv_files, tables.workbook_files)
+    files = Tables(spark, data_dir).open("csv_files", "workbook_files")
     return _statuses(*files, _check(*files), run)
 
 
@@ -64,8 +65,8 @@ def branch_worksheets(
     spark: SparkSession, data_dir: str, *, run: Run = DEFAULT_RUN, output_dir: str | None = None
 ) -> DataFrame:
     """Run the daily job for every branch whose files pass the preflight, and return all their rows."""
-    tables = Tables(spark, data_dir)
-    return run_branches(tables.csv_files, tables.workbook_files, run, output_folder(spark, output_dir)).worksheets
+    files = Tables(spark, data_dir).open("csv_files", "workbook_files")
+    return run_branches(*files, run, output_folder(spark, output_dir)).worksheets
 
 
 def worksheets_from_branch_folders(spark: SparkSession, data_dir: str, *, run: Run, output_dir: str) -> DataFrame:
@@ -80,7 +81,8 @@ def run_branches(csv_files: DataFrame, workbook_files: DataFrame, run: Run, outp
     which the branch is part of every key. The files are parsed once, so what is validated is also
     what is used.
     """
-    checked = _Checked(*map(materialize, _check(csv_files, workbook_files)))
+    parse_all = (partial(materialize, rows) for rows in _check(csv_files, workbook_files))
+    checked = _Checked(*together(csv_files.sparkSession, *parse_all))
     statuses = _statuses(csv_files, workbook_files, checked, run)
     statuses = rebuild_table(statuses, f"{output_dir}/branch_status", ["status"])
     slots = statuses.where(F.col("status") == "ok").select("branch", *SLOT)

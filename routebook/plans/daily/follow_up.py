@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routebook.functions.dates import day_of, is_midnight, timestamp
-from routebook.functions.outcomes import MISSED, findings
+from routebook.functions.outcomes import MISSED
 from routebook.functions.quantities import exact_sum
 from routebook.functions.text import known_text
+from routebook.operators.findings import with_findings
 from routebook.operators.keyed import stack
 from routebook.operators.ranking import top_per_group
 from routebook.operators.sales import sales
@@ -74,5 +75,6 @@ def worksheet_rule_audit(spark: SparkSession, data_dir: str, *, run: Run = DEFAU
         worksheet_with_evidence(tables, run)
         .where(F.col("customer_id").isNotNull())
         .join(overlooked, "customer_id", "left")
-        .select("customer_id", findings(rules), "territory", "outcome")
+        .transform(with_findings, rules)
+        .select("customer_id", "finding", "territory", "outcome")
     )

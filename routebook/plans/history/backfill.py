@@ -85,6 +85,5 @@ def backfill(
 
 def past_worksheets(tables: Tables, run: Run, period: Period | None = None) -> DataFrame:
     """The replayed worksheets of a period, by default the run's whole history, without writing them."""
-    return replay_worksheets(
-        tables.stops, tables.invoices, tables.surveys, tables.calendar, period or run.history, run
-    )
+    inputs = tables.open("stops", "invoices", "surveys", "route_calendar")
+    return replay_worksheets(*inputs, period or run.history, run)

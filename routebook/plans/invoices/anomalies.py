@@ -26,9 +26,7 @@ def reversed_sales(spark: SparkSession, data_dir: str, *, within_days: int = LOO
     invoices = invoices.where(F.col("customer_id").isNotNull() & F.col("invoice_ts").isNotNull())
     cases, stamp = F.col("total_cases"), F.col("invoice_ts").alias("ts")
     returns = invoices.where(is_order(-cases)).select("seq", "customer_id", (-cases).alias("cases"), stamp)
-    orders = invoices.where(is_order(cases)).select(
-        "customer_id", cases.alias("cases"), F.struct(stamp, "seq").alias("event")
-    )
+    orders = invoices.where(is_order(cases)).select("seq", "customer_id", cases.alias("cases"), stamp)
     return (
         latest_at_or_before(returns, orders, ["customer_id", "cases"], within_days)
         .where(F.col("event").isNotNull())

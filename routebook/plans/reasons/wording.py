@@ -25,16 +25,15 @@ def reason_breakdown(spark: SparkSession, data_dir: str, *, top: int = 10) -> Da
     """
     tables = Tables(spark, data_dir)
     by_customer = (
-        tables.surveys.select("customer_id", day_of("survey_ts").alias("day"), clean_reason("reason").alias("reason"))
-        .dropna()
-        .groupBy("customer_id", "reason")
-        .agg(F.count_distinct("day").alias("mentions"))
+        tables.surveys.where(F.col("customer_id").isNotNull() & F.col("survey_ts").isNotNull())
+        .groupBy("customer_id", clean_reason("reason").alias("reason"))
+        .agg(F.count_distinct(day_of("survey_ts")).alias("mentions"))
     )
     counts = materialize(
         lookup(by_customer, customer_regions(tables.stops, tables.territories), ["customer_id"])
         .groupBy("region", "reason")
         .agg(F.sum("mentions").alias("mentions"), F.count("*").alias("customers"))
-    )
+    ).where(F.col("reason").isNotNull())
     leading = top_per_group(counts, ["region"], [F.desc("mentions"), "reason"], top, "reason_rank")
     totals = counts.groupBy("region").agg(F.sum("mentions").alias("total"))
     return (
@@ -56,7 +55,10 @@ def spelling_map(surveys: DataFrame, max_distance: int = 2) -> DataFrame:
     so they are broadcast, and a text is only compared with those of about its own length.
     """
     texts = materialize(
-        surveys.groupBy(clean_reason("reason").alias("reason")).agg(F.count("*").alias("surveys"))
+        surveys.groupBy("reason")
+        .count()
+        .groupBy(clean_reason("reason").alias("reason"))
+        .agg(F.sum("count").alias("surveys"))
     ).where(F.col("reason").isNotNull())
     answers = texts.select(F.sum("surveys")).scalar()
 

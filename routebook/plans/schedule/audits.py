@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routebook.functions.outcomes import findings
 from routebook.functions.slots import SLOT, is_valid_slot, is_workday_slot
 from routebook.functions.text import loose_code
+from routebook.operators.findings import with_findings
 from routebook.operators.keyed import first_per_key, lookup
 from routebook.operators.schedule import with_customer
 from routebook.sources.tables import Tables
@@ -47,7 +47,7 @@ def schedule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "repeated_slot": is_valid_slot() & ~F.array_contains("first_in_slot", F.col("seq")),
         "other_territory": territory != F.col("first_territory"),
     }
-    return with_customer(stops, customers).select("seq", findings(rules), "customer_id", "territory")
+    return with_findings(with_customer(stops, customers), rules).select("seq", "finding", "customer_id", "territory")
 
 
 def territory_lookup_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,30 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routebook.functions.columns import named
 from routebook.operators.keyed import lookup
 from routebook.operators.ranking import top_per_group
 from routebook.operators.schedule import with_region
-from routebook.operators.visits import (
-    VISIT,
-    on_planned_visits,
-    planned_visits,
-    visit_answers,
-    with_invoices,
-    with_surveys,
-)
-from routebook.run import DEFAULT_RUN, Period, Run
+from routebook.operators.visits import VISIT, answered_visits
+from routebook.run import DEFAULT_RUN, Run
 from routebook.sinks.tables import rebuild_table
 from routebook.sources.tables import Tables
 from routebook.workspace import materialize, output_folder
 
 
-def answered_visits(tables: Tables, period: Period) -> DataFrame:
-    """Each planned visit with its stop's columns, ``served``, ``surveyed`` and ``cases``.
-
-    Both joins are to one row per visit, so Spark leaves out the one whose columns a report ignores.
-    """
-    planned = planned_visits(tables.stops, tables.calendar, period)
-    return with_surveys(with_invoices(planned, tables.invoices, period), tables.surveys, period)
+def past_visits(tables: Tables, run: Run) -> DataFrame:
+    """The planned visits of the run's history with what answered them, without writing them."""
+    return answered_visits(*tables.open("stops", "invoices", "surveys", "route_calendar"), run.history)
 
 
 def visit_log(
@@ -39,7 +29,7 @@ def visit_log(
     The log is written to ``output_dir/visit_log``, divided by day.
     """
     tables = Tables(spark, data_dir)
-    visits = with_region(answered_visits(tables, run.history), tables.territories).select(
+    visits = with_region(past_visits(tables, run), tables.territories).select(
         "visit_day", "customer_id", "territory", "region", "channel", "stop_no", "served", "surveyed", "cases"
     )
     return rebuild_table(visits, f"{output_folder(spark, output_dir)}/visit_log", ["visit_day"])
@@ -58,9 +48,9 @@ def service_cube(spark: SparkSession, data_dir: str, *, run: Run = DEFAULT_RUN)
         "surveyed_unserved": F.count_if(F.col("surveyed") & ~F.col("served")),
     }
     by_territory = (
-        answered_visits(tables, run.history)
+        past_visits(tables, run)
         .groupBy("territory", "channel", F.dayofweek("visit_day").alias("weekday"))
-        .agg(*(count.alias(name) for name, count in counts.items()))
+        .agg(*named(counts))
     )
     return (
         with_region(by_territory, tables.territories)
@@ -80,12 +70,8 @@ def survey_callback_sample(
     Visits are drawn in the order of a hash of their identity, so the same input and ``seed`` give
     the same sample. ``weight`` is the number of the territory's candidates that a draw stands for.
     """
-    tables, period = Tables(spark, data_dir), run.history
-    surveyed = visit_answers(tables.surveys, "survey_ts", period).select(*VISIT).distinct()
-    unserved = with_invoices(surveyed, tables.invoices, period).where(~F.col("served"))
-    visits = on_planned_visits(unserved, tables.stops, tables.calendar, period)
-    candidates = materialize(visits.select("territory", *VISIT))
-
+    explained = past_visits(Tables(spark, data_dir), run).where(F.col("surveyed") & ~F.col("served"))
+    candidates = materialize(explained.select("territory", *VISIT))
     drawn = top_per_group(candidates, ["territory"], [F.xxhash64(F.lit(seed), *VISIT), *VISIT], draws, "pick")
     sizes = candidates.groupBy("territory").agg(F.count("*").alias("candidates"))
     weight = F.col("candidates") / F.least("candidates", F.lit(draws))

@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from routebook.functions.dates import day_of, judging_run, timestamp
+from routebook.functions.dates import day_of, is_midnight, judging_run, midnight, timestamp
 from routebook.functions.quantities import exact_sum, is_sale
+from routebook.operators.sales import sales
 from routebook.operators.visits import (
     VISIT,
-    customer_days,
-    customer_timeline,
+    answered_days,
     on_planned_visits,
+    per_customer,
+    planned_days,
     planned_visits,
     visit_answers,
 )
-from routebook.run import DEFAULT_RUN, Run
+from routebook.run import DEFAULT_RUN, Period, Run
 from routebook.sources.tables import Tables
 
 
@@ -48,30 +50,37 @@ def makeup_delay(spark: SparkSession, data_dir: str, *, run: Run = DEFAULT_RUN)
 
     A sale later on the visit's own day counts, with a wait of 0 days.
     """
-    tables = Tables(spark, data_dir)
-    stamp = F.col("invoice_ts")
-    timeline = customer_days(
-        planned_visits(tables.stops, tables.calendar, run.history),
-        tables.invoices.where(stamp.between(timestamp(run.history_start), timestamp(run.time))),
-        F.min(F.when(is_sale(), stamp)).alias("first_sale_ts"),
+    stops, invoices, calendar = Tables(spark, data_dir).open("stops", "invoices", "route_calendar")
+    until_now = Period(run.history_start, run.today)
+    invoices = invoices.where(until_now.holds("invoice_ts") & (F.col("invoice_ts") <= timestamp(run.time)))
+    day, sets = F.col("visit_day"), until_now.day_sets
+    plain = (
+        visit_answers(invoices, "invoice_ts", until_now)
+        .groupBy("customer_id")
+        .agg(sets.collect(day).alias("served"), sets.collect(F.when(is_sale(), day)).alias("sold"))
+    )
+    timed = per_customer(
+        sales(invoices)
+        .where(~is_midnight("invoice_ts"))
+        .groupBy("customer_id", day_of("invoice_ts"))
+        .agg(F.min("invoice_ts").alias("first_sale_ts")),
+        F.collect_list("first_sale_ts").alias("timed_sales"),
     )
 
-    # An unserved day has no invoice at its midnight, so its own first sale comes after the visit.
-    backwards = Window.partitionBy("customer_id").orderBy(F.desc("visit_day"))
-    next_sale = F.min("first_sale_ts").over(backwards.rowsBetween(Window.unboundedPreceding, 0))
-    planned_day = F.when(F.col("planned"), F.col("visit_day"))
-    next_visit = F.min(planned_day).over(backwards.rowsBetween(Window.unboundedPreceding, -1))
+    next_timed_sale = F.array_min(F.filter("timed_sales", lambda stamp: stamp > midnight(day)))
     sale_day = day_of("next_sale_ts")
     in_time = F.col("next_visit_day").isNull() | (sale_day < F.col("next_visit_day"))
     return (
-        timeline.withColumns({"next_sale_ts": next_sale, "next_visit_day": next_visit})
-        .where(F.col("planned") & ~F.col("served"))
+        planned_visits(stops, calendar, run.history, plain, timed, planned_days(stops, calendar, run.history))
+        .where(~sets.has("served", day))
+        .withColumn("next_sale_ts", F.least(midnight(sets.next_after("sold", day)), next_timed_sale))
+        .withColumn("next_visit_day", run.history.day_sets.next_after("planned", day))
         .select(
             "visit_day",
             "customer_id",
             "territory",
             "next_sale_ts",
-            F.datediff(sale_day, "visit_day").alias("wait_days"),
+            F.datediff(sale_day, day).alias("wait_days"),
             "next_visit_day",
             (sale_day.isNotNull() & in_time).alias("made_up"),
         )
@@ -84,32 +93,27 @@ def off_schedule_sales(spark: SparkSession, data_dir: str, *, run: Run = DEFAULT
     That is the nearest visit no further away than the lookback, the earlier of two equally near.
     ``offset_days`` is negative for a sale ahead of its visit.
     """
-    tables = Tables(spark, data_dir)
-    timeline = customer_days(
-        planned_visits(tables.stops, tables.calendar, run.history),
-        tables.invoices.where(run.history.holds("invoice_ts")),
-        exact_sum("total_cases").alias("cases"),
-    )
-
-    day = F.col("visit_day")
-    visit = F.when(F.col("planned"), F.struct(day.alias("day"), "served"))
-    before = F.last("visit", ignorenulls=True).over(customer_timeline().rowsBetween(Window.unboundedPreceding, 0))
-    after = F.expr("lead(visit) IGNORE NULLS OVER (PARTITION BY customer_id ORDER BY visit_day)")
-    days_back, days_ahead = F.datediff(day, "before.day"), F.datediff("after.day", day)
-    reach = F.least(days_back, days_ahead, F.lit(run.lookback_days))
-    nearest = F.when(days_back == reach, F.col("before")).when(days_ahead == reach, F.col("after"))
+    stops, invoices, calendar = Tables(spark, data_dir).open("stops", "invoices", "route_calendar")
+    sets = run.history.day_sets
+    offsets = [sign * distance for distance in range(1, run.lookback_days + 1) for sign in (1, -1)]
+    offset = F.coalesce(*(F.when(sets.has("planned", F.date_sub("sale_day", days)), days) for days in offsets))
+    nearest_day = F.date_sub("sale_day", "offset_days")
     return (
-        timeline.withColumn("visit", visit)
-        .withColumns({"before": before, "after": after})
-        .where(~F.col("planned") & (F.col("sales") > 0))
-        .withColumn("nearest", nearest)
+        sales(invoices)
+        .where(run.history.holds("invoice_ts"))
+        .groupBy("customer_id", day_of("invoice_ts").alias("sale_day"))
+        .agg(F.count("*").alias("invoices"), exact_sum("total_cases").alias("cases"))
+        .join(planned_days(stops, calendar, run.history), "customer_id", "left")
+        .where(~sets.has("planned", "sale_day"))
+        .join(answered_days(invoices, "invoice_ts", run.history, "served"), "customer_id", "left")
+        .withColumn("offset_days", offset)
         .select(
             "customer_id",
-            day.alias("sale_day"),
-            F.col("sales").alias("invoices"),
+            "sale_day",
+            "invoices",
             "cases",
-            F.col("nearest.day").alias("nearest_visit_day"),
-            F.datediff(day, "nearest.day").alias("offset_days"),
-            F.col("nearest.served").alias("nearest_served"),
+            nearest_day.alias("nearest_visit_day"),
+            "offset_days",
+            F.when(nearest_day.isNotNull(), sets.has("served", nearest_day)).alias("nearest_served"),
         )
     )

@@ -12,10 +12,9 @@ from routebook.functions.dates import cycle_start
 from routebook.operators.keyed import lookup
 from routebook.operators.schedule import with_region
 from routebook.operators.visits import customer_timeline
-from routebook.plans.visits.log import answered_visits
+from routebook.plans.visits.log import past_visits
 from routebook.run import DEFAULT_RUN, Run
 from routebook.sources.tables import Tables
-from routebook.workspace import materialize
 
 
 def unserved_streaks(
@@ -28,7 +27,7 @@ def unserved_streaks(
     timeline = customer_timeline()
     served_so_far = F.count_if("served").over(timeline.rowsBetween(Window.unboundedPreceding, 0))
     return (
-        answered_visits(Tables(spark, data_dir), run.history)
+        past_visits(Tables(spark, data_dir), run)
         .withColumns({"streak": served_so_far, "is_last": F.lead("visit_day").over(timeline).isNull()})
         .where(~F.col("served"))
         .groupBy("customer_id", "streak")
@@ -55,8 +54,8 @@ def abandoned_routes(
     so a route may be of any size.
     """
     route = ["territory", "visit_day"]
-    visits = materialize(
-        answered_visits(Tables(spark, data_dir), run.history)
+    visits = (
+        past_visits(Tables(spark, data_dir), run)
         .dropna(subset=["territory", "stop_no"])
         .select(*route, "stop_no", "customer_id", (F.col("served") | F.col("surveyed")).alias("worked"))
     )
@@ -90,7 +89,7 @@ def standstill_days(
     """
     tables = Tables(spark, data_dir)
     routes = (
-        answered_visits(tables, run.history)
+        past_visits(tables, run)
         .groupBy("territory", "visit_day")
         .agg(F.count("*").alias("visits"), F.count_if(F.col("served") | F.col("surveyed")).alias("worked_visits"))
     )
@@ -122,10 +121,10 @@ def lost_cases_estimate(
         reduce(add, (cases.isNotNull().cast("int") for cases in known)),
     )
     return (
-        answered_visits(Tables(spark, data_dir), run.history)
+        past_visits(Tables(spark, data_dir), run)
         .withColumn("order_cases", F.when(F.col("cases") > 0, F.col("cases")))
         .withColumn("earlier", F.array(*earlier))
-        .where(~F.col("served"))
+        .where(F.col("cases").isNull())
         .groupBy("territory", cycle_start("visit_day", run.history_start).alias("cycle_start"))
         .agg(
             F.count("*").alias("unserved_visits"),

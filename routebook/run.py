@@ -8,7 +8,8 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from routebook.functions.dates import CYCLE_DAYS, DAYS_SINCE_WORKDAY, FRIDAY, timestamp
+from routebook.functions.dates import CYCLE_DAYS, DAYS_SINCE_WORKDAY, timestamp
+from routebook.functions.daysets import DaySets
 
 LOOKBACK_DAYS = 6
 
@@ -25,10 +26,10 @@ class Period:
         end = self.last + timedelta(days=1)
         return (F.col(name) >= timestamp(self.first)) & (F.col(name) < timestamp(end))
 
-    def workdays(self) -> list[date]:
-        """The period's Mondays to Fridays, holidays included."""
-        dates = (self.first + timedelta(days=n) for n in range((self.last - self.first).days + 1))
-        return [day for day in dates if day.weekday() <= FRIDAY]
+    @property
+    def day_sets(self) -> DaySets:
+        """Expressions on sets of the period's dates."""
+        return DaySets(self.first, self.last)
 
 
 @dataclass(frozen=True)

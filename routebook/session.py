@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     # Split a hot key's join partition even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark drop an intermediate checkpoint once nothing uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for every expression triples the time it takes to build a plan.
+    # Recording a Python call site for every expression doubles the calls it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -21,3 +26,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session. Without ``master``, the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("routebook").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions into which the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """Run independent steps at the same time, so that the cluster does not idle between their Spark jobs.
+
+    Returns their results in order. If one fails, its error is raised once all have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from routebook.functions.columns import column
 from routebook.functions.dates import day_of
 from routebook.functions.outcomes import NO_SALE
+from routebook.session import shuffle_partitions
 from routebook.sinks.folders import folder_name
 from routebook.workspace import materialize
 
@@ -85,7 +86,7 @@ def export_branch_worksheets(
     (
         records.union(headers)
         .withColumn("branch", folder_name("branch"))
-        .repartition("branch")
+        .repartition(shuffle_partitions(rows.sparkSession), "branch")
         .sortWithinPartitions("branch", F.asc_nulls_first("seq"))
         .drop("seq")
         .write.options(partitionOverwriteMode="dynamic", **_DIALECT)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from routebook.schemas import SCHEMAS
+from routebook.session import together
 
 # A stream works through a backlog in batches of at most this size, each of them a point to resume from.
 _BATCH_BYTES = 256 * 2**30
@@ -18,10 +19,17 @@ class Tables:
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
         self._data_dir = data_dir
+        self._opened: dict[str, DataFrame] = {}
 
     def read(self, name: str) -> DataFrame:
         """A table with the columns that its files have, so that an absent one is noticed."""
-        return self.spark.read.parquet(f"{self._data_dir}/{name}.parquet")
+        if name not in self._opened:
+            self._opened[name] = self.spark.read.parquet(f"{self._data_dir}/{name}.parquet")
+        return self._opened[name]
+
+    def open(self, *names: str) -> list[DataFrame]:
+        """Several tables, whose files are listed at the same time instead of one table after another."""
+        return together(self.spark, *(partial(self.read, name) for name in names))
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of its present and future files, under its declared schema."""
@@ -29,37 +37,37 @@ class Tables:
         # A stream's plain path must be a folder, whereas a pattern may also match a single file.
         return reader.parquet(f"{self._data_dir}/{{{name}.parquet}}")
 
-    @cached_property
+    @property
     def stops(self) -> DataFrame:
         """The schedule: a customer's slots in the four-week cycle."""
         return self.read("stops")
 
-    @cached_property
+    @property
     def invoices(self) -> DataFrame:
         """The quantities billed."""
         return self.read("invoices")
 
-    @cached_property
+    @property
     def surveys(self) -> DataFrame:
         """The reasons given for visits without a sale."""
         return self.read("surveys")
 
-    @cached_property
+    @property
     def calendar(self) -> DataFrame:
         """The slot that is driven on each date."""
         return self.read("route_calendar")
 
-    @cached_property
+    @property
     def territories(self) -> DataFrame:
         """The region lookup."""
         return self.read("territories")
 
-    @cached_property
+    @property
     def csv_files(self) -> DataFrame:
         """The branches' CSV exports, one row per file."""
         return self.read("csv_files")
 
-    @cached_property
+    @property
     def workbook_files(self) -> DataFrame:
         """The branches' workbooks, one row per file."""
         return self.read("workbook_files")

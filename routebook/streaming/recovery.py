@@ -45,7 +45,7 @@ def survey_recovery_feed(invoices: DataFrame, surveys: DataFrame, within_days: i
     stamp, reach = F.col("ts"), days(within_days)
 
     def with_next_order(forms: DataFrame, candidates: DataFrame) -> DataFrame:
-        events = candidates.select("customer_id", F.struct("ts", "seq", "cases").alias("event"))
+        events = candidates.select("customer_id", "ts", "seq", "cases")
         return earliest_after(forms, events, ["customer_id"], within_days)
 
     def apply(batch: DataFrame, label: str) -> None:

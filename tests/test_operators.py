@@ -71,7 +71,6 @@ def test_as_of_joins_equal_brute_force(spark, within_days):
         spark.createDataFrame(pa.Table.from_pylist(side), "seq bigint, key bigint, ts timestamp_ntz")
         for side in (probes, happenings)
     )
-    events = events.select("key", F.struct("ts", "seq").alias("event"))
 
     for join, pick, fits in [
         (latest_at_or_before, max, lambda gap: -reach <= gap <= timedelta(0)),
