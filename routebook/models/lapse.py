@@ -23,20 +23,21 @@ PARTING_REASONS = ("bought elsewhere", "closed for season", "out of business")
 
 
 def lapse_risk_model(
-    spark: SparkSession, data_dir: str, *, run: Run = DEFAULT_RUN, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, run: Run = DEFAULT_RUN, output_dir: str | None = None, fit: bool = True
 ) -> DataFrame:
     """The risk that a customer who bought in one cycle buys nothing in the next.
 
     The last whole cycle is held out: the buyers of the cycle before it are scored, and ``lapsed`` says
     what really happened. A logistic regression, stored in ``output_dir/lapse_risk_model``, learns from
-    the buyers of all still earlier cycles.
+    the buyers of all still earlier cycles. With ``fit=False``, the model stored earlier is used.
     """
     examples = materialize(_buyers_by_cycle(Tables(spark, data_dir), run))
     features = [name for name in examples.columns if name not in ("customer_id", "cycle", "lapsed")]
     scored_cycle = F.lit(run.cycle(-2).first)
 
     folder = f"{output_folder(spark, output_dir)}/lapse_risk_model"
-    fit_logistic(examples.where(F.col("cycle") < scored_cycle), "lapsed", features).save(spark, folder)
+    if fit:
+        fit_logistic(examples.where(F.col("cycle") < scored_cycle), "lapsed", features).save(spark, folder)
     risk = LinearModel.load(spark, folder).probability()
     return examples.where(F.col("cycle") == scored_cycle).select("customer_id", "lapsed", risk.alias("risk"))
 
@@ -87,12 +88,13 @@ def _activity_by_cycle(tables: Tables, run: Run) -> DataFrame:
         ),
     )
     day_bit = bit_at(F.datediff("day", "cycle"))
+    days = {name: F.bit_or(F.when(F.col(name), day_bit).otherwise(0)) for name in ("planned", "served", "sold")}
     return (
         facts.where(F.col("customer_id").isNotNull())
         .withColumn("cycle", cycle_start("day", run.history_start))
         .groupBy("customer_id", "cycle")
         .agg(
-            *(F.bit_or(F.when(F.col(name), day_bit).otherwise(0)).alias(name) for name in ("planned", "served", "sold")),
+            *named(days),
             F.count("survey_ts").alias("surveys"),
             F.count_if(F.col("reason").isin(*PARTING_REASONS)).alias("parting_reasons"),
         )

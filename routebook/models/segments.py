@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routebook.functions.columns import named
 from routebook.functions.quantities import is_order
 from routebook.plans.visits.log import past_visits
 from routebook.run import DEFAULT_RUN, Run
@@ -63,9 +64,9 @@ def customer_segments(
         "log_cases": F.log1p(mean_order),
     }
     customers = materialize(
-        past_visits(Tables(spark, data_dir), run)
+        past_visits(Tables(spark, data_dir), run, with_cases=True)
         .groupBy("customer_id")
-        .agg(*(feature.alias(name) for name, feature in features.items()))
+        .agg(*named(features))
     )
     model = fit_segmentation(customers, list(features), segments)
     Journal(spark, f"{output_folder(spark, output_dir)}/customer_segments").append(asdict(model))

@@ -85,7 +85,8 @@ def _place_clauses(clauses: DataFrame, min_uses: int) -> DataFrame:
     # Votes are whole millionths, so that their sums do not depend on the order of rows.
     merit = F.col("support") * F.col("length") * F.col("length")
     vote = F.floor(merit / F.max(merit).over(Window.partitionBy("clause_id")) * F.col("uses") * 1e6)
-    ballots = materialize(lookup(phrases, recurring, ["theme"], "inner").select("clause_id", "theme", vote.alias("vote")))
+    candidates = lookup(phrases, recurring, ["theme"], "inner")
+    ballots = materialize(candidates.select("clause_id", "theme", vote.alias("vote")))
     tally = ballots.groupBy("theme").agg(F.sum("vote").alias("votes"))
     themes = (
         lookup(ballots, tally, ["theme"], "inner")

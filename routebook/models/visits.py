@@ -1,11 +1,13 @@
 """Predictions for single visits and whole routes.
 
 Each job holds out the last four weeks: it learns from the visits before them, and returns the
-held-out ones with what really happened beside the prediction.
+held-out ones with what really happened beside the prediction. With ``fit=False``, a job scores with
+the model that an earlier run stored in its ``output_dir``.
 """
 
 from __future__ import annotations
 
+import sys
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,7 +25,7 @@ from routebook.workspace import materialize, output_folder
 
 
 def unserved_risk_model(
-    spark: SparkSession, data_dir: str, *, run: Run = DEFAULT_RUN, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, run: Run = DEFAULT_RUN, output_dir: str | None = None, fit: bool = True
 ) -> DataFrame:
     """The risk that each planned visit ends without an invoice, so that dispatch can step in beforehand.
 
@@ -48,13 +50,14 @@ def unserved_risk_model(
     )
 
     folder = f"{output_folder(spark, output_dir)}/unserved_risk_model"
-    fit_logistic(examples.where(~_is_held_out(run)), "unserved", list(features)).save(spark, folder)
+    if fit:
+        fit_logistic(examples.where(~_is_held_out(run)), "unserved", list(features)).save(spark, folder)
     risk = LinearModel.load(spark, folder).probability()
     return examples.where(_is_held_out(run)).select("visit_day", "customer_id", "unserved", risk.alias("risk"))
 
 
 def expected_cases_model(
-    spark: SparkSession, data_dir: str, *, run: Run = DEFAULT_RUN, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, run: Run = DEFAULT_RUN, output_dir: str | None = None, fit: bool = True
 ) -> DataFrame:
     """The cases that a customer will take if its visit succeeds, to value missed visits and suggest orders.
 
@@ -70,15 +73,17 @@ def expected_cases_model(
         "first_order": (novelty == 1).cast("int"),
     }
     examples = materialize(
-        past_visits(Tables(spark, data_dir), run)
+        past_visits(Tables(spark, data_dir), run, with_cases=True)
         .where(is_order("cases"))
         .withColumn("log_cases", F.log1p("cases"))
         .select("visit_day", "customer_id", "cases", "log_cases", *named(features))
     )
 
     folder = f"{output_folder(spark, output_dir)}/expected_cases_model"
-    fit_linear(examples.where(~_is_held_out(run)), "log_cases", list(features)).save(spark, folder)
-    predicted = F.greatest(F.expm1(LinearModel.load(spark, folder).score()), F.lit(0.0))
+    if fit:
+        fit_linear(examples.where(~_is_held_out(run)), "log_cases", list(features)).save(spark, folder)
+    log_cases = F.greatest(LinearModel.load(spark, folder).score(), F.lit(0.0))
+    predicted = F.least(F.expm1(log_cases), F.lit(sys.float_info.max))
     return examples.where(_is_held_out(run)).select(
         "visit_day", "customer_id", "cases", predicted.alias("predicted_cases")
     )
@@ -98,7 +103,7 @@ def route_volume_forecast(
     chance = F.try_divide(F.sum(weight * ordered.cast("int")).over(customer), F.sum(weight).over(customer))
     typical_order = F.expm1(F.avg(F.when(known & ordered, F.log1p("cases"))).over(customer))
     return (
-        past_visits(Tables(spark, data_dir), run)
+        past_visits(Tables(spark, data_dir), run, with_cases=True)
         .withColumn("expected", chance * typical_order)
         .where(_is_held_out(run) & F.col("territory").isNotNull())
         .groupBy("territory", "visit_day")

@@ -22,7 +22,7 @@ from routebook.functions.slots import SLOT
 from routebook.operators.evidence import events, evidence_aggregate, since, verdict_columns
 from routebook.operators.keyed import stack
 from routebook.operators.schedule import slot_stops
-from routebook.operators.visits import customer_timeline, visit_days
+from routebook.operators.visits import by_customer, customer_timeline, visit_days
 from routebook.run import Period, Run
 
 
@@ -48,8 +48,7 @@ def replay_worksheets(
     cutoff = judging_run("visit_day", run.time.time()) - days(run.lookback_days)
     slots = slot_stops(stops).select("customer_id", *SLOT, "territory")
     timeline = (
-        stack(slots, _daily_evidence(invoices, surveys, period, run))
-        .repartition("customer_id")
+        by_customer(stack(slots, _daily_evidence(invoices, surveys, period, run)))
         .join(visit_days(calendar, period).withColumn("cutoff", cutoff), list(SLOT), "left")
         .withColumn("expected_day", F.coalesce("visit_day", day))
     )

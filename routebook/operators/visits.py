@@ -17,6 +17,7 @@ from routebook.functions.slots import SLOT
 from routebook.operators.calendar import driven_days
 from routebook.operators.schedule import slot_stops
 from routebook.run import Period
+from routebook.session import shuffle_partitions
 
 VISIT = ["customer_id", "visit_day"]
 
@@ -30,6 +31,14 @@ def customer_timeline(day: str = "visit_day") -> WindowSpec:
     return Window.partitionBy("customer_id").orderBy(day)
 
 
+def by_customer(rows: DataFrame) -> DataFrame:
+    """Shuffle rows that are already reduced to a customer's days or slots, ready to be unrolled.
+
+    The number of partitions is fixed, because Spark would merge them by their size before the unrolling.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), "customer_id")
+
+
 def visit_days(calendar: DataFrame, period: Period) -> DataFrame:
     """The period's workdays with their slots, marked for broadcast: there is at most one row per date."""
     days = driven_days(calendar, period).where(is_workday("day"))
@@ -41,30 +50,31 @@ def planned_visits(stops: DataFrame, calendar: DataFrame, period: Period, *custo
 
     Each of ``customer_facts`` has at most one row per customer, and its columns are added.
     """
-    rows = slot_stops(stops.where(F.col("customer_id").isNotNull())).repartition("customer_id")
+    rows = by_customer(slot_stops(stops.where(F.col("customer_id").isNotNull())))
     for facts in customer_facts:
         rows = rows.join(facts, "customer_id", "left")
     return rows.join(visit_days(calendar, period), list(SLOT))
 
 
 def answered_visits(
-    stops: DataFrame, invoices: DataFrame, surveys: DataFrame, calendar: DataFrame, period: Period
+    stops: DataFrame, invoices: DataFrame, surveys: DataFrame, calendar: DataFrame, period: Period, with_cases: bool
 ) -> DataFrame:
-    """The planned visits with ``served``, ``surveyed``, and the ``cases`` billed, which is null if unserved.
+    """The planned visits with whether an invoice ``served`` them and whether they were ``surveyed``.
 
-    Each of the three comes from a join of its own, which Spark leaves out if nothing reads the column.
+    ``with_cases`` adds the ``cases`` billed, null for an unserved visit, at the cost of one more shuffle.
+    Spark leaves the surveys out of the plan if nothing reads ``surveyed``.
     """
-    daily = visit_answers(invoices, "invoice_ts", period).groupBy(*VISIT).agg(exact_sum("total_cases").alias("cases"))
-    visits = planned_visits(
-        stops,
-        calendar,
-        period,
-        answered_days(invoices, "invoice_ts", period, "served"),
-        answered_days(surveys, "survey_ts", period, "surveyed"),
-        per_customer(daily, F.map_from_entries(F.collect_list(F.struct("visit_day", "cases"))).alias("cases")),
-    )
-    flags = {name: period.day_sets.has(name, "visit_day") for name in ("served", "surveyed")}
-    return visits.withColumns({**flags, "cases": F.try_element_at("cases", "visit_day")})
+    sets = period.day_sets
+    if with_cases:
+        daily = visit_answers(invoices, "invoice_ts", period).groupBy(*VISIT).agg(exact_sum("total_cases").alias("sum"))
+        billed = per_customer(daily, F.map_from_entries(F.collect_list(F.struct("visit_day", "sum"))).alias("cases"))
+        cases = F.try_element_at("cases", "visit_day")
+        answers = {"served": cases.isNotNull(), "cases": cases}
+    else:
+        billed = answered_days(invoices, "invoice_ts", period, "served")
+        answers = {"served": sets.has("served", "visit_day")}
+    visits = planned_visits(stops, calendar, period, billed, answered_days(surveys, "survey_ts", period, "surveyed"))
+    return visits.withColumns({**answers, "surveyed": sets.has("surveyed", "visit_day")})
 
 
 def on_planned_visits(rows: DataFrame, stops: DataFrame, calendar: DataFrame, period: Period) -> DataFrame:
@@ -97,4 +107,4 @@ def per_customer(daily: DataFrame, collection: Column) -> DataFrame:
     A customer's days lie in different tasks, so gathering them before the shuffle would save nothing
     and cost a sort.
     """
-    return daily.repartition("customer_id").groupBy("customer_id").agg(collection)
+    return by_customer(daily).groupBy("customer_id").agg(collection)

@@ -1,7 +1,9 @@
 -- uses: known_invoices
 WITH gaps AS (
     SELECT customer_id, day - lag(day) OVER (PARTITION BY customer_id ORDER BY day) AS gap
-    FROM (SELECT DISTINCT customer_id, day FROM known_invoices WHERE is_sale AND day BETWEEN '2023-08-14' AND '2024-01-29')
+    FROM (
+        SELECT DISTINCT customer_id, day FROM known_invoices WHERE is_sale AND day BETWEEN '2023-08-14' AND '2024-01-29'
+    )
 ), planned AS (
     SELECT customer_id, count(DISTINCT (phase, day_of_week)) AS slots
     FROM stops WHERE phase BETWEEN 1 AND 4 AND day_of_week BETWEEN 1 AND 7 GROUP BY ALL

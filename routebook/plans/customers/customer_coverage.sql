@@ -15,7 +15,11 @@ WITH counted AS (
 )
 SELECT
     customer_id,
-    CASE WHEN stop_rows > 0 THEN 'never_billed' WHEN invoice_rows > 0 THEN 'unscheduled_buyer' ELSE 'survey_only' END AS status,
+    CASE
+        WHEN stop_rows > 0 THEN 'never_billed'
+        WHEN invoice_rows > 0 THEN 'unscheduled_buyer'
+        ELSE 'survey_only'
+    END AS status,
     stop_rows, invoice_rows, survey_rows, last_seen_ts
 FROM counted
 WHERE stop_rows = 0 OR invoice_rows = 0

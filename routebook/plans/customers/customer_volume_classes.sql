@@ -4,7 +4,9 @@ WITH volumes AS (
     WHERE customer_id IS NOT NULL AND day BETWEEN '2023-08-14' AND '2024-01-28'
     GROUP BY ALL HAVING volume > 0
 ), ranked AS (
-    SELECT *, row_number() OVER by_volume AS volume_rank, sum(volume) OVER by_volume AS running, sum(volume) OVER () AS total
+    SELECT
+        *, row_number() OVER by_volume AS volume_rank,
+        sum(volume) OVER by_volume AS running, sum(volume) OVER () AS total
     FROM volumes
     WINDOW by_volume AS (ORDER BY volume DESC, customer_id)
 )

@@ -1,6 +1,8 @@
 -- Past worksheet rows with their kind, and that of the customer's next row.
 -- uses: worksheet_backfill
-SELECT *, CASE WHEN customer_id IS NOT NULL THEN lead(kind) OVER (PARTITION BY customer_id ORDER BY expected_day) END AS next_kind
+SELECT *, CASE
+    WHEN customer_id IS NOT NULL THEN lead(kind) OVER (PARTITION BY customer_id ORDER BY expected_day)
+END AS next_kind
 FROM (
     SELECT expected_day, customer_id, territory, region, CASE outcome
         WHEN 'Completed' THEN 'completed'

@@ -16,4 +16,6 @@ SELECT
     sum(missed) OVER four_weeks / sum(due) OVER four_weeks AS missed_share_4w,
     rank() OVER (PARTITION BY region, week_start ORDER BY missed / due DESC) AS region_rank
 FROM weeks
-WINDOW four_weeks AS (PARTITION BY territory ORDER BY week_start RANGE BETWEEN INTERVAL 21 DAY PRECEDING AND CURRENT ROW)
+WINDOW four_weeks AS (
+    PARTITION BY territory ORDER BY week_start RANGE BETWEEN INTERVAL 21 DAY PRECEDING AND CURRENT ROW
+)

@@ -1,6 +1,8 @@
 -- uses: recent_mornings as runs, worksheet_runs
 WITH marked AS (
-    SELECT *, outcome IS DISTINCT FROM lag(outcome) OVER (PARTITION BY expected_day, customer_id ORDER BY run_ts) AS changed
+    SELECT
+        *,
+        outcome IS DISTINCT FROM lag(outcome) OVER (PARTITION BY expected_day, customer_id ORDER BY run_ts) AS changed
     FROM worksheet_runs
 )
 SELECT

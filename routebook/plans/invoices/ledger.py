@@ -12,7 +12,9 @@ from routebook.functions.dates import day_of, month_start, timestamp
 from routebook.functions.quantities import exact_sum, known_cases
 from routebook.operators.keyed import stack
 from routebook.run import DEFAULT_RUN, Run
-from routebook.schemas import SCHEMAS
+from routebook.schemas import SCHEMAS, InputError
+from routebook.session import together
+from routebook.sinks.folders import Journal
 from routebook.sinks.tables import StoredTable
 from routebook.sources.tables import Tables
 from routebook.workspace import output_folder
@@ -22,27 +24,44 @@ LEDGER_SCHEMA = (
     "received_ts timestamp_ntz, versions bigint, bucket int"
 )
 
+_BUCKETS = 1024
+_BLOCKS_IN_FIRST_LOAD = 16
+_LEAST_BLOCK_SIZE = 2**15
+
 
 class Ledger:
     """One current version of each invoice, in ``output_dir/invoice_ledger``.
 
-    Runs of ``block_size`` consecutive numbers are dealt over ``buckets`` partitions. Numbers are issued
-    in order, so a load rewrites only a few partitions, and a corrected date moves nothing. Both
-    settings must stay the same for the life of a ledger.
+    Blocks of consecutive numbers are dealt over the partitions in turn. Numbers are issued in order, so
+    a load rewrites only a few partitions, and a corrected date moves nothing. The size of a block is
+    ``block_size`` or else follows from the first load, and is then kept for the life of the ledger.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, buckets: int = 256, block_size: int = 2**20) -> None:
-        self.current = StoredTable(spark, f"{output_dir}/invoice_ledger", LEDGER_SCHEMA, "bucket")
-        self.unnumbered = open_unnumbered(spark, f"{output_dir}/invoice_ledger_unnumbered")
-        self._bucket = F.pmod(F.floor(F.col("invoice_no") / block_size), F.lit(buckets))
+    def __init__(self, spark: SparkSession, output_dir: str, block_size: int | None = None) -> None:
+        folder = f"{output_dir}/invoice_ledger"
+        self.current = StoredTable(spark, folder, LEDGER_SCHEMA, "bucket")
+        self.unnumbered = open_unnumbered(spark, f"{folder}_unnumbered")
+        self._layout = Journal(spark, f"{folder}/_layout")
+        self._block_size = block_size
 
     def apply(self, name: str, invoices: DataFrame) -> None:
         """Merge the load ``name``, unless that has been done, and set aside its rows without a number."""
-        set_aside_unnumbered(self.unnumbered, invoices, name)
-        versions = invoices.where(F.col("invoice_no").isNotNull()).withColumns(
-            {"total_cases": known_cases(), "versions": F.lit(1), "bucket": self._bucket}
+        together(
+            invoices.sparkSession,
+            lambda: self._merge(name, invoices.where(F.col("invoice_no").isNotNull())),
+            lambda: set_aside_unnumbered(self.unnumbered, invoices, name),
         )
-        self.current.merge(versions, lambda rows: current_versions(rows).withColumn("bucket", self._bucket), name)
+
+    def _merge(self, name: str, invoices: DataFrame) -> None:
+        _, layout = self._layout.latest()
+        if layout is None:
+            if invoices.isEmpty():
+                return
+            layout = {"block_size": self._block_size or _fitting_block_size(invoices), "buckets": _BUCKETS}
+            self._layout.publish(1, layout)
+        bucket = F.pmod(F.floor(F.col("invoice_no") / layout["block_size"]), layout["buckets"])
+        versions = invoices.withColumns({"total_cases": known_cases(), "versions": F.lit(1), "bucket": bucket})
+        self.current.merge(versions, lambda rows: current_versions(rows).withColumn("bucket", bucket), name)
 
 
 def open_unnumbered(spark: SparkSession, folder: str) -> StoredTable:
@@ -74,10 +93,16 @@ def invoice_ledger_merge(
     The export is merged in three loads: what arrived before the last whole cycle, during it, and
     since. A second call with the same ``output_dir`` goes on after the last load that was committed.
     Later exports are added with ``Ledger.apply``.
+
+    Raises:
+        InputError: The ledger already holds other loads, which may overlap with these.
     """
     ledger = Ledger(spark, output_folder(spark, output_dir))
-    for name, load in _loads(Tables(spark, data_dir).invoices, [run.cycle(-1).first, run.cycle().first]):
-        ledger.apply(f"{name}, for the run of {run.time}", load)
+    loads = dict(_loads(Tables(spark, data_dir).invoices, [run.cycle(-1).first, run.cycle().first]))
+    if others := ledger.current.labels - loads.keys():
+        raise InputError(f"the ledger already holds the load {min(others)!r}; add later exports with Ledger.apply")
+    for name, load in loads.items():
+        ledger.apply(name, load)
     return ledger.current.read().drop("bucket")
 
 
@@ -109,6 +134,12 @@ def resent_invoice_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _fitting_block_size(invoices: DataFrame) -> int:
+    """A size that divides the bulk of these numbers into a few blocks, leaving most partitions for growth."""
+    low, high = invoices.agg(F.percentile_approx("invoice_no", [0.05, 0.95], 100)).first()[0]
+    return max((high - low) // _BLOCKS_IN_FIRST_LOAD, _LEAST_BLOCK_SIZE)
+
+
 def _loads(invoices: DataFrame, cutoffs: Sequence[date]) -> Iterator[tuple[str, DataFrame]]:
     """Split invoices by arrival at the ascending ``cutoffs``. Unknown arrivals are in the first load."""
     arrival = F.col("received_ts")

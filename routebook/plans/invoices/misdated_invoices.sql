@@ -2,11 +2,11 @@
 WITH suspect AS (
     SELECT
         *, CAST(received_ts AS DATE) AS arrival,
-        [CAST(day + to_years(CAST(year(received_ts) - year(day) + n AS INTEGER)) AS DATE) FOR n IN [0, -1, 1]] AS options
+        [CAST(day + to_years(CAST(year(received_ts) - year(day) + n AS INTEGER)) AS DATE) FOR n IN [0, -1, 1]] AS years
     FROM known_invoices
     WHERE CAST(received_ts AS DATE) - day NOT BETWEEN -14 AND 60
 ), corrected AS (
-    SELECT *, [d FOR d IN options IF arrival - d BETWEEN -14 AND 60][1] AS meant FROM suspect
+    SELECT *, [d FOR d IN years IF arrival - d BETWEEN -14 AND 60][1] AS meant FROM suspect
 )
 SELECT
     seq, customer_id, invoice_no, invoice_ts, received_ts,

@@ -74,7 +74,7 @@ def route_rebalance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     numbered = running_totals(customers, [*week, "days"], ["customer_id"], number=F.lit(1))
     plans = (
-        customers.groupBy(*week, "days")
+        numbered.groupBy(*week, "days")
         .agg(F.count("*").alias("customers"))
         .groupBy(*week)
         .agg(F.collect_list(F.struct("days", "customers")).alias("day_sets"))

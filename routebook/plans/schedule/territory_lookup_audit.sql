@@ -1,6 +1,9 @@
 WITH codes AS (
     SELECT *, translate(trim(territory, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS loose
-    FROM (SELECT territory, NULL AS seq, NULL AS region FROM stops UNION ALL SELECT territory, seq, region FROM territories)
+    FROM (
+        SELECT territory, NULL AS seq, NULL AS region FROM stops
+        UNION ALL SELECT territory, seq, region FROM territories
+    )
 ), counted AS (
     SELECT
         territory, loose, count(*) - count(seq) AS stop_rows, count(seq) AS lookup_rows,

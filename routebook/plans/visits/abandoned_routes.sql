@@ -3,9 +3,10 @@ WITH marked AS (
     SELECT
         *,
         served OR surveyed AS worked,
-        NOT bool_or(served OR surveyed) OVER (PARTITION BY territory, visit_day ORDER BY stop_no DESC, customer_id DESC) AS is_left
+        NOT bool_or(served OR surveyed) OVER backwards AS is_left
     FROM visit_log
     WHERE territory IS NOT NULL AND stop_no IS NOT NULL
+    WINDOW backwards AS (PARTITION BY territory, visit_day ORDER BY stop_no DESC, customer_id DESC)
 )
 SELECT
     territory, visit_day,

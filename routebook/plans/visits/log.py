@@ -16,9 +16,9 @@ from routebook.sources.tables import Tables
 from routebook.workspace import materialize, output_folder
 
 
-def past_visits(tables: Tables, run: Run) -> DataFrame:
+def past_visits(tables: Tables, run: Run, with_cases: bool = False) -> DataFrame:
     """The planned visits of the run's history with what answered them, without writing them."""
-    return answered_visits(*tables.open("stops", "invoices", "surveys", "route_calendar"), run.history)
+    return answered_visits(*tables.open("stops", "invoices", "surveys", "route_calendar"), run.history, with_cases)
 
 
 def visit_log(
@@ -29,7 +29,7 @@ def visit_log(
     The log is written to ``output_dir/visit_log``, divided by day.
     """
     tables = Tables(spark, data_dir)
-    visits = with_region(past_visits(tables, run), tables.territories).select(
+    visits = with_region(past_visits(tables, run, with_cases=True), tables.territories).select(
         "visit_day", "customer_id", "territory", "region", "channel", "stop_no", "served", "surveyed", "cases"
     )
     return rebuild_table(visits, f"{output_folder(spark, output_dir)}/visit_log", ["visit_day"])

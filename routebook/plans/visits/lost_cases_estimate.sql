@@ -1,6 +1,8 @@
 -- uses: visit_log
 WITH usual AS (
-    SELECT customer_id, visit_day, avg(cases) OVER (PARTITION BY customer_id ORDER BY visit_day ROWS 2 PRECEDING) AS estimate
+    SELECT
+        customer_id, visit_day,
+        avg(cases) OVER (PARTITION BY customer_id ORDER BY visit_day ROWS 2 PRECEDING) AS estimate
     FROM visit_log WHERE cases > 0
 )
 SELECT

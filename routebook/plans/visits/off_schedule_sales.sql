@@ -11,4 +11,6 @@ SELECT
     v.served AS nearest_served
 FROM unplanned u
 LEFT JOIN visit_log v ON v.customer_id = u.customer_id AND v.visit_day BETWEEN u.sale_day - 6 AND u.sale_day + 6
-QUALIFY row_number() OVER (PARTITION BY u.customer_id, u.sale_day ORDER BY abs(u.sale_day - v.visit_day), v.visit_day) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY u.customer_id, u.sale_day ORDER BY abs(u.sale_day - v.visit_day), v.visit_day
+) = 1

@@ -121,10 +121,10 @@ def lost_cases_estimate(
         reduce(add, (cases.isNotNull().cast("int") for cases in known)),
     )
     return (
-        past_visits(Tables(spark, data_dir), run)
+        past_visits(Tables(spark, data_dir), run, with_cases=True)
         .withColumn("order_cases", F.when(F.col("cases") > 0, F.col("cases")))
         .withColumn("earlier", F.array(*earlier))
-        .where(F.col("cases").isNull())
+        .where(~F.col("served"))
         .groupBy("territory", cycle_start("visit_day", run.history_start).alias("cycle_start"))
         .agg(
             F.count("*").alias("unserved_visits"),

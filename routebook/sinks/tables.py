@@ -57,9 +57,10 @@ class StoredTable:
         """The partitions that have been committed, even with no rows."""
         return set(self._partitions)
 
-    def has(self, label: str | None) -> bool:
-        """Whether a commit with this label has been made."""
-        return label in self._labels
+    @property
+    def labels(self) -> set[str]:
+        """The labels that have been committed."""
+        return set(self._labels)
 
     def touched_by(self, rows: DataFrame) -> set[str]:
         """The stored partitions that ``rows`` fall into. An empty table answers without reading them."""
@@ -88,7 +89,7 @@ class StoredTable:
 
     def commit(self, rows: DataFrame, replacing: Collection[str] = (), label: str | None = None) -> None:
         """Add ``rows``, and in the same step drop all stored rows of the partitions in ``replacing``."""
-        if self.has(label):
+        if label in self._labels:
             return
         commit = f"{self._number + 1}-{uuid.uuid4().hex[:8]}"
         folder = f"{self._folder}/commit={commit}"
@@ -111,7 +112,7 @@ class StoredTable:
 
         ``combine`` must keep rows within their partition. ``changes`` may be read twice.
         """
-        if not self.has(label):
+        if label not in self._labels:
             touched = self.touched_by(changes)
             both = self.read(touched).unionByName(changes.select(*self._schema.names))
             self.commit(combine(both), touched, label)
@@ -121,7 +122,7 @@ class StoredTable:
 
         The keys must determine the partition. ``rows`` may be read more than once.
         """
-        if not self.has(label):
+        if label not in self._labels:
             self._exchange(rows, rows.select(*keys), self.touched_by(rows), label)
 
     def reload(self, rows: DataFrame, origins: DataFrame) -> None:

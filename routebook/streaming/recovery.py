@@ -53,7 +53,10 @@ def survey_recovery_feed(invoices: DataFrame, surveys: DataFrame, within_days: i
         orders.commit(new_orders, label=label)
         ahead = orders.touched_by(new_surveys.select(_weeks(stamp, stamp + reach)))
         behind = matched.touched_by(new_orders.select(_weeks(stamp - reach, stamp)))
-        forms = stack(with_next_order(new_surveys, orders.read(ahead)), with_next_order(matched.read(behind), new_orders))
+        forms = stack(
+            with_next_order(new_surveys, orders.read(ahead)),
+            with_next_order(matched.read(behind), new_orders),
+        )
         matched.commit(forms.withColumn("recovery", F.least("recovery", "event")), replacing=behind, label=label)
 
     def result() -> DataFrame:

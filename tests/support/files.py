@@ -51,7 +51,9 @@ def workbook(rows: Sequence[Sequence], shared: bool = True, from_1904: bool = Fa
         return f'<row r="{number}">{cells}</row>' if cells else ""
 
     def relations(*targets: tuple[str, str]) -> str:
-        links = (f'<Relationship Id="r{n}" Type="{_OFFICE}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets))
+        links = (
+            f'<Relationship Id="r{n}" Type="{_OFFICE}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets)
+        )
         return f'<Relationships xmlns="{_PACKAGE}">{"".join(links)}</Relationships>'
 
     sheet = "".join(row(number, values) for number, values in enumerate(rows, 1))

@@ -36,7 +36,10 @@ VALUES = {
         *["2023-02-29", "13/1/2024", "2024-1-5", "2024-01-29T10:00:00", "2024-01-29 24:00:00", "1/5/24"],
         *["2024-01-29 10:00", "0000-01-01", "2024-01-29 23:59:60", "today"],
     ],
-    "string": ["T1", " spaced ", 'say "hi"', '"', '""', "a,b", "two\nlines", "cr\r\n\r\nlf", "back\\", "é休🚚", "$1", "none"],
+    "string": [
+        *["T1", " spaced ", 'say "hi"', '"', '""', "a,b"],
+        *["two\nlines", "cr\r\n\r\nlf", "back\\", "é休🚚", "$1", "none"],
+    ],
 }
 
 

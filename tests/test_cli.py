@@ -22,7 +22,8 @@ def test_a_report_is_saved(dirty_dir, tmp_path):
 
 def test_settings_reach_the_job(tmp_path, capsys):
     data_dir = write_files(tmp_path / "in", good_branch())
-    assert main(["worksheet_from_files", data_dir, *MORNING, "--output", str(tmp_path), "--set", "single_file=true"]) == 0
+    options = ["--output", str(tmp_path), "--set", "single_file=true"]
+    assert main(["worksheet_from_files", data_dir, *MORNING, *options]) == 0
     [records] = csv_parts(tmp_path / "Stops_Worksheet.csv")
     assert [record[0] for record in records] == ["Customer ID", "3", "1", "2"]
     assert "Missed Stop" in capsys.readouterr().out

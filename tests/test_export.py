@@ -72,7 +72,10 @@ def from_files(spark, tmp_path, changes: dict, **settings) -> list[list[str]]:
 
 def test_five_files_give_a_worksheet_with_all_their_columns(spark, tmp_path):
     changes = {
-        "Stops_Report.csv": '\ufeffTel. No,Customer ID,Territory,Phase,Day Of Week\r\n"1\n2",A3,R1,1,2\r\nNA,A1,R2,1,2\r\n9\r\n',
+        "Stops_Report.csv": (
+            "\ufeffTel. No,Customer ID,Territory,Phase,Day Of Week\r\n"
+            '"1\n2",A3,R1,1,2\r\nNA,A1,R2,1,2\r\n9\r\n'
+        ),
         "Invoices_Report.csv": "\ufeffDate,Customer ID,Total Cases\n1/29/2024,A1,5\n\n1/29/2024,A1,0.125\n,A3\n",
         "No_Sale_Survey.csv": f"Customer Num,Date Completed,{QUESTION}\nA3,2024-01-29,N/A\n",
         "config/region lookup.xlsx": workbook([["Depot No.", "Territory", "Region"], [7, "R1", "North"]]),

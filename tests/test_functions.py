@@ -8,7 +8,6 @@ from datetime import date, datetime, time
 from decimal import Decimal
 
 import pyarrow as pa
-from pyspark.sql import functions as F
 
 from routebook.functions.dates import cycle_start, hour_start, judging_run, next_workday, previous_workday, week_start
 from routebook.functions.quantities import exact_sum, is_order, is_sale, two_decimals

@@ -52,6 +52,14 @@ def test_unserved_risk(spark, sample_dir, past, future, tmp_path):
     assert LinearModel.load(spark, f"{tmp_path}/unserved_risk_model").weights
 
 
+def test_scoring_uses_the_latest_stored_model(spark, dirty_dir, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        LinearModel.load(spark, f"{tmp_path}/lapse_risk_model")
+    for intercept in (3.0, 0.0):
+        LinearModel(intercept, {}).save(spark, f"{tmp_path}/lapse_risk_model")
+    assert set(frame(lapse_risk_model(spark, dirty_dir, output_dir=str(tmp_path), fit=False)).risk) == {0.5}
+
+
 def test_expected_cases(spark, sample_dir, past, future):
     scored, orders = frame(expected_cases_model(spark, sample_dir)), future[future.cases > 0]
     assert_same_rows(scored.iloc[:, :3].values, zip(orders.visit_day, orders.customer_id, orders.cases))
@@ -112,8 +120,8 @@ def test_segments_are_tight_and_stored(spark, sample_dir, visits, tmp_path):
     segment = customers.pop("segment").sort_index()
     grouped = visits.assign(explained=visits.surveyed & ~visits.served, orders=visits.cases[visits.cases > 0])
     grouped = grouped.groupby("customer_id")
-    features = [np.log(grouped.size()), grouped.served.mean(), grouped.explained.mean(), np.log1p(grouped.orders.mean())]
-    features = pd.concat(features, axis=1).fillna(0).to_numpy()
+    averages = grouped[["served", "explained", "orders"]].mean().fillna(0)
+    features = np.c_[np.log(grouped.size()), averages.served, averages.explained, np.log1p(averages.orders)]
     np.testing.assert_allclose(customers.sort_index(), features)
 
     points = (features - features.mean(axis=0)) / features.std(axis=0)

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from routebook import InputError
 from routebook.plans.history.backfill import backfill
 from routebook.plans.history.upsert import open_history, worksheet_history_upsert
 from routebook.plans.invoices.ledger import Ledger, invoice_ledger_merge
@@ -56,7 +57,11 @@ def test_backfill_goes_on_after_a_stop_and_reports_skipped_days(spark, dirty_dir
     with stopped_at_commit(2):
         run()
     resumed = run()
-    assert resumed.skipped == {"2023-10-04": "no_calendar_day", "2023-11-01": "unknown_word", "2023-11-02": "unknown_word"}
+    assert resumed.skipped == {
+        "2023-10-04": "no_calendar_day",
+        "2023-11-01": "unknown_word",
+        "2023-11-02": "unknown_word",
+    }
     assert len(resumed.replayed) == 121 - 3 - 100
     assert_same_rows(resumed.table.read(), stated(dirty_dir, "worksheet_backfill"))
     assert run().replayed == []
@@ -75,7 +80,8 @@ def test_history_stays_readable_through_a_stop_and_ignores_a_repeated_run(spark,
     output, expected = str(tmp_path), stated(dirty_dir, "worksheet_history_upsert")
     with stopped_at_commit(2):
         worksheet_history_upsert(spark, dirty_dir, output_dir=output)
-    saturday = [(row["customer_id"], row["first_outcome"]) for row in expected.to_pylist() if row["expected_day"].day == 26]
+    friday = [row for row in expected.to_pylist() if row["expected_day"] == date(2024, 1, 26)]
+    saturday = [(row["customer_id"], row["first_outcome"]) for row in friday]
     assert_same_rows(open_history(spark, output).read().select("customer_id", "outcome"), saturday)
 
     assert expected["outcome"] != expected["first_outcome"]
@@ -95,11 +101,17 @@ def test_ledger_goes_on_after_a_stop_and_applies_each_load_once(spark, dirty_dir
 
 
 def test_the_order_and_split_of_loads_do_not_change_the_ledger(spark, dirty_dir, tmp_path):
-    ledger, invoices = Ledger(spark, str(tmp_path), buckets=5, block_size=1000), Tables(spark, dirty_dir).invoices
+    ledger, invoices = Ledger(spark, str(tmp_path), block_size=400_000), Tables(spark, dirty_dir).invoices
     for part in (2, 0, 1):
         ledger.apply(f"part {part}", invoices.where(f"pmod(seq, 3) = {part}"))
     assert_same_rows(ledger.current.read().drop("bucket"), stated(dirty_dir, "invoice_ledger_merge"))
 
+    before = set(ledger.current.folders())
+    ledger.apply("one resend", invoices.where("invoice_no = 7"))
+    assert len(before) > 5 and len(before - set(ledger.current.folders())) == 1
+    with pytest.raises(InputError, match="already holds"):
+        invoice_ledger_merge(spark, dirty_dir, output_dir=str(tmp_path))
+
 
 def test_intermediate_results_go_to_the_sessions_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
