@@ -42,14 +42,21 @@ class DaySets:
 
     def next_after(self, days: ColumnOrName, day: ColumnOrName) -> Column:
         """The earliest date of the set ``days`` that is after ``day``, or null."""
-        word, bit = self._place(F.date_add(day, 1))
-        offsets = []
-        for number in self._words:
-            later = F.get(days, number).bitwiseAND(F.when(word < number, -1).when(word == number, -bit_at(bit)))
-            lowest_bit = F.bit_count(later.bitwiseAND(-later) - 1)
-            offsets.append(F.when(later != 0, lowest_bit + number * _DAYS_PER_WORD))
+        offsets = [
+            F.when(word != 0, F.bit_count(word.bitwiseAND(-word) - 1) + number * _DAYS_PER_WORD)
+            for number, word in enumerate(self._words_after(days, day))
+        ]
         return F.date_add(F.lit(self.first), F.coalesce(*offsets))
 
+    def count_after(self, days: ColumnOrName, day: ColumnOrName) -> Column:
+        """The number of dates of the set ``days`` that are after ``day``."""
+        return sum(map(F.bit_count, self._words_after(days, day)), F.lit(0).cast("bigint"))
+
+    def _words_after(self, days: ColumnOrName, day: ColumnOrName) -> list[Column]:
+        word, bit = self._place(F.date_add(day, 1))
+        masks = (F.when(word < number, -1).when(word == number, -bit_at(bit)) for number in self._words)
+        return [F.coalesce(F.get(days, number).bitwiseAND(mask), F.lit(0)) for number, mask in enumerate(masks)]
+
     @property
     def _words(self) -> range:
         return range(max((self.last - self.first).days, 0) // _DAYS_PER_WORD + 1)

@@ -1,54 +1,83 @@
-"""Ranks and running totals within groups that may be too large for one task."""
+"""Ranks and running totals within groups that may be too large for one task.
+
+A plain window sends a whole group to one task. Here the rows are cut into ordered slices of similar
+size, whatever the groups are. A window runs within each slice, and each slice is told what its first
+group had already added up to in the slices before. That is one row per slice, which is broadcast.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
+from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from routebook.functions.columns import ColumnOrName
+from routebook.functions.columns import ColumnOrName, named
 from routebook.operators.keyed import lookup
 from routebook.workspace import materialize
 
 
-def top_per_group(
-    rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], size: int, name: str
-) -> DataFrame:
+def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], size: int, name: str) -> DataFrame:
     """The first ``size`` rows of each group, numbered from 1 in the column ``name``.
 
-    Spark cuts every map task's share of a group down to ``size`` rows before the shuffle, provided
-    that ``size`` is within ``spark.sql.optimizer.windowGroupLimitThreshold`` (1,000 by default).
+    This needs no slices. Spark cuts every map task's share of a group down to ``size`` rows before the
+    shuffle, as long as ``size`` is within ``spark.sql.optimizer.windowGroupLimitThreshold`` (1,000).
     """
     numbered = rows.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
     return numbered.where(F.col(name) <= size)
 
 
-def running_totals(
-    rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], **amounts: Column
-) -> DataFrame:
+def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], **amounts: Column) -> DataFrame:
     """Add, for each named amount, its sum over the group's rows up to and including each row.
 
     An amount of 1 numbers the rows. Amounts must not be null, and ``order`` must leave no ties.
-
-    A plain window would send a whole group to one task. Here the rows are cut into ordered slices
-    of similar size, whatever the groups are, and a window runs within each slice. Only a slice's
-    first group can have begun earlier, so there is at most one carried-over total per slice to
-    broadcast. The slices are materialized because Spark draws their bounds anew for each use.
     """
-    sliced = materialize(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
-    part = [*by, "_slice"]
-    carried_names = {name: f"_carried_{name}" for name in amounts}
-
+    sliced = _slice(rows, [*by, *order])
     earlier_slices = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        sliced.groupBy(*part)
-        .agg(*(F.sum(amounts[name]).alias(alias) for name, alias in carried_names.items()))
-        .select(*part, *(F.sum(alias).over(earlier_slices).alias(alias) for alias in carried_names.values()))
-        .dropna(subset=list(carried_names.values()))
+        _subtotals(sliced, by, amounts)
+        .withColumns({name: F.sum(name).over(earlier_slices) for name in amounts})
+        .dropna(subset=list(amounts))
     )
+    return _add_totals(sliced, by, order, amounts, carried)
+
+
+def overall_running_totals(
+    rows: DataFrame, order: Sequence[ColumnOrName], **amounts: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """``running_totals`` over all rows as one group, together with the grand total of each amount."""
+    sliced = _slice(rows, order)
+    subtotals = _subtotals(sliced, [], amounts).fillna(0).toArrow().sort_by("_slice")
+    sums = {name: list(accumulate(subtotals[name].to_pylist(), initial=0)) for name in amounts}
+    carried = pa.table({"_slice": subtotals["_slice"]} | {name: sums[name][:-1] for name in amounts}, subtotals.schema)
+    totalled = _add_totals(sliced, [], order, amounts, rows.sparkSession.createDataFrame(carried))
+    return totalled, {name: sums[name][-1] for name in amounts}
 
+
+def _slice(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Number the rows' slices. They are materialized because Spark draws their bounds anew for each use."""
+    return materialize(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+
+
+def _subtotals(sliced: DataFrame, by: Sequence[str], amounts: Mapping[str, Column]) -> DataFrame:
+    return sliced.groupBy(*by, "_slice").agg(*named({name: F.sum(amount) for name, amount in amounts.items()}))
+
+
+def _add_totals(
+    sliced: DataFrame,
+    by: Sequence[str],
+    order: Sequence[ColumnOrName],
+    amounts: Mapping[str, Column],
+    carried: DataFrame,
+) -> DataFrame:
+    part, aliases = [*by, "_slice"], {name: f"_carried_{name}" for name in amounts}
     so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = sliced.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
-    totals = {name: F.col(name) + F.coalesce(alias, F.lit(0)) for name, alias in carried_names.items()}
-    return lookup(local, F.broadcast(carried), part).withColumns(totals).drop("_slice", *carried_names.values())
+    within_slices = sliced.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
+    return (
+        lookup(within_slices, F.broadcast(carried.withColumnsRenamed(aliases)), part)
+        .withColumns({name: F.col(name) + F.coalesce(alias, F.lit(0)) for name, alias in aliases.items()})
+        .drop("_slice", *aliases.values())
+    )

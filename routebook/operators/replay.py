@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,12 +34,13 @@ def replay_worksheets(
     calendar: DataFrame,
     period: Period,
     run: Run,
+    stop_columns: Sequence[str] = ("territory",),
 ) -> DataFrame:
     """The worksheet of each workday in ``period``, as a run on the next workday would have seen it.
 
     ``run`` gives the time of day and the lookback. Unlike the daily job, a replayed run sees no
-    invoice dated after its own time. A row has ``customer_id``, ``territory``, the verdict and its
-    ``kind``; days without a usable calendar row have none.
+    invoice dated after its own time. A row has ``customer_id``, the ``stop_columns``, the verdict and
+    its ``kind``; days without a usable calendar row have none.
 
     The cost does not grow with the lookback. Every invoice is reduced once, under the first run that
     sees it, and a running maximum along the customer's days carries the last sale on to later runs.
@@ -46,7 +48,7 @@ def replay_worksheets(
     """
     day = F.col("expected_day")
     cutoff = judging_run("visit_day", run.time.time()) - days(run.lookback_days)
-    slots = slot_stops(stops).select("customer_id", *SLOT, "territory")
+    slots = slot_stops(stops).select("customer_id", *SLOT, *stop_columns)
     timeline = (
         by_customer(stack(slots, _daily_evidence(invoices, surveys, period, run)))
         .join(visit_days(calendar, period).withColumn("cutoff", cutoff), list(SLOT), "left")
@@ -64,7 +66,7 @@ def replay_worksheets(
         timeline.withColumn("evidence", evidence)
         .where(F.col("cutoff").isNotNull())
         .withColumn("evidence", since(F.col("cutoff"), day))
-        .select("customer_id", "territory", *named(verdict_columns(day, run.lookback_days)))
+        .select("customer_id", *stop_columns, *named(verdict_columns(day, run.lookback_days)))
         .withColumn("kind", outcome_kind(F.col("outcome"), run.lookback_days))
     )
 

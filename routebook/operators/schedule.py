@@ -54,8 +54,8 @@ def with_territory(rows: DataFrame, territories: DataFrame, scope: Sequence[str]
 
 
 def with_region(rows: DataFrame, territories: DataFrame) -> DataFrame:
-    """Add the ``region`` of each row's territory."""
-    return with_territory(rows, territories.select("seq", "territory", "region"))
+    """Give each row the ``region`` of its territory."""
+    return with_territory(rows.drop("region"), territories.select("seq", "territory", "region"))
 
 
 def customer_regions(stops: DataFrame, territories: DataFrame) -> DataFrame:

@@ -36,17 +36,18 @@ def build_worksheet(
         InputError: A required column is absent, an extra column has the name of a worksheet column,
             or the calendar gives no slot for the expected day.
     """
-    check_inputs(
-        stops=stops, invoices=invoices, surveys=surveys, route_calendar=calendar, territories=territories
-    )
+    check_inputs(stops, invoices, surveys, calendar, territories)
     due = stops_in_slot(stops, slot_on(calendar, run.expected_day))
     return judge_stops(due, invoices, surveys, territories, run).drop("evidence")
 
 
-def check_inputs(**tables: DataFrame) -> None:
-    """Fail unless each named input has the columns that the worksheet needs."""
-    for name, rows in tables.items():
-        require_columns(name, rows, WORKSHEET_COLUMNS[name])
+def check_inputs(
+    stops: DataFrame, invoices: DataFrame, surveys: DataFrame, calendar: DataFrame, territories: DataFrame
+) -> None:
+    """Raise an ``InputError`` unless each input has the columns that the worksheet needs."""
+    inputs = (stops, invoices, surveys, calendar, territories)
+    for (name, required), rows in zip(WORKSHEET_COLUMNS.items(), inputs, strict=True):
+        require_columns(name, rows, required)
 
 
 def judge_stops(

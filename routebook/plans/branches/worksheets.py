@@ -84,7 +84,7 @@ def run_branches(csv_files: DataFrame, workbook_files: DataFrame, run: Run, outp
     parse_all = (partial(materialize, rows) for rows in _check(csv_files, workbook_files))
     checked = _Checked(*together(csv_files.sparkSession, *parse_all))
     statuses = _statuses(csv_files, workbook_files, checked, run)
-    statuses = rebuild_table(statuses, f"{output_dir}/branch_status", ["status"])
+    statuses = rebuild_table(statuses, f"{output_dir}/branch_status", "status")
     slots = statuses.where(F.col("status") == "ok").select("branch", *SLOT)
 
     stops, invoices, surveys, _, territories = map(accepted, checked)

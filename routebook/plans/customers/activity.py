@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from routebook.functions.dates import day_of, timestamp
 from routebook.functions.quantities import known_cases
-from routebook.functions.slots import SLOT
 from routebook.functions.text import known_text
 from routebook.operators.keyed import stack
 from routebook.operators.sales import sales
-from routebook.operators.schedule import home_stops, slot_stops
-from routebook.operators.visits import visit_days
+from routebook.operators.schedule import home_stops
+from routebook.operators.visits import planned_days
 from routebook.run import DEFAULT_RUN, Run
 from routebook.sources.tables import Tables
 
@@ -47,30 +46,30 @@ def dormant_customers(spark: SparkSession, data_dir: str, *, run: Run = DEFAULT_
     ``visits_since`` counts the planned visits after the last sale, and ``last_reason`` is the latest
     one given on a survey.
     """
-    tables, now = Tables(spark, data_dir), timestamp(run.time)
+    stops, invoices, surveys, calendar = Tables(spark, data_dir).open("stops", "invoices", "surveys", "route_calendar")
+    now = timestamp(run.time)
     last_sales = (
-        sales(tables.invoices)
+        sales(invoices)
         .where(F.col("invoice_ts") <= now)
         .groupBy("customer_id")
         .agg(day_of(F.max("invoice_ts")).alias("last_sale_day"))
     )
     last_reasons = (
-        tables.surveys.where((F.col("survey_ts") <= now) & known_text("reason").isNotNull())
+        surveys.where((F.col("survey_ts") <= now) & known_text("reason").isNotNull())
         .groupBy("customer_id")
         .agg(F.max_by("reason", F.struct("survey_ts", "seq")).alias("last_reason"))
     )
 
     last_sale_day = F.col("last_sale_day")
-    wasted = F.col("visit_day").isNotNull() & (last_sale_day.isNull() | (F.col("visit_day") > last_sale_day))
+    idle_since = F.coalesce(last_sale_day, F.date_sub(F.lit(run.history_start), 1))
     return (
-        home_stops(tables.stops)
+        home_stops(stops)
         .select("customer_id", "territory")
         .join(last_sales, "customer_id", "left")
         .where(last_sale_day.isNull() | (last_sale_day < F.lit(run.cycle(-1).first)))
-        .join(slot_stops(tables.stops).select("customer_id", *SLOT), "customer_id", "left")
-        .join(visit_days(tables.calendar, run.history), list(SLOT), "left")
-        .groupBy("customer_id", "territory", "last_sale_day")
-        .agg(F.count_if(wasted).alias("visits_since"))
+        .join(planned_days(stops, calendar, run.history), "customer_id", "left")
+        .withColumn("visits_since", run.history.day_sets.count_after("planned", idle_since))
+        .drop("planned")
         .join(last_reasons, "customer_id", "left")
     )
 

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from routebook.functions.dates import CYCLE_DAYS
 from routebook.functions.slots import is_valid_slot
-from routebook.operators.ranking import running_totals
+from routebook.operators.ranking import overall_running_totals
 from routebook.operators.sales import customer_volumes, sale_days
 from routebook.operators.schedule import slot_stops
 from routebook.run import DEFAULT_RUN, Run
 from routebook.sources.tables import Tables
-from routebook.workspace import materialize
 
 # A customer is in a class if those ranked above it hold less than this percentage of all cases.
 _CLASS_A_PERCENT = 80
@@ -75,21 +74,21 @@ def customer_volume_classes(spark: SparkSession, data_dir: str, *, run: Run = DE
     as a decimal, so that a customer exactly on a boundary falls on the right side of it.
     """
     volumes = customer_volumes(Tables(spark, data_dir).invoices, run.closed_cycles).where(F.col("cases") > 0)
-    volumes = materialize(volumes.withColumn("exact", F.col("cases").try_cast("decimal(24, 6)")))
-    grand_total = volumes.select(F.sum("exact")).scalar()
-    ranked = running_totals(
-        volumes, [], [F.desc("cases"), "customer_id"], volume_rank=F.lit(1), running=F.col("exact")
-    ).withColumn("total", grand_total)
+    exact = F.col("cases").try_cast("decimal(24, 6)")
+    ranked, totals = overall_running_totals(volumes, [F.desc("cases"), "customer_id"], rank=F.lit(1), running=exact)
 
     def ahead_hold_less_than(percent: int) -> Column:
-        return (F.col("running") - F.col("exact")) * 100 < F.col("total") * percent
+        return (F.col("running") - exact) * 100 < totals["running"] * percent
 
     volume_class = (
         F.when(ahead_hold_less_than(_CLASS_A_PERCENT), "A")
         .when(ahead_hold_less_than(_CLASS_B_PERCENT), "B")
         .otherwise("C")
     )
-    running_share = F.col("running").cast("double") / F.col("total").cast("double")
     return ranked.select(
-        "customer_id", "cases", "volume_rank", running_share.alias("running_share"), volume_class.alias("volume_class")
+        "customer_id",
+        "cases",
+        F.col("rank").alias("volume_rank"),
+        (F.col("running").cast("double") / float(totals["running"])).alias("running_share"),
+        volume_class.alias("volume_class"),
     )

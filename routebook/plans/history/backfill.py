@@ -14,6 +14,7 @@ from routebook.operators.replay import replay_worksheets
 from routebook.operators.schedule import with_region
 from routebook.operators.worksheet import check_inputs
 from routebook.run import DEFAULT_RUN, Period, Run
+from routebook.schemas import EXPORT_SCHEMAS
 from routebook.sinks.tables import StoredTable
 from routebook.sources.tables import Tables
 from routebook.workspace import output_folder
@@ -58,15 +59,11 @@ def backfill(
     are not stored yet. With ``replace``, stored days of the period are replayed too; other days are
     never touched. A day for which the calendar gives no slot is logged and skipped.
     """
-    check_inputs(
-        stops=tables.stops,
-        invoices=tables.invoices,
-        surveys=tables.surveys,
-        route_calendar=tables.calendar,
-        territories=tables.territories,
-    )
+    stops, invoices, surveys, calendar, territories = tables.open(*EXPORT_SCHEMAS)
+    check_inputs(stops, invoices, surveys, calendar, territories)
+    stops = with_region(stops, territories)
     table = StoredTable(tables.spark, f"{output_dir}/worksheet_backfill", HISTORY_SCHEMA, "expected_day")
-    workdays = day_statuses(tables.calendar, expected_days).where(is_workday("day"))
+    workdays = day_statuses(calendar, expected_days).where(is_workday("day"))
     statuses = dict(sorted(workdays.select("day", "status").collect()))
 
     skipped = {day.isoformat(): status for day, status in statuses.items() if status != "ok"}
@@ -77,9 +74,9 @@ def backfill(
     pending = [day for day, status in statuses.items() if status == "ok" and day.isoformat() not in stored]
     for start in range(0, len(pending), days_per_commit):
         batch = pending[start : start + days_per_commit]
-        replayed = past_worksheets(tables, run, Period(batch[0], batch[-1]))
-        rows = with_region(replayed.where(F.col("expected_day").isin(batch)), tables.territories)
-        table.commit(rows, replacing=[day.isoformat() for day in batch])
+        span = Period(batch[0], batch[-1])
+        rows = replay_worksheets(stops, invoices, surveys, calendar, span, run, ["territory", "region"])
+        table.commit(rows.where(F.col("expected_day").isin(batch)), replacing=[day.isoformat() for day in batch])
     return Backfill(table, [day.isoformat() for day in pending], skipped)
 
 

@@ -40,7 +40,7 @@ def approx_lookback_buyers(
         .agg(F.hll_sketch_agg("customer_id", _SKETCH_LOG_SIZE).alias("buyers"))
         .withColumn("month", month_start("sale_day"))
     )
-    stored = rebuild_table(sketches, f"{output_folder(spark, output_dir)}/daily_buyers", ["month"])
+    stored = rebuild_table(sketches, f"{output_folder(spark, output_dir)}/daily_buyers", "month")
     return trailing_buyers(stored, run.history, [run.lookback_days, CYCLE_DAYS])
 
 

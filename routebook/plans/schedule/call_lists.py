@@ -57,4 +57,4 @@ def due_stops(
         .withColumn("region_key", folder_name("region"))
     )
     folder = f"{output_folder(spark, output_dir)}/call_lists"
-    return rebuild_table(lists, folder, ["due_day", "region_key"]).drop("region_key")
+    return rebuild_table(lists, folder, "due_day", "region_key").drop("region_key")

@@ -11,6 +11,7 @@ from routebook.operators.ranking import top_per_group
 from routebook.operators.schedule import with_region
 from routebook.operators.visits import VISIT, answered_visits
 from routebook.run import DEFAULT_RUN, Run
+from routebook.schemas import EXPORT_SCHEMAS
 from routebook.sinks.tables import rebuild_table
 from routebook.sources.tables import Tables
 from routebook.workspace import materialize, output_folder
@@ -28,11 +29,12 @@ def visit_log(
 
     The log is written to ``output_dir/visit_log``, divided by day.
     """
-    tables = Tables(spark, data_dir)
-    visits = with_region(past_visits(tables, run, with_cases=True), tables.territories).select(
+    stops, invoices, surveys, calendar, territories = Tables(spark, data_dir).open(*EXPORT_SCHEMAS)
+    placed_stops = with_region(stops, territories)
+    visits = answered_visits(placed_stops, invoices, surveys, calendar, run.history, with_cases=True).select(
         "visit_day", "customer_id", "territory", "region", "channel", "stop_no", "served", "surveyed", "cases"
     )
-    return rebuild_table(visits, f"{output_folder(spark, output_dir)}/visit_log", ["visit_day"])
+    return rebuild_table(visits, f"{output_folder(spark, output_dir)}/visit_log", "visit_day")
 
 
 def service_cube(spark: SparkSession, data_dir: str, *, run: Run = DEFAULT_RUN) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit these jobs. Any other session gives the same results."""
+"""The Spark session: the settings that suit these jobs, and running steps side by side."""
 
 from __future__ import annotations
 
@@ -11,10 +11,13 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# None of these changes a result, so the jobs also run in any other session.
 SETTINGS = {
     "spark.ui.enabled": "false",
     # Split a hot key's join partition even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Small shuffles often precede a write of many folders, which is faster on all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Let Spark drop an intermediate checkpoint once nothing uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every expression doubles the calls it takes to build a plan.

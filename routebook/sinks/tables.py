@@ -1,4 +1,4 @@
-"""Parquet tables: plain ones that a job rebuilds, and stored ones that jobs keep up to date."""
+"""Partitioned Parquet tables that jobs keep up to date in atomic steps."""
 
 from __future__ import annotations
 
@@ -13,15 +13,8 @@ from routebook.operators.keyed import lookup
 from routebook.sinks.folders import Folder, Journal
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
-def rebuild_table(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> DataFrame:
-    """Write ``rows`` as a partitioned table in place of the last one, and return the written table.
-
-    Rebalancing gives a small partition one file, and spreads a large one over as many tasks as it needs.
-    """
-    rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by).mode("overwrite").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+_BATCH_PREFIX = "micro-batch "
+_MAX_FOLDERS_PER_PARTITION = 64
 
 
 def hash_bucket(key: str, buckets: int = 16) -> Column:
@@ -29,6 +22,22 @@ def hash_bucket(key: str, buckets: int = 16) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
+def batch_label(number: int) -> str:
+    """The label under which a stream commits one of its micro-batches."""
+    return f"{_BATCH_PREFIX}{number}"
+
+
+def _is_batch(label: str) -> bool:
+    return label.startswith(_BATCH_PREFIX)
+
+
+def rebuild_table(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
+    """Make ``rows`` the whole content of a stored table in one commit, and return the written table."""
+    table = StoredTable(rows.sparkSession, folder, rows.schema, *partition_by)
+    table.commit(rows, replacing=table.partitions)
+    return table.read()
+
+
 class StoredTable:
     """A partitioned Parquet table that changes in atomic commits, for one writer at a time.
 
@@ -36,17 +45,22 @@ class StoredTable:
     the folders that make up each partition. Files are never overwritten or removed, so a reader sees
     the table before or after a commit, and a stop in between leaves the earlier table as it was.
 
-    A commit may carry a ``label``, such as the name of a load or the number of a micro-batch. A label
-    is committed only once, which makes it safe to repeat a step after a stop.
+    A commit may carry a ``label``, such as the name of a load. A label is committed only once, which
+    makes it safe to repeat a step after a stop. A stream only ever repeats its latest micro-batch, so
+    of the labels made by ``batch_label`` only the latest is kept.
 
-    The partition column holds dates, whole numbers or plain words. A partition's name is its value as text.
+    The column ``partition_by`` holds dates, whole numbers or plain words, and a partition's name is
+    its value as text. ``subdivide_by`` adds levels of folders within each partition.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str | StructType, partition_by: str) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str | StructType, partition_by: str, *subdivide_by: str
+    ) -> None:
         self._spark = spark
         self._folder = folder
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition_by = partition_by
+        self._folder_levels = (partition_by, *subdivide_by)
         self._journal = Journal(spark, f"{folder}/_commits")
         self._number, latest = self._journal.latest()
         self._labels: dict[str, str] = latest["labels"] if latest else {}
@@ -67,7 +81,7 @@ class StoredTable:
         if not any(self._partitions.values()):
             return set()
         name = F.coalesce(F.col(self._partition_by).cast("string"), F.lit(_NULL_PARTITION))
-        return {row[0] for row in rows.select(name).distinct().collect()} & self.partitions
+        return {row[0] for row in rows.select(self._partition_by).distinct().select(name).collect()} & self.partitions
 
     def folders(self, partitions: Iterable[str] | None = None, label: str | None = None) -> list[str]:
         """The folders that hold the current rows. Housekeeping may expire any other data folder."""
@@ -79,7 +93,7 @@ class StoredTable:
         ]
 
     def read(self, partitions: Iterable[str] | None = None, label: str | None = None) -> DataFrame:
-        """The current rows: all of them, those of some partitions, or those that one commit wrote."""
+        """The current rows: all of them, those of some partitions, or those that the latest label added."""
         folders = self.folders(partitions, label)
         if not folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
@@ -88,26 +102,18 @@ class StoredTable:
         return reader.parquet(*folders).select(*self._schema.names)
 
     def commit(self, rows: DataFrame, replacing: Collection[str] = (), label: str | None = None) -> None:
-        """Add ``rows``, and in the same step drop all stored rows of the partitions in ``replacing``."""
+        """Add ``rows``, and in the same step drop all stored rows of the partitions in ``replacing``.
+
+        Partitions that many small commits have scattered are first rewritten in one piece.
+        """
         if label in self._labels:
             return
-        commit = f"{self._number + 1}-{uuid.uuid4().hex[:8]}"
-        folder = f"{self._folder}/commit={commit}"
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
-        typed.hint("rebalance", self._partition_by).write.partitionBy(self._partition_by).parquet(folder)
+        scattered = [name for name, commits in self._partitions.items() if len(commits) >= _MAX_FOLDERS_PER_PARTITION]
+        if scattered:
+            self._commit(self.read(scattered), scattered, None)
+        self._commit(rows, replacing, label)
 
-        partitions = self._partitions | {partition: [] for partition in replacing}
-        for name in Folder(self._spark, folder).names():
-            column, _, partition = name.partition("=")
-            if column == self._partition_by:
-                partitions[partition] = [*partitions.get(partition, []), commit]
-        labels = self._labels | ({label: commit} if label else {})
-        self._journal.publish(self._number + 1, {"labels": labels, "partitions": partitions})
-        self._number, self._labels, self._partitions = self._number + 1, labels, partitions
-
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str | None = None
-    ) -> None:
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str | None = None) -> None:
         """Replace the partitions that ``changes`` touch by ``combine`` of their stored and new rows.
 
         ``combine`` must keep rows within their partition. ``changes`` may be read twice.
@@ -133,3 +139,26 @@ class StoredTable:
     def _exchange(self, rows: DataFrame, keys: DataFrame, partitions: set[str], label: str | None) -> None:
         kept = lookup(self.read(partitions), keys, keys.columns, "left_anti")
         self.commit(kept.unionByName(rows.select(*self._schema.names)), partitions, label)
+
+    def _commit(self, rows: DataFrame, replacing: Collection[str], label: str | None) -> None:
+        commit = f"{self._number + 1}-{uuid.uuid4().hex[:8]}"
+        partitions = self._partitions | {partition: [] for partition in replacing}
+        for partition in self._write(rows, f"{self._folder}/commit={commit}"):
+            partitions[partition] = [*partitions.get(partition, []), commit]
+
+        labels = self._labels
+        if label:
+            labels = {name: at for name, at in labels.items() if not (_is_batch(name) and _is_batch(label))}
+            labels[label] = commit
+        self._journal.publish(self._number + 1, {"labels": labels, "partitions": partitions})
+        self._number, self._labels, self._partitions = self._number + 1, labels, partitions
+
+    def _write(self, rows: DataFrame, folder: str) -> list[str]:
+        """Write rows to a new folder, and return their partitions.
+
+        Rebalancing gives a small partition one file, and spreads a large one over as many tasks as it needs.
+        """
+        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
+        typed.hint("rebalance", *self._folder_levels).write.partitionBy(*self._folder_levels).parquet(folder)
+        prefix = f"{self._partition_by}="
+        return [name.removeprefix(prefix) for name in Folder(self._spark, folder).names() if name.startswith(prefix)]

@@ -30,22 +30,21 @@ def checked_records(csv_files: DataFrame, layout: Layout) -> DataFrame:
     ``missing_column``, ``extra_fields`` and ``bad_value``; ``column_name`` and ``raw_value`` point
     to the first faulty column. Missing markers and absent trailing fields are null and no fault.
     """
-    records = _split_records(files_to_parse(csv_files, layout), layout)
-    texts = records.withColumns(
-        {
-            f"{field.name}_text": known_text(_unquote(F.get("fields", F.col("places")[index])))
-            for index, field in enumerate(layout.fields)
-        }
-    )
-    values = texts.withColumns(
-        {field.name: typed_value(F.col(f"{field.name}_text"), field) for field in layout.fields}
+    texts = {field: f"{field.name}_text" for field in layout.fields}
+    values = (
+        _split_records(files_to_parse(csv_files, layout), layout)
+        .withColumns({text: F.get("fields", F.col("places")[index]) for index, text in enumerate(texts.values())})
+        .withColumns({text: _unquote(F.col(text)) for text in texts.values()})
+        .withColumns({text: known_text(text) for text in texts.values()})
+        .withColumns({field.name: typed_value(F.col(text), field) for field, text in texts.items()})
     )
 
     fault = F.when(F.col("record_no") == 0, F.col("file_fault"))
     fault = fault.when(F.size("fields") > F.col("width"), _fault("extra_fields"))
-    for field in layout.fields:
-        text = F.col(f"{field.name}_text")
-        fault = fault.when(text.isNotNull() & F.col(field.name).isNull(), _fault("bad_value", field.header, text))
+    for field, text in texts.items():
+        if field.type != "string":
+            unreadable = F.col(text).isNotNull() & F.col(field.name).isNull()
+            fault = fault.when(unreadable, _fault("bad_value", field.header, F.col(text)))
     # Spark cannot push a filter on a generated column down, where it would repeat all the parsing.
     return values.select("file_path", "branch", "record_no", *layout.names, F.inline(F.array(fault)))
 

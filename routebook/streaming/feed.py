@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from routebook.sinks.tables import batch_label
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -33,7 +35,7 @@ class Feed:
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.stream.writeStream.outputMode("update")
-            .foreachBatch(lambda batch, number: self.apply(batch, f"batch {number}"))
+            .foreachBatch(lambda batch, number: self.apply(batch, batch_label(number)))
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()

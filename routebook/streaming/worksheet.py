@@ -23,9 +23,9 @@ def stream_worksheet(
     """Keep the day's worksheet current while invoices and surveys are still arriving."""
     tables = Tables(spark, data_dir)
     invoices, surveys = tables.stream("invoices"), tables.stream("surveys")
+    stops, calendar, territories = tables.open("stops", "route_calendar", "territories")
     folder = output_folder(spark, output_dir)
-    feed = worksheet_feed(tables.stops, invoices, surveys, tables.calendar, tables.territories, run, folder)
-    return feed.catch_up()
+    return worksheet_feed(stops, invoices, surveys, calendar, territories, run, folder).catch_up()
 
 
 def worksheet_feed(
@@ -46,7 +46,7 @@ def worksheet_feed(
     Raises:
         InputError: A required column is absent, or the calendar gives no slot for the expected day.
     """
-    check_inputs(stops=stops, invoices=invoices, surveys=surveys, route_calendar=calendar, territories=territories)
+    check_inputs(stops, invoices, surveys, calendar, territories)
     due = stops_in_slot(stops, slot_on(calendar, run.expected_day))
     expected_day = F.lit(run.expected_day)
     evidence = run_events(invoices, surveys, run).groupBy("customer_id").agg(evidence_aggregate(expected_day))

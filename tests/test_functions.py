@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import random
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta
 from decimal import Decimal
 
 import pyarrow as pa
@@ -70,6 +70,20 @@ def test_cycles_extend_to_both_sides_of_their_origin(spark):
     assert DEFAULT_RUN.closed_cycles == Period(origin, date(2024, 1, 28))
 
 
+def test_day_sets_equal_python_sets_across_word_boundaries(spark):
+    period = DEFAULT_RUN.history
+    sets, probes = period.day_sets, [period.first + timedelta(days=offset) for offset in range(-70, 260)]
+    members = {period.first + timedelta(days=offset) for offset in (0, 1, 62, 126, 127, 168)}
+    collected = spark.createDataFrame([(day,) for day in [*members, *members, None]], "day date")
+    [words] = collected.agg(sets.collect("day")).first()
+
+    for days, held in ((words, members), (None, set())):
+        rows = spark.createDataFrame([(day, days) for day in probes], "day date, days array<bigint>")
+        answers = rows.select("day", *(ask("days", "day") for ask in (sets.has, sets.next_after, sets.count_after)))
+        later = {day: [other for other in held if other > day] for day in probes}
+        assert tuples(answers) == [(day, day in held, min(later[day], default=None), len(later[day])) for day in probes]
+
+
 def test_calendar_words_compare_exactly(spark):
     assert applied(spark, weekday_code, ["Sunday", "Saturday", "monday", "Monday ", None]) == [1, 7, None, None, None]
     assert applied(spark, phase_code, ["One", "Four", "ONE", "Five", ""]) == [1, 4, None, None, None]

@@ -19,7 +19,7 @@ from routebook.operators.asof import earliest_after, latest_at_or_before
 from routebook.operators.components import connected_components
 from routebook.operators.keyed import first_per_key, hot_keys, lookup, salted_lookup
 from routebook.operators.levelling import level_week
-from routebook.operators.ranking import running_totals
+from routebook.operators.ranking import overall_running_totals, running_totals
 from tests.support.compare import tuples
 from tests.support.tables import ORIGIN
 
@@ -49,13 +49,18 @@ def test_salting_spreads_hot_keys_and_changes_no_row(spark, skewed):
     assert max(tasks.values()) < 60_000 / 4
 
 
-@pytest.mark.parametrize("by", [["key"], []])
-def test_running_totals_equal_a_plain_window(skewed, by):
+def test_running_totals_equal_a_plain_window(skewed):
     rows = skewed.withColumn("amount", F.col("id") % 11 - 3).withColumn("rank_by", F.nullif("amount", F.lit(0)))
-    order = [F.desc_nulls_last("rank_by"), "id"]
-    window = Window.partitionBy(*by).orderBy(*order)
-    expected = rows.withColumns({"number": F.row_number().over(window), "total": F.sum("amount").over(window)})
-    assert tuples(running_totals(rows, by, order, number=F.lit(1), total=F.col("amount"))) == tuples(expected)
+    order, amounts = [F.desc_nulls_last("rank_by"), "id"], {"number": F.lit(1), "total": F.col("amount")}
+
+    def by_window(*by: str) -> list[tuple]:
+        window = Window.partitionBy(*by).orderBy(*order)
+        return tuples(rows.withColumns({"number": F.row_number().over(window), "total": F.sum("amount").over(window)}))
+
+    assert tuples(running_totals(rows, ["key"], order, **amounts)) == by_window("key")
+    overall, totals = overall_running_totals(rows, order, **amounts)
+    assert tuples(overall) == by_window()
+    assert totals == {"number": 60_000, "total": sum(n % 11 - 3 for n in range(60_000))}
 
 
 @pytest.mark.parametrize("within_days", [1, 6])

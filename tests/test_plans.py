@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routebook.catalog import JOBS
-from routebook.operators.schedule import with_region
+from routebook.operators.schedule import with_customer, with_region
 from routebook.sources.csv_records import checked_records
 from routebook.sources.files import rejected
 from routebook.sources.layouts import INVOICES
@@ -55,6 +55,20 @@ def test_a_filter_on_faults_does_not_repeat_the_parsing(spark, dirty_dir):
     assert plan_of(rejected(checked)).count("regexp_extract_all") == plan_of(checked).count("regexp_extract_all")
 
 
+def test_customers_are_broadcast_only_while_they_measure_small(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    export = spark.range(600_000).selectExpr("id AS seq", "if(id % 3 = 0, 0, id % 1000) AS customer_id")
+    for length, join in ((10, "BroadcastHashJoin"), (100_000, r"ShuffledHashJoin .*_salt")):
+        customers = spark.range(1000).selectExpr("id AS customer_id", f"lpad(id, {length}, 'x') AS name")
+        assert re.search(join, plan_of(with_customer(export, customers)))
+
+
+def test_visits_are_not_shuffled_for_a_window_along_each_customer(spark, dirty_dir):
+    for name in ("unserved_streaks", "customer_service_card"):
+        above_the_unrolling, _, _ = plan_of(JOBS[name](spark, dirty_dir)).partition("BroadcastHashJoin [phase")
+        assert "Window" in above_the_unrolling and "Exchange" not in above_the_unrolling
+
+
 def test_spark_can_split_a_hot_territory_when_the_lookup_is_too_large_to_broadcast(spark, dirty_dir, configure):
     configure(
         {

@@ -12,7 +12,7 @@ from routebook.plans.history.backfill import backfill
 from routebook.plans.history.upsert import open_history, worksheet_history_upsert
 from routebook.plans.invoices.ledger import Ledger, invoice_ledger_merge
 from routebook.run import DEFAULT_RUN, Period
-from routebook.sinks.tables import StoredTable
+from routebook.sinks.tables import StoredTable, batch_label
 from routebook.sources.tables import Tables
 from routebook.workspace import materialize, output_folder, shared_folder
 from tests.support.compare import assert_same_rows, query, stated, tuples
@@ -42,6 +42,16 @@ def test_commits_add_replace_and_upsert(spark, tmp_path):
     assert earlier.count() == 4
 
 
+def test_a_long_stream_leaves_few_folders_and_labels(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "id bigint, part int", "part")
+    for number, label in enumerate(["seed", *map(batch_label, range(66))]):
+        table.commit(spark.sql(f"SELECT {number} AS id, 1 AS part"), label=label)
+    assert table.labels == {"seed", batch_label(65)}
+    assert len(table.folders()) == 4
+    assert tuples(table.read()) == [(number, 1) for number in range(67)]
+    assert tuples(table.read(label=batch_label(65))) == [(66, 1)]
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     first, second = (StoredTable(spark, str(tmp_path), "id bigint, part int", "part") for _ in range(2))
     rows = spark.range(1).selectExpr("id", "1 AS part")
