@@ -9,6 +9,8 @@ import sys
 from collections.abc import Sequence
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
+
 from routebook.catalog import JOBS, JOBS_BY_SUBJECT
 from routebook.run import DEFAULT_RUN, Run
 from routebook.schemas import InputError
@@ -38,13 +40,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     try:
         result = job(build_session(options.master), options.data_dir, **settings)
-    except InputError as error:
-        print(f"{parser.prog}: {error}", file=sys.stderr)
+        if options.save:
+            result.write.parquet(options.save)
+        else:
+            result.show()
+    except (InputError, AnalysisException) as error:
+        print(f"{parser.prog}: {str(error).splitlines()[0]}", file=sys.stderr)
         return 1
-    if options.save:
-        result.write.parquet(options.save)
-    else:
-        result.show()
     return 0
 
 

@@ -67,6 +67,7 @@ def customer_segments(
         past_visits(Tables(spark, data_dir), run, with_cases=True)
         .groupBy("customer_id")
         .agg(*named(features))
+        .hint("rebalance", "customer_id")
     )
     model = fit_segmentation(customers, list(features), segments)
     Journal(spark, f"{output_folder(spark, output_dir)}/customer_segments").append(asdict(model))

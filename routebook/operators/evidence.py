@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routebook.functions.columns import named
 from routebook.functions.dates import midnight, timestamp
 from routebook.functions.outcomes import outcome, service_status
 from routebook.functions.quantities import exact_sum, is_sale, known_cases, positive_sale, two_decimals
@@ -39,51 +40,62 @@ def run_events(invoices: DataFrame, surveys: DataFrame, run: Run, scope: Sequenc
 
 
 def evidence_aggregate(expected_day: Column) -> Column:
-    """Reduce one customer's events to a struct of constant size.
+    """Reduce one customer's events to a struct of constant size, with null for what there is none of.
 
-    ``invoiced`` and ``net_cases`` cover the invoices stamped exactly at the expected day's midnight.
-    ``last_sale`` is the latest invoice whose quantity is not zero. ``reason`` is the first survey's,
-    even if that is blank and a later one is not. Rows without a customer number can complete a stop
-    without one, but their quantities belong to nobody.
+    ``day_cases`` sums the invoices stamped exactly at the expected day's midnight. ``last_sale`` is the
+    latest invoice whose quantity is not zero. ``survey`` is the first one, even if its reason is blank
+    and a later one's is not.
     """
     on_the_day = F.col("invoice_ts") == midnight(expected_day)
-    attributed = F.col("customer_id").isNotNull()
-    invoiced = F.count_if(on_the_day) > 0
-    net_cases = two_decimals(exact_sum(F.when(on_the_day, F.col("cases"))))
     sale = F.struct(F.col("invoice_ts").alias("ts"), F.col("invoice_seq").alias("seq"), "cases")
-    counts_as_sale = attributed & F.col("invoice_ts").isNotNull() & is_sale("cases")
-    return F.struct(
-        invoiced.alias("invoiced"),
-        F.when(invoiced & attributed, net_cases).alias("net_cases"),
-        F.max(F.when(counts_as_sale, sale)).alias("last_sale"),
-        F.min_by("reason", "survey_seq").alias("reason"),
-    ).alias("evidence")
+    survey = F.struct(F.col("survey_seq").alias("seq"), "reason")
+    return evidence_struct(
+        F.when(F.bool_or(on_the_day), exact_sum(F.when(on_the_day, F.col("cases")))),
+        F.max(F.when(F.col("invoice_ts").isNotNull() & is_sale("cases"), sale)),
+        F.min(F.when(F.col("survey_ts").isNotNull(), survey)),
+    )
+
+
+def merged_evidence() -> Column:
+    """Reduce the ``evidence`` from several parts of a customer's events to that from all of them."""
+    day_cases = F.col("evidence.day_cases")
+    total = F.when(F.count(day_cases) > 0, exact_sum(day_cases))
+    return evidence_struct(total, F.max("evidence.last_sale"), F.min("evidence.survey"))
+
+
+def evidence_struct(day_cases: Column, last_sale: Column, survey: Column) -> Column:
+    """An ``evidence`` column made of its three parts."""
+    return F.struct(*named({"day_cases": day_cases, "last_sale": last_sale, "survey": survey})).alias("evidence")
 
 
 def since(cutoff: Column, expected_day: Column) -> Column:
     """The ``evidence`` column as it would be had only the events from ``cutoff`` onward been gathered."""
-    evidence = F.col("evidence")
     day_counts = midnight(expected_day) >= cutoff
-    return F.struct(
-        (day_counts & evidence["invoiced"]).alias("invoiced"),
-        F.when(day_counts, evidence["net_cases"]).alias("net_cases"),
-        F.when(evidence["last_sale"]["ts"] >= cutoff, evidence["last_sale"]).alias("last_sale"),
-        F.when(day_counts, evidence["reason"]).alias("reason"),
+    return evidence_struct(
+        F.when(day_counts, F.col("evidence.day_cases")),
+        F.when(F.col("evidence.last_sale.ts") >= cutoff, F.col("evidence.last_sale")),
+        F.when(day_counts, F.col("evidence.survey")),
     )
 
 
 def verdict_columns(expected_day: Column, lookback_days: int) -> dict[str, Column]:
-    """The worksheet's own columns, in order, from an ``evidence`` column; null means no events at all."""
-    evidence = F.col("evidence")
-    invoiced, last_sale = evidence["invoiced"], evidence["last_sale"]
+    """The worksheet's own columns, in order, from ``customer_id`` and ``evidence``.
+
+    Invoices without a customer number can complete a stop without one, but their quantities belong
+    to nobody.
+    """
+    attributed = F.col("customer_id").isNotNull()
+    invoiced = F.col("evidence.day_cases").isNotNull()
+    net_cases = F.when(attributed, two_decimals(F.col("evidence.day_cases")))
+    last_sale = F.when(attributed, F.col("evidence.last_sale"))
     return {
         "expected_day": expected_day,
         "invoice_on_expected_day": F.when(invoiced, expected_day),
         "sale_made": F.when(invoiced, "Yes").otherwise("No"),
-        "net_cases": evidence["net_cases"],
-        "positive_sale": positive_sale(evidence["net_cases"]),
+        "net_cases": net_cases,
+        "positive_sale": positive_sale(net_cases),
         "last_sale_ts": last_sale["ts"],
         "last_sale_cases": last_sale["cases"],
         "service_status": service_status(invoiced, last_sale, lookback_days),
-        "outcome": outcome(invoiced, last_sale, evidence["reason"], lookback_days),
+        "outcome": outcome(invoiced, last_sale, F.col("evidence.survey.reason"), lookback_days),
     }

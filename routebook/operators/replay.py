@@ -20,7 +20,7 @@ from routebook.functions.dates import (
 )
 from routebook.functions.outcomes import outcome_kind
 from routebook.functions.slots import SLOT
-from routebook.operators.evidence import events, evidence_aggregate, since, verdict_columns
+from routebook.operators.evidence import events, evidence_aggregate, evidence_struct, since, verdict_columns
 from routebook.operators.keyed import stack
 from routebook.operators.schedule import slot_stops
 from routebook.operators.visits import by_customer, customer_timeline, visit_days
@@ -58,12 +58,9 @@ def replay_worksheets(
     # A customer has at most two rows a day here: the day's evidence, and then its visit.
     in_order = Window.partitionBy("customer_id").orderBy(day, F.asc_nulls_first("cutoff"))
     same_day = F.when(F.lag(day).over(in_order) == day, F.lag("evidence").over(in_order))
-    evidence = F.struct(
-        *(same_day[name].alias(name) for name in ("invoiced", "net_cases", "reason")),
-        F.max("evidence.last_sale").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("last_sale"),
-    )
+    last_sale = F.max("evidence.last_sale").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (
-        timeline.withColumn("evidence", evidence)
+        timeline.withColumn("evidence", evidence_struct(same_day["day_cases"], last_sale, same_day["survey"]))
         .where(F.col("cutoff").isNotNull())
         .withColumn("evidence", since(F.col("cutoff"), day))
         .select("customer_id", *stop_columns, *named(verdict_columns(day, run.lookback_days)))

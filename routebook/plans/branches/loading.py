@@ -40,20 +40,12 @@ def load_survey_files(spark: SparkSession, data_dir: str, *, output_dir: str | N
 
 def load_calendar_workbooks(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Load the branches' route calendars, and turn their weekday and phase words into codes."""
-    files = Tables(spark, data_dir).workbook_files
-    rows = with_slot_codes(checked_rows(files, CALENDAR))
-    table = _store(rows, files, CALENDAR, output_folder(spark, output_dir))
-    return table.withColumnRenamed("record_no", "row_no")
+    return load_calendars(Tables(spark, data_dir).workbook_files, output_folder(spark, output_dir))
 
 
 def load_territory_workbooks(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Load the branches' region lookups, and mark with ``is_first`` the row that each territory uses."""
-    files = Tables(spark, data_dir).workbook_files
-    # A partition is part of one sheet, which the file format limits to about a million rows.
-    first_row = F.min("record_no").over(Window.partitionBy("branch", "territory"))
-    rows = checked_rows(files, TERRITORIES).withColumn("is_first", F.col("record_no") == first_row)
-    table = _store(rows, files, TERRITORIES, output_folder(spark, output_dir))
-    return table.withColumnRenamed("record_no", "row_no")
+    return load_territories(Tables(spark, data_dir).workbook_files, output_folder(spark, output_dir))
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -74,6 +66,20 @@ def load_csv_files(csv_files: DataFrame, layout: Layout, output_dir: str) -> Dat
     return _store(checked_records(csv_files, layout), csv_files, layout, output_dir)
 
 
+def load_calendars(workbook_files: DataFrame, output_dir: str) -> DataFrame:
+    """Load the given calendars into ``output_dir/branch_route_calendar``, and return the whole table."""
+    rows = with_slot_codes(checked_rows(workbook_files, CALENDAR))
+    return _store(rows, workbook_files, CALENDAR, output_dir).withColumnRenamed("record_no", "row_no")
+
+
+def load_territories(workbook_files: DataFrame, output_dir: str) -> DataFrame:
+    """Load the given region lookups into ``output_dir/branch_territories``, and return the whole table."""
+    # A partition is part of one sheet, which the file format limits to about a million rows.
+    first_row = F.min("record_no").over(Window.partitionBy("branch", "territory"))
+    rows = checked_rows(workbook_files, TERRITORIES).withColumn("is_first", F.col("record_no") == first_row)
+    return _store(rows, workbook_files, TERRITORIES, output_dir).withColumnRenamed("record_no", "row_no")
+
+
 def open_quarantine(spark: SparkSession, output_dir: str) -> StoredTable:
     """The table ``output_dir/quarantine`` of unusable files and records; ``record_no`` 0 is a whole file."""
     return StoredTable(spark, f"{output_dir}/quarantine", QUARANTINE_SCHEMA, "problem")

@@ -57,8 +57,7 @@ def branch_preflight(spark: SparkSession, data_dir: str, *, run: Run = DEFAULT_R
     ``status`` is the first that applies of ``missing_file``, ``unreadable_file``, ``missing_column``,
     ``bad_record``, ``no_calendar_day``, ``unknown_word`` and ``ok``. Good branches have their slot.
     """
-    files = Tables(spark, data_dir).open("csv_files", "workbook_files")
-    return _statuses(*files, _check(*files), run)
+    return preflight(*Tables(spark, data_dir).open("csv_files", "workbook_files"), run)
 
 
 def branch_worksheets(
@@ -70,8 +69,14 @@ def branch_worksheets(
 
 
 def worksheets_from_branch_folders(spark: SparkSession, data_dir: str, *, run: Run, output_dir: str) -> DataFrame:
-    """Run the daily job for a folder that holds each branch's raw files, and return the branches' statuses."""
-    return run_branches(*read_branch_folders(spark, data_dir), run, output_dir).statuses
+    """Run the daily job for a folder that holds each branch's raw files, and list the failed branches first."""
+    statuses = run_branches(*read_branch_folders(spark, data_dir), run, output_dir).statuses
+    return statuses.orderBy(F.col("status") == "ok", "branch")
+
+
+def preflight(csv_files: DataFrame, workbook_files: DataFrame, run: Run) -> DataFrame:
+    """The status of every branch that has any of the given files."""
+    return _statuses(csv_files, workbook_files, _check(csv_files, workbook_files), run)
 
 
 def run_branches(csv_files: DataFrame, workbook_files: DataFrame, run: Run, output_dir: str) -> BranchRun:

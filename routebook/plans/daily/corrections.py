@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routebook.functions.dates import midnight, timestamp
+from routebook.functions.outcomes import COMPLETED
 from routebook.functions.quantities import is_order
 from routebook.functions.text import clean_reason
 from routebook.operators.worksheet import judge_stops
@@ -38,7 +39,7 @@ def corrected_outcomes(spark: SparkSession, data_dir: str, *, run: Run = DEFAULT
         tables.territories,
         run,
     )
-    corrected = F.when(F.col("evidence.invoiced"), F.col("service_status")).otherwise(F.col("outcome"))
+    corrected = F.when(F.col("sale_made") == "Yes", COMPLETED).otherwise(F.col("outcome"))
     return rejudged.where(corrected != F.col("published_outcome")).select(
         "customer_id", "territory", "region", "published_outcome", corrected.alias("corrected_outcome")
     )

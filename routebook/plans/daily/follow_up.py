@@ -62,7 +62,7 @@ def worksheet_rule_audit(spark: SparkSession, data_dir: str, *, run: Run = DEFAU
     )
 
     sold = F.col("sale_made") == "Yes"
-    explained = F.col("evidence.reason").isNotNull()
+    explained = F.col("evidence.survey.reason").isNotNull()
     rules = {
         "no_net_sale": sold & (F.col("net_cases") <= 0),
         "timed_invoice": ~sold & (F.col("timed_invoices") > 0),

@@ -50,7 +50,7 @@ def lookback_sensitivity(
     expected_day = F.lit(run.expected_day)
     outcome = verdict_columns(expected_day, run.lookback_days)["outcome"]
     return (
-        longest.select("region", "evidence", F.explode(F.lit(list(lookbacks))).alias("lookback_days"))
+        longest.withColumn("lookback_days", F.explode(F.lit(list(lookbacks))))
         .withColumn("evidence", since(timestamp(run.time) - days(F.col("lookback_days")), expected_day))
         .withColumn("kind", outcome_kind(outcome, run.lookback_days))
         .groupBy("lookback_days", "region")

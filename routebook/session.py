@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,29 +12,47 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# None of these changes a result, so the jobs also run in any other session.
-SETTINGS = {
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# None of these settings changes a result, so the jobs also run in any other session.
+_AT_START = {
     "spark.ui.enabled": "false",
-    # Split a hot key's join partition even where that costs the next step a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Small shuffles often precede a write of many folders, which is faster on all cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Let Spark drop an intermediate checkpoint once nothing uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every expression doubles the calls it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_UNLESS_CONFIGURED = {
+    # Split a hot key's join partition even where that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Small shuffles often precede a write of many folders, which is faster on all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("routebook").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("routebook").config(map={**_AT_START, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in _UNLESS_CONFIGURED.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions into which the session shuffles."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def shuffling_into(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Use another number of shuffle partitions, if one is given. A stream started meanwhile keeps it."""
+    before = shuffle_partitions(spark)
+    spark.conf.set(_SHUFFLE_PARTITIONS, partitions or before)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, before)
 
 
 def together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:

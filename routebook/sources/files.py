@@ -14,7 +14,8 @@ from routebook.sources.layouts import Layout
 def read_branch_folders(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """The files under ``root/BRANCH/``, in the shape of the ``csv_files`` and ``workbook_files`` tables.
 
-    Bytes that are not UTF-8 become replacement characters, so that one such file stops nothing.
+    Bytes that are not UTF-8 become replacement characters, so that one such file stops nothing. Spark
+    does not list files of no bytes, or names that start with a dot or underscore: they count as absent.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     prefix_length = len(Folder(spark, root).location.rstrip("/")) + 1

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from routebook.session import shuffling_into
 from routebook.sinks.tables import batch_label
 
 
@@ -23,23 +24,27 @@ class Feed:
         stream: The streaming DataFrame. If it aggregates, a batch holds the groups that changed.
         apply: Called with each micro-batch and its label.
         result: Reads the current result from the stored tables.
+        state_partitions: For a stream that aggregates to little state, how many parts to keep it in.
+            Spark would otherwise open and commit one state store per shuffle partition of the session.
     """
 
     folder: str
     stream: DataFrame
     apply: Callable[[DataFrame, str], None]
     result: Callable[[], DataFrame]
+    state_partitions: int | None = None
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Go on from the last stop: every ``interval`` (such as ``"1 minute"``), or else until caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.stream.writeStream.outputMode("update")
             .foreachBatch(lambda batch, number: self.apply(batch, batch_label(number)))
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .start()
         )
+        with shuffling_into(self.stream.sparkSession, self.state_partitions):
+            return writer.start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, and return the result."""

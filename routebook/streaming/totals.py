@@ -102,4 +102,4 @@ def arrival_monitor_feed(invoices: DataFrame, surveys: DataFrame, run_time: time
         changed = materialize(changed).withColumn("year", F.year(day_of("received_hour")))
         hours.upsert(changed, ["source", "received_hour"], label)
 
-    return Feed(folder, counts, apply, lambda: hours.read().drop("year"))
+    return Feed(folder, counts, apply, lambda: hours.read().drop("year"), state_partitions=4)

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routebook.operators.calendar import slot_on
-from routebook.operators.evidence import evidence_aggregate, run_events, verdict_columns
-from routebook.operators.keyed import first_per_key, lookup
+from routebook.operators.evidence import evidence_aggregate, merged_evidence, run_events, verdict_columns
+from routebook.operators.keyed import first_per_key, stack
 from routebook.operators.schedule import stops_in_slot, with_region
 from routebook.operators.worksheet import check_inputs
 from routebook.run import DEFAULT_RUN, Run
 from routebook.sinks.tables import StoredTable, hash_bucket
 from routebook.sources.tables import Tables
 from routebook.streaming.feed import Feed
-from routebook.workspace import materialize, output_folder
+from routebook.workspace import output_folder
 
 
 def stream_worksheet(
@@ -39,9 +39,8 @@ def worksheet_feed(
 ) -> Feed:
     """A stored worksheet in which every due customer starts as missed, fed by two streams.
 
-    The stream runs the batch worksheet's own aggregation, which does not depend on the order of
-    rows. Its state is one small struct per customer who is active in the lookback. Each run has a
-    folder of its own.
+    Each row keeps its customer's evidence. A batch is reduced by the daily job's own aggregation and
+    merged into it, which gives the same in any order. Each run has a folder of its own.
 
     Raises:
         InputError: A required column is absent, or the calendar gives no slot for the expected day.
@@ -49,27 +48,34 @@ def worksheet_feed(
     check_inputs(stops, invoices, surveys, calendar, territories)
     due = stops_in_slot(stops, slot_on(calendar, run.expected_day))
     expected_day = F.lit(run.expected_day)
-    evidence = run_events(invoices, surveys, run).groupBy("customer_id").agg(evidence_aggregate(expected_day))
-    verdict = verdict_columns(expected_day, run.lookback_days)
+    events = run_events(invoices, surveys, run).withColumn("bucket", hash_bucket("customer_id"))
 
-    unanswered = (
+    def evidence_of(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("customer_id", "bucket").agg(evidence_aggregate(expected_day))
+
+    def judged(rows: DataFrame) -> DataFrame:
+        return rows.withColumns(verdict_columns(expected_day, run.lookback_days))
+
+    unanswered = judged(
         with_region(first_per_key(due, ["customer_id"]).select("customer_id", "territory"), territories)
-        .withColumn("evidence", F.lit(None).cast(evidence.schema["evidence"].dataType.simpleString()))
-        .withColumns(verdict)
         .withColumn("bucket", hash_bucket("customer_id"))
+        .withColumn("evidence", F.lit(None).cast(evidence_of(events).schema["evidence"].dataType))
     )
     folder = f"{output_dir}/live_worksheet/{run.time:%Y-%m-%dT%H%M%S}-{run.lookback_days}d"
     worksheet = StoredTable(stops.sparkSession, f"{folder}/worksheet", unanswered.schema, "bucket")
     worksheet.commit(unanswered, label="due customers")
 
-    def apply(changed: DataFrame, label: str) -> None:
-        changed = materialize(changed).withColumnRenamed("evidence", "fresh")
-        buckets = worksheet.touched_by(changed.withColumn("bucket", hash_bucket("customer_id")))
-        rows = lookup(worksheet.read(buckets), changed, ["customer_id"])
-        rows = rows.withColumn("evidence", F.coalesce("fresh", "evidence")).withColumns(verdict)
-        worksheet.commit(rows, replacing=buckets, label=label)
+    def apply(batch: DataFrame, label: str) -> None:
+        buckets = worksheet.touched_by(batch)
+        rows = (
+            stack(worksheet.read(buckets), evidence_of(batch))
+            .groupBy("customer_id", "bucket")
+            .agg(*(F.max(name).alias(name) for name in ("territory", "region", "expected_day")), merged_evidence())
+            .where(F.col("expected_day").isNotNull())
+        )
+        worksheet.commit(judged(rows), replacing=buckets, label=label)
 
     def result() -> DataFrame:
         return worksheet.read().drop("evidence", "expected_day", "invoice_on_expected_day", "bucket")
 
-    return Feed(folder, evidence, apply, result)
+    return Feed(folder, events, apply, result)

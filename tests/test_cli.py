@@ -32,6 +32,8 @@ def test_settings_reach_the_job(tmp_path, capsys):
 def test_bad_input_gives_a_message_and_a_failing_status(dirty_dir, capsys):
     assert main(["stop_worksheet", dirty_dir, "--run-time", "2023-10-05 08:00"]) == 1
     assert "no row for 2023-10-04" in capsys.readouterr().err
+    assert main(["stop_worksheet", f"{dirty_dir}/nowhere"]) == 1
+    assert "nowhere/stops.parquet" in capsys.readouterr().err
 
 
 @pytest.mark.parametrize(
