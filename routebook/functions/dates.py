@@ -80,7 +80,7 @@ def next_workday(moment: ColumnOrName) -> Column:
     return F.date_add(day, F.lit(list(DAYS_UNTIL_WORKDAY))[F.weekday(day)])
 
 
-def judging_run(moment: ColumnOrName, time_of_day: time) -> Column:
-    """The time of the run that judges a date: ``time_of_day`` on the next workday."""
+def run_after(moment: ColumnOrName, time_of_day: time) -> Column:
+    """The time of the run that assesses a date: ``time_of_day`` on the next workday."""
     since_midnight = F.lit(time_of_day.isoformat()).cast("interval hour to second")
     return midnight(next_workday(moment)) + since_midnight

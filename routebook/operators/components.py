@@ -30,8 +30,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     levels = []
     links = links.toDF("node", "root")
     while True:
-        contract = partial(_contract, level=len(levels))
-        roots = materialize(links.distinct().mapInArrow(contract, links.schema))
+        join_up = partial(_join_up, level=len(levels))
+        roots = materialize(links.distinct().mapInArrow(join_up, links.schema))
         chosen = roots.groupBy("node").agg(F.min("root").alias("chosen"), F.max("root").alias("other"))
         levels.append(chosen.select("node", F.col("chosen").alias("root")))
         disputed = chosen.where(F.col("chosen") != F.col("other"))
@@ -47,7 +47,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
-def _contract(batches: Iterator[pa.RecordBatch], level: int) -> Iterator[pa.RecordBatch]:
+def _join_up(batches: Iterator[pa.RecordBatch], level: int) -> Iterator[pa.RecordBatch]:
     """Union-find over one task's links, giving each node that the task has seen a root."""
     parent: dict = {}
 

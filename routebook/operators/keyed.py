@@ -1,4 +1,4 @@
-"""Reducing a table to one row per key, and joining such a table without fan-out or hot spots."""
+"""Reducing a table to one row per key, and joining tables without fan-out."""
 
 from __future__ import annotations
 
@@ -8,13 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routebook.functions.columns import column
-from routebook.session import shuffle_partitions
-from routebook.workspace import materialize
-
-_MAX_BROADCAST_BYTES = 64 * 2**20
-_PROBE_FRACTION = 0.01
-_HOT_KEY_ROWS = 100_000
-_MAX_SALTED_KEYS = 100
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -39,54 +32,6 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def enrich(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str = "left") -> DataFrame:
-    """Join raw rows, of which one key may hold any share, to a ``table`` with one row per non-null key.
-
-    The table is computed and measured first, since Spark's estimate of a derived table is a guess. A
-    small one is broadcast. A large one is joined by a shuffle in which the hot keys are salted. It is
-    the smaller side and has no hot key, so each task hashes its share, and the rows need no sort.
-    """
-    table = materialize(table)
-    if _fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, how)
-    return salted_lookup(rows, table.hint("shuffle_hash"), key, hot_keys(rows, key), spread_by, how)
-
-
-def _fits_broadcast(table: DataFrame) -> bool:
-    if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
-    varying = [name for name, kind in table.dtypes if kind == "string" or "<" in kind]
-    lengths = [F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in varying]
-    size = table.agg(F.sum(sum(lengths, F.lit(16 * len(table.columns))))).first()[0]
-    return (size or 0) <= _MAX_BROADCAST_BYTES
-
-
-def hot_keys(rows: DataFrame, key: str, min_rows: int = _HOT_KEY_ROWS) -> list:
-    """The heaviest values of ``key`` that hold about ``min_rows`` rows or more, by a 1% probe."""
-    counts = rows.select(key).sample(_PROBE_FRACTION, seed=0).groupBy(key).count()
-    heavy = counts.where(F.col("count") >= min_rows * _PROBE_FRACTION)
-    return [row[key] for row in heavy.orderBy(F.desc("count")).take(_MAX_SALTED_KEYS)]
-
-
-def salted_lookup(
-    rows: DataFrame, table: DataFrame, key: str, hot: Sequence, spread_by: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """``lookup``, with the rows of each ``hot`` key dealt over all shuffle partitions.
-
-    The columns ``spread_by`` decide where a hot key's row goes, and the table's row for that key is
-    repeated to meet it. ``hot`` only steers the work: the result is the same for any list.
-    """
-    if not hot:
-        return lookup(rows, table, [key], how)
-    is_hot = F.col(key).isin(*hot) | (F.col(key).isNull() & F.lit(None in hot))
-    # Salts are hashed to partitions, so it takes several per partition to load them evenly.
-    salts_per_key = 8 * shuffle_partitions(rows.sparkSession)
-    salts = F.when(is_hot, salts_per_key).otherwise(1)
-    salted_rows = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
-    salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return lookup(salted_rows, salted_table, [key, "_salt"], how).drop("_salt")
-
-
 def stack(*tables: DataFrame) -> DataFrame:
     """The rows of all tables under all their columns, null where a table lacks one.
 

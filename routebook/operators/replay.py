@@ -15,8 +15,8 @@ from routebook.functions.dates import (
     days,
     is_midnight,
     is_workday,
-    judging_run,
     previous_workday,
+    run_after,
 )
 from routebook.functions.outcomes import outcome_kind
 from routebook.functions.slots import SLOT
@@ -47,7 +47,7 @@ def replay_worksheets(
     Stops are unrolled into visits only after the shuffle, and the result stays partitioned by customer.
     """
     day = F.col("expected_day")
-    cutoff = judging_run("visit_day", run.time.time()) - days(run.lookback_days)
+    cutoff = run_after("visit_day", run.time.time()) - days(run.lookback_days)
     slots = slot_stops(stops).select("customer_id", *SLOT, *stop_columns)
     timeline = (
         by_customer(stack(slots, _daily_evidence(invoices, surveys, period, run)))
@@ -100,6 +100,6 @@ def _first_day_to_count(run: Run) -> Column:
     morning's run: then the run for the workday before sees it too.
     """
     day_before = previous_workday("invoice_ts")
-    before_its_run = F.col("invoice_ts") <= judging_run(day_before, run.time.time())
+    before_its_run = F.col("invoice_ts") <= run_after(day_before, run.time.time())
     own_date = is_workday("invoice_ts") & (is_midnight("invoice_ts") | ~before_its_run)
     return F.when(own_date, day_of("invoice_ts")).otherwise(day_before)

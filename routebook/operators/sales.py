@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from routebook.functions.dates import day_of, timestamp
 from routebook.functions.quantities import exact_sum, is_sale
 from routebook.run import Period, Run
+from routebook.schemas import DAY_COLUMNS
 
 
 def recent_invoices(invoices: DataFrame, run: Run) -> DataFrame:
@@ -16,13 +17,19 @@ def recent_invoices(invoices: DataFrame, run: Run) -> DataFrame:
     The cutoff has a time of day, so a plain date on the cutoff's day falls before it. There is no
     upper limit: only the run's own date at midnight is left out, and later invoices stay.
     """
-    stamp = F.col("invoice_ts")
-    return invoices.where((stamp >= timestamp(run.cutoff)) & (stamp != timestamp(run.today)))
+    return _from_cutoff(invoices, "invoice_ts", run).where(F.col("invoice_ts") != timestamp(run.today))
 
 
 def recent_surveys(surveys: DataFrame, run: Run) -> DataFrame:
     """The surveys in a run's lookback, those of the run's own date included."""
-    return surveys.where(F.col("survey_ts") >= timestamp(run.cutoff))
+    return _from_cutoff(surveys, "survey_ts", run)
+
+
+def _from_cutoff(export: DataFrame, stamp: str, run: Run) -> DataFrame:
+    """The rows from the run's cutoff onward. Of a table divided by date, older folders are not even opened."""
+    if DAY_COLUMNS[stamp] in export.columns:
+        export = export.where(F.col(DAY_COLUMNS[stamp]) >= F.lit(run.cutoff.date()))
+    return export.where(F.col(stamp) >= timestamp(run.cutoff))
 
 
 def received_by(export: DataFrame, run: Run) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from routebook.functions.slots import SLOT, is_valid_slot, is_workday_slot
 from routebook.operators.calendar import Slot
-from routebook.operators.keyed import enrich, first_per_key, lookup
+from routebook.operators.keyed import first_per_key, lookup
+from routebook.operators.skew import Dimension
 
 
 def stops_in_slot(stops: DataFrame, slot: Slot) -> DataFrame:
@@ -65,4 +66,4 @@ def customer_regions(stops: DataFrame, territories: DataFrame) -> DataFrame:
 
 def with_customer(export: DataFrame, customers: DataFrame, how: str = "left") -> DataFrame:
     """Add the columns of a table of known customers to the rows of an export."""
-    return enrich(export, customers, "customer_id", spread_by=["seq"], how=how)
+    return Dimension(customers, "customer_id").add_to(export, how)

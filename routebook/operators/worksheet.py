@@ -30,7 +30,7 @@ def build_worksheet(
     row, and the verdict. All stops without a customer number form one row.
 
     The lookback has no upper limit, so a run dated in the past also sees the invoices that came
-    after it. ``operators.replay`` judges past days as they looked at the time.
+    after it. ``operators.replay`` assesses past days as they looked at the time.
 
     Raises:
         InputError: A required column is absent, an extra column has the name of a worksheet column,
@@ -38,7 +38,7 @@ def build_worksheet(
     """
     check_inputs(stops, invoices, surveys, calendar, territories)
     due = stops_in_slot(stops, slot_on(calendar, run.expected_day))
-    return judge_stops(due, invoices, surveys, territories, run).drop("evidence")
+    return assess_stops(due, invoices, surveys, territories, run).drop("evidence")
 
 
 def check_inputs(
@@ -50,7 +50,7 @@ def check_inputs(
         require_columns(name, rows, required)
 
 
-def judge_stops(
+def assess_stops(
     due: DataFrame,
     invoices: DataFrame,
     surveys: DataFrame,

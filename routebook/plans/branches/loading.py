@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from routebook.functions.dates import day_of
 from routebook.operators.calendar import with_slot_codes
 from routebook.operators.keyed import stack
+from routebook.schemas import DAY_COLUMNS
 from routebook.session import together
 from routebook.sinks.tables import StoredTable, hash_bucket
 from routebook.sources.csv_records import checked_records
@@ -19,9 +20,6 @@ from routebook.workspace import materialize, output_folder
 
 QUARANTINE_SCHEMA = "file_path string, record_no bigint, problem string, column_name string, raw_value string"
 
-# Tables with one of these timestamps are divided by its date, and the others by a hash of the branch.
-_DAY_COLUMNS = {"invoice_ts": "invoice_day", "survey_ts": "survey_day"}
-
 
 def load_stop_files(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Load the branches' stop schedules into one typed table; ``record_no`` keeps each file's order."""
@@ -88,15 +86,15 @@ def open_quarantine(spark: SparkSession, output_dir: str) -> StoredTable:
 def _store(checked: DataFrame, files: DataFrame, layout: Layout, output_dir: str) -> DataFrame:
     """Put the files' accepted rows and their faults in place of whatever these files gave before.
 
-    That holds even if a file now gives no rows, or gives them under other dates.
+    That holds even if a file now gives no rows, or gives them under other dates. Invoices and surveys
+    are divided by their date, and the other tables by a hash of the branch.
     """
     spark, loaded = files.sparkSession, files_of(files, layout)
     checked = materialize(checked)
     rows = accepted(checked)
 
-    partition_by, partition = "bucket", hash_bucket("branch")
-    for stamp in _DAY_COLUMNS.keys() & rows.columns:
-        partition_by, partition = _DAY_COLUMNS[stamp], day_of(stamp)
+    dates = ((day, day_of(stamp)) for stamp, day in DAY_COLUMNS.items() if stamp in rows.columns)
+    partition_by, partition = next(dates, ("bucket", hash_bucket("branch")))
     rows = rows.withColumn(partition_by, partition)
 
     table = StoredTable(spark, f"{output_dir}/branch_{layout.table}", rows.schema, partition_by)

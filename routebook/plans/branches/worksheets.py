@@ -12,7 +12,7 @@ from routebook.functions.dates import timestamp
 from routebook.functions.slots import SLOT, slot_status
 from routebook.operators.calendar import with_slot_codes
 from routebook.operators.keyed import lookup, stack
-from routebook.operators.worksheet import judge_stops
+from routebook.operators.worksheet import assess_stops
 from routebook.run import DEFAULT_RUN, Run
 from routebook.session import together
 from routebook.sinks.tables import rebuild_table
@@ -94,7 +94,7 @@ def run_branches(csv_files: DataFrame, workbook_files: DataFrame, run: Run, outp
 
     stops, invoices, surveys, _, territories = map(accepted, checked)
     due = lookup(stops, slots, slots.columns, "left_semi")
-    worksheets = judge_stops(due, invoices, surveys, territories, run, scope=["branch"])
+    worksheets = assess_stops(due, invoices, surveys, territories, run, scope=["branch"])
     worksheets = materialize(worksheets.drop("evidence"))
     export_branch_worksheets(worksheets, slots, output_dir, run.lookback_days)
     return BranchRun(worksheets.drop("seq"), statuses)

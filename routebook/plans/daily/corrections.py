@@ -11,7 +11,7 @@ from routebook.functions.dates import midnight, timestamp
 from routebook.functions.outcomes import COMPLETED
 from routebook.functions.quantities import is_order
 from routebook.functions.text import clean_reason
-from routebook.operators.worksheet import judge_stops
+from routebook.operators.worksheet import assess_stops
 from routebook.plans.daily.worksheet import worksheet_with_evidence
 from routebook.run import DEFAULT_RUN, Period, Run
 from routebook.sources.tables import Tables
@@ -32,7 +32,7 @@ def corrected_outcomes(spark: SparkSession, data_dir: str, *, run: Run = DEFAULT
     orders = tables.invoices.where(recent.holds("invoice_ts") & is_order())
     the_day = Period(run.expected_day, run.expected_day)
     reasons = tables.surveys.where(the_day.holds("survey_ts") & clean_reason("reason").isNotNull())
-    rejudged = judge_stops(
+    reassessed = assess_stops(
         published,
         orders.withColumn("invoice_ts", midnight("invoice_ts")),
         reasons.withColumn("survey_ts", timestamp(run.expected_day)),
@@ -40,6 +40,6 @@ def corrected_outcomes(spark: SparkSession, data_dir: str, *, run: Run = DEFAULT
         run,
     )
     corrected = F.when(F.col("sale_made") == "Yes", COMPLETED).otherwise(F.col("outcome"))
-    return rejudged.where(corrected != F.col("published_outcome")).select(
+    return reassessed.where(corrected != F.col("published_outcome")).select(
         "customer_id", "territory", "region", "published_outcome", corrected.alias("corrected_outcome")
     )

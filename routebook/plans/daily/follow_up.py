@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from routebook.functions.dates import day_of, is_midnight, timestamp
 from routebook.functions.outcomes import MISSED
-from routebook.functions.quantities import exact_sum
 from routebook.functions.text import known_text
 from routebook.operators.findings import with_findings
 from routebook.operators.keyed import stack
 from routebook.operators.ranking import top_per_group
-from routebook.operators.sales import sales
+from routebook.operators.sales import customer_volumes, sales
+from routebook.operators.schedule import with_customer
 from routebook.plans.daily.worksheet import worksheet_with_evidence
 from routebook.run import DEFAULT_RUN, Period, Run
 from routebook.sources.tables import Tables
@@ -25,16 +25,19 @@ def follow_up_list(
     tables = Tables(spark, data_dir)
     worksheet = worksheet_with_evidence(tables, run, "customer_name")
     missed = worksheet.where((F.col("outcome") == MISSED) & F.col("customer_id").isNotNull())
-    in_last_cycle = F.when(run.cycle(-1).holds("invoice_ts"), F.col("total_cases"))
-    buying = (
-        sales(tables.invoices)
-        .where(F.col("invoice_ts") < timestamp(run.expected_day))
+    volumes = customer_volumes(tables.invoices, run.cycle(-1)).withColumnRenamed("cases", "cycle_cases")
+    candidates = missed.join(volumes, "customer_id", "left").fillna({"cycle_cases": 0.0})
+    by_volume = [F.desc("cycle_cases"), "customer_id"]
+    calls = materialize(top_per_group(candidates, ["region"], by_volume, calls_per_region, "call_rank"))
+
+    # The whole history is only searched for the few customers who made the list.
+    earlier_sales = sales(tables.invoices).where(F.col("invoice_ts") < timestamp(run.expected_day))
+    last_sales = (
+        with_customer(earlier_sales, calls.select("customer_id"), "inner")
         .groupBy("customer_id")
-        .agg(exact_sum(in_last_cycle).alias("cycle_cases"), day_of(F.max("invoice_ts")).alias("last_sale_day"))
+        .agg(day_of(F.max("invoice_ts")).alias("last_sale_day"))
     )
-    candidates = missed.join(buying, "customer_id", "left").fillna({"cycle_cases": 0.0})
-    by_volume = [F.desc("cycle_cases"), "customer_id"]
-    return top_per_group(candidates, ["region"], by_volume, calls_per_region, "call_rank").select(
+    return calls.join(last_sales, "customer_id", "left").select(
         "customer_id", "region", "call_rank", "territory", "customer_name", "cycle_cases", "last_sale_day"
     )
 

@@ -12,7 +12,7 @@ from routebook.operators.calendar import slot_on
 from routebook.operators.keyed import stack
 from routebook.operators.sales import recent_invoices, recent_surveys
 from routebook.operators.schedule import stops_in_slot
-from routebook.operators.worksheet import build_worksheet, judge_stops
+from routebook.operators.worksheet import assess_stops, build_worksheet
 from routebook.run import DEFAULT_RUN, Run
 from routebook.schemas import EXPORT_SCHEMAS
 from routebook.sinks.worksheet_csv import export_worksheet
@@ -70,7 +70,7 @@ def worksheet_with_evidence(tables: Tables, run: Run, *stop_columns: str) -> Dat
     stops, invoices, surveys, calendar, territories = tables.open(*EXPORT_SCHEMAS)
     due = stops_in_slot(stops, slot_on(calendar, run.expected_day))
     due = due.select("seq", "customer_id", "territory", *stop_columns)
-    return judge_stops(due, invoices, surveys, territories, run)
+    return assess_stops(due, invoices, surveys, territories, run)
 
 
 def _worksheet(tables: Tables, run: Run) -> DataFrame:

@@ -33,7 +33,7 @@ def worksheet_history_upsert(
 ) -> DataFrame:
     """Merge the worksheets of the last few mornings into a history table, and return that table.
 
-    Saturday, Sunday and Monday all judge Friday, each with what had arrived by then, so the later
+    Saturday, Sunday and Monday all assess Friday, each with what had arrived by then, so the later
     runs correct Friday's rows. ``first_outcome`` keeps what the first run said, and ``changed_ts`` is
     the run that last changed it. Mornings that are already merged are passed over.
     """

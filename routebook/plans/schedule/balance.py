@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routebook.functions.slots import PHASES, SLOT, WORKDAYS
-from routebook.operators.keyed import hot_keys, lookup, salted_lookup
+from routebook.operators.keyed import lookup
 from routebook.operators.levelling import plan_weeks
 from routebook.operators.ranking import running_totals
 from routebook.operators.sales import customer_volumes
 from routebook.operators.schedule import workday_calls, workday_stops
+from routebook.operators.skew import hot_keys, salted_lookup
 from routebook.run import DEFAULT_RUN, Run
 from routebook.sources.tables import Tables
 

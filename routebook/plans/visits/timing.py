@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routebook.functions.dates import day_of, is_midnight, judging_run, midnight, timestamp
+from routebook.functions.dates import day_of, is_midnight, midnight, run_after, timestamp
 from routebook.functions.quantities import exact_sum, is_sale
 from routebook.operators.sales import sales
 from routebook.operators.visits import (
@@ -34,7 +34,7 @@ def late_invoice_restatements(spark: SparkSession, data_dir: str, *, run: Run =
             F.when(F.every(F.col("received_ts").isNotNull()), F.min("received_ts")).alias("first_received_ts"),
             exact_sum("total_cases").alias("cases"),
         )
-        .withColumn("run_ts", judging_run("visit_day", run.time.time()))
+        .withColumn("run_ts", run_after("visit_day", run.time.time()))
         .where(F.col("first_received_ts") > F.col("run_ts"))
     )
     hours_late = (F.col("first_received_ts") - F.col("run_ts")).cast("interval hour").cast("bigint")

@@ -59,7 +59,7 @@ class Run:
 
     @property
     def expected_day(self) -> date:
-        """The day whose visits the run judges: the last workday before it."""
+        """The day whose visits the run assesses: the last workday before it."""
         return self.today - timedelta(days=DAYS_SINCE_WORKDAY[self.today.weekday()])
 
     @property

@@ -31,6 +31,9 @@ FILE_SCHEMAS = {
 
 SCHEMAS = EXPORT_SCHEMAS | FILE_SCHEMAS
 
+# A table that is divided by the date of one of these timestamps has that date in this further column.
+DAY_COLUMNS = {"invoice_ts": "invoice_day", "survey_ts": "survey_day"}
+
 # The columns without which there is no daily worksheet.
 WORKSHEET_COLUMNS = {
     "stops": ("seq", "customer_id", "territory", "phase", "day_of_week"),

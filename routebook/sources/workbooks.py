@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import astuple
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,7 @@ from routebook.sources.xlsx import DAMAGE, first_sheet
 
 ship_with_tasks(__name__)
 
+_ROWS_PER_BATCH = 10_000
 _ARROW_TYPES = {"string": pa.string(), "timestamp_ntz": pa.timestamp("us")}
 
 
@@ -68,13 +70,10 @@ def _headers(content: bytes) -> list[str] | None:
 def _read_workbooks(
     batches: Iterator[pa.RecordBatch], fields: Sequence[tuple], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = [
-            {"file_path": file["file_path"], **row}
-            for file in batch.to_pylist()
-            for row in _bind_rows(file["file_bytes"], fields)
-        ]
-        yield pa.RecordBatch.from_pylist(rows, schema)
+    files = (file for batch in batches for file in batch.to_pylist())
+    rows = ({"file_path": file["file_path"], **row} for file in files for row in _bind_rows(file["file_bytes"], fields))
+    while some_rows := list(islice(rows, _ROWS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some_rows, schema)
 
 
 def _bind_rows(content: bytes, fields: Sequence[tuple]) -> list[dict]:

@@ -28,11 +28,12 @@ def stream_buying_spells(
     return buying_spells_feed(invoices, run.time, output_folder(spark, output_dir)).catch_up()
 
 
-def buying_spells_feed(invoices: DataFrame, as_of: datetime, output_dir: str) -> Feed:
+def buying_spells_feed(invoices: DataFrame, as_of: datetime, output_dir: str, buckets: int = 16) -> Feed:
     """A stored table of spells, in which each sale up to ``as_of`` is at most a cycle after the one before.
 
     Sales in the same block of 28 dates always share a spell. A batch is therefore reduced to one
     piece per customer and block, and only such pieces are ever sorted, never a customer's invoices.
+    Customers are hashed into ``buckets`` partitions, and a batch rewrites those of its customers.
     """
     folder = f"{output_dir}/buying_spells/{as_of:%Y-%m-%dT%H%M%S}"
     spells = StoredTable(invoices.sparkSession, f"{folder}/spells", SPELLS_SCHEMA, "bucket")
@@ -43,7 +44,7 @@ def buying_spells_feed(invoices: DataFrame, as_of: datetime, output_dir: str) ->
             F.max("invoice_ts").alias("last_sale_ts"),
             F.count("*").alias("invoices"),
         )
-        spells.merge(pieces.withColumn("bucket", hash_bucket("customer_id")), _join_pieces, label)
+        spells.merge(pieces.withColumn("bucket", hash_bucket("customer_id", buckets)), _join_pieces, label)
 
     def result() -> DataFrame:
         lapsed = F.col("last_sale_ts") < timestamp(as_of) - days(CYCLE_DAYS)

@@ -7,10 +7,11 @@ from datetime import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routebook.functions.dates import day_of, hour_start, judging_run
+from routebook.functions.dates import day_of, hour_start, run_after
 from routebook.functions.quantities import exact_sum
 from routebook.operators.keyed import stack
-from routebook.operators.schedule import customer_regions, with_customer
+from routebook.operators.schedule import customer_regions
+from routebook.operators.skew import Dimension
 from routebook.run import DEFAULT_RUN, Run
 from routebook.sinks.tables import StoredTable
 from routebook.sources.tables import Tables
@@ -44,6 +45,7 @@ def region_lookback_feed(invoices: DataFrame, regions: DataFrame, window_days: i
     """
     folder = f"{output_dir}/region_lookback/{window_days}d"
     windows = StoredTable(invoices.sparkSession, f"{folder}/windows", WINDOWS_SCHEMA, "year")
+    customers = Dimension(regions, "customer_id")
     sums = [
         F.sum("invoices").alias("invoices"),
         F.sum("return_invoices").alias("return_invoices"),
@@ -52,7 +54,7 @@ def region_lookback_feed(invoices: DataFrame, regions: DataFrame, window_days: i
 
     def apply(batch: DataFrame, label: str) -> None:
         additions = (
-            with_customer(batch, regions)
+            customers.add_to(batch)
             .groupBy("region", "day")
             .agg(
                 F.count("*").alias("invoices"),
@@ -94,7 +96,7 @@ def arrival_monitor_feed(invoices: DataFrame, surveys: DataFrame, run_time: time
     counts = arrivals.groupBy("source", hour_start("received_ts").alias("received_hour")).agg(
         F.count("*").alias("arrived"),
         F.count_if(F.col("day").isNull()).alias("undated"),
-        F.count_if(F.col("received_ts") > judging_run("day", run_time)).alias("late"),
+        F.count_if(F.col("received_ts") > run_after("day", run_time)).alias("late"),
         F.count_if(F.col("day") > day_of("received_ts")).alias("ahead"),
     )
 

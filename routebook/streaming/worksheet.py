@@ -53,10 +53,10 @@ def worksheet_feed(
     def evidence_of(rows: DataFrame) -> DataFrame:
         return rows.groupBy("customer_id", "bucket").agg(evidence_aggregate(expected_day))
 
-    def judged(rows: DataFrame) -> DataFrame:
+    def with_verdict(rows: DataFrame) -> DataFrame:
         return rows.withColumns(verdict_columns(expected_day, run.lookback_days))
 
-    unanswered = judged(
+    unanswered = with_verdict(
         with_region(first_per_key(due, ["customer_id"]).select("customer_id", "territory"), territories)
         .withColumn("bucket", hash_bucket("customer_id"))
         .withColumn("evidence", F.lit(None).cast(evidence_of(events).schema["evidence"].dataType))
@@ -73,7 +73,7 @@ def worksheet_feed(
             .agg(*(F.max(name).alias(name) for name in ("territory", "region", "expected_day")), merged_evidence())
             .where(F.col("expected_day").isNotNull())
         )
-        worksheet.commit(judged(rows), replacing=buckets, label=label)
+        worksheet.commit(with_verdict(rows), replacing=buckets, label=label)
 
     def result() -> DataFrame:
         return worksheet.read().drop("evidence", "expected_day", "invoice_on_expected_day", "bucket")

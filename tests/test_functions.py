@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import pyarrow as pa
 
-from routebook.functions.dates import cycle_start, hour_start, judging_run, next_workday, previous_workday, week_start
+from routebook.functions.dates import cycle_start, hour_start, next_workday, previous_workday, run_after, week_start
 from routebook.functions.quantities import exact_sum, is_order, is_sale, two_decimals
 from routebook.functions.slots import phase_code, weekday_code
 from routebook.functions.text import MISSING_MARKERS, clean_reason, known_text, loose_code
@@ -58,7 +58,7 @@ def test_workdays_on_both_sides_of_each_weekday(spark):
 
 def test_an_hour_that_the_sessions_zone_skips_is_kept(spark):
     assert applied(spark, hour_start, [datetime(2023, 9, 3, 0, 30)]) == [datetime(2023, 9, 3)]
-    deadlines = applied(spark, lambda x: judging_run(x, time(8, 15)), [datetime(2023, 9, 1, 23), None])
+    deadlines = applied(spark, lambda x: run_after(x, time(8, 15)), [datetime(2023, 9, 1, 23), None])
     assert deadlines == [datetime(2023, 9, 4, 8, 15), None]
 
 

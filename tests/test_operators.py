@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from routebook.functions.slots import WORKDAYS
 from routebook.operators.asof import earliest_after, latest_at_or_before
 from routebook.operators.components import connected_components
-from routebook.operators.keyed import first_per_key, hot_keys, lookup, salted_lookup
+from routebook.operators.keyed import first_per_key, lookup
 from routebook.operators.levelling import level_week
 from routebook.operators.ranking import overall_running_totals, running_totals
+from routebook.operators.skew import hot_keys, salted_lookup
 from tests.support.compare import tuples
 from tests.support.tables import ORIGIN
 

@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routebook.catalog import JOBS
+from routebook.operators.sales import recent_invoices
 from routebook.operators.schedule import with_customer, with_region
+from routebook.run import DEFAULT_RUN
 from routebook.sources.csv_records import checked_records
 from routebook.sources.files import rejected
 from routebook.sources.layouts import INVOICES
 from routebook.sources.tables import Tables
+from tests.support.compare import tuples
 
 
 @pytest.fixture(autouse=True)
@@ -39,6 +42,15 @@ def test_the_worksheet_scans_each_table_once_with_its_filters_pushed_down(spark,
     assert not re.search("Python|Arrow|NestedLoop|Cartesian|Window|rangepartitioning|Broadcast", plan)
 
 
+def test_invoices_that_are_divided_by_date_are_pruned_to_the_lookback(spark, dirty_dir, tmp_path):
+    invoices = Tables(spark, dirty_dir).invoices.where("invoice_ts > '2024-01-20'")
+    divided = invoices.withColumn("invoice_day", F.col("invoice_ts").cast("date"))
+    divided.write.partitionBy("invoice_day").parquet(f"{tmp_path}/invoices.parquet")
+    recent = recent_invoices(Tables(spark, str(tmp_path)).invoices, DEFAULT_RUN)
+    assert re.search(r"PartitionFilters: \[[^]]*invoice_day#\d+ >= 2024-01-24", plan_of(recent))
+    assert tuples(recent.select("seq")) == tuples(recent_invoices(invoices, DEFAULT_RUN).select("seq"))
+
+
 @pytest.mark.parametrize("name", ["lost_cases_estimate", "route_volume_forecast"])
 def test_reports_read_only_the_tables_and_columns_they_use(spark, dirty_dir, name):
     plan = plan_of(JOBS[name](spark, dirty_dir))
