@@ -9,7 +9,7 @@ from routebook.functions.dates import day_of
 from routebook.functions.text import clean_reason
 from routebook.operators.keyed import lookup
 from routebook.operators.ranking import top_per_group
-from routebook.operators.schedule import customer_regions
+from routebook.operators.schedule import customer_regions, with_customer
 from routebook.sources.tables import Tables
 from routebook.workspace import materialize
 
@@ -23,14 +23,12 @@ def reason_breakdown(spark: SparkSession, data_dir: str, *, top: int = 10) -> Da
     A mention is a distinct customer, date and cleaned reason, so a form that was sent twice counts
     once. ``share`` is relative to all the region's mentions, not only to those of the top reasons.
     """
-    tables = Tables(spark, data_dir)
-    by_customer = (
-        tables.surveys.where(F.col("customer_id").isNotNull() & F.col("survey_ts").isNotNull())
-        .groupBy("customer_id", clean_reason("reason").alias("reason"))
-        .agg(F.count_distinct(day_of("survey_ts")).alias("mentions"))
-    )
+    surveys, stops, territories = Tables(spark, data_dir).open("surveys", "stops", "territories")
+    dated = surveys.where(F.col("customer_id").isNotNull() & F.col("survey_ts").isNotNull())
     counts = materialize(
-        lookup(by_customer, customer_regions(tables.stops, tables.territories), ["customer_id"])
+        with_customer(dated, customer_regions(stops, territories))
+        .groupBy("region", clean_reason("reason").alias("reason"), "customer_id")
+        .agg(F.count_distinct(day_of("survey_ts")).alias("mentions"))
         .groupBy("region", "reason")
         .agg(F.sum("mentions").alias("mentions"), F.count("*").alias("customers"))
     ).where(F.col("reason").isNotNull())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import html
 import io
 import math
 import re
@@ -134,6 +135,34 @@ def read_exports(files: Iterable[tuple[str, str]], layout: Layout) -> tuple[list
     return accepted, faults
 
 
+def read_sheet(content: bytes) -> dict[int, dict[str, str | datetime | None]]:
+    """A sample workbook's rows by number and header, read with regular expressions; empty if it is damaged."""
+    if not zipfile.is_zipfile(io.BytesIO(content)):
+        return {}
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        parts = {name.removeprefix("xl/"): archive.read(name).decode() for name in archive.namelist()}
+
+    def plain(xml: str) -> str:
+        return html.unescape(re.sub("<[^>]*>", "", xml))
+
+    first_tab = re.search(r'r:id="(\w+)"', parts["workbook.xml"])[1]
+    sheet = parts[re.search(f'Id="{first_tab}"[^>]*Target="([^"]*)"', parts["_rels/workbook.xml.rels"])[1]]
+    strings = list(map(plain, re.findall("<si>(.*?)</si>", parts.get("sharedStrings.xml", ""), re.DOTALL)))
+    origin = datetime(1904, 1, 1) if 'date1904="1"' in parts["workbook.xml"] else datetime(1899, 12, 30)
+
+    headers, rows = {}, {}
+    for letter, number, kind, xml in re.findall(r'<c r="([A-Z])(\d+)" ([^>]*)>(.*?)</c>', sheet, re.DOTALL):
+        value = strings[int(plain(xml))] if kind == 't="s"' else plain(xml)
+        if kind == 's="1"':
+            value = origin + timedelta(seconds=round(float(value) * 86_400))
+        if number == "1":
+            headers[letter] = value
+        elif value != "":
+            row = rows.setdefault(int(number), dict.fromkeys(headers.values()))
+            row[headers[letter]] = None if value in MISSING_MARKERS else value
+    return rows
+
+
 def _records(text: str) -> list[list[str]]:
     csv.field_size_limit(2**30)
     return [record for record in csv.reader(io.StringIO(text, newline="")) if record]

@@ -18,9 +18,9 @@ from routebook.plans.branches.loading import (
     load_territory_workbooks,
     open_quarantine,
 )
-from routebook.sources.layouts import CSV_LAYOUTS, INVOICES, STOPS, SURVEYS
+from routebook.sources.layouts import CALENDAR, CSV_LAYOUTS, INVOICES, STOPS, SURVEYS, TERRITORIES
 from tests.support.compare import assert_same_rows, tuples
-from tests.support.files import QUESTION, RawCell, read_exports, workbook
+from tests.support.files import QUESTION, RawCell, read_exports, read_sheet, workbook
 from tests.support.tables import at, read_rows, write_tables
 
 LOADERS = {STOPS: load_stop_files, INVOICES: load_invoice_files, SURVEYS: load_survey_files}
@@ -119,6 +119,21 @@ def test_loading_a_file_again_replaces_its_rows_and_faults_only(spark, tmp_path)
     ]
 
 
+@pytest.mark.parametrize(
+    ("layout", "load"), [(CALENDAR, load_calendar_workbooks), (TERRITORIES, load_territory_workbooks)]
+)
+def test_sample_workbooks_equal_a_plain_reading(spark, sample_dir, layout, load):
+    expected = []
+    for path, content in read_rows(sample_dir, "workbook_files"):
+        branch, _, name = path.partition("/")
+        for number, row in read_sheet(content).items() if name == layout.file_name else ():
+            if all(field.header in row for field in layout.fields if field.required):
+                row["Date"] = None if isinstance(row.get("Date"), str) else row.get("Date")
+                expected.append((branch, number, *(row.get(field.header) for field in layout.fields)))
+    assert len(expected) > 100
+    assert_same_rows(load(spark, sample_dir).select("branch", "row_no", *layout.names), expected)
+
+
 def test_calendars_are_read_however_they_store_strings_and_dates(spark, tmp_path):
     sheet = [
         ["Phase", "Remark", "Date", ("Day ", "Of Week")],
