@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from routebook.operators.worksheet import build_worksheet
 from routebook.run import Run
+from routebook.session import together
 from routebook.sinks.worksheet_csv import export_worksheet
 from routebook.sources.exports import read_csv_export, read_workbook_export
 from routebook.sources.layouts import CSV_LAYOUTS, WORKBOOK_LAYOUTS
@@ -21,7 +22,6 @@ def worksheet_from_files(
     output_dir: str,
     single_file: bool = False,
     text_ids: bool = False,
-    multi_line: Collection[str] = ("stops", "surveys"),
 ) -> DataFrame:
     """Read a folder's three CSV exports and two workbooks, and publish the day's worksheet as CSV.
 
@@ -31,16 +31,12 @@ def worksheet_from_files(
     Args:
         single_file: Write one file in the schedule's order, instead of one part per task.
         text_ids: Compare customer ids as text, for a business whose ids are not whole numbers.
-        multi_line: The exports whose fields may hold line breaks. Each of their files is read by one
-            task, so a very large one should come as a folder of parts.
     """
-    layouts = [layout.with_type("customer_id", "string") if text_ids else layout for layout in CSV_LAYOUTS]
-    stops, invoices, surveys = (
-        read_csv_export(spark, f"{data_dir}/{layout.file_name}", layout, layout.table in multi_line)
-        for layout in layouts
+    exports = [layout.with_type("customer_id", "string") if text_ids else layout for layout in CSV_LAYOUTS]
+    inputs = together(
+        spark,
+        *(partial(read_csv_export, spark, f"{data_dir}/{file.file_name}", file) for file in exports),
+        *(partial(read_workbook_export, spark, f"{data_dir}/{file.file_name}", file) for file in WORKBOOK_LAYOUTS),
     )
-    calendar, territories = (
-        read_workbook_export(spark, f"{data_dir}/{layout.file_name}", layout) for layout in WORKBOOK_LAYOUTS
-    )
-    worksheet = build_worksheet(stops, invoices, surveys, calendar, territories, run)
+    worksheet = build_worksheet(*inputs, run)
     return export_worksheet(worksheet, output_dir, run.lookback_days, single_file)

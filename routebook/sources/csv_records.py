@@ -49,6 +49,11 @@ def checked_records(csv_files: DataFrame, layout: Layout) -> DataFrame:
     return values.select("file_path", "branch", "record_no", *layout.names, F.inline(F.array(fault)))
 
 
+def ends_within_quotes(line: Column) -> Column:
+    """Whether a record that starts with this line of text goes on in the next one."""
+    return line.contains('"') & line.rlike(rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z')
+
+
 def _split_records(files: DataFrame, layout: Layout) -> DataFrame:
     """One row per record with its raw ``fields``, and the ``places`` of the layout's columns among them."""
     text = F.col("file_text")

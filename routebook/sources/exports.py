@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from routebook.functions.columns import column
 from routebook.functions.text import known_text
 from routebook.schemas import InputError
+from routebook.sources.csv_records import ends_within_quotes
 from routebook.sources.layouts import Field, Layout, typed_value
 from routebook.sources.workbooks import sheet_headers, sheet_rows
 from routebook.workspace import materialize
@@ -21,17 +22,20 @@ from routebook.workspace import materialize
 _MISFIT = "_misfit"
 
 
-def read_csv_export(spark: SparkSession, path: str, layout: Layout, multi_line: bool) -> DataFrame:
+def read_csv_export(spark: SparkSession, path: str, layout: Layout, multi_line: bool | None = None) -> DataFrame:
     """A CSV file, or a folder of parts with one header, typed and with its order kept in ``seq``.
 
-    Spark splits a large file over many tasks, unless ``multi_line`` allows line breaks within fields.
-    A record with an unreadable value or with too many fields fails the job that reads it.
+    Spark splits a large file over many tasks, unless its fields hold line breaks; such an export should
+    come in parts. ``multi_line`` says whether they do. By default, a quick pass over the lines finds out.
+    A record with too many fields fails the job that reads it, and an unreadable value the job that uses it.
 
     Raises:
         InputError: A required header is absent.
     """
+    if multi_line is None:
+        multi_line = not spark.read.text(path).where(ends_within_quotes(F.col("value"))).isEmpty()
 
-    def reader():
+    def reader() -> DataFrameReader:
         return spark.read.options(header=True, escape='"', multiLine=multi_line, enforceSchema=False)
 
     schema = reader().csv(path).schema

@@ -107,8 +107,8 @@ def test_a_faulty_file_fails_the_job_and_leaves_the_last_worksheet(spark, tmp_pa
 
 
 def test_a_large_export_is_split_over_tasks_and_keeps_its_order(spark, tmp_path, configure):
-    text = "Customer ID,Date,Total Cases\n" + "".join(f"{n},2024-01-29,1\n" for n in range(5000))
+    text = "Customer ID,Date,Total Cases\n" + "".join(f'{n},"2024-01-29",1\n' for n in range(5000))
     configure({"spark.sql.files.maxPartitionBytes": "10000"})
-    rows = read_csv_export(spark, f"{write_files(tmp_path, {'big.csv': text})}/big.csv", INVOICES, multi_line=False)
+    rows = read_csv_export(spark, f"{write_files(tmp_path, {'big.csv': text})}/big.csv", INVOICES)
     assert rows.rdd.getNumPartitions() > 5
     assert rows.orderBy("seq").toArrow()["customer_id"].to_pylist() == list(range(5000))
