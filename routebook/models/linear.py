@@ -12,8 +12,8 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routebook.folders import Journal
 from routebook.functions.columns import named
-from routebook.sinks.folders import Journal
 from routebook.workspace import materialize
 
 _RIDGE = 1e-3

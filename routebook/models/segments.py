@@ -9,11 +9,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routebook.folders import Journal
 from routebook.functions.columns import named
 from routebook.functions.quantities import is_order
 from routebook.plans.visits.log import past_visits
 from routebook.run import DEFAULT_RUN, Run
-from routebook.sinks.folders import Journal
 from routebook.sources.tables import Tables
 from routebook.workspace import materialize, output_folder
 

@@ -2,7 +2,8 @@
 
 Each job holds out the last four weeks: it learns from the visits before them, and returns the
 held-out ones with what really happened beside the prediction. With ``fit=False``, a job scores with
-the model that an earlier run stored in its ``output_dir``.
+the model that an earlier run stored in its ``output_dir``. A prediction uses nothing from its own day,
+so today's visits are scored by giving the next workday's run.
 """
 
 from __future__ import annotations

@@ -1,6 +1,6 @@
 """The cyclic schedule unrolled into dated visits, and what answered each of them.
 
-There are more visits than rows in any input, so they are never shuffled. Everything that bears on a
+There are more visits than rows in any input, so they are not shuffled for a join. What bears on a
 customer is first reduced to one row of a size that the calendar bounds, and is joined to the customer's
 stops. Only then are the stops unrolled, against the broadcast calendar. The visits come out
 partitioned by customer, so a window along a customer's visits needs no further shuffle either.

@@ -10,6 +10,7 @@ from routebook.operators.calendar import with_slot_codes
 from routebook.operators.keyed import stack
 from routebook.schemas import DAY_COLUMNS
 from routebook.session import together
+from routebook.sinks.set_aside import open_quarantine
 from routebook.sinks.tables import StoredTable, hash_bucket
 from routebook.sources.csv_records import checked_records
 from routebook.sources.files import accepted, files_of, is_named_as, rejected
@@ -18,8 +19,6 @@ from routebook.sources.tables import Tables
 from routebook.sources.workbooks import checked_rows
 from routebook.workspace import materialize, output_folder
 
-QUARANTINE_SCHEMA = "file_path string, record_no bigint, problem string, column_name string, raw_value string"
-
 
 def load_stop_files(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Load the branches' stop schedules into one typed table; ``record_no`` keeps each file's order."""
@@ -78,11 +77,6 @@ def load_territories(workbook_files: DataFrame, output_dir: str) -> DataFrame:
     return _store(rows, workbook_files, TERRITORIES, output_dir).withColumnRenamed("record_no", "row_no")
 
 
-def open_quarantine(spark: SparkSession, output_dir: str) -> StoredTable:
-    """The table ``output_dir/quarantine`` of unusable files and records; ``record_no`` 0 is a whole file."""
-    return StoredTable(spark, f"{output_dir}/quarantine", QUARANTINE_SCHEMA, "problem")
-
-
 def _store(checked: DataFrame, files: DataFrame, layout: Layout, output_dir: str) -> DataFrame:
     """Put the files' accepted rows and their faults in place of whatever these files gave before.
 

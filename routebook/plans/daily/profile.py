@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from routebook.functions.columns import column
 from routebook.functions.quantities import known_cases
+from routebook.functions.sketches import distinct_estimate, distinct_sketch
 from routebook.functions.text import known_text
 from routebook.operators.keyed import stack
 from routebook.schemas import EXPORT_SCHEMAS
 from routebook.sources.tables import Tables
 
-# A sketch has 2**14 registers, which gives a standard error of 0.8%.
-_SKETCH_LOG_SIZE = 14
-
 
 def approx_input_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, missing values and estimated distinct values of every input column, to spot a broken export.
@@ -22,8 +20,7 @@ def approx_input_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     Null, NaN and missing markers count as missing. Each table is read once, and only sketches of
     fixed size are shuffled.
     """
-    tables = Tables(spark, data_dir)
-    return stack(*(_profile(name, tables.read(name)) for name in EXPORT_SCHEMAS))
+    return stack(*map(_profile, EXPORT_SCHEMAS, Tables(spark, data_dir).open(*EXPORT_SCHEMAS)))
 
 
 def _profile(table_name: str, rows: DataFrame) -> DataFrame:
@@ -31,13 +28,12 @@ def _profile(table_name: str, rows: DataFrame) -> DataFrame:
     summaries = []
     for name in known.columns:
         value = column(name)
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_LOG_SIZE)
         summaries.append(
             F.struct(
                 F.lit(name).alias("column_name"),
                 F.count("*").alias("row_count"),
                 (F.count("*") - F.count(value)).alias("missing"),
-                F.least(F.hll_sketch_estimate(sketch), F.count(value)).alias("distinct_values"),
+                F.least(distinct_estimate(distinct_sketch(value)), F.count(value)).alias("distinct_values"),
             )
         )
     summary = known.agg(F.array(*summaries).alias("columns"))

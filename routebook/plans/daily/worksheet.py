@@ -14,7 +14,6 @@ from routebook.operators.sales import recent_invoices, recent_surveys
 from routebook.operators.schedule import stops_in_slot
 from routebook.operators.worksheet import assess_stops, build_worksheet
 from routebook.run import DEFAULT_RUN, Run
-from routebook.schemas import EXPORT_SCHEMAS
 from routebook.sinks.worksheet_csv import export_worksheet
 from routebook.sources.tables import Tables
 from routebook.workspace import output_folder
@@ -67,11 +66,11 @@ def lookback_extract(spark: SparkSession, data_dir: str, *, run: Run = DEFAULT_R
 
 def worksheet_with_evidence(tables: Tables, run: Run, *stop_columns: str) -> DataFrame:
     """The worksheet as reports use it: with its ``evidence``, and only the stop columns they ask for."""
-    stops, invoices, surveys, calendar, territories = tables.open(*EXPORT_SCHEMAS)
+    stops, invoices, surveys, calendar, territories = tables.exports()
     due = stops_in_slot(stops, slot_on(calendar, run.expected_day))
     due = due.select("seq", "customer_id", "territory", *stop_columns)
     return assess_stops(due, invoices, surveys, territories, run)
 
 
 def _worksheet(tables: Tables, run: Run) -> DataFrame:
-    return build_worksheet(*tables.open(*EXPORT_SCHEMAS), run)
+    return build_worksheet(*tables.exports(), run)

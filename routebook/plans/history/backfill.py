@@ -14,7 +14,6 @@ from routebook.operators.replay import replay_worksheets
 from routebook.operators.schedule import with_region
 from routebook.operators.worksheet import check_inputs
 from routebook.run import DEFAULT_RUN, Period, Run
-from routebook.schemas import EXPORT_SCHEMAS
 from routebook.sinks.tables import StoredTable
 from routebook.sources.tables import Tables
 from routebook.workspace import output_folder
@@ -59,7 +58,7 @@ def backfill(
     are not stored yet. With ``replace``, stored days of the period are replayed too; other days are
     never touched. A day for which the calendar gives no slot is logged and skipped.
     """
-    stops, invoices, surveys, calendar, territories = tables.open(*EXPORT_SCHEMAS)
+    stops, invoices, surveys, calendar, territories = tables.exports()
     check_inputs(stops, invoices, surveys, calendar, territories)
     stops = with_region(stops, territories)
     table = StoredTable(tables.spark, f"{output_dir}/worksheet_backfill", HISTORY_SCHEMA, "expected_day")

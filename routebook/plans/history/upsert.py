@@ -37,14 +37,13 @@ def worksheet_history_upsert(
     runs correct Friday's rows. ``first_outcome`` keeps what the first run said, and ``changed_ts`` is
     the run that last changed it. Mornings that are already merged are passed over.
     """
-    tables = Tables(spark, data_dir)
+    stops, invoices, surveys, calendar, territories = Tables(spark, data_dir).exports()
+    stops = stops.select(*WORKSHEET_COLUMNS["stops"])
     history = open_history(spark, output_folder(spark, output_dir))
-    stops = tables.stops.select(*WORKSHEET_COLUMNS["stops"])
     for days_ago in reversed(range(mornings)):
         morning = replace(run, time=run.time - timedelta(days=days_ago))
-        invoices, surveys = received_by(tables.invoices, morning), received_by(tables.surveys, morning)
-        worksheet = build_worksheet(stops, invoices, surveys, tables.calendar, tables.territories, morning)
-        merge_worksheet(history, worksheet, morning)
+        arrived = received_by(invoices, morning), received_by(surveys, morning)
+        merge_worksheet(history, build_worksheet(stops, *arrived, calendar, territories, morning), morning)
     return history.read().drop("run_ts")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from routebook.functions.dates import CYCLE_DAYS, cycle_start, day_of, month_start
 from routebook.functions.quantities import is_order
+from routebook.functions.sketches import distinct_estimate, distinct_sketch
 from routebook.operators.sales import sales
 from routebook.operators.schedule import customer_regions, home_stops, with_customer
 from routebook.operators.series import fill_days
@@ -17,8 +18,6 @@ from routebook.sinks.tables import rebuild_table
 from routebook.sources.tables import Tables
 from routebook.workspace import output_folder
 
-# A sketch has 2**14 registers, which gives a standard error of 0.8%.
-_SKETCH_LOG_SIZE = 14
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2000
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -37,7 +36,7 @@ def approx_lookback_buyers(
     sketches = (
         with_customer(in_history, customer_regions(tables.stops, tables.territories))
         .groupBy("region", day_of("invoice_ts").alias("sale_day"))
-        .agg(F.hll_sketch_agg("customer_id", _SKETCH_LOG_SIZE).alias("buyers"))
+        .agg(distinct_sketch("customer_id").alias("buyers"))
         .withColumn("month", month_start("sale_day"))
     )
     stored = rebuild_table(sketches, f"{output_folder(spark, output_dir)}/daily_buyers", "month")
@@ -49,11 +48,10 @@ def trailing_buyers(sketches: DataFrame, period: Period, lengths: Sequence[int])
     series = Window.partitionBy("region").orderBy("sale_day")
     merged = {f"buyers_{n}d": F.hll_union_agg("buyers").over(series.rowsBetween(1 - n, 0)) for n in lengths}
     daily = fill_days(sketches.select("region", "sale_day", "buyers"), "region", "sale_day", period)
-    # Merging a sketch with itself drops the part of its estimate that depends on the order of rows.
     return daily.withColumns(merged).select(
         "region",
         F.col("sale_day").alias("end_day"),
-        *(F.hll_sketch_estimate(F.hll_union(name, name)).alias(name) for name in merged),
+        *(distinct_estimate(name).alias(name) for name in merged),
     )
 
 

@@ -8,13 +8,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routebook.functions.dates import day_of, month_start, timestamp
+from routebook.folders import Journal
+from routebook.functions.dates import day_of, timestamp
 from routebook.functions.quantities import exact_sum, known_cases
 from routebook.operators.keyed import stack
 from routebook.run import DEFAULT_RUN, Run
-from routebook.schemas import SCHEMAS, InputError
+from routebook.schemas import InputError
 from routebook.session import together
-from routebook.sinks.folders import Journal
+from routebook.sinks.set_aside import open_unnumbered, set_aside_unnumbered
 from routebook.sinks.tables import StoredTable
 from routebook.sources.tables import Tables
 from routebook.workspace import output_folder
@@ -40,7 +41,7 @@ class Ledger:
     def __init__(self, spark: SparkSession, output_dir: str, block_size: int | None = None) -> None:
         folder = f"{output_dir}/invoice_ledger"
         self.current = StoredTable(spark, folder, LEDGER_SCHEMA, "bucket")
-        self.unnumbered = open_unnumbered(spark, f"{folder}_unnumbered")
+        self.unnumbered = open_unnumbered(spark, output_dir)
         self._layout = Journal(spark, f"{folder}/_layout")
         self._block_size = block_size
 
@@ -64,17 +65,6 @@ class Ledger:
         self.current.merge(versions, lambda rows: current_versions(rows).withColumn("bucket", bucket), name)
 
 
-def open_unnumbered(spark: SparkSession, folder: str) -> StoredTable:
-    """A table for invoices without a number, divided by their month of arrival."""
-    return StoredTable(spark, folder, f"{SCHEMAS['invoices']}, received_month date", "received_month")
-
-
-def set_aside_unnumbered(table: StoredTable, invoices: DataFrame, label: str) -> None:
-    """Append the invoices without a number, which cannot be told from a second sale."""
-    unnumbered = invoices.where(F.col("invoice_no").isNull())
-    table.commit(unnumbered.withColumn("received_month", month_start("received_ts")), label=label)
-
-
 def current_versions(versions: DataFrame) -> DataFrame:
     """Each invoice number's last row to arrive, with the sum of the rows' ``versions``.
 

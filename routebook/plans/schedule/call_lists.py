@@ -7,13 +7,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routebook.folders import folder_name
 from routebook.functions.dates import DAYS_SINCE_WORKDAY, previous_workday
 from routebook.functions.slots import SLOT
 from routebook.operators.calendar import day_statuses, driven_days, every_day
 from routebook.operators.ranking import running_totals
 from routebook.operators.schedule import slot_stops, with_region
 from routebook.run import DEFAULT_RUN, Period, Run
-from routebook.sinks.folders import folder_name
 from routebook.sinks.tables import rebuild_table
 from routebook.sources.tables import Tables
 from routebook.workspace import output_folder

@@ -11,7 +11,6 @@ from routebook.operators.ranking import top_per_group
 from routebook.operators.schedule import with_region
 from routebook.operators.visits import VISIT, answered_visits
 from routebook.run import DEFAULT_RUN, Run
-from routebook.schemas import EXPORT_SCHEMAS
 from routebook.sinks.tables import rebuild_table
 from routebook.sources.tables import Tables
 from routebook.workspace import materialize, output_folder
@@ -29,7 +28,7 @@ def visit_log(
 
     The log is written to ``output_dir/visit_log``, divided by day.
     """
-    stops, invoices, surveys, calendar, territories = Tables(spark, data_dir).open(*EXPORT_SCHEMAS)
+    stops, invoices, surveys, calendar, territories = Tables(spark, data_dir).exports()
     placed_stops = with_region(stops, territories)
     visits = answered_visits(placed_stops, invoices, surveys, calendar, run.history, with_cases=True).select(
         "visit_day", "customer_id", "territory", "region", "channel", "stop_no", "served", "surveyed", "cases"

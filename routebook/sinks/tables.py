@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from routebook.folders import Folder, Journal
 from routebook.operators.keyed import lookup
-from routebook.sinks.folders import Folder, Journal
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _BATCH_PREFIX = "micro-batch "

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routebook.folders import folder_name
 from routebook.functions.columns import column
 from routebook.functions.dates import day_of
 from routebook.functions.outcomes import NO_SALE
 from routebook.session import shuffle_partitions
-from routebook.sinks.folders import folder_name
 from routebook.workspace import materialize
 
 EXPORT_NAME = "Stops_Worksheet.csv"

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routebook.sinks.folders import Folder
+from routebook.folders import Folder
 from routebook.sources.layouts import Layout
 
 

@@ -31,6 +31,10 @@ class Tables:
         """Several tables, whose files are listed at the same time instead of one table after another."""
         return together(self.spark, *(partial(self.read, name) for name in names))
 
+    def exports(self) -> list[DataFrame]:
+        """The stops, invoices, surveys, calendar and territories, in that order."""
+        return self.open("stops", "invoices", "surveys", "route_calendar", "territories")
+
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of its present and future files, under its declared schema."""
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", _BATCH_BYTES)

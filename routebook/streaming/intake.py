@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from routebook.functions.dates import day_of
 from routebook.functions.quantities import exact_sum, known_cases
 from routebook.operators.keyed import lookup
-from routebook.plans.branches.loading import open_quarantine
-from routebook.plans.invoices.ledger import open_unnumbered, set_aside_unnumbered
+from routebook.sinks.set_aside import open_quarantine, open_unnumbered, set_aside_unnumbered
 from routebook.sinks.tables import StoredTable
 from routebook.sources.csv_records import checked_records
 from routebook.sources.files import accepted, rejected
@@ -72,7 +71,7 @@ def invoice_dedup_feed(invoices: DataFrame, output_dir: str) -> Feed:
     """
     spark, folder = invoices.sparkSession, f"{output_dir}/invoice_dedup"
     landed = StoredTable(spark, f"{folder}/invoices", LANDED_SCHEMA, "invoice_day")
-    unnumbered = open_unnumbered(spark, f"{folder}/unnumbered")
+    unnumbered = open_unnumbered(spark, folder)
     content = ["invoice_no", "customer_id", "invoice_ts", "total_cases"]
 
     def apply(batch: DataFrame, label: str) -> None:

@@ -8,7 +8,7 @@ from itertools import count
 
 import pytest
 
-from routebook.sinks.folders import Journal
+from routebook.folders import Journal
 
 
 @contextmanager

@@ -16,8 +16,8 @@ from routebook.plans.branches.loading import (
     load_stop_files,
     load_survey_files,
     load_territory_workbooks,
-    open_quarantine,
 )
+from routebook.sinks.set_aside import open_quarantine
 from routebook.sources.layouts import CALENDAR, CSV_LAYOUTS, INVOICES, STOPS, SURVEYS, TERRITORIES
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.files import QUESTION, RawCell, read_exports, read_sheet, workbook

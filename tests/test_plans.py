@@ -58,7 +58,9 @@ def test_reports_read_only_the_tables_and_columns_they_use(spark, dirty_dir, nam
     assert not re.search("notes|customer_name|channel", plan)
 
 
-def test_a_top_list_is_cut_before_its_shuffle(spark, dirty_dir):
+def test_a_top_list_is_cut_before_its_shuffle(spark, dirty_dir, monkeypatch):
+    # A checkpoint would hide the part of the plan that makes the list.
+    monkeypatch.setattr("routebook.plans.daily.follow_up.materialize", lambda rows: rows)
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(JOBS["follow_up_list"](spark, dirty_dir)))
 
 

@@ -12,10 +12,9 @@ import pytest
 
 from routebook import InputError
 from routebook.catalog import JOBS
-from routebook.plans.branches.loading import open_quarantine
-from routebook.plans.invoices.ledger import open_unnumbered
 from routebook.run import DEFAULT_RUN
 from routebook.schemas import SCHEMAS
+from routebook.sinks.set_aside import open_quarantine, open_unnumbered
 from routebook.sinks.tables import StoredTable
 from routebook.sources.layouts import INVOICES
 from routebook.sources.tables import Tables
@@ -75,7 +74,7 @@ def test_stream_equals_its_statement(spark, dirty_dir, tmp_path, name):
 def test_resends_are_dropped_across_batches(spark, dirty_dir, tmp_path):
     landed = in_three_deliveries(spark, "stream_invoice_dedup", dirty_dir, tmp_path, failing_commit=2)
     assert_same_rows(landed.drop("seq"), stated(dirty_dir, "stream_invoice_dedup").drop_columns("seq"))
-    side = open_unnumbered(spark, str(tmp_path / "out/invoice_dedup/unnumbered")).read()
+    side = open_unnumbered(spark, str(tmp_path / "out/invoice_dedup")).read()
     assert_same_rows(side.select("seq"), query(dirty_dir, "SELECT seq FROM invoices WHERE invoice_no IS NULL"))
 
 

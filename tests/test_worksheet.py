@@ -8,7 +8,9 @@ from datetime import date, datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from routebook import InputError, Run, build_worksheet
+from routebook import InputError, Period, Run, build_worksheet
+from routebook.functions.dates import timestamp
+from routebook.operators.replay import replay_worksheets
 from routebook.plans.daily.worksheet import stop_worksheet
 from routebook.run import DEFAULT_RUN
 from routebook.sources.tables import Tables
@@ -137,6 +139,23 @@ def test_a_run_at_midnight_reaches_one_more_date(inputs):
     assert worksheet.where("customer_id = 3").first().outcome == RECENT
 
 
+@pytest.mark.parametrize(
+    "run",
+    [
+        Run(at("2024-01-29 14:00"), lookback_days=2),
+        Run(at("2024-01-29 00:00"), lookback_days=3),
+        Run(at("2023-09-05 00:30"), lookback_days=20),
+    ],
+)
+def test_a_replayed_day_equals_the_daily_job_on_what_it_could_see(spark, dirty_dir, run):
+    stops, invoices, surveys, calendar, territories = Tables(spark, dirty_dir).exports()
+    the_day = Period(run.expected_day, run.expected_day)
+    replayed = replay_worksheets(stops, invoices, surveys, calendar, the_day, run).drop("kind")
+    until_then = invoices.where(F.col("invoice_ts") <= timestamp(run.time))
+    daily = tuples(build_worksheet(stops, until_then, surveys, calendar, territories, run).select(*replayed.columns))
+    assert daily and tuples(replayed) == daily
+
+
 def test_extra_columns_pass_through_and_shared_names_get_suffixes(inputs):
     inputs["stops"] = inputs["stops"].withColumns({"Cust. `No`": F.lit("c"), "district": F.lit("own")})
     inputs["territories"] = inputs["territories"].withColumn("Depot.Name", F.lit("d"))
