@@ -40,8 +40,8 @@ def known_text(text: ColumnOrName) -> Column:
 
 def clean_reason(reason: ColumnOrName) -> Column:
     """A reason in lower case with single spaces, or null if it is missing or blank."""
-    spaced = F.regexp_replace(known_text(reason), r"[ \t\r\n]+", " ")
-    return F.nullif(F.lower(F.trim(spaced)), F.lit(""))
+    cleaned = F.lower(F.trim(F.regexp_replace(reason, r"[ \t\r\n]+", " ")))
+    return F.when(known_text(reason).rlike(r"[^ \t\r\n]"), cleaned)
 
 
 def loose_code(code: ColumnOrName) -> Column:

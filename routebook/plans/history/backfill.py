@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routebook.folders import Journal
 from routebook.functions.dates import is_workday
 from routebook.operators.calendar import day_statuses
 from routebook.operators.replay import replay_worksheets
@@ -36,11 +37,15 @@ class Backfill(NamedTuple):
 
 
 def worksheet_backfill(
-    spark: SparkSession, data_dir: str, *, run: Run = DEFAULT_RUN, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, run: Run = DEFAULT_RUN, output_dir: str | None = None, replace: bool = False
 ) -> DataFrame:
-    """Replay the daily job for every past workday into a history table, and return that table."""
+    """Replay the daily job for every past workday into a history table, and return that table.
+
+    It covers the run's history, and goes on where an earlier call stopped. With ``replace``, days that
+    are already stored are replayed too.
+    """
     folder = output_folder(spark, output_dir)
-    return backfill(Tables(spark, data_dir), run.history, folder, run).table.read()
+    return backfill(Tables(spark, data_dir), run.history, folder, run, replace=replace).table.read()
 
 
 def backfill(
@@ -56,18 +61,21 @@ def backfill(
 
     Days are committed in batches, half a year by default, and a later call goes on with those that
     are not stored yet. With ``replace``, stored days of the period are replayed too; other days are
-    never touched. A day for which the calendar gives no slot is logged and skipped.
+    never touched. A day for which the calendar gives no slot is skipped, and its cause is logged and
+    kept in the table's ``_skipped`` folder.
     """
     stops, invoices, surveys, calendar, territories = tables.exports()
     check_inputs(stops, invoices, surveys, calendar, territories)
     stops = with_region(stops, territories)
-    table = StoredTable(tables.spark, f"{output_dir}/worksheet_backfill", HISTORY_SCHEMA, "expected_day")
+    folder = f"{output_dir}/worksheet_backfill"
+    table = StoredTable(tables.spark, folder, HISTORY_SCHEMA, "expected_day")
     workdays = day_statuses(calendar, expected_days).where(is_workday("day"))
     statuses = dict(sorted(workdays.select("day", "status").collect()))
 
     skipped = {day.isoformat(): status for day, status in statuses.items() if status != "ok"}
     for day, cause in skipped.items():
         logger.warning("no worksheet for %s: %s", day, cause)
+    Journal(tables.spark, f"{folder}/_skipped").append(skipped)
 
     stored = set() if replace else table.partitions
     pending = [day for day, status in statuses.items() if status == "ok" and day.isoformat() not in stored]

@@ -44,14 +44,14 @@ def files_of(files: DataFrame, layout: Layout) -> DataFrame:
 
 
 def files_to_parse(files: DataFrame, layout: Layout) -> DataFrame:
-    """``files_of``, dealt over all cores if the scan alone would leave some of them idle.
+    """``files_of``, dealt over all cores if the scan alone would load them unevenly.
 
     Spark sizes a scan's tasks by compressed bytes, which says little about the work of parsing. A
-    table that is large enough to occupy the cluster is not shuffled.
+    table that is large enough to give every core several tasks is not shuffled.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
     chosen = files_of(files, layout)
-    return chosen if files.rdd.getNumPartitions() >= cores else chosen.repartition(cores, "branch")
+    return chosen if files.rdd.getNumPartitions() >= 2 * cores else chosen.repartition(cores, "branch")
 
 
 def accepted(checked: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from routebook import InputError
+from routebook.folders import Journal
 from routebook.plans.history.backfill import backfill
 from routebook.plans.history.upsert import open_history, worksheet_history_upsert
 from routebook.plans.invoices.ledger import Ledger, invoice_ledger_merge
@@ -72,6 +73,7 @@ def test_backfill_goes_on_after_a_stop_and_reports_skipped_days(spark, dirty_dir
         "2023-11-01": "unknown_word",
         "2023-11-02": "unknown_word",
     }
+    assert Journal(spark, f"{tmp_path}/worksheet_backfill/_skipped").latest()[1] == resumed.skipped
     assert len(resumed.replayed) == 121 - 3 - 100
     assert_same_rows(resumed.table.read(), stated(dirty_dir, "worksheet_backfill"))
     assert run().replayed == []
