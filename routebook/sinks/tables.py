@@ -76,9 +76,14 @@ class StoredTable:
         """The labels that have been committed."""
         return set(self._labels)
 
+    @property
+    def depth(self) -> int:
+        """The largest number of commits over which a partition's rows are spread; 0 for an empty table."""
+        return max(map(len, self._partitions.values()), default=0)
+
     def touched_by(self, rows: DataFrame) -> set[str]:
         """The stored partitions that ``rows`` fall into. An empty table answers without reading them."""
-        if not any(self._partitions.values()):
+        if self.depth == 0:
             return set()
         name = F.coalesce(F.col(self._partition_by).cast("string"), F.lit(_NULL_PARTITION))
         return {row[0] for row in rows.select(self._partition_by).distinct().select(name).collect()} & self.partitions

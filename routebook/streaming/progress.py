@@ -9,12 +9,12 @@ from routebook.functions.dates import week_start
 from routebook.functions.slots import SLOT
 from routebook.operators.keyed import stack
 from routebook.operators.schedule import slot_stops
-from routebook.operators.visits import VISIT, on_planned_visits, visit_answers, visit_days
+from routebook.operators.visits import VISIT, visit_answers, visit_days
 from routebook.run import DEFAULT_RUN, Period, Run
 from routebook.sinks.tables import StoredTable
 from routebook.sources.tables import Tables
 from routebook.streaming.feed import Feed
-from routebook.workspace import output_folder
+from routebook.workspace import materialize, output_folder
 
 PROGRESS_SCHEMA = (
     "territory string, visit_day date, visits bigint, served bigint, surveyed_only bigint, "
@@ -42,18 +42,21 @@ def route_progress_feed(
     """A stored table of each route's counts, in which all visits of ``period`` start as open.
 
     A batch first appends to a log the steps by which it moves visits to a higher stage, and then
-    adds those steps to the counts. Repeated rows and rows that match no visit make no step.
+    adds those steps to the counts. Repeated rows and rows that match no visit make no step. The
+    schedule and the calendar must stay the same for the life of the table.
     """
     spark, folder = stops.sparkSession, f"{output_dir}/route_progress/{period.first}-{period.last}"
     progress = StoredTable(spark, f"{folder}/progress", PROGRESS_SCHEMA, "week")
     steps = StoredTable(spark, f"{folder}/steps", STEPS_SCHEMA, "week")
     route = ["territory", "visit_day", "week"]
+    days = visit_days(calendar, period)
+    known_stops = stops.where(F.col("customer_id").isNotNull())
+    schedule = materialize(slot_stops(known_stops).select("customer_id", *SLOT, "territory"))
 
     all_open = (
-        slot_stops(stops.where(F.col("customer_id").isNotNull()))
-        .groupBy("territory", *SLOT)
+        schedule.groupBy("territory", *SLOT)
         .agg(F.count("*").alias("visits"), F.count("*").alias("open_visits"))
-        .join(visit_days(calendar, period), list(SLOT))
+        .join(days, list(SLOT))
         .withColumns({"served": F.lit(0), "surveyed_only": F.lit(0), "week": week_start("visit_day")})
     )
     progress.commit(all_open, label="planned visits")
@@ -70,7 +73,7 @@ def route_progress_feed(
             .fillna({"from_stage": _STAGES["open_visits"]})
             .where(F.col("stage") > F.col("from_stage"))
         )
-        steps.commit(on_planned_visits(raised, stops, calendar, period), label=label)
+        steps.commit(raised.join(days, "visit_day").join(schedule, ["customer_id", *SLOT]), label=label)
         gains = [
             (F.count_if(F.col("stage") == stage) - F.count_if(F.col("from_stage") == stage)).alias(name)
             for name, stage in _STAGES.items()

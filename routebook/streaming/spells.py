@@ -28,12 +28,14 @@ def stream_buying_spells(
     return buying_spells_feed(invoices, run.time, output_folder(spark, output_dir)).catch_up()
 
 
-def buying_spells_feed(invoices: DataFrame, as_of: datetime, output_dir: str, buckets: int = 16) -> Feed:
+def buying_spells_feed(invoices: DataFrame, as_of: datetime, output_dir: str, rewrite_every: int = 1) -> Feed:
     """A stored table of spells, in which each sale up to ``as_of`` is at most a cycle after the one before.
 
     Sales in the same block of 28 dates always share a spell. A batch is therefore reduced to one
     piece per customer and block, and only such pieces are ever sorted, never a customer's invoices.
-    Customers are hashed into ``buckets`` partitions, and a batch rewrites those of its customers.
+
+    A batch's customers lie all over the table, so merging it means rewriting the table. Where that is too
+    slow for the interval, ``rewrite_every`` lets batches in between only append, and ``result`` joins them.
     """
     folder = f"{output_dir}/buying_spells/{as_of:%Y-%m-%dT%H%M%S}"
     spells = StoredTable(invoices.sparkSession, f"{folder}/spells", SPELLS_SCHEMA, "bucket")
@@ -44,11 +46,16 @@ def buying_spells_feed(invoices: DataFrame, as_of: datetime, output_dir: str, bu
             F.max("invoice_ts").alias("last_sale_ts"),
             F.count("*").alias("invoices"),
         )
-        spells.merge(pieces.withColumn("bucket", hash_bucket("customer_id", buckets)), _join_pieces, label)
+        pieces = pieces.withColumn("bucket", hash_bucket("customer_id"))
+        if spells.depth < rewrite_every:
+            spells.commit(_join_pieces(pieces), label=label)
+        else:
+            spells.merge(pieces, _join_pieces, label)
 
     def result() -> DataFrame:
         lapsed = F.col("last_sale_ts") < timestamp(as_of) - days(CYCLE_DAYS)
-        return spells.read().drop("bucket").withColumn("lapsed", lapsed)
+        joined = _join_pieces(spells.read()) if spells.depth > 1 else spells.read()
+        return joined.drop("bucket").withColumn("lapsed", lapsed)
 
     stream = sales(invoices).where(F.col("invoice_ts") <= timestamp(as_of)).select("customer_id", "invoice_ts")
     return Feed(folder, stream, apply, result)
@@ -67,4 +74,5 @@ def _join_pieces(pieces: DataFrame) -> DataFrame:
             F.max("last_sale_ts").alias("last_sale_ts"),
             F.sum("invoices").alias("invoices"),
         )
+        .drop("spell")
     )

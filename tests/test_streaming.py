@@ -96,10 +96,12 @@ def test_each_file_is_taken_in_once(spark, sample_dir, tmp_path):
     assert_same_rows(open_quarantine(spark, folder).read(), faults)
 
 
-def test_a_running_stream_joins_two_spells_when_a_late_sale_bridges_them(spark, tmp_path):
+@pytest.mark.parametrize("rewrite_every", [1, 3])
+def test_a_running_stream_joins_two_spells_when_a_late_sale_bridges_them(spark, tmp_path, rewrite_every):
     first, bridge, last = at("2023-11-10"), at("2023-12-08"), at("2024-01-05")
     deliver(tmp_path, "invoices", 0, [(1, 7, first, 1.0), (2, 7, last, 1.0)])
-    feed = buying_spells_feed(Tables(spark, str(tmp_path)).stream("invoices"), DEFAULT_RUN.time, str(tmp_path / "out"))
+    invoices = Tables(spark, str(tmp_path)).stream("invoices")
+    feed = buying_spells_feed(invoices, DEFAULT_RUN.time, str(tmp_path / "out"), rewrite_every)
     running = feed.start(interval="200 milliseconds")
     try:
         running.processAllAvailable()
