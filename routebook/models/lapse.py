@@ -80,10 +80,10 @@ def _activity_by_cycle(tables: Tables, run: Run) -> DataFrame:
         stops.join(visit_days(calendar, period), list(SLOT)).select(
             "customer_id", F.col("visit_day").alias("day"), F.lit(True).alias("planned")
         ),
-        invoices.where(period.holds("invoice_ts")).select(
+        period.rows_of(invoices, "invoice_ts").select(
             "customer_id", *named({"day": day_of("invoice_ts"), "served": is_midnight("invoice_ts"), "sold": is_sale()})
         ),
-        surveys.where(period.holds("survey_ts")).select(
+        period.rows_of(surveys, "survey_ts").select(
             "customer_id", day_of("survey_ts").alias("day"), "survey_ts", clean_reason("reason").alias("reason")
         ),
     )

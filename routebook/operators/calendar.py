@@ -47,7 +47,7 @@ def slot_on(calendar: DataFrame, day: date) -> Slot:
 
 def calendar_days(calendar: DataFrame, period: Period, scope: Sequence[str] = ()) -> DataFrame:
     """One row per ``day`` of the period that the calendar lists, with its codes and ``calendar_rows``."""
-    rows = calendar.where(period.holds("calendar_ts") & is_midnight("calendar_ts"))
+    rows = period.rows_of(calendar, "calendar_ts").where(is_midnight("calendar_ts"))
     rows = rows.select(*scope, day_of("calendar_ts").alias("day"), "seq", "day_name", "phase_name")
     firsts = first_per_key(rows, [*scope, "day"], F.count("*").alias("calendar_rows"))
     return with_slot_codes(firsts).select(*scope, "day", "calendar_rows", *SLOT)

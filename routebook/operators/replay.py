@@ -84,9 +84,9 @@ def _daily_evidence(invoices: DataFrame, surveys: DataFrame, period: Period, run
         period.first - timedelta(days=run.lookback_days),
         period.last + timedelta(days=max(DAYS_UNTIL_WORKDAY)),
     )
-    on_a_workday = period.holds("survey_ts") & is_midnight("survey_ts") & is_workday("survey_ts")
+    on_workdays = period.rows_of(surveys, "survey_ts").where(is_midnight("survey_ts") & is_workday("survey_ts"))
     return (
-        events(invoices.where(reach.holds("invoice_ts")), surveys.where(on_a_workday))
+        events(reach.rows_of(invoices, "invoice_ts"), on_workdays)
         .withColumn("expected_day", F.coalesce(day_of("survey_ts"), _first_day_to_count(run)))
         .groupBy("customer_id", "expected_day")
         .agg(evidence_aggregate(F.col("expected_day")))

@@ -44,12 +44,12 @@ def sales(invoices: DataFrame) -> DataFrame:
 
 def sale_days(invoices: DataFrame, period: Period) -> DataFrame:
     """Per customer, the sorted distinct ``days`` with a sale; at most one entry per date of the period."""
-    in_period = sales(invoices).where(period.holds("invoice_ts"))
+    in_period = period.rows_of(sales(invoices), "invoice_ts")
     days = F.sort_array(F.collect_set(day_of("invoice_ts")))
     return in_period.groupBy("customer_id").agg(days.alias("days"))
 
 
 def customer_volumes(invoices: DataFrame, period: Period) -> DataFrame:
     """Each known customer's net ``cases`` in a period."""
-    in_period = invoices.where(F.col("customer_id").isNotNull() & period.holds("invoice_ts"))
+    in_period = period.rows_of(invoices, "invoice_ts").where(F.col("customer_id").isNotNull())
     return in_period.groupBy("customer_id").agg(exact_sum("total_cases").alias("cases"))

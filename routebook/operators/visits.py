@@ -85,8 +85,8 @@ def on_planned_visits(rows: DataFrame, stops: DataFrame, calendar: DataFrame, pe
 
 def visit_answers(export: DataFrame, stamp: str, period: Period) -> DataFrame:
     """The invoices or surveys that can answer a visit, with its ``visit_day``: those without a time."""
-    usable = F.col("customer_id").isNotNull() & period.holds(stamp) & is_midnight(stamp)
-    return export.where(usable).withColumn("visit_day", day_of(stamp))
+    usable = F.col("customer_id").isNotNull() & is_midnight(stamp)
+    return period.rows_of(export, stamp).where(usable).withColumn("visit_day", day_of(stamp))
 
 
 def answered_days(export: DataFrame, stamp: str, period: Period, name: str) -> DataFrame:

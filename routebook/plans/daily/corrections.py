@@ -29,9 +29,9 @@ def corrected_outcomes(spark: SparkSession, data_dir: str, *, run: Run = DEFAULT
         "seq", "customer_id", "territory", F.col("outcome").alias("published_outcome")
     )
     recent = Period(run.cutoff.date(), run.today - timedelta(days=1))
-    orders = tables.invoices.where(recent.holds("invoice_ts") & is_order())
+    orders = recent.rows_of(tables.invoices, "invoice_ts").where(is_order())
     the_day = Period(run.expected_day, run.expected_day)
-    reasons = tables.surveys.where(the_day.holds("survey_ts") & clean_reason("reason").isNotNull())
+    reasons = the_day.rows_of(tables.surveys, "survey_ts").where(clean_reason("reason").isNotNull())
     reassessed = assess_stops(
         published,
         orders.withColumn("invoice_ts", midnight("invoice_ts")),

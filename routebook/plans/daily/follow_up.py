@@ -57,8 +57,8 @@ def worksheet_rule_audit(spark: SparkSession, data_dir: str, *, run: Run = DEFAU
     """
     tables = Tables(spark, data_dir)
     the_day = Period(run.expected_day, run.expected_day)
-    timed = tables.invoices.where(the_day.holds("invoice_ts") & ~is_midnight("invoice_ts"))
-    reasons = tables.surveys.where(the_day.holds("survey_ts") & known_text("reason").isNotNull())
+    timed = the_day.rows_of(tables.invoices, "invoice_ts").where(~is_midnight("invoice_ts"))
+    reasons = the_day.rows_of(tables.surveys, "survey_ts").where(known_text("reason").isNotNull())
     overlooked = (
         stack(timed.select("customer_id", "invoice_ts"), reasons.select("customer_id", "survey_ts"))
         .groupBy("customer_id")

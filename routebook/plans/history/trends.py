@@ -77,8 +77,7 @@ def retention_after_misses(spark: SparkSession, data_dir: str, *, run: Run = DEF
     """
     tables = Tables(spark, data_dir)
     buyers = (
-        sales(tables.invoices)
-        .where(run.closed_cycles.holds("invoice_ts"))
+        run.closed_cycles.rows_of(sales(tables.invoices), "invoice_ts")
         .groupBy("customer_id")
         .agg(F.collect_set(cycle_start("invoice_ts", run.history_start)).alias("buying_cycles"))
     )

@@ -32,7 +32,7 @@ def approx_lookback_buyers(
     be merged, so any period is answered from them without going back to the invoices.
     """
     tables = Tables(spark, data_dir)
-    in_history = sales(tables.invoices).where(run.history.holds("invoice_ts"))
+    in_history = run.history.rows_of(sales(tables.invoices), "invoice_ts")
     sketches = (
         with_customer(in_history, customer_regions(tables.stops, tables.territories))
         .groupBy("region", day_of("invoice_ts").alias("sale_day"))
@@ -61,7 +61,7 @@ def approx_order_size_quantiles(spark: SparkSession, data_dir: str, *, run: Run
     ``orders`` is exact. Each quantile is a quantity that occurs, within 0.05% of the true rank.
     """
     tables = Tables(spark, data_dir)
-    orders = tables.invoices.where(run.closed_cycles.holds("invoice_ts") & is_order())
+    orders = run.closed_cycles.rows_of(tables.invoices, "invoice_ts").where(is_order())
     quantiles = F.percentile_approx("total_cases", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
         with_customer(orders, home_stops(tables.stops).select("customer_id", "channel"))

@@ -41,7 +41,7 @@ def region_daily_volume(spark: SparkSession, data_dir: str, *, run: Run = DEFAUL
     Invoices without a scheduled customer or a known territory form the null region.
     """
     tables = Tables(spark, data_dir)
-    invoices = tables.invoices.where(run.history.holds("invoice_ts"))
+    invoices = run.history.rows_of(tables.invoices, "invoice_ts")
     cases = F.col("total_cases")
     daily = (
         with_customer(invoices, customer_regions(tables.stops, tables.territories))

@@ -52,7 +52,7 @@ def makeup_delay(spark: SparkSession, data_dir: str, *, run: Run = DEFAULT_RUN)
     """
     stops, invoices, calendar = Tables(spark, data_dir).open("stops", "invoices", "route_calendar")
     until_now = Period(run.history_start, run.today)
-    invoices = invoices.where(until_now.holds("invoice_ts") & (F.col("invoice_ts") <= timestamp(run.time)))
+    invoices = until_now.rows_of(invoices, "invoice_ts").where(F.col("invoice_ts") <= timestamp(run.time))
     day, sets = F.col("visit_day"), until_now.day_sets
     plain = (
         visit_answers(invoices, "invoice_ts", until_now)
@@ -99,8 +99,7 @@ def off_schedule_sales(spark: SparkSession, data_dir: str, *, run: Run = DEFAULT
     offset = F.coalesce(*(F.when(sets.has("planned", F.date_sub("sale_day", days)), days) for days in offsets))
     nearest_day = F.date_sub("sale_day", "offset_days")
     return (
-        sales(invoices)
-        .where(run.history.holds("invoice_ts"))
+        run.history.rows_of(sales(invoices), "invoice_ts")
         .groupBy("customer_id", day_of("invoice_ts").alias("sale_day"))
         .agg(F.count("*").alias("invoices"), exact_sum("total_cases").alias("cases"))
         .join(planned_days(stops, calendar, run.history), "customer_id", "left")

@@ -5,11 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routebook.functions.dates import CYCLE_DAYS, DAYS_SINCE_WORKDAY, timestamp
 from routebook.functions.daysets import DaySets
+from routebook.schemas import DAY_COLUMNS
 
 LOOKBACK_DAYS = 6
 
@@ -21,10 +22,16 @@ class Period:
     first: date
     last: date
 
-    def holds(self, name: str) -> Column:
-        """Whether a timestamp column lies in the period, in a form that reaches the file scan."""
+    def rows_of(self, table: DataFrame, stamp: str) -> DataFrame:
+        """The rows whose timestamp ``stamp`` lies in the period.
+
+        Spark cannot skip Parquet data by a timestamp without a zone. A table that is divided by date is
+        therefore filtered on that date too, so that only the period's folders are opened.
+        """
+        if DAY_COLUMNS.get(stamp) in table.columns:
+            table = table.where(F.col(DAY_COLUMNS[stamp]).between(self.first, self.last))
         end = self.last + timedelta(days=1)
-        return (F.col(name) >= timestamp(self.first)) & (F.col(name) < timestamp(end))
+        return table.where((F.col(stamp) >= timestamp(self.first)) & (F.col(stamp) < timestamp(end)))
 
     @property
     def day_sets(self) -> DaySets:

@@ -36,10 +36,10 @@ class Tables:
         return self.open("stops", "invoices", "surveys", "route_calendar", "territories")
 
     def stream(self, name: str) -> DataFrame:
-        """A table as a stream of its present and future files, under its declared schema."""
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", _BATCH_BYTES)
+        """A table as a stream of its present and future files in any subfolder, under its declared schema."""
+        reader = self.spark.readStream.options(maxBytesPerTrigger=_BATCH_BYTES, recursiveFileLookup=True)
         # A stream's plain path must be a folder, whereas a pattern may also match a single file.
-        return reader.parquet(f"{self._data_dir}/{{{name}.parquet}}")
+        return reader.schema(SCHEMAS[name]).parquet(f"{self._data_dir}/{{{name}.parquet}}")
 
     @property
     def stops(self) -> DataFrame:

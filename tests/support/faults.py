@@ -13,13 +13,13 @@ from routebook.folders import Journal
 
 @contextmanager
 def stopped_at_commit(number: int) -> Iterator[None]:
-    """Fail the block's n-th commit after its files are written and before they are published."""
+    """Fail the block's n-th table commit after its files are written and before they are published."""
     commits, publish = count(1), Journal.publish
 
-    def failing(journal: Journal, *arguments) -> None:
-        if next(commits) == number:
+    def failing(journal: Journal, version: int, document: dict) -> None:
+        if "partitions" in document and next(commits) == number:
             raise OSError("stopped by the test")
-        publish(journal, *arguments)
+        publish(journal, version, document)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(Journal, "publish", failing)

@@ -42,7 +42,7 @@ def test_the_worksheet_scans_each_table_once_with_its_filters_pushed_down(spark,
     assert not re.search("Python|Arrow|NestedLoop|Cartesian|Window|rangepartitioning|Broadcast", plan)
 
 
-def test_invoices_that_are_divided_by_date_are_pruned_to_the_lookback(spark, dirty_dir, tmp_path):
+def test_invoices_that_are_divided_by_date_are_pruned_to_the_days_in_use(spark, dirty_dir, tmp_path):
     invoices = Tables(spark, dirty_dir).invoices.where("invoice_ts > '2024-01-20'")
     divided = invoices.withColumn("invoice_day", F.col("invoice_ts").cast("date"))
     divided.write.partitionBy("invoice_day").parquet(f"{tmp_path}/invoices.parquet")
@@ -50,6 +50,11 @@ def test_invoices_that_are_divided_by_date_are_pruned_to_the_lookback(spark, dir
     assert re.search(r"PartitionFilters: \[[^]]*invoice_day#\d+ >= 2024-01-24", plan_of(recent))
     assert tuples(recent.select("seq")) == tuples(recent_invoices(invoices, DEFAULT_RUN).select("seq"))
 
+    cycle = DEFAULT_RUN.cycle(-1)
+    in_cycle = cycle.rows_of(Tables(spark, str(tmp_path)).invoices, "invoice_ts")
+    assert re.search(r"PartitionFilters: \[[^]]*invoice_day#\d+ <= 2024-01-28", plan_of(in_cycle))
+    assert tuples(in_cycle.select("seq")) == tuples(cycle.rows_of(invoices, "invoice_ts").select("seq"))
+
 
 @pytest.mark.parametrize("name", ["lost_cases_estimate", "route_volume_forecast"])
 def test_reports_read_only_the_tables_and_columns_they_use(spark, dirty_dir, name):

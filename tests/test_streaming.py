@@ -40,7 +40,7 @@ COMMITS_PER_BATCH = {
 
 
 def deliver(data_dir: Path, name: str, part: int, rows: list[tuple]) -> None:
-    folder = data_dir / f"{name}.parquet"
+    folder = data_dir / f"{name}.parquet" / f"delivery={part}"
     folder.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table(name, rows), folder / f"_part-{part}.parquet")
     (folder / f"_part-{part}.parquet").rename(folder / f"part-{part}.parquet")
