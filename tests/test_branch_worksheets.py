@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
+from routebook.functions.slots import DAY_NAMES, PHASE_NAMES
 from routebook.plans.branches.worksheets import branch_preflight, branch_worksheets, worksheets_from_branch_folders
 from routebook.run import DEFAULT_RUN
 from routebook.sources.files import accepted
@@ -9,7 +12,7 @@ from routebook.sources.layouts import CALENDAR, CSV_LAYOUTS, TERRITORIES
 from routebook.sources.tables import Tables
 from routebook.sources.workbooks import checked_rows
 from tests.support.compare import assert_same_rows, stated, tuples
-from tests.support.files import csv_parts, file_tables, good_branch, read_exports, workbook, write_files
+from tests.support.files import csv_parts, file_tables, good_branch, read_exports, read_sheet, workbook, write_files
 from tests.support.tables import EXPECTED_DAY, at, read_rows, write_tables
 
 STOPS_HEADER = "Customer ID,Territory,Phase,Day Of Week\n"
@@ -42,6 +45,35 @@ def test_preflight_reports_each_branchs_most_basic_fault(spark, tmp_path):
     assert_same_rows(branch_preflight(spark, write_tables(tmp_path, **tables)), expected)
 
 
+def plain_status(files: dict[str, str | bytes]) -> str:
+    """One branch's status, from a plain reading of its files by name."""
+    if any(layout.file_name not in files for layout in (*CSV_LAYOUTS, CALENDAR, TERRITORIES)):
+        return "missing_file"
+    exports = [(f"branch/{layout.file_name}", files[layout.file_name]) for layout in CSV_LAYOUTS]
+    problems = {fault[2] for layout in CSV_LAYOUTS for fault in read_exports(exports, layout)[1]}
+    days, territories = (list(read_sheet(files[layout.file_name]).values()) for layout in (CALENDAR, TERRITORIES))
+    if "empty_file" in problems or not days or not territories:
+        return "unreadable_file"
+    has_headers = {"Date", "Day Of Week", "Phase"} <= set(days[0]) and "Territory" in territories[0]
+    if "missing_column" in problems or not has_headers:
+        return "missing_column"
+    if problems:
+        return "bad_record"
+    day = next((row for row in days if row["Date"] == EXPECTED_DAY), None)
+    if day is None:
+        return "no_calendar_day"
+    return "ok" if day["Day Of Week"] in DAY_NAMES and day["Phase"] in PHASE_NAMES else "unknown_word"
+
+
+def test_preflight_of_the_sample_equals_a_plain_reading(spark, sample_dir):
+    branches = defaultdict(dict)
+    for path, content in read_rows(sample_dir, "csv_files") + read_rows(sample_dir, "workbook_files"):
+        branch, _, name = path.partition("/")
+        branches[branch][name] = content
+    expected = [(branch, plain_status(files)) for branch, files in branches.items()]
+    assert_same_rows(branch_preflight(spark, sample_dir).select("branch", "status"), expected)
+
+
 def test_each_branch_gets_the_worksheet_of_its_own_files(spark, sample_dir, tmp_path):
     files, books = read_rows(sample_dir, "csv_files"), Tables(spark, sample_dir).workbook_files
     loaded = {layout.table: read_exports(files, layout)[0] for layout in CSV_LAYOUTS}

@@ -48,6 +48,22 @@ def edit_distance(a: str, b: str) -> int:
     return row[-1]
 
 
+def plain_spelling_map(reasons: list[str | None]) -> list[tuple]:
+    kept = [text for text in reasons if text not in (None, *MISSING_MARKERS)]
+    counts = Counter(filter(None, (re.sub(r"[ \t\r\n]+", " ", text).strip(" ").lower() for text in kept)))
+    common = [text for text, count in counts.items() if count * 100 >= counts.total()]
+    rows = []
+    for text, count in counts.items():
+        distance, _, nearest = min((edit_distance(other, text), -counts[other], other) for other in common)
+        rows.append((text, count, *((nearest, distance) if distance <= 2 else (None, None))))
+    return rows
+
+
+def test_spelling_map_of_the_sample_equals_brute_force(spark, sample_dir):
+    reasons = query(sample_dir, "SELECT reason FROM surveys")["reason"].to_pylist()
+    assert_same_rows(reason_spelling_map(spark, sample_dir), plain_spelling_map(reasons))
+
+
 def test_spelling_map_equals_brute_force(spark, tmp_path):
     rng = random.Random(0)
     wordings = {"closed": 300, "closet": 300, "closer": 200, "fermé 🚚": 100, "no": 100, "休み": 100, "a" * 90: 50}
@@ -60,16 +76,8 @@ def test_spelling_map_equals_brute_force(spark, tmp_path):
             letters[place : place + rng.randint(0, 1)] = rng.choice(["", "d", "T", "É", "🚚", "休", "\t"])
         reasons.append("".join(letters))
 
-    kept = [text for text in reasons if text not in (None, *MISSING_MARKERS)]
-    counts = Counter(filter(None, (re.sub(r"[ \t]+", " ", text).strip(" ").lower() for text in kept)))
-    common = [text for text, count in counts.items() if count * 100 >= counts.total()]
-    expected = []
-    for text, count in counts.items():
-        distance, _, nearest = min((edit_distance(text, other), -counts[other], other) for other in common)
-        expected.append((text, count, *((nearest, distance) if distance <= 2 else (None, None))))
-
     surveys = numbered([(None, None, reason) for reason in reasons])
-    assert_same_rows(reason_spelling_map(spark, write_tables(tmp_path, surveys=surveys)), expected)
+    assert_same_rows(reason_spelling_map(spark, write_tables(tmp_path, surveys=surveys)), plain_spelling_map(reasons))
 
 
 def test_long_run_shares_equal_the_limit_of_the_chain(spark, dirty_dir):
