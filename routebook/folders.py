@@ -35,6 +35,11 @@ class Folder:
         """The folder's full path, with its scheme, as Spark reports the paths of files."""
         return self._files.makeQualified(self._path).toString()
 
+    @property
+    def uri(self) -> str:
+        """The folder's full path with its special characters escaped, as other libraries expect it."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The names of the folder's files and folders; none if it does not exist."""
         if not self._files.exists(self._path):

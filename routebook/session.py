@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,37 +22,49 @@ _AT_START = {
     # Recording a Python call site for every expression doubles the calls it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-_UNLESS_CONFIGURED = {
-    # Split a hot key's join partition even where that costs the next step a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Small shuffles often precede a write of many folders, which is faster on all cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-}
+_SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+_SMALLEST_PARTITION = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("routebook").config(map={**_AT_START, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in _UNLESS_CONFIGURED.items():
-        spark.conf.set(name, spark.conf.get(name, value))
+    # Small shuffles often precede a write of many folders, which is faster on all cores.
+    spark.conf.set(_SMALLEST_PARTITION, spark.conf.get(_SMALLEST_PARTITION, "64k"))
+    split_hot_joins(spark)
     return spark
 
 
+def split_hot_joins(spark: SparkSession) -> None:
+    """Let Spark split a hot key's join partition even where that costs the next step a shuffle.
+
+    The jobs ask this of any session they are given, unless its owner has made that choice already.
+    """
+    spark.conf.set(_SPLIT_SKEWED_JOINS, spark.conf.get(_SPLIT_SKEWED_JOINS, "true"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions into which the session shuffles."""
     return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
 @contextmanager
-def shuffling_into(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Use another number of shuffle partitions, if one is given. A stream started meanwhile keeps it."""
-    before = shuffle_partitions(spark)
-    spark.conf.set(_SHUFFLE_PARTITIONS, partitions or before)
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of the session's settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def shuffling_into(spark: SparkSession, partitions: int | None) -> AbstractContextManager[None]:
+    """Use another number of shuffle partitions, if one is given. A stream started meanwhile keeps it."""
+    return configured(spark, {_SHUFFLE_PARTITIONS: str(partitions or shuffle_partitions(spark))})
 
 
 def together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:

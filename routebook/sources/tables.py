@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from routebook.schemas import SCHEMAS
-from routebook.session import together
+from routebook.session import split_hot_joins, together
 
 # A stream works through a backlog in batches of at most this size, each of them a point to resume from.
 _BATCH_BYTES = 256 * 2**30
@@ -17,6 +17,7 @@ class Tables:
     """A folder in which each table is a Parquet file or folder ``NAME.parquet``, opened on first use."""
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
+        split_hot_joins(spark)
         self.spark = spark
         self._data_dir = data_dir
         self._opened: dict[str, DataFrame] = {}

@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from routebook.session import split_hot_joins
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -38,4 +40,5 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, where they outlive the loss of an executor."""
     shared_folder(rows.sparkSession)
+    split_hot_joins(rows.sparkSession)
     return rows.checkpoint()
