@@ -51,9 +51,8 @@ def near_duplicate_vectors(
     """
     if not 0 < min_cosine < 1:
         raise ValueError("min_cosine must lie between 0 and 1")
-    one_per_id = usable_vectors(usable_vectors(vectors).groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
-    summary = {"original": F.min("vec_id"), "copies": F.count("*")}
-    members = stored(with_group_summary(one_per_id, "digest", "vec_id", F.lit(True), **summary).drop("digest"))
+    usable, summary = usable_vectors(vectors), {"original": F.min("vec_id"), "copies": F.count("*")}
+    members = stored(with_group_summary(usable, "digest", "vec_id", F.lit(True), **summary).drop("digest"))
     originals = members.where(F.col("vec_id") == F.col("original")).drop("original")
 
     size, dimensions = originals.agg(F.count("*"), F.max(F.size("embedding"))).first()

@@ -9,6 +9,7 @@ from routebook.llm.chat import format_conversations
 from routebook.llm.embedding_dedup import near_duplicate_vectors
 from routebook.llm.language import identify_languages, train_language_model
 from routebook.llm.minhash import near_duplicate_classes
+from routebook.llm.neighbours import build_graph, search_graph
 from routebook.llm.packing import Limits, pack_texts
 from routebook.llm.passages import cut_repeated_passages
 from routebook.llm.pieces import decode_pieces, encode_pieces, load_piece_model
@@ -51,6 +52,12 @@ def piece_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str |
     )
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings, and find the five nearest others of each one whose id is divisible by 50."""
+    embeddings = Tables(spark, data_dir).read("embeddings")
+    return search_graph(build_graph(embeddings), embeddings.where(F.col("vec_id") % 50 == 0), k=5)
+
+
 def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render every conversation as training text, after the cheapest repair of its order of roles."""
     return format_conversations(Tables(spark, data_dir).read("conversations"))

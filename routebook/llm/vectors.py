@@ -14,8 +14,8 @@ from routebook.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 
-def usable_vectors(vectors: DataFrame, id_name: str = "vec_id") -> DataFrame:
-    """The id, ``embedding`` and ``digest`` of the rows that have an id and a direction.
+def usable_vectors(vectors: DataFrame) -> DataFrame:
+    """One row per non-null ``vec_id``: the least ``embedding`` of its rows that has a direction, and its ``digest``.
 
     A vector has none if it is null, empty or zero, or has a null or non-finite component. Equal vectors
     have the same digest, which has 128 bits.
@@ -24,8 +24,8 @@ def usable_vectors(vectors: DataFrame, id_name: str = "vec_id") -> DataFrame:
     # NaN counts as larger than infinity.
     largest = F.greatest(F.array_max(vector), -F.array_min(vector))
     has_direction = (largest > 0) & (largest < float("inf")) & ~F.exists(vector, F.isnull)
-    usable = vectors.select(id_of(id_name), vector).where(F.col(id_name).isNotNull() & has_direction)
-    return usable.withColumn("digest", _digest(vector))
+    usable = vectors.select(id_of("vec_id"), vector).where(F.col("vec_id").isNotNull() & has_direction)
+    return usable.groupBy("vec_id").agg(F.min(vector).alias("embedding")).withColumn("digest", _digest(vector))
 
 
 def _digest(vector: Column) -> Column:
