@@ -32,9 +32,16 @@ def id_of(name: str = "doc_id") -> Column:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Checkpoint ``rows`` in the shared folder, and free the shuffle files that made them."""
-    with configured(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        return materialize(rows)
+    """Checkpoint ``rows`` in the shared folder, and free the shuffle files that made them.
+
+    The checkpoint's size estimate is dropped. Joins multiply estimates, so in a loop they would grow to
+    millions of digits. Without one, Spark also broadcasts the rows only after it has measured them.
+    """
+    spark = rows.sparkSession
+    with configured(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        saved = materialize(rows)._jdf
+    plain = spark._jsparkSession.internalCreateDataFrame(saved.queryExecution().toRdd(), saved.schema(), False)
+    return DataFrame(plain, spark)
 
 
 def sized_for_join(table: DataFrame, row_bytes: Column | int) -> DataFrame:

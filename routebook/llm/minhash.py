@@ -23,6 +23,8 @@ from routebook.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 _SLICE_BYTES = 2**19
+# Up to this many, Spark picks a bucket's hubs on the map side instead of gathering the bucket.
+_HUBS_PER_TURN = 1000
 
 
 def near_duplicate_classes(
@@ -49,8 +51,8 @@ def near_duplicate_classes(
     comparable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
 
     members = stored(_bucket_members(comparable))
-    candidates = texts.join(sized_for_join(members.select("doc_id"), 16), "doc_id", "left_semi")
-    sets = stored(candidates.mapInArrow(partial(_sets, shingle_words=shingle_words), "doc_id long, set array<long>"))
+    shingle = partial(_sets, shingle_words=shingle_words)
+    sets = stored(_of_members(texts, members).mapInArrow(shingle, "doc_id long, set array<long>"))
 
     classes = _links_of_equal_sets(comparable)
     for turn in count():
@@ -60,7 +62,8 @@ def near_duplicate_classes(
         others = members.join(hubs, ["bucket", "doc_id"], "left_anti").drop("component_id")
         members = _undecided(with_classes(others, classes, "doc_id").drop("kept"), min_percent)
         if turn == 0 and not members.isEmpty():
-            members = _undecided(_count_shared(members, sets), min_percent)
+            members = _undecided(_count_shared(members, _of_members(sets, members)), min_percent)
+            sets = stored(_of_members(sets, members))
         if members.isEmpty():
             return with_classes(sketches.select("doc_id", "n_shingles"), classes, "doc_id")
 
@@ -90,14 +93,18 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
     return crowded.drop("members").withColumns({"shared": F.col("size"), "component_id": F.col("doc_id")})
 
 
+def _of_members(rows: DataFrame, members: DataFrame) -> DataFrame:
+    return rows.join(sized_for_join(stored(members.select("doc_id").distinct()), 16), "doc_id", "left_semi")
+
+
 def _hubs(members: DataFrame, turn: int) -> DataFrame:
-    """Each bucket's next hubs: one in each of the first two turns, then four times as many in every turn.
+    """Each bucket's next hubs: one at first, then sixteen times as many in every turn.
 
     Members with the fewest shingles of their own attract the most links. They alternate with the members
     of late classes, which tend to be the stragglers that keep a large class's bucket open.
     """
     order = F.desc("component_id") if turn and turn % 2 == 0 else F.col("size") - F.col("shared")
-    return top_per_group(members, ["bucket"], [order, "size", "doc_id"], 4 ** max(turn - 1, 0), "place")
+    return top_per_group(members, ["bucket"], [order, "size", "doc_id"], min(16**turn, _HUBS_PER_TURN), "place")
 
 
 def _star_edges(members: DataFrame, hubs: DataFrame, min_percent: int) -> DataFrame:
