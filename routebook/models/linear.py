@@ -13,12 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routebook.folders import Journal
-from routebook.functions.columns import named
 from routebook.workspace import materialize
 
 _RIDGE = 1e-3
-# Steps per unit at which training values are told apart. Features are shares and logarithms.
-_GRID = 32
 # Digits beyond these only reflect the order in which tasks finished, and would make scores unrepeatable.
 _DECIMALS = 6
 
@@ -53,34 +50,28 @@ class LinearModel:
 
 def fit_logistic(rows: DataFrame, label: str, features: Sequence[str]) -> LinearModel:
     """Fit the log odds of a boolean label. Without both classes, the model is the smoothed base rate."""
-    examples = _weighted_examples(rows, label, features)
-    positives, total = examples.agg(F.sum(F.col("label") * F.col("count")), F.sum("count")).fillna(0).first()
+    examples = _examples(rows, label, features)
+    positives, total = examples.agg(F.sum("label"), F.count("*")).fillna(0).first()
     if positives in (0, total):
         return LinearModel(math.log((positives + 1) / (total - positives + 1)), {})
-    estimator = LogisticRegression(weightCol="count", regParam=_RIDGE, tol=1e-5, maxIter=30)
+    estimator = LogisticRegression(regParam=_RIDGE, tol=1e-5, maxIter=30)
     return _as_linear_model(estimator.fit(examples), features)
 
 
 def fit_linear(rows: DataFrame, label: str, features: Sequence[str]) -> LinearModel:
     """Fit a numeric label by least squares. A label that never varies gives a constant."""
-    examples = _weighted_examples(rows, label, features)
+    examples = _examples(rows, label, features)
     least, greatest = examples.agg(F.min("label"), F.max("label")).fillna(0).first()
     if least == greatest:
         return LinearModel(least, {})
-    estimator = LinearRegression(weightCol="count", regParam=_RIDGE, solver="normal")
+    estimator = LinearRegression(regParam=_RIDGE, solver="normal")
     return _as_linear_model(estimator.fit(examples), features)
 
 
-def _weighted_examples(rows: DataFrame, label: str, features: Sequence[str]) -> DataFrame:
-    """Merge the rows that agree on a fine grid into one example with their ``count``.
-
-    Every row takes part in the fit, but the optimiser's many passes go over a table whose size the
-    grid bounds, instead of over all rows.
-    """
-    snapped = {name: F.rint(F.col(name).cast("double") * _GRID) / _GRID for name in (label, *features)}
-    merged = rows.groupBy(*named(snapped)).count()
-    vector = array_to_vector(F.array(*features))
-    return materialize(merged.select(F.col(label).alias("label"), vector.alias("features"), "count"))
+def _examples(rows: DataFrame, label: str, features: Sequence[str]) -> DataFrame:
+    """Every row's label and feature vector, stored because the optimiser passes over them many times."""
+    vector = array_to_vector(F.array(*(F.col(name).cast("double") for name in features)))
+    return materialize(rows.select(F.col(label).cast("double").alias("label"), vector.alias("features")))
 
 
 def _as_linear_model(fitted: LogisticRegressionModel | LinearRegressionModel, features: Sequence[str]) -> LinearModel:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from routebook.functions.text import MISSING_MARKERS, clean_reason
-from routebook.operators.keyed import lookup
+from routebook.operators.keyed import lookup, stack
 from routebook.plans.reasons.wording import spelling_map
 from routebook.sources.tables import Tables
 from routebook.workspace import materialize
@@ -27,7 +27,8 @@ def free_text_reason_themes(spark: SparkSession, data_dir: str, *, min_surveys:
     number of themes follows from the data.
 
     ``surveys`` counts the answers that touch a theme, ``share`` relates them to all free-text answers,
-    ``wordings`` counts its distinct clauses and ``example`` is the most frequent of them.
+    ``wordings`` counts its distinct clauses and ``example`` is the most frequent of them. One more row,
+    with a null theme, accounts in the same way for the answers that touch none.
     """
     surveys = Tables(spark, data_dir).surveys
     says_nothing = F.col("reason").isin(*(marker.lower() for marker in MISSING_MARKERS))
@@ -45,16 +46,16 @@ def free_text_reason_themes(spark: SparkSession, data_dir: str, *, min_surveys:
     wordings = placed.groupBy("theme").agg(
         F.count("*").alias("wordings"), F.min_by("clause", F.struct(-F.col("uses"), "clause")).alias("example")
     )
-    return (
-        lookup(mentions, placed, ["clause"], "inner")
-        .select("theme", "answer_id", "surveys")
-        .distinct()
-        .groupBy("theme")
-        .agg(F.sum("surveys").alias("surveys"))
-        .where(F.col("surveys") >= min_surveys)
-        .withColumn("share", F.col("surveys") / answers.select(F.sum("surveys")).scalar())
-        .join(wordings, "theme")
+    touched = lookup(mentions, placed, ["clause"], "inner").select("theme", "answer_id", "surveys").distinct()
+    themes = touched.groupBy("theme").agg(F.sum("surveys").alias("surveys")).where(F.col("surveys") >= min_surveys)
+    rest = answers.join(touched.join(themes, "theme", "left_semi"), "answer_id", "left_anti").agg(
+        F.sum("surveys").alias("surveys"),
+        F.count("*").alias("wordings"),
+        F.min_by("answer", F.struct(-F.col("surveys"), "answer")).alias("example"),
     )
+    share = (F.col("surveys") / answers.select(F.sum("surveys")).scalar()).alias("share")
+    counted = stack(themes.join(wordings, "theme"), rest.where(F.col("wordings") > 0))
+    return counted.select("theme", "surveys", share, "wordings", "example")
 
 
 def _plain_words(text: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from routebook.operators.sales import customer_volumes, sale_days
 from routebook.operators.schedule import slot_stops
 from routebook.run import DEFAULT_RUN, Run
 from routebook.sources.tables import Tables
+from routebook.workspace import materialize
 
 # A customer is in a class if those ranked above it hold less than this percentage of all cases.
 _CLASS_A_PERCENT = 80
@@ -71,10 +74,12 @@ def customer_volume_classes(spark: SparkSession, data_dir: str, *, run: Run = DE
     """Rank all customers by their net cases in the closed cycles, and class them A, B or C.
 
     Class A makes up the first 80% of the volume and class B the next 15%. The running total is kept
-    as a decimal, so that a customer exactly on a boundary falls on the right side of it.
+    as a decimal, so that a customer exactly on a boundary falls on the right side of it. Customers
+    with an infinite volume share the whole total equally.
     """
-    volumes = customer_volumes(Tables(spark, data_dir).invoices, run.closed_cycles).where(F.col("cases") > 0)
-    exact = F.col("cases").try_cast("decimal(24, 6)")
+    volumes = customer_volumes(Tables(spark, data_dir).invoices, run.closed_cycles)
+    volumes = materialize(volumes.where(F.col("cases") > 0))
+    exact = _in_fitting_unit(F.col("cases"), volumes.agg(F.max("cases")).first()[0] or 1).cast("decimal(24, 6)")
     ranked, totals = overall_running_totals(volumes, [F.desc("cases"), "customer_id"], rank=F.lit(1), running=exact)
 
     def ahead_hold_less_than(percent: int) -> Column:
@@ -92,3 +97,10 @@ def customer_volume_classes(spark: SparkSession, data_dir: str, *, run: Run = DE
         (F.col("running").cast("double") / float(totals["running"])).alias("running_share"),
         volume_class.alias("volume_class"),
     )
+
+
+def _in_fitting_unit(cases: Column, largest: float) -> Column:
+    """Volumes in a unit in which the ``largest`` has at most 18 whole digits. Shares do not depend on the unit."""
+    if math.isinf(largest):
+        return (cases == largest).cast("int")
+    return cases / 10.0 ** max(math.ceil(math.log10(largest)) - 17, 0)

@@ -1,6 +1,6 @@
 -- uses: stop_worksheet, known_invoices, known_surveys
 WITH orders AS (
-    FROM known_invoices WHERE cases > 0 AND isfinite(cases) AND day BETWEEN '2024-01-25' AND '2024-01-29'
+    FROM known_invoices WHERE cases > 0 AND isfinite(cases) AND day BETWEEN '2024-01-24' AND '2024-01-29'
 ), facts AS (
     SELECT
         w.*,

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from dataclasses import replace
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,9 @@ def corrected_outcomes(spark: SparkSession, data_dir: str, *, run: Run = DEFAULT
     """The worksheet rows whose outcome would change under common-sense rules, with both outcomes.
 
     It shows what adopting those rules would do before anyone is held to them. An invoice or survey
-    counts for its date whatever its time of day; only a quantity above zero is a sale; nothing dated
-    on the run's day or later counts; a blank survey hides no reason; and a sale beats a reason.
+    counts for its date whatever its time of day, and so the lookback covers whole dates too; only a
+    quantity above zero is a sale; nothing dated on the run's day or later counts; a blank survey hides
+    no reason; and a sale beats a reason.
     """
     tables = Tables(spark, data_dir)
     published = worksheet_with_evidence(tables, run).select(
@@ -37,7 +39,7 @@ def corrected_outcomes(spark: SparkSession, data_dir: str, *, run: Run = DEFAULT
         orders.withColumn("invoice_ts", midnight("invoice_ts")),
         reasons.withColumn("survey_ts", timestamp(run.expected_day)),
         tables.territories,
-        run,
+        replace(run, time=datetime.combine(run.today, time())),
     )
     corrected = F.when(F.col("sale_made") == "Yes", COMPLETED).otherwise(F.col("outcome"))
     return reassessed.where(corrected != F.col("published_outcome")).select(

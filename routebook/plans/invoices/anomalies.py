@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from routebook.run import DEFAULT_RUN, LOOKBACK_DAYS, Run
 from routebook.sources.tables import Tables
 from routebook.workspace import materialize
 
+# The dates that billing systems commonly fill in when they have none.
+PLACEHOLDER_DAYS = ("1899-12-30", "1900-01-01", "1970-01-01", "2000-01-01", "2099-12-31", "9999-12-31")
+
 
 def reversed_sales(spark: SparkSession, data_dir: str, *, within_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Sales that were soon taken back in full, and so completed a stop without selling anything.
@@ -49,12 +54,14 @@ def misdated_invoices(
     run: Run = DEFAULT_RUN,
     max_days_ahead: int = 14,
     max_days_late: int = 60,
+    placeholders: Sequence[str] = PLACEHOLDER_DAYS,
 ) -> DataFrame:
     """Invoices whose date cannot be right given when they arrived, with the date that was probably meant.
 
-    The ``cause`` is ``wrong_year`` if the same day in another year fits the arrival. Otherwise it is
-    ``placeholder``, and the date of arrival is suggested. ``hides_misses`` marks a sale dated after the
-    run: the lookback has no upper limit, so its customer cannot be reported as missed until then.
+    The ``cause`` is ``placeholder`` for one of the dates that systems fill in for none, ``wrong_year`` if the
+    same day in another year fits the arrival, and otherwise ``unexplained``. Except for a wrong year, the
+    date of arrival is suggested. ``hides_misses`` marks a sale dated after the run: the lookback has no
+    upper limit, so its customer cannot be reported as missed until then.
     """
     day, arrival = day_of("invoice_ts"), day_of("received_ts")
 
@@ -62,7 +69,9 @@ def misdated_invoices(
         return F.datediff(arrival, date).between(-max_days_ahead, max_days_late)
 
     in_other_years = (F.add_months(day, (F.year(arrival) - F.year(day) + shift) * 12) for shift in (0, -1, 1))
-    meant = F.coalesce(*(F.when(fits(date), date) for date in in_other_years))
+    is_placeholder = day.cast("string").isin(list(placeholders))
+    meant = F.when(~is_placeholder, F.coalesce(*(F.when(fits(date), date) for date in in_other_years)))
+    cause = F.when(is_placeholder, "placeholder").when(meant.isNotNull(), "wrong_year").otherwise("unexplained")
     hides_misses = F.col("customer_id").isNotNull() & is_sale() & (F.col("invoice_ts") > timestamp(run.time))
     return (
         Tables(spark, data_dir)
@@ -73,7 +82,7 @@ def misdated_invoices(
             "invoice_no",
             "invoice_ts",
             "received_ts",
-            F.when(meant.isNotNull(), "wrong_year").otherwise("placeholder").alias("cause"),
+            cause.alias("cause"),
             F.coalesce(meant, arrival).alias("suggested_day"),
             hides_misses.alias("hides_misses"),
         )

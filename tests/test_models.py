@@ -174,5 +174,7 @@ def test_themes_are_the_reasons_and_not_the_people_who_gave_them(spark, tmp_path
     surveys = numbered([(1, None, answer) for answer in answers])
 
     themes = frame(free_text_reason_themes(spark, write_tables(tmp_path, surveys=surveys))).set_index("theme")
+    assert tuple(themes.loc[None]) == (1, 1 / 38, 1, "unheard of")
+    themes = themes[themes.index.notna()]
     assert dict(themes.surveys) == {cause: 7 if cause in ("has no cash", "felt ill") else 6 for cause in causes}
     assert tuple(themes.loc["felt ill"]) == (7, 7 / 38, 6, "front desk felt ill")
