@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from routebook.functions.dates import day_of, days
+from routebook.functions.dates import day_of, days, hour_start
 from routebook.operators.keyed import lookup, stack
+from routebook.workspace import materialize
 
 
 def latest_at_or_before(
@@ -16,8 +17,8 @@ def latest_at_or_before(
 ) -> DataFrame:
     """Add ``event``: the latest event of the row's key from ``within_days`` before its ``ts`` through it.
 
-    ``events`` has the keys, ``ts`` and ``seq``, of which the highest wins a tie. The added struct holds
-    the event's columns other than the keys, and is null where there is no such event.
+    ``events`` has the keys, ``ts`` and ``seq``, none of them null; the highest ``seq`` wins a tie. The added
+    struct holds the event's columns other than the keys, and is null where there is no such event.
     """
     return _nearest(rows, events, keys, within_days, forward=False)
 
@@ -35,32 +36,43 @@ def _nearest(
 ) -> DataFrame:
     """Find the matches by sorting, so that no pairs of rows and events are ever formed.
 
-    Both sides are first reduced to distinct instants. The sort then runs per key and stretch of
-    ``within_days`` dates, which spreads a hot key's history over many tasks. A row's reach covers
-    two stretches, so it asks in both and keeps the better answer.
+    Both sides are first reduced to distinct instants, which are sorted within their second. Seconds are
+    sorted per stretch of ``within_days`` dates. So the calendar bounds every sort, however many rows a key
+    has. A row's reach covers two stretches, so its second asks in both and keeps the better answer.
     """
-    best, best_by = (F.min, F.min_by) if forward else (F.max, F.max_by)
+    best, best_by, order = (F.min, F.min_by, F.desc) if forward else (F.max, F.max_by, F.asc)
     details = [best_by(name, "seq").alias(name) for name in events.columns if name not in (*keys, "ts", "seq")]
     event = F.when(best("seq").isNotNull(), F.struct("ts", best("seq").alias("seq"), *details))
-    instants = (
+    second = hour_start("ts") + F.expr("INTERVAL 1 SECOND") * (F.minute("ts") * 60 + F.second("ts"))
+
+    def passed(within: str, by: str, last: int) -> Column:
+        window = Window.partitionBy(*keys, within).orderBy(order(by)).rowsBetween(Window.unboundedPreceding, last)
+        return F.last("event", ignorenulls=True).over(window)
+
+    instants = materialize(
         stack(rows.select(*keys, "ts"), events)
         .groupBy(*keys, "ts")
         .agg(event.alias("event"), F.bool_or(F.col("seq").isNull()).alias("asked"))
+        .withColumn("second", second)
+        .withColumn("close", passed("second", "ts", -1 if forward else Window.currentRow))
     )
 
-    stretch = F.floor(F.unix_date(day_of("ts")) / within_days)
+    stretch = F.floor(F.unix_date(day_of("second")) / within_days)
     neighbour = stretch + (1 if forward else -1)
     stretches = F.when(F.col("asked"), F.array(stretch, neighbour)).otherwise(F.array(stretch))
-    passed = (
-        Window.partitionBy(*keys, "stretch")
-        .orderBy(F.desc("ts") if forward else F.asc("ts"))
-        .rowsBetween(Window.unboundedPreceding, -1 if forward else Window.currentRow)
+    in_other_seconds = (
+        instants.groupBy(*keys, "second")
+        .agg(best("event").alias("event"), F.bool_or("asked").alias("asked"))
+        .withColumn("stretch", F.explode(stretches))
+        .withColumn("further", passed("stretch", "second", -1))
+        .where("asked")
+        .groupBy(*keys, "second")
+        .agg(best("further").alias("further"))
     )
     matches = (
-        instants.withColumn("stretch", F.explode(stretches))
-        .withColumn("event", F.last("event", ignorenulls=True).over(passed))
-        .where(F.col("asked") & (F.abs(F.col("event.ts") - F.col("ts")) <= days(within_days)))
-        .groupBy(*keys, "ts")
-        .agg(best("event").alias("event"))
+        instants.where("asked")
+        .join(in_other_seconds, [*keys, "second"])
+        .select(*keys, "ts", F.coalesce("close", "further").alias("event"))
+        .where(F.abs(F.col("event.ts") - F.col("ts")) <= days(within_days))
     )
     return lookup(rows, matches, [*keys, "ts"])

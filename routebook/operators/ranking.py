@@ -19,6 +19,8 @@ from routebook.functions.columns import ColumnOrName, named
 from routebook.operators.keyed import lookup
 from routebook.workspace import materialize
 
+_ROWS_PER_WINDOW = 1_000_000
+
 
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], size: int, name: str) -> DataFrame:
     """The first ``size`` rows of each group, numbered from 1 in the column ``name``.
@@ -30,6 +32,20 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrNa
     return numbered.where(F.col(name) <= size)
 
 
+def number_in_groups(
+    rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], name: str, most_rows: int
+) -> DataFrame:
+    """Number each group's rows from 1, given the ``most_rows`` of any group. Over a million, it takes slices."""
+    if most_rows > _ROWS_PER_WINDOW:
+        return running_totals(rows, by, order, **{name: F.lit(1)})
+    return rows.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("bigint"))
+
+
+def largest_group(rows: DataFrame, by: Sequence[str]) -> int:
+    """The number of rows in the largest group."""
+    return rows.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
+
+
 def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], **amounts: Column) -> DataFrame:
     """Add, for each named amount, its sum over the group's rows up to and including each row.
 

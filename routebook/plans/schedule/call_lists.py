@@ -11,7 +11,7 @@ from routebook.folders import folder_name
 from routebook.functions.dates import DAYS_SINCE_WORKDAY, previous_workday
 from routebook.functions.slots import SLOT
 from routebook.operators.calendar import day_statuses, driven_days, every_day
-from routebook.operators.ranking import running_totals
+from routebook.operators.ranking import largest_group, number_in_groups
 from routebook.operators.schedule import slot_stops, with_region
 from routebook.run import DEFAULT_RUN, Period, Run
 from routebook.sinks.tables import rebuild_table
@@ -47,8 +47,8 @@ def due_stops(
     calls = slot_stops(tables.stops).select(
         *SLOT, "territory", "stop_no", "seq", "customer_id", "customer_name", "stop_rows"
     )
-    driving_order = [F.asc_nulls_last("stop_no"), "seq"]
-    numbered = running_totals(calls, ["territory", *SLOT], driving_order, call_order=F.lit(1))
+    route, driving_order = ["territory", *SLOT], [F.asc_nulls_last("stop_no"), "seq"]
+    numbered = number_in_groups(calls, route, driving_order, "call_order", largest_group(tables.stops, route))
     lists = (
         with_region(numbered, tables.territories)
         .join(F.broadcast(driven_days(tables.calendar, run.cycle())), list(SLOT))

@@ -19,8 +19,9 @@ from routebook.operators.asof import earliest_after, latest_at_or_before
 from routebook.operators.components import connected_components
 from routebook.operators.keyed import first_per_key, lookup
 from routebook.operators.levelling import level_week
-from routebook.operators.ranking import overall_running_totals, running_totals
+from routebook.operators.ranking import number_in_groups, overall_running_totals, running_totals
 from routebook.operators.skew import hot_keys, salted_lookup
+from routebook.workspace import materialize
 from tests.support.compare import tuples
 from tests.support.tables import ORIGIN
 
@@ -69,7 +70,8 @@ def test_as_of_joins_equal_brute_force(spark, within_days):
     rng = random.Random(within_days)
 
     def draw(count: int) -> list[dict]:
-        offsets = (timedelta(hours=12 * rng.randint(0, 160), microseconds=rng.choice([0, 0, 1])) for _ in range(count))
+        offsets = [timedelta(hours=12 * rng.randint(0, 160), microseconds=rng.choice([0, 0, 1])) for _ in range(count)]
+        offsets += [timedelta(milliseconds=100 * rng.randint(0, 40)) for _ in range(count // 3)]
         return [{"seq": seq, "key": rng.choice([1, 1, 1, 2, 3]), "ts": ORIGIN + gap} for seq, gap in enumerate(offsets)]
 
     probes, happenings, reach = draw(400), draw(150), timedelta(days=within_days)
@@ -89,6 +91,27 @@ def test_as_of_joins_equal_brute_force(spark, within_days):
         assert tuples(join(rows, events, ["key"], within_days).select("seq", "event.seq")) == expected
 
 
+def test_a_hot_keys_instants_are_sorted_second_by_second(spark, monkeypatch):
+    sorted_parts = []
+
+    def measured(instants):
+        sorted_parts.extend(row["count"] for row in instants.groupBy(F.spark_partition_id()).count().collect())
+        return instants
+
+    monkeypatch.setattr("routebook.operators.asof.materialize", lambda instants: measured(materialize(instants)))
+    events = spark.range(60_000).selectExpr(
+        "id AS seq", "1 AS key", "timestampadd(MILLISECOND, 10 * id, TIMESTAMP_NTZ '2024-01-29 10:00:00') AS ts"
+    )
+    matched = earliest_after(events, events, ["key"], 6)
+    assert matched.where("event.seq = seq + 1").count() == 59_999
+    assert max(sorted_parts) < 60_000 / 4
+
+
+def test_large_groups_are_numbered_like_small_ones(skewed):
+    by_slices, by_window = (number_in_groups(skewed, ["key"], ["id"], "number", most) for most in (10**9, 1))
+    assert by_slices.dtypes == by_window.dtypes and tuples(by_slices) == tuples(by_window)
+
+
 def test_components_of_long_chains_a_star_and_a_loop(spark):
     shuffled = random.Random(0).sample(range(1000, 1200), 200)
     groups = [list(range(300)), shuffled, list(range(2000, 2100)), [3000]]
