@@ -11,21 +11,25 @@ from pyspark.sql import functions as F
 
 from routebook.functions.columns import ColumnOrName, column
 
+_LONGEST_NAME = 230
+
 
 def folder_name(text: ColumnOrName) -> Column:
     """Text in a form that can name a folder under any locale and limit on length.
 
-    A short, plain name stays as it is. Any other is abridged, and a hash of it keeps it distinct.
+    A plain name stays as it is. Any other is encoded as in a URL, with ``~`` for ``%``, so ``Köln`` becomes
+    ``K~C3~B6ln``. Only what is then too long for a file system is replaced, by ``~~`` and its SHA-256 digest.
     """
-    is_plain = column(text).rlike(r"\A[\w ,.-]{1,100}\z")
-    abridged = F.left(F.regexp_replace(text, r"\W+", "_"), F.lit(80))
-    return F.when(is_plain, column(text)).otherwise(F.concat(abridged, F.lit("~"), F.hex(F.xxhash64(text))))
+    encoded = F.replace(F.replace(F.url_encode(text), F.lit("*"), F.lit("%2A")), F.lit("%"), F.lit("~"))
+    name = F.when(column(text).rlike(r"\A[\w ,.-]+\z"), column(text)).otherwise(encoded)
+    return F.when(F.length(name).between(1, _LONGEST_NAME), name).otherwise(F.concat(F.lit("~~"), F.sha2(text, 256)))
 
 
 class Folder:
     """A folder on one of the session's Hadoop file systems."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -66,6 +70,20 @@ class Folder:
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(f"another writer has already made {final.toString()}")
 
+    def replace(self, name: str, source: str) -> None:
+        """Put a copy of the file ``source`` in place of the file ``name``, whole or not at all."""
+        hadoop, origin = self._spark._jvm.org.apache.hadoop.fs, self._new_path(source)
+        settings, draft = self._files.getConf(), self._new_path(self._path, f"{uuid.uuid4().hex}.draft")
+        hadoop.FileUtil.copy(origin.getFileSystem(settings), origin, self._files, draft, False, settings)
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._files.getUri(), settings)
+        context.rename(draft, self._new_path(self._path, name), options)
+
+    def remove(self) -> None:
+        """Remove the folder with all that is in it. This is only for folders that the caller has just made."""
+        self._files.delete(self._path, True)
+
 
 class Journal:
     """A folder of numbered JSON documents, of which the latest counts."""
@@ -87,3 +105,10 @@ class Journal:
     def append(self, document: Any) -> None:
         """Add a document after the latest."""
         self.publish(self.latest()[0] + 1, document)
+
+    def settle(self, document: Any) -> Any:
+        """The latest document. If there is none yet, the given one becomes the first."""
+        number, latest = self.latest()
+        if not number:
+            self.publish(1, document)
+        return latest if number else document

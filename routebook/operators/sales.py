@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,15 @@ def received_by(export: DataFrame, run: Run) -> DataFrame:
     return export.where(F.col("received_ts").isNull() | (F.col("received_ts") <= timestamp(run.time)))
 
 
+def loads_by_arrival(export: DataFrame, run: Run) -> Iterator[DataFrame]:
+    """What arrived before the run's last whole cycle or at an unknown time, what during it, and what since."""
+    arrival = F.col("received_ts")
+    for cutoff in (run.cycle(-1).first, run.cycle().first):
+        yield export.where(arrival.isNull() | (arrival < timestamp(cutoff)))
+        export = export.where(arrival >= timestamp(cutoff))
+    yield export
+
+
 def sales(invoices: DataFrame) -> DataFrame:
     """The invoices with a customer and a date whose quantity is not zero."""
     return invoices.where(F.col("customer_id").isNotNull() & F.col("invoice_ts").isNotNull() & is_sale())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +41,22 @@ class Dimension:
         return salted_lookup(rows, self._table.hint("shuffle_hash"), self._key, hot, ["seq"], how)
 
 
+class KeyFilter:
+    """The values of ``key`` in a batch, with which to narrow a large table before it is shuffled."""
+
+    def __init__(self, batch: DataFrame, key: str) -> None:
+        self._batch, self._key = batch, key
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """The rows with one of the batch's keys. If those are too many to broadcast, all rows."""
+        return rows if self._keys is None else lookup(rows, F.broadcast(self._keys), [self._key], "left_semi")
+
+    @cached_property
+    def _keys(self) -> DataFrame | None:
+        keys = materialize(self._batch.select(self._key).distinct())
+        return keys if _fits_broadcast(keys) else None
+
+
 def hot_keys(rows: DataFrame, key: str, min_rows: int = _HOT_KEY_ROWS) -> list:
     """The heaviest values of ``key`` that hold about ``min_rows`` rows or more, going by a 1% probe."""
     counts = rows.select(key).sample(_PROBE_FRACTION, seed=0).groupBy(key).count()

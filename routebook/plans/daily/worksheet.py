@@ -19,12 +19,15 @@ from routebook.sources.tables import Tables
 from routebook.workspace import output_folder
 
 
-def stop_worksheet(spark: SparkSession, data_dir: str, *, run: Run = DEFAULT_RUN) -> DataFrame:
+def stop_worksheet(
+    spark: SparkSession, data_dir: str, *, run: Run = DEFAULT_RUN, store_dir: str | None = None
+) -> DataFrame:
     """For each customer due on the previous workday: served, served recently, explained or missed.
 
-    ``build_worksheet`` states the rules, and takes the five inputs as DataFrames.
+    ``build_worksheet`` states the rules, and takes the five inputs as DataFrames. With ``store_dir``, the
+    invoices and surveys are those landed there, of which only the days from the cutoff onward are opened.
     """
-    return _worksheet(Tables(spark, data_dir), run).drop("seq")
+    return _worksheet(Tables(spark, data_dir, store_dir), run).drop("seq")
 
 
 def worksheet_export(
@@ -33,13 +36,14 @@ def worksheet_export(
     *,
     run: Run = DEFAULT_RUN,
     output_dir: str | None = None,
+    store_dir: str | None = None,
     single_file: bool = False,
 ) -> DataFrame:
     """Publish the day's worksheet as CSV under its business headers, in place of the previous one.
 
     Returns what the written files hold. ``single_file`` asks for one file in the schedule's order.
     """
-    worksheet = _worksheet(Tables(spark, data_dir), run)
+    worksheet = _worksheet(Tables(spark, data_dir, store_dir), run)
     return export_worksheet(worksheet, output_folder(spark, output_dir), run.lookback_days, single_file)
 
 
@@ -73,4 +77,4 @@ def worksheet_with_evidence(tables: Tables, run: Run, *stop_columns: str) -> Dat
 
 
 def _worksheet(tables: Tables, run: Run) -> DataFrame:
-    return build_worksheet(*tables.exports(), run)
+    return build_worksheet(*tables.exports(since=run.cutoff.date()), run)

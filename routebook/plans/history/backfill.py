@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from datetime import datetime, time
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +11,16 @@ from pyspark.sql import functions as F
 
 from routebook.folders import Journal
 from routebook.functions.dates import is_workday
+from routebook.functions.slots import SLOT
 from routebook.operators.calendar import day_statuses
 from routebook.operators.replay import replay_worksheets
-from routebook.operators.schedule import with_region
+from routebook.operators.schedule import slot_stops, with_region
 from routebook.operators.worksheet import check_inputs
 from routebook.run import DEFAULT_RUN, Period, Run
+from routebook.schemas import InputError
 from routebook.sinks.tables import StoredTable
 from routebook.sources.tables import Tables
-from routebook.workspace import output_folder
+from routebook.workspace import materialize, output_folder
 
 logger = logging.getLogger(__name__)
 
@@ -62,12 +65,17 @@ def backfill(
     Days are committed in batches, half a year by default, and a later call goes on with those that
     are not stored yet. With ``replace``, stored days of the period are replayed too; other days are
     never touched. A day for which the calendar gives no slot is skipped, and its cause is logged and
-    kept in the table's ``_skipped`` folder.
+    kept in the table's ``_skipped`` folder; with ``replace`` it also loses any rows that it had.
+
+    All days of a table follow the same rules, so it keeps the time of day of the run that began it.
+
+    Raises:
+        InputError: A required column is absent, or the table was begun with another lookback.
     """
     stops, invoices, surveys, calendar, territories = tables.exports()
     check_inputs(stops, invoices, surveys, calendar, territories)
-    stops = with_region(stops, territories)
     folder = f"{output_dir}/worksheet_backfill"
+    run = _settled(Journal(tables.spark, f"{folder}/_settings"), run)
     table = StoredTable(tables.spark, folder, HISTORY_SCHEMA, "expected_day")
     workdays = day_statuses(calendar, expected_days).where(is_workday("day"))
     statuses = dict(sorted(workdays.select("day", "status").collect()))
@@ -76,9 +84,14 @@ def backfill(
     for day, cause in skipped.items():
         logger.warning("no worksheet for %s: %s", day, cause)
     Journal(tables.spark, f"{folder}/_skipped").append(skipped)
+    if replace and (void := table.partitions & skipped.keys()):
+        table.drop(void)
 
     stored = set() if replace else table.partitions
     pending = [day for day, status in statuses.items() if status == "ok" and day.isoformat() not in stored]
+    stops = with_region(stops.select("seq", "customer_id", "territory", *SLOT), territories)
+    if len(pending) > days_per_commit:
+        stops = materialize(slot_stops(stops).drop("stop_rows"))
     for start in range(0, len(pending), days_per_commit):
         batch = pending[start : start + days_per_commit]
         span = Period(batch[0], batch[-1])
@@ -87,6 +100,16 @@ def backfill(
     return Backfill(table, [day.isoformat() for day in pending], skipped)
 
 
+def _settled(journal: Journal, run: Run) -> Run:
+    settings = journal.settle({"lookback_days": run.lookback_days, "time": run.time.time().isoformat()})
+    if settings["lookback_days"] != run.lookback_days:
+        raise InputError(f"the history has a lookback of {settings['lookback_days']} days; use another output folder")
+    kept = datetime.combine(run.today, time.fromisoformat(settings["time"]))
+    if kept != run.time:
+        logger.warning("the history was begun with runs at %s, and goes on with that time", settings["time"])
+    return Run(kept, run.lookback_days, run.history_start)
+
+
 def past_worksheets(tables: Tables, run: Run, period: Period | None = None) -> DataFrame:
     """The replayed worksheets of a period, by default the run's whole history, without writing them."""
     inputs = tables.open("stops", "invoices", "surveys", "route_calendar")

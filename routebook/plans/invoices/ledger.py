@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routebook.folders import Journal
-from routebook.functions.dates import day_of, timestamp
+from routebook.functions.dates import day_of
 from routebook.functions.quantities import exact_sum, known_cases
 from routebook.operators.keyed import stack
+from routebook.operators.sales import loads_by_arrival
 from routebook.run import DEFAULT_RUN, Run
-from routebook.schemas import InputError
+from routebook.schemas import SCHEMAS
 from routebook.session import together
-from routebook.sinks.set_aside import open_unnumbered, set_aside_unnumbered
+from routebook.sinks.set_aside import open_unnumbered, unnumbered_rows
 from routebook.sinks.tables import StoredTable
 from routebook.sources.tables import Tables
 from routebook.workspace import output_folder
@@ -33,6 +31,9 @@ _LEAST_BLOCK_SIZE = 2**15
 class Ledger:
     """One current version of each invoice, in ``output_dir/invoice_ledger``.
 
+    Every numbered row is first added to a log, unless the log has that very row, ``seq`` included. What
+    the log gained is then merged. So loads may overlap, and a later export adds only what is new in it.
+
     Blocks of consecutive numbers are dealt over the partitions in turn. Numbers are issued in order, so
     a load rewrites only a few partitions, and a corrected date moves nothing. The size of a block is
     ``block_size`` or else follows from the first load, and is then kept for the life of the ledger.
@@ -41,19 +42,20 @@ class Ledger:
     def __init__(self, spark: SparkSession, output_dir: str, block_size: int | None = None) -> None:
         folder = f"{output_dir}/invoice_ledger"
         self.current = StoredTable(spark, folder, LEDGER_SCHEMA, "bucket")
+        self.log = StoredTable(spark, f"{output_dir}/invoice_versions", f"{SCHEMAS['invoices']}, bucket int", "bucket")
         self.unnumbered = open_unnumbered(spark, output_dir)
         self._layout = Journal(spark, f"{folder}/_layout")
         self._block_size = block_size
 
-    def apply(self, name: str, invoices: DataFrame) -> None:
-        """Merge the load ``name``, unless that has been done, and set aside its rows without a number."""
+    def apply(self, invoices: DataFrame) -> None:
+        """Merge the rows of a load that have not been merged yet, and set aside those without a number."""
         together(
             invoices.sparkSession,
-            lambda: self._merge(name, invoices.where(F.col("invoice_no").isNotNull())),
-            lambda: set_aside_unnumbered(self.unnumbered, invoices, name),
+            lambda: self._add(invoices.where(F.col("invoice_no").isNotNull())),
+            lambda: self.unnumbered.add_unseen(unnumbered_rows(invoices)),
         )
 
-    def _merge(self, name: str, invoices: DataFrame) -> None:
+    def _add(self, invoices: DataFrame) -> None:
         _, layout = self._layout.latest()
         if layout is None:
             if invoices.isEmpty():
@@ -61,8 +63,15 @@ class Ledger:
             layout = {"block_size": self._block_size or _fitting_block_size(invoices), "buckets": _BUCKETS}
             self._layout.publish(1, layout)
         bucket = F.pmod(F.floor(F.col("invoice_no") / layout["block_size"]), layout["buckets"])
-        versions = invoices.withColumns({"total_cases": known_cases(), "versions": F.lit(1), "bucket": bucket})
-        self.current.merge(versions, lambda rows: current_versions(rows).withColumn("bucket", bucket), name)
+        self._catch_up(bucket)
+        self.log.add_unseen(invoices.withColumn("bucket", bucket), f"load {len(self.log.labels) + 1}")
+        self._catch_up(bucket)
+
+    def _catch_up(self, bucket: Column) -> None:
+        """Merge the log's latest load, unless that has been done."""
+        for load in self.log.labels - self.current.labels:
+            versions = self.log.read(label=load).withColumns({"total_cases": known_cases(), "versions": F.lit(1)})
+            self.current.merge(versions, lambda rows: current_versions(rows).withColumn("bucket", bucket), load)
 
 
 def current_versions(versions: DataFrame) -> DataFrame:
@@ -78,21 +87,14 @@ def current_versions(versions: DataFrame) -> DataFrame:
 def invoice_ledger_merge(
     spark: SparkSession, data_dir: str, *, run: Run = DEFAULT_RUN, output_dir: str | None = None
 ) -> DataFrame:
-    """Build the ledger of current invoice versions from an export, and return it.
+    """Bring the ledger of current invoice versions up to date with an export, and return it.
 
-    The export is merged in three loads: what arrived before the last whole cycle, during it, and
-    since. A second call with the same ``output_dir`` goes on after the last load that was committed.
-    Later exports are added with ``Ledger.apply``.
-
-    Raises:
-        InputError: The ledger already holds other loads, which may overlap with these.
+    The export is merged in three loads: what arrived before the last whole cycle, during it, and since.
+    A later call with the same ``output_dir`` merges only the rows that the ledger has not had.
     """
     ledger = Ledger(spark, output_folder(spark, output_dir))
-    loads = dict(_loads(Tables(spark, data_dir).invoices, [run.cycle(-1).first, run.cycle().first]))
-    if others := ledger.current.labels - loads.keys():
-        raise InputError(f"the ledger already holds the load {min(others)!r}; add later exports with Ledger.apply")
-    for name, load in loads.items():
-        ledger.apply(name, load)
+    for load in loads_by_arrival(Tables(spark, data_dir).invoices, run):
+        ledger.apply(load)
     return ledger.current.read().drop("bucket")
 
 
@@ -128,12 +130,3 @@ def _fitting_block_size(invoices: DataFrame) -> int:
     """A size that divides the bulk of these numbers into a few blocks, leaving most partitions for growth."""
     low, high = invoices.agg(F.percentile_approx("invoice_no", [0.05, 0.95], 100)).first()[0]
     return max((high - low) // _BLOCKS_IN_FIRST_LOAD, _LEAST_BLOCK_SIZE)
-
-
-def _loads(invoices: DataFrame, cutoffs: Sequence[date]) -> Iterator[tuple[str, DataFrame]]:
-    """Split invoices by arrival at the ascending ``cutoffs``. Unknown arrivals are in the first load."""
-    arrival = F.col("received_ts")
-    for cutoff in cutoffs:
-        yield f"received before {cutoff}", invoices.where(arrival.isNull() | (arrival < timestamp(cutoff)))
-        invoices = invoices.where(arrival >= timestamp(cutoff))
-    yield f"received from {cutoffs[-1]}", invoices

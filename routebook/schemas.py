@@ -29,7 +29,11 @@ FILE_SCHEMAS = {
     "workbook_files": "file_path string, file_bytes binary",
 }
 
-SCHEMAS = EXPORT_SCHEMAS | FILE_SCHEMAS
+# `survey_senders` logs the territory whose device sent the survey with that `seq`.
+SCHEMAS = EXPORT_SCHEMAS | FILE_SCHEMAS | {"survey_senders": "survey_seq bigint, territory string"}
+
+# The timestamp that dates each of the two exports that grow day by day.
+STAMPS = {"invoices": "invoice_ts", "surveys": "survey_ts"}
 
 # A table that is divided by the date of one of these timestamps has that date in this further column.
 DAY_COLUMNS = {"invoice_ts": "invoice_day", "survey_ts": "survey_day"}

@@ -23,7 +23,6 @@ def open_unnumbered(spark: SparkSession, output_dir: str) -> StoredTable:
     return StoredTable(spark, f"{output_dir}/unnumbered_invoices", UNNUMBERED_SCHEMA, "received_month")
 
 
-def set_aside_unnumbered(table: StoredTable, invoices: DataFrame, label: str) -> None:
-    """Append the invoices without a number, in which a resend cannot be told from a second sale."""
-    unnumbered = invoices.where(F.col("invoice_no").isNull())
-    table.commit(unnumbered.withColumn("received_month", month_start("received_ts")), label=label)
+def unnumbered_rows(invoices: DataFrame) -> DataFrame:
+    """The rows for that table: invoices without a number, in which a resend cannot be told from a second sale."""
+    return invoices.where(F.col("invoice_no").isNull()).withColumn("received_month", month_start("received_ts"))

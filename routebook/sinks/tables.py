@@ -11,11 +11,16 @@ from pyspark.sql.types import StructType
 
 from routebook.folders import Folder, Journal
 from routebook.operators.keyed import lookup
+from routebook.operators.skew import KeyFilter
+from routebook.workspace import materialize
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _BATCH_PREFIX = "micro-batch "
 _MAX_FOLDERS_PER_PARTITION = 64
 
+# How many appends a table that is combined on reading takes before it is rewritten.
+REWRITE_EVERY = 16
+
 
 def hash_bucket(key: str, buckets: int = 16) -> Column:
     """A partition number for tables without a natural one. It must not change during a table's life."""
@@ -42,7 +47,7 @@ class StoredTable:
     """A partitioned Parquet table that changes in atomic commits, for one writer at a time.
 
     A commit writes only the partitions it touches, into a new folder, and then publishes a list of
-    the folders that make up each partition. Files are never overwritten or removed, so a reader sees
+    the folders that make up each partition. Files are never overwritten, so a reader sees
     the table before or after a commit, and a stop in between leaves the earlier table as it was.
 
     A commit may carry a ``label``, such as the name of a load. A label is committed only once, which
@@ -65,6 +70,7 @@ class StoredTable:
         self._number, latest = self._journal.latest()
         self._labels: dict[str, str] = latest["labels"] if latest else {}
         self._partitions: dict[str, list[str]] = latest["partitions"] if latest else {}
+        self._written: set[str] = set()
 
     @property
     def partitions(self) -> set[str]:
@@ -91,7 +97,7 @@ class StoredTable:
     def folders(self, partitions: Iterable[str] | None = None, label: str | None = None) -> list[str]:
         """The folders that hold the current rows. Housekeeping may expire any other data folder."""
         return [
-            f"{self._folder}/commit={commit}/{self._partition_by}={partition}"
+            self._folder_of(commit, partition)
             for partition in (self._partitions if partitions is None else partitions)
             for commit in self._partitions.get(partition, [])
             if label is None or commit == self._labels[label]
@@ -118,6 +124,47 @@ class StoredTable:
             self._commit(self.read(scattered), scattered, None)
         self._commit(rows, replacing, label)
 
+    def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The ``rows`` whose keys no stored row has, null matching null.
+
+        The keys must determine the partition. Of the stored rows, only those that share the first key
+        with one of ``rows`` are shuffled.
+        """
+        touched = self.touched_by(rows)
+        if not touched:
+            return rows
+        return lookup(rows, KeyFilter(rows, keys[0]).narrow(self.read(touched).select(*keys)), keys, "left_anti")
+
+    def add_unseen(self, rows: DataFrame, label: str | None = None) -> None:
+        """Add the ``rows`` that equal no stored row in all columns. If there are none, nothing is committed."""
+        new = self.unseen(rows, self._schema.names)
+        if new is not rows:
+            new = materialize(new)
+        if not new.isEmpty():
+            self.commit(new, label=label)
+
+    def accumulate(
+        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str, rewrite_every: int = REWRITE_EVERY
+    ) -> None:
+        """Append ``rows`` to a table whose readers ``combine`` its rows, so that a batch writes only its own.
+
+        A partition that has had ``rewrite_every`` appends is first replaced by its combined rows.
+        """
+        if label not in self._labels:
+            if due := [name for name, commits in self._partitions.items() if len(commits) >= rewrite_every]:
+                self._commit(combine(self.read(due)), due, None)
+            self.commit(rows, label=label)
+
+    def drop(self, partitions: Collection[str]) -> None:
+        """Make it as if these partitions had never been committed."""
+        self._publish(self._labels, {name: own for name, own in self._partitions.items() if name not in partitions})
+
+    def expire(self) -> None:
+        """Remove the folders that this very object wrote and has since replaced. Older readers may then fail."""
+        for folder in self._written - set(self.folders()):
+            Folder(self._spark, folder).remove()
+            self._written.remove(folder)
+
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str | None = None) -> None:
         """Replace the partitions that ``changes`` touch by ``combine`` of their stored and new rows.
 
@@ -141,6 +188,9 @@ class StoredTable:
         outdated = lookup(self.read(), origins, origins.columns, "left_semi")
         self._exchange(rows, origins, self.touched_by(outdated), None)
 
+    def _folder_of(self, commit: str, partition: str) -> str:
+        return f"{self._folder}/commit={commit}/{self._partition_by}={partition}"
+
     def _exchange(self, rows: DataFrame, keys: DataFrame, partitions: set[str], label: str | None) -> None:
         kept = lookup(self.read(partitions), keys, keys.columns, "left_anti")
         self.commit(kept.unionByName(rows.select(*self._schema.names)), partitions, label)
@@ -150,11 +200,15 @@ class StoredTable:
         partitions = self._partitions | {partition: [] for partition in replacing}
         for partition in self._write(rows, f"{self._folder}/commit={commit}"):
             partitions[partition] = [*partitions.get(partition, []), commit]
+            self._written.add(self._folder_of(commit, partition))
 
         labels = self._labels
         if label:
             labels = {name: at for name, at in labels.items() if not (_is_batch(name) and _is_batch(label))}
             labels[label] = commit
+        self._publish(labels, partitions)
+
+    def _publish(self, labels: dict[str, str], partitions: dict[str, list[str]]) -> None:
         self._journal.publish(self._number + 1, {"labels": labels, "partitions": partitions})
         self._number, self._labels, self._partitions = self._number + 1, labels, partitions
 

@@ -2,43 +2,65 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routebook.schemas import SCHEMAS
+from routebook.schemas import DAY_COLUMNS, SCHEMAS, STAMPS
 from routebook.session import split_hot_joins, together
+from routebook.sinks.tables import StoredTable
 
 # A stream works through a backlog in batches of at most this size, each of them a point to resume from.
 _BATCH_BYTES = 256 * 2**30
+# By default Spark ignores a file that is a week older than the newest, such as a restored export.
+_ANY_FILE_AGE = "36500d"
+
+
+def landed_table(spark: SparkSession, store_dir: str, name: str) -> StoredTable:
+    """The stored table in which the ``invoices`` or the ``surveys`` are landed by day."""
+    day = DAY_COLUMNS[STAMPS[name]]
+    return StoredTable(spark, f"{store_dir}/landed_{name}", f"{SCHEMAS[name]}, {day} date", day)
 
 
 class Tables:
-    """A folder in which each table is a Parquet file or folder ``NAME.parquet``, opened on first use."""
+    """A folder in which each table is a Parquet file or folder ``NAME.parquet``, opened on first use.
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+    With ``store_dir``, invoices and surveys are read from where ``land_exports_by_day`` has put them instead.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, store_dir: str | None = None) -> None:
         split_hot_joins(spark)
         self.spark = spark
         self._data_dir = data_dir
+        self._store_dir = store_dir
         self._opened: dict[str, DataFrame] = {}
 
-    def read(self, name: str) -> DataFrame:
-        """A table with the columns that its files have, so that an absent one is noticed."""
+    def read(self, name: str, since: date | None = None) -> DataFrame:
+        """A table with the columns that its files have, so that an absent one is noticed.
+
+        ``since`` says that earlier days are not needed. Of a landed table, their folders are not even listed.
+        """
+        if self._store_dir and name in STAMPS:
+            table = landed_table(self.spark, self._store_dir, name)
+            return table.read(day for day in table.partitions if not (since and "0" < day < since.isoformat()))
         if name not in self._opened:
             self._opened[name] = self.spark.read.parquet(f"{self._data_dir}/{name}.parquet")
         return self._opened[name]
 
-    def open(self, *names: str) -> list[DataFrame]:
+    def open(self, *names: str, since: date | None = None) -> list[DataFrame]:
         """Several tables, whose files are listed at the same time instead of one table after another."""
-        return together(self.spark, *(partial(self.read, name) for name in names))
+        return together(self.spark, *(partial(self.read, name, since) for name in names))
 
-    def exports(self) -> list[DataFrame]:
+    def exports(self, since: date | None = None) -> list[DataFrame]:
         """The stops, invoices, surveys, calendar and territories, in that order."""
-        return self.open("stops", "invoices", "surveys", "route_calendar", "territories")
+        return self.open("stops", "invoices", "surveys", "route_calendar", "territories", since=since)
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of its present and future files in any subfolder, under its declared schema."""
-        reader = self.spark.readStream.options(maxBytesPerTrigger=_BATCH_BYTES, recursiveFileLookup=True)
+        reader = self.spark.readStream.options(
+            maxBytesPerTrigger=_BATCH_BYTES, maxFileAge=_ANY_FILE_AGE, recursiveFileLookup=True
+        )
         # A stream's plain path must be a folder, whereas a pattern may also match a single file.
         return reader.schema(SCHEMAS[name]).parquet(f"{self._data_dir}/{{{name}.parquet}}")
 

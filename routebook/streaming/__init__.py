@@ -2,7 +2,8 @@
 
 Invoices can arrive weeks late and must still count, so no job has a watermark. Where the state is
 small by nature, it lives in Spark's state store. Where it would grow with the whole history, it lives
-in a stored table, and a micro-batch reads and rewrites only the partitions that it touches.
+in a stored table. A micro-batch then shuffles only the stored rows that share its keys, and appends its
+changes; readers combine them, and every sixteenth append rewrites the partition.
 
 Each ``stream_*`` job processes what has arrived and returns the table. To keep one running, build its
 ``Feed`` and call ``start`` with an interval.

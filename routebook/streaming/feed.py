@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from routebook.session import shuffling_into
-from routebook.sinks.tables import batch_label
+from routebook.sinks.tables import StoredTable, batch_label
 
 
 @dataclass(frozen=True)
@@ -24,6 +24,7 @@ class Feed:
         stream: The streaming DataFrame. If it aggregates, a batch holds the groups that changed.
         apply: Called with each micro-batch and its label.
         result: Reads the current result from the stored tables.
+        tables: The stored tables that ``apply`` commits to.
         state_partitions: For a stream that aggregates to little state, how many parts to keep it in.
             Spark would otherwise open and commit one state store per shuffle partition of the session.
     """
@@ -32,14 +33,24 @@ class Feed:
     stream: DataFrame
     apply: Callable[[DataFrame, str], None]
     result: Callable[[], DataFrame]
+    tables: Sequence[StoredTable]
     state_partitions: int | None = None
 
-    def start(self, interval: str | None = None) -> StreamingQuery:
-        """Go on from the last stop: every ``interval`` (such as ``"1 minute"``), or else until caught up."""
+    def start(self, interval: str | None = None, *, expire: bool = False) -> StreamingQuery:
+        """Go on from the last stop: every ``interval`` (such as ``"1 minute"``), or else until caught up.
+
+        With ``expire``, each batch first removes the files that earlier batches of this feed wrote and replaced.
+        """
+
+        def apply(batch: DataFrame, number: int) -> None:
+            for table in self.tables if expire else ():
+                table.expire()
+            self.apply(batch, batch_label(number))
+
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.stream.writeStream.outputMode("update")
-            .foreachBatch(lambda batch, number: self.apply(batch, batch_label(number)))
+            .foreachBatch(apply)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
         )

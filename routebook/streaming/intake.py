@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from routebook.functions.dates import day_of
 from routebook.functions.quantities import exact_sum, known_cases
-from routebook.operators.keyed import lookup
-from routebook.sinks.set_aside import open_quarantine, open_unnumbered, set_aside_unnumbered
+from routebook.sinks.set_aside import open_quarantine, open_unnumbered, unnumbered_rows
 from routebook.sinks.tables import StoredTable
 from routebook.sources.csv_records import checked_records
 from routebook.sources.files import accepted, rejected
@@ -55,7 +54,7 @@ def file_intake_feed(csv_files: DataFrame, output_dir: str) -> Feed:
         quarantine.commit(rejected(checked), label=label)
         totals.commit(daily.withColumn("year", F.year("invoice_day")), label=label)
 
-    return Feed(folder, csv_files, apply, lambda: totals.read().drop("year"))
+    return Feed(folder, csv_files, apply, lambda: totals.read().drop("year"), [records, quarantine, totals])
 
 
 def stream_invoice_dedup(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -67,7 +66,7 @@ def invoice_dedup_feed(invoices: DataFrame, output_dir: str) -> Feed:
     """A stored table of distinct invoice versions, and a side table of invoices without a number.
 
     Copies agree in their date, so they meet in one partition however far apart they arrive. The
-    landed table is thus its own memory, and a batch is only compared with the dates that it touches.
+    landed table is thus its own memory, and a batch is only compared with its own numbers on its own dates.
     """
     spark, folder = invoices.sparkSession, f"{output_dir}/invoice_dedup"
     landed = StoredTable(spark, f"{folder}/invoices", LANDED_SCHEMA, "invoice_day")
@@ -75,10 +74,9 @@ def invoice_dedup_feed(invoices: DataFrame, output_dir: str) -> Feed:
     content = ["invoice_no", "customer_id", "invoice_ts", "total_cases"]
 
     def apply(batch: DataFrame, label: str) -> None:
-        set_aside_unnumbered(unnumbered, batch, label)
+        unnumbered.commit(unnumbered_rows(batch), label=label)
         numbered = batch.where(F.col("invoice_no").isNotNull()).withColumn("invoice_day", day_of("invoice_ts"))
-        distinct = numbered.groupBy(*content, "invoice_day").agg(F.min("seq").alias("seq"))
-        known = landed.read(landed.touched_by(numbered))
-        landed.commit(lookup(distinct, known.select(*content), content, "left_anti"), label=label)
+        new = landed.unseen(numbered, content)
+        landed.commit(new.groupBy(*content, "invoice_day").agg(F.min("seq").alias("seq")), label=label)
 
-    return Feed(folder, invoices.withColumn("total_cases", known_cases()), apply, landed.read)
+    return Feed(folder, invoices.withColumn("total_cases", known_cases()), apply, landed.read, [landed, unnumbered])

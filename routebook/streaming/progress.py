@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from routebook.functions.dates import week_start
 from routebook.functions.slots import SLOT
 from routebook.operators.keyed import stack
 from routebook.operators.schedule import slot_stops
+from routebook.operators.skew import KeyFilter
 from routebook.operators.visits import VISIT, visit_answers, visit_days
 from routebook.run import DEFAULT_RUN, Period, Run
 from routebook.sinks.tables import StoredTable
@@ -24,6 +27,7 @@ STEPS_SCHEMA = "customer_id bigint, visit_day date, territory string, from_stage
 
 # A visit only ever moves up through these stages, named by the column that counts them.
 _STAGES = {"open_visits": 0, "surveyed_only": 1, "served": 2}
+_PLANNED = "visits planned through "
 
 
 def stream_route_progress(
@@ -41,15 +45,18 @@ def route_progress_feed(
 ) -> Feed:
     """A stored table of each route's counts, in which all visits of ``period`` start as open.
 
-    A batch first appends to a log the steps by which it moves visits to a higher stage, and then
-    adds those steps to the counts. Repeated rows and rows that match no visit make no step. The
-    schedule and the calendar must stay the same for the life of the table.
+    A batch first appends to a log the steps by which it moves visits to a higher stage, and then appends
+    what those steps change in the counts. Repeated rows and rows that match no visit make no step.
+
+    Steps are also kept for the calendar's days after the period, so a restart with a later end goes on
+    from the same tables. The schedule and the calendar's dates must stay the same for their life.
     """
-    spark, folder = stops.sparkSession, f"{output_dir}/route_progress/{period.first}-{period.last}"
+    spark, folder = stops.sparkSession, f"{output_dir}/route_progress/from-{period.first}"
+    onward = Period(period.first, date.max - timedelta(days=1))
     progress = StoredTable(spark, f"{folder}/progress", PROGRESS_SCHEMA, "week")
     steps = StoredTable(spark, f"{folder}/steps", STEPS_SCHEMA, "week")
     route = ["territory", "visit_day", "week"]
-    days = visit_days(calendar, period)
+    days = visit_days(calendar, onward)
     known_stops = stops.where(F.col("customer_id").isNotNull())
     schedule = materialize(slot_stops(known_stops).select("customer_id", *SLOT, "territory"))
 
@@ -59,13 +66,18 @@ def route_progress_feed(
         .join(days, list(SLOT))
         .withColumns({"served": F.lit(0), "surveyed_only": F.lit(0), "week": week_start("visit_day")})
     )
-    progress.commit(all_open, label="planned visits")
+    planned = max((label.removeprefix(_PLANNED) for label in progress.labels if label.startswith(_PLANNED)), default="")
+    if planned < period.last.isoformat():
+        is_new = (F.col("visit_day").cast("string") > planned) & (F.col("visit_day") <= period.last)
+        progress.commit(all_open.where(is_new), label=f"{_PLANNED}{period.last}")
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*route).agg(*(F.sum(name).alias(name) for name in ("visits", *_STAGES)))
 
     def apply(batch: DataFrame, label: str) -> None:
-        reached = steps.read(steps.touched_by(batch)).groupBy(*VISIT).agg(F.max("stage").alias("from_stage"))
+        customers = KeyFilter(batch, "customer_id")
+        earlier = customers.narrow(steps.read(steps.touched_by(batch)))
+        reached = earlier.groupBy(*VISIT).agg(F.max("stage").alias("from_stage"))
         raised = (
             batch.groupBy(*VISIT)
             .agg(F.max("stage").alias("stage"), F.max("week").alias("week"))
@@ -73,16 +85,21 @@ def route_progress_feed(
             .fillna({"from_stage": _STAGES["open_visits"]})
             .where(F.col("stage") > F.col("from_stage"))
         )
-        steps.commit(raised.join(days, "visit_day").join(schedule, ["customer_id", *SLOT]), label=label)
+        on_visits = raised.join(days, "visit_day").join(customers.narrow(schedule), ["customer_id", *SLOT])
+        steps.commit(on_visits, label=label)
         gains = [
             (F.count_if(F.col("stage") == stage) - F.count_if(F.col("from_stage") == stage)).alias(name)
             for name, stage in _STAGES.items()
         ]
-        progress.merge(steps.read(label=label).groupBy(*route).agg(F.lit(0).alias("visits"), *gains), add_up, label)
+        changes = steps.read(label=label).groupBy(*route).agg(F.lit(0).alias("visits"), *gains)
+        progress.accumulate(changes, add_up, label)
+
+    def result() -> DataFrame:
+        counts = progress.read().where(F.col("visit_day") <= period.last)
+        return add_up(counts).select(*counts.columns).drop("week")
 
     answers = stack(
-        visit_answers(invoices, "invoice_ts", period).select(*VISIT, F.lit(_STAGES["served"]).alias("stage")),
-        visit_answers(surveys, "survey_ts", period).select(*VISIT, F.lit(_STAGES["surveyed_only"]).alias("stage")),
+        visit_answers(invoices, "invoice_ts", onward).select(*VISIT, F.lit(_STAGES["served"]).alias("stage")),
+        visit_answers(surveys, "survey_ts", onward).select(*VISIT, F.lit(_STAGES["surveyed_only"]).alias("stage")),
     )
-    answers = answers.withColumn("week", week_start("visit_day"))
-    return Feed(folder, answers, apply, lambda: progress.read().drop("week"))
+    return Feed(folder, answers.withColumn("week", week_start("visit_day")), apply, result, [steps, progress])

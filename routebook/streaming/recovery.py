@@ -10,6 +10,7 @@ from routebook.functions.quantities import known_cases
 from routebook.functions.text import known_text
 from routebook.operators.asof import earliest_after
 from routebook.operators.keyed import stack
+from routebook.operators.skew import KeyFilter
 from routebook.run import DEFAULT_RUN, Run
 from routebook.sinks.tables import StoredTable
 from routebook.sources.tables import Tables
@@ -37,7 +38,8 @@ def survey_recovery_feed(invoices: DataFrame, surveys: DataFrame, within_days: i
     """A stored table of surveys with the earliest order that follows each, whichever arrives first.
 
     Both sides are stored by week. New surveys look for their order in the weeks just ahead of them,
-    and new orders are offered to the stored surveys of the weeks just behind.
+    and new orders are offered to the stored surveys of the weeks just behind; both only among the rows of
+    the batch's customers. A survey that gains an earlier order is appended again, and its best row counts.
     """
     spark, folder = invoices.sparkSession, f"{output_dir}/survey_recovery/{within_days}d"
     orders = StoredTable(spark, f"{folder}/orders", ORDERS_SCHEMA, "week")
@@ -53,14 +55,14 @@ def survey_recovery_feed(invoices: DataFrame, surveys: DataFrame, within_days: i
         orders.commit(new_orders, label=label)
         ahead = orders.touched_by(new_surveys.select(_weeks(stamp, stamp + reach)))
         behind = matched.touched_by(new_orders.select(_weeks(stamp - reach, stamp)))
-        forms = stack(
-            with_next_order(new_surveys, orders.read(ahead)),
-            with_next_order(matched.read(behind), new_orders),
-        )
-        matched.commit(forms.withColumn("recovery", F.least("recovery", "event")), replacing=behind, label=label)
+        customers = KeyFilter(batch, "customer_id")
+        offered = with_next_order(_best_rows(customers.narrow(matched.read(behind))), new_orders)
+        improved = offered.where(~F.least("recovery", "event").eqNullSafe(F.col("recovery")))
+        forms = stack(with_next_order(new_surveys, customers.narrow(orders.read(ahead))), improved)
+        matched.accumulate(forms.withColumn("recovery", F.col("event")), _best_rows, label)
 
     def result() -> DataFrame:
-        return matched.read().select(
+        return (_best_rows(matched.read()) if matched.depth > 1 else matched.read()).select(
             "seq",
             "customer_id",
             stamp.alias("survey_ts"),
@@ -76,7 +78,11 @@ def survey_recovery_feed(invoices: DataFrame, surveys: DataFrame, within_days: i
         surveys.select("seq", "customer_id", F.col("survey_ts").alias("ts"), known_text("reason").alias("reason")),
     )
     stream = both.dropna(subset=["customer_id", "ts"]).withColumn("week", week_start("ts"))
-    return Feed(folder, stream, apply, result)
+    return Feed(folder, stream, apply, result, [orders, matched])
+
+
+def _best_rows(surveys: DataFrame) -> DataFrame:
+    return surveys.groupBy("seq", "customer_id", "ts", "reason", "week").agg(F.min("recovery").alias("recovery"))
 
 
 def _weeks(first: Column, last: Column) -> Column:

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from routebook.folders import Journal
 from routebook.functions.dates import CYCLE_DAYS, day_of, days, timestamp
 from routebook.operators.sales import sales
 from routebook.run import DEFAULT_RUN, Run
-from routebook.sinks.tables import StoredTable, hash_bucket
+from routebook.schemas import InputError
+from routebook.sinks.tables import REWRITE_EVERY, StoredTable, hash_bucket
 from routebook.sources.tables import Tables
 from routebook.streaming.feed import Feed
 from routebook.workspace import output_folder
@@ -28,51 +31,63 @@ def stream_buying_spells(
     return buying_spells_feed(invoices, run.time, output_folder(spark, output_dir)).catch_up()
 
 
-def buying_spells_feed(invoices: DataFrame, as_of: datetime, output_dir: str, rewrite_every: int = 1) -> Feed:
+def buying_spells_feed(
+    invoices: DataFrame, as_of: datetime, output_dir: str, rewrite_every: int = REWRITE_EVERY
+) -> Feed:
     """A stored table of spells, in which each sale up to ``as_of`` is at most a cycle after the one before.
 
-    Sales in the same block of 28 dates always share a spell. A batch is therefore reduced to one
-    piece per customer and block, and only such pieces are ever sorted, never a customer's invoices.
+    A batch appends its own spells. ``result`` joins them to the stored ones, and every ``rewrite_every``
+    batches the table is replaced by the joined spells. Sales after ``as_of`` are stored apart from any
+    spell, so a restart at a later time goes on from the same table and counts them once they are due.
 
-    A batch's customers lie all over the table, so merging it means rewriting the table. Where that is too
-    slow for the interval, ``rewrite_every`` lets batches in between only append, and ``result`` joins them.
+    Raises:
+        InputError: The table has already joined sales up to a later time than ``as_of``.
     """
-    folder = f"{output_dir}/buying_spells/{as_of:%Y-%m-%dT%H%M%S}"
-    spells = StoredTable(invoices.sparkSession, f"{folder}/spells", SPELLS_SCHEMA, "bucket")
+    spark, folder = invoices.sparkSession, f"{output_dir}/buying_spells"
+    spells = StoredTable(spark, f"{folder}/spells", SPELLS_SCHEMA, "bucket")
+    horizons = Journal(spark, f"{folder}/_as_of")
+    horizon = datetime.fromisoformat(horizons.settle(as_of.isoformat()))
+    if as_of < horizon:
+        raise InputError(f"{folder} holds the spells as of {horizon}, and cannot go back to {as_of}")
+    if as_of > horizon:
+        horizons.append(as_of.isoformat())
+    combine = partial(_spells, as_of=as_of)
 
     def apply(batch: DataFrame, label: str) -> None:
-        pieces = batch.groupBy("customer_id", F.floor(F.unix_date(day_of("invoice_ts")) / CYCLE_DAYS)).agg(
-            F.min("invoice_ts").alias("first_sale_ts"),
-            F.max("invoice_ts").alias("last_sale_ts"),
-            F.count("*").alias("invoices"),
-        )
-        pieces = pieces.withColumn("bucket", hash_bucket("customer_id"))
-        if spells.depth < rewrite_every:
-            spells.commit(_join_pieces(pieces), label=label)
-        else:
-            spells.merge(pieces, _join_pieces, label)
+        spells.accumulate(combine(batch), combine, label, rewrite_every)
 
     def result() -> DataFrame:
         lapsed = F.col("last_sale_ts") < timestamp(as_of) - days(CYCLE_DAYS)
-        joined = _join_pieces(spells.read()) if spells.depth > 1 else spells.read()
-        return joined.drop("bucket").withColumn("lapsed", lapsed)
+        due = spells.read().where(F.col("last_sale_ts") <= timestamp(as_of))
+        return combine(due).drop("bucket").withColumn("lapsed", lapsed)
 
-    stream = sales(invoices).where(F.col("invoice_ts") <= timestamp(as_of)).select("customer_id", "invoice_ts")
-    return Feed(folder, stream, apply, result)
+    ends = (F.col("invoice_ts").alias(name) for name in ("first_sale_ts", "last_sale_ts"))
+    stream = sales(invoices).select("customer_id", *ends, F.lit(1).alias("invoices"))
+    return Feed(folder, stream, apply, result, [spells])
 
 
-def _join_pieces(pieces: DataFrame) -> DataFrame:
-    """Join a customer's spells and pieces wherever they overlap or lie at most a cycle apart."""
-    in_order = Window.partitionBy("customer_id").orderBy("first_sale_ts")
+def _spells(pieces: DataFrame, as_of: datetime) -> DataFrame:
+    """Join a customer's spells and sales wherever they overlap or lie at most a cycle apart.
+
+    Those that start in the same block of 28 dates always share a spell, and are added up first. So only
+    blocks are ever sorted, never a customer's invoices. Each instant after ``as_of`` stays on its own.
+    """
+    ahead = F.when(F.col("first_sale_ts") > timestamp(as_of), F.col("first_sale_ts")).alias("ahead")
+    block = F.floor(F.unix_date(day_of("first_sale_ts")) / CYCLE_DAYS)
+    joined = [
+        F.min("first_sale_ts").alias("first_sale_ts"),
+        F.max("last_sale_ts").alias("last_sale_ts"),
+        F.sum("invoices").alias("invoices"),
+    ]
+    in_order = Window.partitionBy("customer_id", "ahead").orderBy("first_sale_ts")
     reached = F.max("last_sale_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        pieces.withColumn("breaks", F.col("first_sale_ts") > reached + days(CYCLE_DAYS))
+        pieces.groupBy("customer_id", ahead, block)
+        .agg(*joined)
+        .withColumn("breaks", F.col("first_sale_ts") > reached + days(CYCLE_DAYS))
         .withColumn("spell", F.count_if("breaks").over(in_order))
-        .groupBy("customer_id", "bucket", "spell")
-        .agg(
-            F.min("first_sale_ts").alias("first_sale_ts"),
-            F.max("last_sale_ts").alias("last_sale_ts"),
-            F.sum("invoices").alias("invoices"),
-        )
-        .drop("spell")
+        .groupBy("customer_id", "ahead", "spell")
+        .agg(*joined)
+        .drop("ahead", "spell")
+        .withColumn("bucket", hash_bucket("customer_id"))
     )

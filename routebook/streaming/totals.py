@@ -7,6 +7,7 @@ from datetime import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routebook.folders import Journal
 from routebook.functions.dates import day_of, hour_start, run_after
 from routebook.functions.quantities import exact_sum
 from routebook.operators.keyed import stack
@@ -70,7 +71,7 @@ def region_lookback_feed(invoices: DataFrame, regions: DataFrame, window_days: i
 
     dated = invoices.where(F.col("invoice_ts").isNotNull())
     stream = dated.select("seq", "customer_id", day_of("invoice_ts").alias("day"), "total_cases")
-    return Feed(folder, stream, apply, lambda: windows.read().drop("year"))
+    return Feed(folder, stream, apply, lambda: windows.read().drop("year"), [windows])
 
 
 def stream_arrival_monitor(
@@ -85,9 +86,12 @@ def stream_arrival_monitor(
 def arrival_monitor_feed(invoices: DataFrame, surveys: DataFrame, run_time: time, output_dir: str) -> Feed:
     """A stored table of hourly counts. A row is ``late`` after ``run_time`` on the workday after its date.
 
-    The stream's state is two rows per hour, whatever the volume.
+    The stream's state is two rows per hour, whatever the volume. The table keeps the ``run_time`` that it
+    was started with, so that all its counts follow one rule.
     """
     folder = f"{output_dir}/arrival_monitor"
+    settings = Journal(invoices.sparkSession, f"{folder}/_settings").settle({"run_time": run_time.isoformat()})
+    run_time = time.fromisoformat(settings["run_time"])
     hours = StoredTable(invoices.sparkSession, f"{folder}/hours", ARRIVALS_SCHEMA, "year")
     arrivals = stack(
         invoices.select(F.lit("invoice").alias("source"), day_of("invoice_ts").alias("day"), "received_ts"),
@@ -104,4 +108,4 @@ def arrival_monitor_feed(invoices: DataFrame, surveys: DataFrame, run_time: time
         changed = materialize(changed).withColumn("year", F.year(day_of("received_hour")))
         hours.upsert(changed, ["source", "received_hour"], label)
 
-    return Feed(folder, counts, apply, lambda: hours.read().drop("year"), state_partitions=4)
+    return Feed(folder, counts, apply, lambda: hours.read().drop("year"), [hours], state_partitions=4)

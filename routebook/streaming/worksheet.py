@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import datetime, time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routebook.functions.dates import timestamp
 from routebook.operators.calendar import slot_on
-from routebook.operators.evidence import evidence_aggregate, merged_evidence, run_events, verdict_columns
-from routebook.operators.keyed import first_per_key, stack
+from routebook.operators.evidence import evidence_aggregate, merged_evidence, run_events, since, verdict_columns
+from routebook.operators.keyed import first_per_key
 from routebook.operators.schedule import stops_in_slot, with_region
 from routebook.operators.worksheet import check_inputs
 from routebook.run import DEFAULT_RUN, Run
@@ -16,6 +20,9 @@ from routebook.sources.tables import Tables
 from routebook.streaming.feed import Feed
 from routebook.workspace import output_folder
 
+# The columns that only a due customer's own row fills.
+_STOP = ("territory", "region", "due")
+
 
 def stream_worksheet(
     spark: SparkSession, data_dir: str, *, run: Run = DEFAULT_RUN, output_dir: str | None = None
@@ -39,8 +46,11 @@ def worksheet_feed(
 ) -> Feed:
     """A stored worksheet in which every due customer starts as missed, fed by two streams.
 
-    Each row keeps its customer's evidence. A batch is reduced by the daily job's own aggregation and
-    merged into it, which gives the same in any order. Each run has a folder of its own.
+    A batch is reduced by the daily job's own aggregation, and appends one row of evidence per customer.
+    These merge to the same in any order: on reading, and now and then in the table itself.
+
+    Each run date and lookback has one folder. It gathers the evidence for a run at any time of that
+    date, so a restart goes on where the last one stopped and still judges by its own cutoff.
 
     Raises:
         InputError: A required column is absent, or the calendar gives no slot for the expected day.
@@ -48,34 +58,33 @@ def worksheet_feed(
     check_inputs(stops, invoices, surveys, calendar, territories)
     due = stops_in_slot(stops, slot_on(calendar, run.expected_day))
     expected_day = F.lit(run.expected_day)
-    events = run_events(invoices, surveys, run).withColumn("bucket", hash_bucket("customer_id"))
+    events = run_events(invoices, surveys, replace(run, time=datetime.combine(run.today, time())))
 
     def evidence_of(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("customer_id", "bucket").agg(evidence_aggregate(expected_day))
+        gathered = rows.groupBy("customer_id").agg(evidence_aggregate(expected_day))
+        return gathered.withColumn("bucket", hash_bucket("customer_id"))
 
-    def with_verdict(rows: DataFrame) -> DataFrame:
-        return rows.withColumns(verdict_columns(expected_day, run.lookback_days))
-
-    unanswered = with_verdict(
+    unanswered = (
         with_region(first_per_key(due, ["customer_id"]).select("customer_id", "territory"), territories)
-        .withColumn("bucket", hash_bucket("customer_id"))
+        .withColumns({"due": F.lit(True), "bucket": hash_bucket("customer_id")})
         .withColumn("evidence", F.lit(None).cast(evidence_of(events).schema["evidence"].dataType))
     )
-    folder = f"{output_dir}/live_worksheet/{run.time:%Y-%m-%dT%H%M%S}-{run.lookback_days}d"
+    folder = f"{output_dir}/live_worksheet/{run.today}-{run.lookback_days}d"
     worksheet = StoredTable(stops.sparkSession, f"{folder}/worksheet", unanswered.schema, "bucket")
     worksheet.commit(unanswered, label="due customers")
 
     def apply(batch: DataFrame, label: str) -> None:
-        buckets = worksheet.touched_by(batch)
-        rows = (
-            stack(worksheet.read(buckets), evidence_of(batch))
-            .groupBy("customer_id", "bucket")
-            .agg(*(F.max(name).alias(name) for name in ("territory", "region", "expected_day")), merged_evidence())
-            .where(F.col("expected_day").isNotNull())
-        )
-        worksheet.commit(with_verdict(rows), replacing=buckets, label=label)
+        worksheet.accumulate(evidence_of(batch).withColumns(dict.fromkeys(_STOP, F.lit(None))), _merged, label)
 
     def result() -> DataFrame:
-        return worksheet.read().drop("evidence", "expected_day", "invoice_on_expected_day", "bucket")
+        rows = _merged(worksheet.read()).withColumn("evidence", since(timestamp(run.cutoff), expected_day))
+        judged = rows.withColumns(verdict_columns(expected_day, run.lookback_days))
+        return judged.drop("due", "evidence", "expected_day", "invoice_on_expected_day", "bucket")
+
+    return Feed(folder, events, apply, result, [worksheet])
+
 
-    return Feed(folder, events, apply, result)
+def _merged(rows: DataFrame) -> DataFrame:
+    """One row for each due customer, with all its evidence."""
+    stop = (F.max(name).alias(name) for name in _STOP)
+    return rows.groupBy("customer_id", "bucket").agg(*stop, merged_evidence()).where("due")

@@ -114,10 +114,11 @@ def dirty_tables(seed: int = 1) -> dict[str, list[tuple]]:
         rows = rows + rng.sample(rows, len(rows) // 20)
         return [(seq, *row) for seq, row in zip(rng.sample(range(-1000, 10**12), len(rows)), rows)]
 
-    return {
+    tables = {
         "stops": scattered(stops),
         "invoices": scattered(invoices),
         "surveys": scattered(surveys),
         "territories": numbered([*territories, ("T8", "North", "N1"), ("t1", "North", "N1")])[::-1],
         "route_calendar": numbered([*first, *calendar, (EXPECTED_DAY, "Monday", "Two")])[::-1],
     }
+    return tables | {"survey_senders": [(seq, rng.choice(codes)) for seq, *_ in tables["surveys"][50:]]}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 from types import SimpleNamespace
 
@@ -9,16 +10,19 @@ import pytest
 
 from routebook import InputError
 from routebook.folders import Journal
+from routebook.plans.daily.landing import land, land_exports_by_day
+from routebook.plans.daily.worksheet import stop_worksheet
 from routebook.plans.history.backfill import backfill
 from routebook.plans.history.upsert import open_history, worksheet_history_upsert
 from routebook.plans.invoices.ledger import Ledger, invoice_ledger_merge
-from routebook.run import DEFAULT_RUN, Period
+from routebook.run import DEFAULT_RUN, Period, Run
+from routebook.schemas import SCHEMAS, STAMPS
 from routebook.sinks.tables import StoredTable, batch_label
 from routebook.sources.tables import Tables
 from routebook.workspace import materialize, output_folder, shared_folder
 from tests.support.compare import assert_same_rows, query, stated, tuples
 from tests.support.faults import stopped_at_commit
-from tests.support.tables import write_tables
+from tests.support.tables import ORIGIN, at, read_rows, write_tables
 
 
 def test_commits_add_replace_and_upsert(spark, tmp_path):
@@ -53,6 +57,21 @@ def test_a_long_stream_leaves_few_folders_and_labels(spark, tmp_path):
     assert tuples(table.read(label=batch_label(65))) == [(66, 1)]
 
 
+def test_appends_are_combined_now_and_then_and_only_own_folders_expire(spark, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("part").sum("id").toDF("part", "id")
+
+    one = spark.sql("SELECT 1 AS id, 1 AS part")
+    StoredTable(spark, str(tmp_path), "id bigint, part int", "part").commit(one)
+    table = StoredTable(spark, str(tmp_path), "id bigint, part int", "part")
+    from_an_earlier_run = table.folders()
+    for number in (0, 1, 1, 2):
+        table.accumulate(one, add_up, batch_label(number), rewrite_every=3)
+    table.expire()
+    assert tuples(table.read()) == [(1, 1), (3, 1)]
+    assert set(map(str, tmp_path.glob("commit=*/part=1"))) == {*from_an_earlier_run, *table.folders()}
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     first, second = (StoredTable(spark, str(tmp_path), "id bigint, part int", "part") for _ in range(2))
     rows = spark.range(1).selectExpr("id", "1 AS part")
@@ -88,6 +107,15 @@ def test_replaying_a_day_replaces_only_that_day(spark, dirty_dir, tmp_path):
     assert_same_rows(table.read(), expected)
 
 
+def test_a_day_that_lost_its_slot_loses_its_rows_and_other_settings_are_refused(spark, dirty_dir, tmp_path):
+    day, output = Period(date(2024, 1, 15), date(2024, 1, 15)), str(tmp_path / "out")
+    assert not backfill(Tables(spark, dirty_dir), day, output, DEFAULT_RUN).table.read().isEmpty()
+    with pytest.raises(InputError, match="lookback of 6 days"):
+        backfill(Tables(spark, dirty_dir), day, output, Run(DEFAULT_RUN.time, lookback_days=3))
+    no_calendar = Tables(spark, write_tables(tmp_path / "in", route_calendar=[]))
+    assert backfill(no_calendar, day, output, DEFAULT_RUN, replace=True).table.read().isEmpty()
+
+
 def test_history_stays_readable_through_a_stop_and_ignores_a_repeated_run(spark, dirty_dir, tmp_path):
     output, expected = str(tmp_path), stated(dirty_dir, "worksheet_history_upsert")
     with stopped_at_commit(2):
@@ -115,14 +143,45 @@ def test_ledger_goes_on_after_a_stop_and_applies_each_load_once(spark, dirty_dir
 def test_the_order_and_split_of_loads_do_not_change_the_ledger(spark, dirty_dir, tmp_path):
     ledger, invoices = Ledger(spark, str(tmp_path), block_size=400_000), Tables(spark, dirty_dir).invoices
     for part in (2, 0, 1):
-        ledger.apply(f"part {part}", invoices.where(f"pmod(seq, 3) = {part}"))
+        ledger.apply(invoices.where(f"pmod(seq, 3) = {part}"))
     assert_same_rows(ledger.current.read().drop("bucket"), stated(dirty_dir, "invoice_ledger_merge"))
 
     before = set(ledger.current.folders())
-    ledger.apply("one resend", invoices.where("invoice_no = 7"))
+    ledger.apply(invoices)
+    assert set(ledger.current.folders()) == before
+    ledger.apply(invoices.where("invoice_no = 7").withColumn("seq", invoices.seq + 10**13))
     assert len(before) > 5 and len(before - set(ledger.current.folders())) == 1
-    with pytest.raises(InputError, match="already holds"):
-        invoice_ledger_merge(spark, dirty_dir, output_dir=str(tmp_path))
+
+
+def test_the_ledger_takes_later_exports(spark, tmp_path):
+    original, other = (1, 5, at("2024-01-26"), 3.0, 70, at("2024-01-29 18:00")), (2, 6, ORIGIN, 1.0, 71, None)
+    correction, new = (3, 5, at("2024-01-25"), 4.0, 70, at("2024-01-30 18:00")), (4, 7, ORIGIN, 2.0, 72, ORIGIN)
+    exports = {"2024-01-30": [original, other], "2024-01-31": [original, other, correction], "2024-03-01": [other, new]}
+    for day, invoices in exports.items():
+        data_dir = write_tables(tmp_path / day, invoices=invoices)
+        ledger = invoice_ledger_merge(spark, data_dir, run=Run(at(day)), output_dir=str(tmp_path / "out"))
+    current = ledger.select("invoice_no", "seq", "total_cases", "versions")
+    assert_same_rows(current, [(70, 3, 4.0, 2), (71, 2, 1.0, 1), (72, 4, 2.0, 1)])
+
+
+def test_landing_resumes_and_lets_the_worksheet_open_only_its_lookback(spark, dirty_dir, tmp_path):
+    tables = {name: read_rows(dirty_dir, name) for name in SCHEMAS}
+    for name in STAMPS:
+        tables[name] = [row for row in tables[name] if row[2] is None or row[2] >= at("2024-01-20")]
+    data_dir, store = write_tables(tmp_path / "in", **tables), tmp_path / "store"
+    with stopped_at_commit(3):
+        land_exports_by_day(spark, data_dir, output_dir=str(store))
+    totals = land_exports_by_day(spark, data_dir, output_dir=str(store))
+    assert_same_rows(totals, stated(data_dir, "land_exports_by_day"))
+
+    before = set(store.rglob("*.parquet"))
+    later = write_tables(tmp_path / "later", invoices=[*tables["invoices"], (-5000, 1, at("2024-01-21"), 1.0)])
+    land(Tables(spark, later).invoices, "invoices", str(store))
+    assert [part.parent.name for part in set(store.rglob("*.parquet")) ^ before] == ["invoice_day=2024-01-21"]
+
+    worksheet = stop_worksheet(spark, data_dir, store_dir=str(store))
+    assert min(re.findall(r"_day=([\d-]+)", " ".join(worksheet.inputFiles()))) == "2024-01-24"
+    assert_same_rows(worksheet, stated(data_dir, "stop_worksheet"))
 
 
 def test_intermediate_results_go_to_the_sessions_shared_folder(spark):

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import random
+import time
 from collections import defaultdict
 from decimal import Decimal
 from pathlib import Path
@@ -12,7 +14,7 @@ import pytest
 
 from routebook import InputError
 from routebook.catalog import JOBS
-from routebook.run import DEFAULT_RUN
+from routebook.run import DEFAULT_RUN, Run
 from routebook.schemas import SCHEMAS
 from routebook.sinks.set_aside import open_quarantine, open_unnumbered
 from routebook.sinks.tables import StoredTable
@@ -24,7 +26,7 @@ from routebook.streaming.worksheet import stream_worksheet
 from tests.support.compare import assert_same_rows, query, stated, tuples
 from tests.support.faults import stopped_at_commit
 from tests.support.files import read_exports
-from tests.support.tables import arrow_table, at, read_rows, write_tables
+from tests.support.tables import EXPECTED_DAY, arrow_table, at, numbered, read_rows, regular_calendar, write_tables
 
 STREAMED = ("invoices", "surveys", "csv_files")
 
@@ -38,16 +40,28 @@ COMMITS_PER_BATCH = {
     "stream_arrival_monitor": 1,
 }
 
+# A restart at a later time must go on from the same tables.
+FIRST_RUN_TIMES = {
+    "stream_worksheet": "2024-01-30 00:10",
+    "stream_route_progress": "2023-12-01 09:00",
+    "stream_buying_spells": "2023-12-01 09:00",
+}
+
 
 def deliver(data_dir: Path, name: str, part: int, rows: list[tuple]) -> None:
     folder = data_dir / f"{name}.parquet" / f"delivery={part}"
     folder.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table(name, rows), folder / f"_part-{part}.parquet")
+    # Each delivery is sixty days older than the one before, as a file restored from an archive would be.
+    os.utime(folder / f"_part-{part}.parquet", (time.time() - part * 60 * 86_400,) * 2)
     (folder / f"_part-{part}.parquet").rename(folder / f"part-{part}.parquet")
 
 
 def in_three_deliveries(spark, name: str, source_dir: str, tmp_path: Path, failing_commit: int):
-    """Run a job after each third of its shuffled input, stopping the second run in the middle of its batch."""
+    """Run a job after each third of its shuffled input, stopping the second run in the middle of its batch.
+
+    The first run is at an earlier time than the others. Its files are then spoiled, so no run can read them again.
+    """
     data_dir, tables = tmp_path / "in", {table: read_rows(source_dir, table) for table in SCHEMAS}
     for table, rows in tables.items():
         random.Random(0).shuffle(rows)
@@ -57,9 +71,12 @@ def in_three_deliveries(spark, name: str, source_dir: str, tmp_path: Path, faili
     def run(part: int):
         for table in STREAMED:
             deliver(data_dir, table, part, tables[table][part::3])
-        return JOBS[name](spark, str(data_dir), output_dir=str(tmp_path / "out"))
+        earlier = {"run": Run(at(FIRST_RUN_TIMES[name]))} if part == 0 and name in FIRST_RUN_TIMES else {}
+        return JOBS[name](spark, str(data_dir), output_dir=str(tmp_path / "out"), **earlier)
 
     run(0)
+    for table in STREAMED:
+        (data_dir / f"{table}.parquet/delivery=0/part-0.parquet").write_text("spoiled")
     with stopped_at_commit(failing_commit):
         run(1)
     return run(2)
@@ -102,7 +119,7 @@ def test_a_running_stream_joins_two_spells_when_a_late_sale_bridges_them(spark,
     deliver(tmp_path, "invoices", 0, [(1, 7, first, 1.0), (2, 7, last, 1.0)])
     invoices = Tables(spark, str(tmp_path)).stream("invoices")
     feed = buying_spells_feed(invoices, DEFAULT_RUN.time, str(tmp_path / "out"), rewrite_every)
-    running = feed.start(interval="200 milliseconds")
+    running = feed.start(interval="200 milliseconds", expire=True)
     try:
         running.processAllAvailable()
         assert tuples(feed.result()) == [(7, first, first, 1, True), (7, last, last, 1, False)]
@@ -113,6 +130,35 @@ def test_a_running_stream_joins_two_spells_when_a_late_sale_bridges_them(spark,
         running.stop()
 
 
+@pytest.mark.parametrize("name", [*FIRST_RUN_TIMES, "stream_survey_recovery", "stream_invoice_dedup"])
+def test_a_small_batch_writes_about_as_many_rows_as_it_has(spark, tmp_path, name):
+    customers, data_dir, output = range(3000), tmp_path / "in", tmp_path / "out"
+    first = {
+        "stops": [(customer, f"T{customer % 500}", 1, 2) for customer in customers],
+        "invoices": [(customer, at("2024-01-25"), 1, customer) for customer in customers],
+        "surveys": [(customer, at("2024-01-26"), "Store Closed") for customer in customers],
+        "route_calendar": regular_calendar(),
+        "territories": [],
+    }
+    for table, rows in first.items():
+        deliver(data_dir, table, 0, numbered(rows))
+
+    def rows_written() -> int:
+        JOBS[name](spark, str(data_dir), output_dir=str(output))
+        return sum(pq.read_metadata(part).num_rows for part in output.rglob("*.parquet"))
+
+    before = rows_written()
+    deliver(data_dir, "invoices", 1, [(9000 + customer, customer, EXPECTED_DAY, 2, customer) for customer in range(10)])
+    assert before >= 500 and 10 <= rows_written() - before <= 20
+
+
+def test_spells_cannot_go_back_in_time(spark, dirty_dir, tmp_path):
+    invoices = Tables(spark, dirty_dir).stream("invoices")
+    buying_spells_feed(invoices, DEFAULT_RUN.time, str(tmp_path))
+    with pytest.raises(InputError, match="cannot go back"):
+        buying_spells_feed(invoices, EXPECTED_DAY, str(tmp_path))
+
+
 def test_the_live_worksheet_does_not_start_without_a_slot(spark, tmp_path):
     with pytest.raises(InputError, match="no row for 2024-01-29"):
         stream_worksheet(spark, write_tables(tmp_path / "in", route_calendar=[]), output_dir=str(tmp_path / "out"))
