@@ -8,18 +8,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routebook.folders import folder_name
 from routebook.functions.dates import timestamp
-from routebook.functions.slots import SLOT, slot_status
+from routebook.functions.slots import SLOT, is_valid_slot, slot_status
 from routebook.operators.calendar import with_slot_codes
 from routebook.operators.keyed import lookup, stack
 from routebook.operators.worksheet import assess_stops
 from routebook.run import DEFAULT_RUN, Run
 from routebook.session import together
 from routebook.sinks.tables import rebuild_table
-from routebook.sinks.worksheet_csv import export_branch_worksheets
+from routebook.sinks.worksheet_csv import EXPORT_NAME, export_branch_worksheets
 from routebook.sources.csv_records import checked_records
 from routebook.sources.files import accepted, branch_of, is_named_as, read_branch_folders
-from routebook.sources.layouts import CSV_LAYOUTS, WORKBOOK_LAYOUTS
+from routebook.sources.layouts import CSV_LAYOUTS, TERRITORIES, WORKBOOK_LAYOUTS, Layout
 from routebook.sources.tables import Tables
 from routebook.sources.workbooks import checked_rows
 from routebook.workspace import materialize, output_folder
@@ -41,16 +42,6 @@ class BranchRun(NamedTuple):
     statuses: DataFrame
 
 
-class _Checked(NamedTuple):
-    """The checked records of the five kinds of file, with each one's place in its file as ``seq``."""
-
-    stops: DataFrame
-    invoices: DataFrame
-    surveys: DataFrame
-    calendar: DataFrame
-    territories: DataFrame
-
-
 def branch_preflight(spark: SparkSession, data_dir: str, *, run: Run = DEFAULT_RUN) -> DataFrame:
     """Tell before the daily run which branches' files would make it fail, and why.
 
@@ -76,44 +67,54 @@ def worksheets_from_branch_folders(spark: SparkSession, data_dir: str, *, run: R
 
 def preflight(csv_files: DataFrame, workbook_files: DataFrame, run: Run) -> DataFrame:
     """The status of every branch that has any of the given files."""
-    return _statuses(csv_files, workbook_files, _check(csv_files, workbook_files), run)
+    return _statuses(csv_files, workbook_files, *_check(csv_files, workbook_files, run))
 
 
 def run_branches(csv_files: DataFrame, workbook_files: DataFrame, run: Run, output_dir: str) -> BranchRun:
     """Write each good branch's worksheet, and every branch's status to ``output_dir/branch_status``.
 
-    A failed branch keeps its earlier worksheet and affects no other. All branches share one plan, in
-    which the branch is part of every key. The files are parsed once, so what is validated is also
-    what is used.
+    A status row also names the ``folder`` of the branch's worksheet. A failed branch keeps its earlier
+    worksheet and affects no other. All branches share one plan, in which the branch is part of every key.
+    The files are parsed once, so what is validated is also what is used.
     """
-    parse_all = (partial(materialize, rows) for rows in _check(csv_files, workbook_files))
-    checked = _Checked(*together(csv_files.sparkSession, *parse_all))
-    statuses = _statuses(csv_files, workbook_files, checked, run)
+    parse_all = (partial(materialize, rows) for rows in _check(csv_files, workbook_files, run))
+    records, sheets = together(csv_files.sparkSession, *parse_all)
+    folder = F.concat(F.lit(f"{EXPORT_NAME}/branch="), folder_name("branch"))
+    statuses = _statuses(csv_files, workbook_files, records, sheets).withColumn("folder", folder)
     statuses = rebuild_table(statuses, f"{output_dir}/branch_status", "status")
     slots = statuses.where(F.col("status") == "ok").select("branch", *SLOT)
 
-    stops, invoices, surveys, _, territories = map(accepted, checked)
+    stops, invoices, surveys = (_rows_of(records, layout) for layout in CSV_LAYOUTS)
     due = lookup(stops, slots, slots.columns, "left_semi")
-    worksheets = assess_stops(due, invoices, surveys, territories, run, scope=["branch"])
+    worksheets = assess_stops(due, invoices, surveys, _rows_of(sheets, TERRITORIES), run, scope=["branch"])
     worksheets = materialize(worksheets.drop("evidence"))
     export_branch_worksheets(worksheets, slots, output_dir, run.lookback_days)
     return BranchRun(worksheets.drop("seq"), statuses)
 
 
-def _check(csv_files: DataFrame, workbook_files: DataFrame) -> _Checked:
-    records = [checked_records(csv_files, layout) for layout in CSV_LAYOUTS]
-    sheet_rows = [checked_rows(workbook_files, layout) for layout in WORKBOOK_LAYOUTS]
-    return _Checked(*(rows.withColumnRenamed("record_no", "seq") for rows in records + sheet_rows))
+def _check(csv_files: DataFrame, workbook_files: DataFrame, run: Run) -> list[DataFrame]:
+    """The checked CSV records and sheet rows, from one scan of each table: all problems, and what the run needs."""
+    expected_day, faulty = timestamp(run.expected_day), F.col("problem").isNotNull()
+    recent = (F.col("invoice_ts") >= timestamp(run.cutoff)) | (F.col("survey_ts") == expected_day)
+    records = checked_records(csv_files, *CSV_LAYOUTS).where(faulty | recent | is_valid_slot())
+    in_use = (F.col("calendar_ts") == expected_day) | is_named_as([TERRITORIES])
+    sheets = checked_rows(workbook_files, *WORKBOOK_LAYOUTS).where(faulty | in_use)
+    return [rows.drop("invoice_no", "column_name", "raw_value") for rows in (records, sheets)]
+
+
+def _rows_of(checked: DataFrame, layout: Layout) -> DataFrame:
+    names = [name for name in layout.names if name in checked.columns]
+    return accepted(checked.where(is_named_as([layout]))).select("branch", F.col("record_no").alias("seq"), *names)
 
 
-def _statuses(csv_files: DataFrame, workbook_files: DataFrame, checked: _Checked, run: Run) -> DataFrame:
-    """Reduce the files' names, all their problems and the calendars to one row per branch, in one pass."""
-    expected_seq = F.when(F.col("calendar_ts") == timestamp(run.expected_day), F.col("seq"))
+def _statuses(csv_files: DataFrame, workbook_files: DataFrame, records: DataFrame, sheets: DataFrame) -> DataFrame:
+    """Reduce the files' names, all their problems and the expected day's calendar rows to one row per branch."""
+    calendar_seq = F.when(F.col("calendar_ts").isNotNull(), F.col("record_no")).alias("seq")
     facts = stack(
         csv_files.select(branch_of().alias("branch"), is_named_as(CSV_LAYOUTS).alias("found")),
         workbook_files.select(branch_of().alias("branch"), is_named_as(WORKBOOK_LAYOUTS).alias("found")),
-        checked.calendar.select("branch", "problem", expected_seq.alias("seq"), "day_name", "phase_name"),
-        *(rows.select("branch", "problem") for rows in checked if rows is not checked.calendar),
+        sheets.select("branch", "problem", calendar_seq, "day_name", "phase_name"),
+        records.select("branch", "problem"),
     )
     branches = facts.groupBy("branch").agg(
         F.count_if("found").cast("int").alias("files_found"),

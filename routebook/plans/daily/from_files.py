@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from routebook.operators.worksheet import build_worksheet
 from routebook.run import Run
 from routebook.session import together
-from routebook.sinks.worksheet_csv import export_worksheet
+from routebook.sinks.worksheet_csv import export_worksheet, export_worksheet_file
 from routebook.sources.exports import read_csv_export, read_workbook_export
 from routebook.sources.layouts import CSV_LAYOUTS, WORKBOOK_LAYOUTS
 
@@ -20,8 +20,9 @@ def worksheet_from_files(
     *,
     run: Run,
     output_dir: str,
-    single_file: bool = False,
+    single_file: bool = True,
     text_ids: bool = False,
+    date_format: str | None = None,
 ) -> DataFrame:
     """Read a folder's three CSV exports and two workbooks, and publish the day's worksheet as CSV.
 
@@ -29,14 +30,16 @@ def worksheet_from_files(
     Returns what the written files hold.
 
     Args:
-        single_file: Write one file in the schedule's order, instead of one part per task.
+        single_file: Write one file in the schedule's order, and number its records. That last step takes
+            one task; otherwise the worksheet is a folder with one part per task.
         text_ids: Compare customer ids as text, for a business whose ids are not whole numbers.
+        date_format: Spark's pattern for the exports' dates, such as ``dd.MM.yyyy``, if they have no usual form.
     """
     exports = [layout.with_type("customer_id", "string") if text_ids else layout for layout in CSV_LAYOUTS]
     inputs = together(
         spark,
-        *(partial(read_csv_export, spark, f"{data_dir}/{file.file_name}", file) for file in exports),
+        *(partial(read_csv_export, spark, f"{data_dir}/{file.file_name}", file, date_format) for file in exports),
         *(partial(read_workbook_export, spark, f"{data_dir}/{file.file_name}", file) for file in WORKBOOK_LAYOUTS),
     )
-    worksheet = build_worksheet(*inputs, run)
-    return export_worksheet(worksheet, output_dir, run.lookback_days, single_file)
+    export = export_worksheet_file if single_file else export_worksheet
+    return export(build_worksheet(*inputs, run), output_dir, run.lookback_days)

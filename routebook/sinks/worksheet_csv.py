@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routebook.folders import folder_name
+from routebook.folders import Folder, folder_name
 from routebook.functions.columns import column
 from routebook.functions.dates import day_of
 from routebook.functions.outcomes import NO_SALE
 from routebook.session import shuffle_partitions
-from routebook.workspace import materialize
+from routebook.workspace import materialize, output_folder
 
 EXPORT_NAME = "Stops_Worksheet.csv"
 
@@ -33,7 +33,7 @@ HEADERS = {
 }
 
 # Spark's defaults would escape quotes with a backslash, trim white space and lose NUL characters.
-_DIALECT = {
+DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
@@ -66,9 +66,22 @@ def export_worksheet(
         rows = rows.repartition(1).sortWithinPartitions("seq")
     rows = rows.drop("seq")
     folder = f"{output_dir}/{EXPORT_NAME}"
-    rows.withColumnsRenamed(HEADERS).write.options(header=True, **_DIALECT).mode("overwrite").csv(folder)
+    rows.withColumnsRenamed(HEADERS).write.options(header=True, **DIALECT).mode("overwrite").csv(folder)
     reader = rows.sparkSession.read.schema(rows.withColumnsRenamed(HEADERS).schema)
-    return reader.options(header=True, multiLine=True, **_DIALECT).csv(folder).toDF(*rows.columns)
+    return reader.options(header=True, multiLine=True, **DIALECT).csv(folder).toDF(*rows.columns)
+
+
+def export_worksheet_file(worksheet: DataFrame, output_dir: str, lookback_days: int) -> DataFrame:
+    """Write the plain file ``Stops_Worksheet.csv`` in the schedule's order, in place of the last one.
+
+    It is made in the shared folder and appears whole or not at all. Returns its records, with their ``row_no``.
+    """
+    spark = worksheet.sparkSession
+    scratch = output_folder(spark, None)
+    records = export_worksheet(worksheet, scratch, lookback_days, single_file=True)
+    [part] = (name for name in Folder(spark, f"{scratch}/{EXPORT_NAME}").names() if name.startswith("part-"))
+    Folder(spark, output_dir).replace(EXPORT_NAME, f"{scratch}/{EXPORT_NAME}/{part}")
+    return records.withColumn("row_no", F.monotonically_increasing_id() + 1)
 
 
 def export_branch_worksheets(
@@ -89,7 +102,7 @@ def export_branch_worksheets(
         .repartition(shuffle_partitions(rows.sparkSession), "branch")
         .sortWithinPartitions("branch", F.asc_nulls_first("seq"))
         .drop("seq")
-        .write.options(partitionOverwriteMode="dynamic", **_DIALECT)
+        .write.options(partitionOverwriteMode="dynamic", **DIALECT)
         .partitionBy("branch")
         .mode("overwrite")
         .csv(f"{output_dir}/{EXPORT_NAME}")

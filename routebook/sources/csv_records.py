@@ -7,12 +7,14 @@ run in the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routebook.functions.text import known_text
-from routebook.sources.files import files_to_parse
-from routebook.sources.layouts import Layout, typed_value
+from routebook.sources.files import files_to_parse, is_named_as
+from routebook.sources.layouts import Field, Layout, fields_of_all, typed_value
 
 # A field may open with a quoted part, in which a quote is doubled. Everywhere else a quote, and a CR
 # that ends no line, are plain text. All repeats are possessive, so matching takes linear time.
@@ -22,19 +24,22 @@ _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _BYTE_ORDER_MARK = "\ufeff"
 
 
-def checked_records(csv_files: DataFrame, layout: Layout) -> DataFrame:
-    """Every record of the layout's files, with its typed values and the ``problem`` it has, if any.
+def checked_records(csv_files: DataFrame, *layouts: Layout) -> DataFrame:
+    """Every record of the layouts' files, with its typed values and the ``problem`` it has, if any.
+
+    The files are scanned once. A record has the columns of all layouts, null where its own lacks one.
 
     ``record_no`` counts a file's records from 1 after the header; empty lines are no records. A file
     that cannot be used at all gives one row with ``record_no`` 0. The problems are ``empty_file``,
     ``missing_column``, ``extra_fields`` and ``bad_value``; ``column_name`` and ``raw_value`` point
     to the first faulty column. Missing markers and absent trailing fields are null and no fault.
     """
-    texts = {field: f"{field.name}_text" for field in layout.fields}
+    headers = {field: _header(field, layouts) for field in fields_of_all(layouts)}
+    texts = {field: f"{field.name}_text" for field in headers}
     values = (
-        _split_records(files_to_parse(csv_files, layout), layout)
+        _split_records(files_to_parse(csv_files, *layouts), headers)
         .withColumns({text: F.get("fields", F.col("places")[index]) for index, text in enumerate(texts.values())})
-        .withColumns({text: _unquote(F.col(text)) for text in texts.values()})
+        .withColumns({text: unquote(F.col(text)) for text in texts.values()})
         .withColumns({text: known_text(text) for text in texts.values()})
         .withColumns({field.name: typed_value(F.col(text), field) for field, text in texts.items()})
     )
@@ -44,9 +49,10 @@ def checked_records(csv_files: DataFrame, layout: Layout) -> DataFrame:
     for field, text in texts.items():
         if field.type != "string":
             unreadable = F.col(text).isNotNull() & F.col(field.name).isNull()
-            fault = fault.when(unreadable, _fault("bad_value", field.header, F.col(text)))
+            fault = fault.when(unreadable, _fault("bad_value", headers[field], F.col(text)))
     # Spark cannot push a filter on a generated column down, where it would repeat all the parsing.
-    return values.select("file_path", "branch", "record_no", *layout.names, F.inline(F.array(fault)))
+    names = (field.name for field in headers)
+    return values.select("file_path", "branch", "record_no", *names, F.inline(F.array(fault)))
 
 
 def ends_within_quotes(line: Column) -> Column:
@@ -54,19 +60,24 @@ def ends_within_quotes(line: Column) -> Column:
     return line.contains('"') & line.rlike(rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z')
 
 
-def _split_records(files: DataFrame, layout: Layout) -> DataFrame:
-    """One row per record with its raw ``fields``, and the ``places`` of the layout's columns among them."""
+def _header(field: Field, layouts: Sequence[Layout]) -> Column:
+    """The header under which a file has a field of that name, or null if its layout has none."""
+    own = ((layout, other) for layout in layouts for other in layout.fields if other.name == field.name)
+    return F.coalesce(*(F.when(is_named_as([layout]), other.header) for layout, other in own))
+
+
+def _split_records(files: DataFrame, headers: Mapping[Field, Column]) -> DataFrame:
+    """One row per record with its raw ``fields``, and the ``places`` of the wanted columns among them."""
     text = F.col("file_text")
     text = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     files = files.select("file_path", "branch", F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records"))
-    files = files.withColumn("header", F.transform(_fields(F.get("records", 0)), _unquote))
+    files = files.withColumn("header", F.transform(fields_of(F.get("records", 0)), unquote))
 
     file_fault = F.when(F.col("header").isNull(), _fault("empty_file"))
-    for field in layout.fields:
+    for field, header in headers.items():
         if field.required:
-            absent = ~F.array_contains("header", field.header)
-            file_fault = file_fault.when(absent, _fault("missing_column", field.header))
-    places = [(F.array_position("header", field.header) - 1).cast("int") for field in layout.fields]
+            file_fault = file_fault.when(~F.array_contains("header", header), _fault("missing_column", header))
+    places = [(F.array_position("header", header) - 1).cast("int") for header in headers.values()]
     files = files.withColumns({"file_fault": file_fault, "places": F.array(*places), "width": F.size("header")})
 
     usable = F.when(F.col("file_fault").isNull(), F.col("records"))
@@ -74,23 +85,24 @@ def _split_records(files: DataFrame, layout: Layout) -> DataFrame:
         files.select("*", F.posexplode_outer(usable).alias("position", "record"))
         .where(~F.col("position").eqNullSafe(0))
         .withColumns(
-            {"record_no": F.coalesce("position", F.lit(0)).cast("bigint"), "fields": _fields(F.col("record"))}
+            {"record_no": F.coalesce("position", F.lit(0)).cast("bigint"), "fields": fields_of(F.col("record"))}
         )
     )
 
 
-def _fields(record: Column) -> Column:
+def fields_of(record: Column) -> Column:
     """A record's fields, still in their quotes. Most records have none, and a plain split is faster."""
     matched = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
     return F.when(record.contains('"'), matched).otherwise(F.split(record, ","))
 
 
-def _unquote(field: Column) -> Column:
+def unquote(field: Column) -> Column:
+    """A raw field's text."""
     inner = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"?', "$1")
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def _fault(problem: str, header: str | None = None, raw_value: Column | None = None) -> Column:
+def _fault(problem: str, header: Column | None = None, raw_value: Column | None = None) -> Column:
     return F.struct(
         F.lit(problem).alias("problem"),
         F.lit(header).cast("string").alias("column_name"),

@@ -8,47 +8,39 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routebook.functions.columns import column
 from routebook.functions.text import known_text
 from routebook.schemas import InputError
-from routebook.sources.csv_records import ends_within_quotes
-from routebook.sources.layouts import Field, Layout, typed_value
+from routebook.sources.csv_lines import read_records
+from routebook.sources.csv_records import fields_of, unquote
+from routebook.sources.layouts import Field, Layout, ordinary_value
 from routebook.sources.workbooks import sheet_headers, sheet_rows
 from routebook.workspace import materialize
 
-_MISFIT = "_misfit"
 
-
-def read_csv_export(spark: SparkSession, path: str, layout: Layout, multi_line: bool | None = None) -> DataFrame:
+def read_csv_export(spark: SparkSession, path: str, layout: Layout, date_format: str | None = None) -> DataFrame:
     """A CSV file, or a folder of parts with one header, typed and with its order kept in ``seq``.
 
-    Spark splits a large file over many tasks, unless its fields hold line breaks; such an export should
-    come in parts. ``multi_line`` says whether they do. By default, a quick pass over the lines finds out.
-    A record with too many fields fails the job that reads it, and an unreadable value the job that uses it.
+    A large file is read by many tasks. Values may have any form that ``ordinary_value`` reads. A record
+    with too many fields or an unreadable value fails the job that reads it.
 
     Raises:
         InputError: A required header is absent.
     """
-    if multi_line is None:
-        multi_line = not spark.read.text(path).where(ends_within_quotes(F.col("value"))).isEmpty()
-
-    def reader() -> DataFrameReader:
-        return spark.read.options(header=True, escape='"', multiLine=multi_line, enforceSchema=False)
-
-    schema = reader().csv(path).schema
-    headers = list(schema.names)
+    headers, records = read_records(spark, path)
     layout = _with_headers(layout, headers)
-    raw = reader().schema(schema.add(_MISFIT, "string")).csv(path, columnNameOfCorruptRecord=_MISFIT)
+    # Spark cannot push a filter below a generated column, where it would parse every record again.
+    split = records.withColumn("fields", F.explode(F.array(fields_of(F.col("record")))))
+    too_long = _failure(f"{layout.file_name} has too many fields in ", F.col("record"))
+    checked = split.where(F.when(F.size("fields") > len(headers), too_long).otherwise(True))
 
-    # Spark marks records with too few fields as well, but those have nothing in their last column.
-    too_long = F.col(_MISFIT).isNotNull() & column(headers[-1]).isNotNull()
-    record = F.concat_ws(",", *map(column, headers))
-    position = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    seq = F.when(too_long, _failure(f"{layout.file_name} has too many fields after ", record)).otherwise(position)
-    return raw.select(seq.alias("seq"), *(_strict_value(layout, field) for field in layout.fields))
+    texts = {field: f"text_{number}" for number, field in enumerate(layout.fields)}
+    raw = {text: unquote(F.get("fields", headers.index(field.header))) for field, text in texts.items()}
+    values = [_strict_value(known_text(text), layout, field, date_format) for field, text in texts.items()]
+    return checked.withColumns(raw).select("seq", F.inline(F.array(F.struct(*values))))
 
 
 def read_workbook_export(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
@@ -77,10 +69,9 @@ def _with_headers(layout: Layout, headers: list[str]) -> Layout:
     return replace(layout, fields=tuple(fields))
 
 
-def _strict_value(layout: Layout, field: Field) -> Column:
-    text = known_text(field.header)
+def _strict_value(text: Column, layout: Layout, field: Field, date_format: str | None) -> Column:
     failure = _failure(f"{layout.file_name} has an unreadable {field.header}: ", text)
-    return F.when(text.isNotNull(), F.coalesce(typed_value(text, field), failure)).alias(field.name)
+    return F.when(text.isNotNull(), F.coalesce(ordinary_value(text, field, date_format), failure)).alias(field.name)
 
 
 def _failure(message: str, detail: Column) -> Column:

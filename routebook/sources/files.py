@@ -2,29 +2,55 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routebook.folders import Folder
-from routebook.sources.layouts import Layout
+from routebook.session import shuffle_partitions
+from routebook.shipping import ship_with_tasks
+from routebook.sources.layouts import CSV_LAYOUTS, WORKBOOK_LAYOUTS, Layout
+
+ship_with_tasks(__name__)
 
 
 def read_branch_folders(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """The files under ``root/BRANCH/``, in the shape of the ``csv_files`` and ``workbook_files`` tables.
+    """The five files of each ``root/BRANCH/``, in the shape of the ``csv_files`` and ``workbook_files`` tables.
 
-    Bytes that are not UTF-8 become replacement characters, so that one such file stops nothing. Spark
-    does not list files of no bytes, or names that start with a dot or underscore: they count as absent.
+    Spark's own listing hides empty folders, empty files and names with a leading underscore, so the
+    executors open the files by name. Each folder also has a row of its own, ``BRANCH/``, so that a branch
+    without any file is known. Bytes that are not UTF-8 become replacement characters.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    prefix_length = len(Folder(spark, root).location.rstrip("/")) + 1
-    file_path = F.substr("path", F.lit(prefix_length + 1)).alias("file_path")
-    text = F.make_valid_utf8(F.col("content").cast("string"))
-    return (
-        reader.load(root, pathGlobFilter="*.csv").select(file_path, text.alias("file_text")),
-        reader.load(root, pathGlobFilter="*.xlsx").select(file_path, F.col("content").alias("file_bytes")),
-    )
+    location = Folder(spark, root).uri
+    files, path = FileSystem.from_uri(location)
+    names = [entry.base_name for entry in files.get_file_info(FileSelector(path)) if entry.type == FileType.Directory]
+    branches = spark.createDataFrame(pa.table({"branch": pa.array(names, pa.string())}))
+    branches = branches.repartition(shuffle_partitions(spark), "branch")
+
+    def contents(layouts: Sequence[Layout]) -> DataFrame:
+        read = partial(_read_files, location=location, names=[layout.file_name for layout in layouts])
+        return branches.mapInArrow(read, "file_path string, file_bytes binary")
+
+    text = F.make_valid_utf8(F.col("file_bytes").cast("string"))
+    return contents(CSV_LAYOUTS).select("file_path", text.alias("file_text")), contents(WORKBOOK_LAYOUTS)
+
+
+def _read_files(batches: Iterator[pa.RecordBatch], location: str, names: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    files, root = FileSystem.from_uri(location)
+    for branch in (branch for batch in batches for branch in batch["branch"].to_pylist()):
+        contents = {f"{branch}/": b""}
+        for path in (f"{branch}/{name}" for name in names):
+            try:
+                if files.get_file_info(f"{root}/{path}").is_file:
+                    with files.open_input_stream(f"{root}/{path}") as stream:
+                        contents[path] = stream.read()
+            except PermissionError:
+                contents[path] = b""
+        yield pa.record_batch({"file_path": list(contents), "file_bytes": list(contents.values())})
 
 
 def branch_of() -> Column:
@@ -38,19 +64,19 @@ def is_named_as(layouts: Sequence[Layout]) -> Column:
     return name.isin(*(layout.file_name for layout in layouts))
 
 
-def files_of(files: DataFrame, layout: Layout) -> DataFrame:
-    """The files of one layout, each with its ``branch``. Stray copies and lock files are left out."""
-    return files.where(is_named_as([layout])).withColumn("branch", branch_of())
+def files_of(files: DataFrame, *layouts: Layout) -> DataFrame:
+    """The files of the layouts, each with its ``branch``. Stray copies and lock files are left out."""
+    return files.where(is_named_as(layouts)).withColumn("branch", branch_of())
 
 
-def files_to_parse(files: DataFrame, layout: Layout) -> DataFrame:
+def files_to_parse(files: DataFrame, *layouts: Layout) -> DataFrame:
     """``files_of``, dealt over all cores if the scan alone would load them unevenly.
 
     Spark sizes a scan's tasks by compressed bytes, which says little about the work of parsing. A
     table that is large enough to give every core several tasks is not shuffled.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
-    chosen = files_of(files, layout)
+    chosen = files_of(files, *layouts)
     return chosen if files.rdd.getNumPartitions() >= 2 * cores else chosen.repartition(cores, "branch")
 
 

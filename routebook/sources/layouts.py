@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
@@ -90,12 +91,24 @@ TERRITORIES = Layout(
 CSV_LAYOUTS = (STOPS, INVOICES, SURVEYS)
 WORKBOOK_LAYOUTS = (CALENDAR, TERRITORIES)
 
-# The readable forms of values. A date is yyyy-MM-dd or M/d/yyyy, perhaps followed by HH:mm:ss.
+# The forms of values that a branch must keep to. A date is yyyy-MM-dd or M/d/yyyy, perhaps followed by HH:mm:ss.
 _WHOLE_NUMBER = r"\A-?\d+\z"
 _NUMBER = r"\A-?\d+(\.\d+)?\z"
 _YEAR = r"(?!0000)\d{4}"
 _DATE = rf"\A({_YEAR}-\d\d-\d\d|\d\d?/\d\d?/{_YEAR})( \d\d:\d\d:\d\d)?\z"
 
+# The wider forms that spreadsheets and databases export.
+_ANY_WHOLE_NUMBER = r"\A([-+]?\d+)(?:\.0*)?\z"
+_ANY_NUMBER = r"(?i)\A[-+]?((\d+\.?\d*|\.\d+)(e[-+]?\d+)?|inf(inity)?)\z"
+_ANY_DAY = rf"{_YEAR}-\d\d?-\d\d?|{_YEAR}/\d\d?/\d\d?|\d\d?/\d\d?/{_YEAR}"
+_AFTER_HOUR = r":\d\d(:\d\d(\.\d+)?)?"
+_ANY_DATE = rf"\A({_ANY_DAY})([ T]\d\d?{_AFTER_HOUR}| (0?[1-9]|1[0-2]){_AFTER_HOUR} ?[AP]M)?\z"
+
+
+def fields_of_all(layouts: Sequence[Layout]) -> list[Field]:
+    """One field for each column name of the layouts, which must agree in its type."""
+    return list({field.name: field for layout in layouts for field in layout.fields}.values())
+
 
 def typed_value(text: Column, field: Field) -> Column:
     """A CSV field's value, or null if the text is unreadable or too large for the field's type.
@@ -111,3 +124,25 @@ def typed_value(text: Column, field: Field) -> Column:
         number = text.try_cast(field.type)
         return F.when(text.rlike(_NUMBER) & (F.abs(number) < math.inf), number)
     return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast(field.type))
+
+
+def ordinary_value(text: Column, field: Field, date_format: str | None = None) -> Column:
+    """``typed_value`` for the wider forms: ``1.0``, ``.5``, ``1e-7``, ``2024-01-29T14:30`` or ``1/29/2024 2:30 PM``.
+
+    Spaces around a number or a date are ignored. A ``date_format`` replaces the forms of dates.
+    """
+    if field.type == "string":
+        return text
+    text = F.trim(text)
+    if field.type == "timestamp_ntz":
+        return F.to_timestamp_ntz(text, F.lit(date_format)) if date_format else _ordinary_date(F.upper(text))
+    if field.type == "double":
+        return F.when(text.rlike(_ANY_NUMBER), text.try_cast(field.type))
+    return F.regexp_extract(text, _ANY_WHOLE_NUMBER, 1).try_cast(field.type)
+
+
+def _ordinary_date(text: Column) -> Column:
+    year_first = F.translate(F.regexp_replace(text, r"\A(\d\d?)/(\d\d?)/(\d+)", "$3-$1-$2"), "/", "-")
+    on_the_dial = F.rtrim(year_first, F.lit(" APM")).try_cast("timestamp_ntz")
+    half_days = text.endswith("PM").cast("int") - (text.endswith("M") & text.contains(" 12:")).cast("int")
+    return F.when(text.rlike(_ANY_DATE), on_the_dial + F.expr("INTERVAL 12 HOURS") * half_days)

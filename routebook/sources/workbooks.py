@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import astuple
 from functools import partial
 from itertools import islice
@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from routebook.functions.text import known_text
 from routebook.shipping import ship_with_tasks
 from routebook.sources.files import branch_of, files_to_parse
-from routebook.sources.layouts import Layout
+from routebook.sources.layouts import Layout, fields_of_all
 from routebook.sources.xlsx import DAMAGE, first_sheet
 
 ship_with_tasks(__name__)
@@ -24,31 +24,35 @@ _ROWS_PER_BATCH = 10_000
 _ARROW_TYPES = {"string": pa.string(), "timestamp_ntz": pa.timestamp("us")}
 
 
-def checked_rows(workbook_files: DataFrame, layout: Layout) -> DataFrame:
-    """The ``sheet_rows`` of every branch's workbook of one layout, each with its ``branch``."""
-    return sheet_rows(files_to_parse(workbook_files, layout), layout).select(branch_of().alias("branch"), "*")
+def checked_rows(workbook_files: DataFrame, *layouts: Layout) -> DataFrame:
+    """The ``sheet_rows`` of every branch's workbooks of the layouts, each with its ``branch``."""
+    return sheet_rows(files_to_parse(workbook_files, *layouts), *layouts).select(branch_of().alias("branch"), "*")
 
 
-def sheet_rows(workbooks: DataFrame, layout: Layout) -> DataFrame:
+def sheet_rows(workbooks: DataFrame, *layouts: Layout) -> DataFrame:
     """Every non-empty row below the header on each workbook's first sheet, with its typed values.
 
+    A workbook is read by the layout whose file name it has, or else by the first.
+
     ``record_no`` is the row's number in the sheet. Empty cells and missing markers are null, and so is
     a text cell in a date column. A workbook that cannot be used gives one row with ``record_no`` 0 and
     the ``problem`` ``unreadable_file`` or ``missing_column``, the latter with its ``column_name``.
     """
+    fields = fields_of_all(layouts)
     schema = pa.schema(
         [
             ("file_path", pa.string()),
             ("record_no", pa.int32()),
-            *((field.name, _ARROW_TYPES[field.type]) for field in layout.fields),
+            *((field.name, _ARROW_TYPES[field.type]) for field in fields),
             *((name, pa.string()) for name in ("problem", "column_name", "raw_value")),
         ]
     )
-    read = partial(_read_workbooks, fields=list(map(astuple, layout.fields)), schema=schema)
+    by_name = {layout.file_name: list(map(astuple, layout.fields)) for layout in layouts}
+    read = partial(_read_workbooks, layouts=by_name, schema=schema)
     rows = workbooks.select("file_path", "file_bytes").mapInArrow(
         read, from_arrow_schema(schema, prefer_timestamp_ntz=True)
     )
-    return rows.withColumns({field.name: known_text(field.name) for field in layout.fields if field.type == "string"})
+    return rows.withColumns({field.name: known_text(field.name) for field in fields if field.type == "string"})
 
 
 def sheet_headers(content: Column) -> Column:
@@ -68,10 +72,14 @@ def _headers(content: bytes) -> list[str] | None:
 
 
 def _read_workbooks(
-    batches: Iterator[pa.RecordBatch], fields: Sequence[tuple], schema: pa.Schema
+    batches: Iterator[pa.RecordBatch], layouts: Mapping[str, Sequence[tuple]], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    files = (file for batch in batches for file in batch.to_pylist())
-    rows = ({"file_path": file["file_path"], **row} for file in files for row in _bind_rows(file["file_bytes"], fields))
+    files = (file.values() for batch in batches for file in batch.to_pylist())
+    rows = (
+        {"file_path": path, **row}
+        for path, content in files
+        for row in _bind_rows(content, layouts[max(layouts, key=path.endswith)])
+    )
     while some_rows := list(islice(rows, _ROWS_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(some_rows, schema)
 

@@ -105,9 +105,10 @@ def write_files(folder: Path, files: dict[str, str | bytes]) -> str:
     return str(folder)
 
 
-def csv_parts(folder: Path) -> list[list[list[str]]]:
-    """The records of each CSV part in a folder."""
-    return [_records(part.read_bytes().decode()) for part in sorted(folder.glob("part-*.csv"))]
+def csv_parts(path: Path) -> list[list[list[str]]]:
+    """The records of each CSV part in a folder, or of a single file."""
+    parts = [path] if path.is_file() else sorted(path.glob("part-*.csv"))
+    return [_records(part.read_bytes().decode()) for part in parts]
 
 
 def read_exports(files: Iterable[tuple[str, str]], layout: Layout) -> tuple[list[tuple], list[tuple]]:

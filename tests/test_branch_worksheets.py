@@ -116,3 +116,23 @@ def test_good_branches_replace_their_worksheet_and_failed_ones_keep_it(spark, tm
     statuses, after = run()
     assert statuses == [("a", "ok"), ("b", "missing_column"), ("c d", "ok")]
     assert after == before | {"branch=a": [[header]]}
+
+
+def test_every_folder_gets_a_status_and_a_worksheet_that_can_be_found_by_name(spark, tmp_path):
+    root, output = tmp_path / "in", tmp_path / "out"
+    (root / "empty").mkdir(parents=True)
+    write_files(root, {"stray.txt": "no branch"})
+    write_files(root / "blank", dict.fromkeys(good_branch(), ""))
+    write_files(root / "one blank", good_branch() | {"Invoices_Report.csv": ""})
+    for branch in ("_b", "Köln"):
+        write_files(root / branch, good_branch())
+    statuses = worksheets_from_branch_folders(spark, str(root), run=DEFAULT_RUN, output_dir=str(output))
+    assert tuples(statuses.select("branch", "status")) == [
+        ("Köln", "ok"),
+        ("_b", "ok"),
+        ("blank", "unreadable_file"),
+        ("empty", "missing_file"),
+        ("one blank", "unreadable_file"),
+    ]
+    folder = statuses.where("branch = 'Köln'").first().folder
+    assert folder == "Stops_Worksheet.csv/branch=K~C3~B6ln" and len(csv_parts(output / folder)) == 1

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
@@ -15,7 +16,7 @@ from routebook.sources.exports import read_csv_export
 from routebook.sources.layouts import INVOICES
 from tests.support.compare import tuples
 from tests.support.files import QUESTION, csv_parts, good_branch, workbook, write_files
-from tests.support.tables import numbered, write_tables
+from tests.support.tables import at, numbered, write_tables
 
 VERDICT_HEADERS = [
     "Expected Day of Sale",
@@ -98,6 +99,8 @@ def test_a_faulty_file_fails_the_job_and_leaves_the_last_worksheet(spark, tmp_pa
         ({"Invoices_Report.csv": ""}, InputError, "Invoices_Report.csv.*Customer ID"),
         ({"Invoices_Report.csv": f"{header}1,29.01.2024,5\n"}, PySparkException, "unreadable Date: 29.01.2024"),
         ({"Invoices_Report.csv": f"{header}1,2024-01-29,1,000\n"}, PySparkException, "too many fields"),
+        ({"Invoices_Report.csv": f"{header}1,2020-01-29,,5\n"}, PySparkException, "too many fields"),
+        ({"Invoices_Report.csv": f"{header}1,1/29/2024 14:30 PM,5\n"}, PySparkException, "unreadable Date"),
         ({"config/phases.xlsx": b"PK"}, InputError, "phases.xlsx cannot be opened"),
         ({"config/region lookup.xlsx": workbook([["Region"]])}, InputError, "lookup.xlsx.*Territory"),
     ]:
@@ -112,3 +115,33 @@ def test_a_large_export_is_split_over_tasks_and_keeps_its_order(spark, tmp_path,
     rows = read_csv_export(spark, f"{write_files(tmp_path, {'big.csv': text})}/big.csv", INVOICES)
     assert rows.rdd.getNumPartitions() > 5
     assert rows.orderBy("seq").toArrow()["customer_id"].to_pylist() == list(range(5000))
+
+
+def test_an_export_with_line_breaks_in_its_fields_is_split_too(spark, tmp_path, configure):
+    rng, pieces = random.Random(0), ['"', ",", "\n", "\n", "\r\n", "é", "word "]
+    notes = ["".join(rng.choices(pieces, k=rng.randint(1, 9))) for _ in range(1500)]
+    notes[700] = "a field that covers several whole splits\n" * 400
+    quoted = [note.replace('"', '""') for note in notes]
+    text = "".join(f'{n},,1,12" pipe,"{note}"\r\n' for n, note in enumerate(quoted))
+    configure({"spark.sql.files.maxPartitionBytes": "4000"})
+    folder = write_files(tmp_path, {"big.csv": f'Customer ID,Date,Total Cases,Item,"Long\nnote"\r\n{text}'})
+    rows = read_csv_export(spark, f"{folder}/big.csv", INVOICES)
+    assert rows.select("seq.split").distinct().count() > 5
+    assert [(row[1], *row[-2:]) for row in rows.orderBy("seq").collect()] == [
+        (n, '12" pipe', note) for n, note in enumerate(notes)
+    ]
+
+
+def test_ordinary_forms_of_dates_and_numbers_load(spark, tmp_path):
+    forms = {
+        "1,2024-01-29 14:30,.5": (1, at("2024-01-29 14:30"), 0.5),
+        "2.0,2024-01-29T14:30:00.5,1e-7": (2, at("2024-01-29 14:30:00.5"), 1e-7),
+        " +3 ,1/29/2024 2:30:00 PM,-3.": (3, at("2024-01-29 14:30"), -3.0),
+        "4,2024/1/9 12:05 am,inf": (4, at("2024-01-09 00:05"), math.inf),
+        "9007199254740993.0,9/3/2023 12:30PM,2E3": (9007199254740993, at("2023-09-03 12:30"), 2000.0),
+    }
+    header = "Customer ID,Date,Total Cases\n"
+    folder = write_files(tmp_path, {"usual.csv": header + "\n".join(forms), "dotted.csv": f"{header}1,03.09.2023,1"})
+    assert tuples(read_csv_export(spark, f"{folder}/usual.csv", INVOICES).drop("seq")) == list(forms.values())
+    dotted = read_csv_export(spark, f"{folder}/dotted.csv", INVOICES, "dd.MM.yyyy")
+    assert tuples(dotted.select("invoice_ts")) == [(at("2023-09-03"),)]

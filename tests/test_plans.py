@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from routebook.catalog import JOBS
 from routebook.operators.sales import recent_invoices
 from routebook.operators.schedule import with_customer, with_region
+from routebook.operators.skew import KeyFilter
 from routebook.run import DEFAULT_RUN
 from routebook.sources.csv_records import checked_records
 from routebook.sources.files import rejected
@@ -74,6 +75,18 @@ def test_a_filter_on_faults_does_not_repeat_the_parsing(spark, dirty_dir):
     assert plan_of(rejected(checked)).count("regexp_extract_all") == plan_of(checked).count("regexp_extract_all")
 
 
+def test_the_branches_files_are_scanned_once(spark, dirty_dir):
+    plan = plan_of(JOBS["branch_preflight"](spark, dirty_dir))
+    for table, content in (("csv_files", "file_text"), ("workbook_files", "file_bytes")):
+        assert sum(content in scan for scan in scans(plan, table)) == 1
+
+
+def test_a_stored_table_is_narrowed_to_a_batchs_keys_before_any_shuffle(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    narrowed = KeyFilter(spark.range(10), "id").narrow(spark.range(100_000))
+    assert narrowed.count() == 10 and "hashpartitioning" not in plan_of(narrowed)
+
+
 def test_customers_are_broadcast_only_while_they_measure_small(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
     export = spark.range(600_000).selectExpr("id AS seq", "if(id % 3 = 0, 0, id % 1000) AS customer_id")
