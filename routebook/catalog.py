@@ -21,6 +21,8 @@ from routebook.plans.customers.habits import better_visit_day, buying_cadence, c
 from routebook.plans.daily.corrections import corrected_outcomes
 from routebook.plans.daily.follow_up import follow_up_list, worksheet_rule_audit
 from routebook.plans.daily.from_files import worksheet_from_files
+from routebook.plans.daily.landing import land_exports_by_day
+from routebook.plans.daily.makeups import makeup_visit_plan
 from routebook.plans.daily.profile import approx_input_profile
 from routebook.plans.daily.summaries import lookback_sensitivity, outcome_rollup
 from routebook.plans.daily.worksheet import lookback_extract, stop_worksheet, worksheet_export
@@ -30,9 +32,11 @@ from routebook.plans.history.trends import customer_service_card, retention_afte
 from routebook.plans.history.upsert import worksheet_history_upsert
 from routebook.plans.invoices.anomalies import misdated_invoices, quantity_outliers, reversed_sales
 from routebook.plans.invoices.estimates import approx_lookback_buyers, approx_order_size_quantiles
+from routebook.plans.invoices.gaps import invoice_number_gaps
 from routebook.plans.invoices.ledger import invoice_ledger_merge, resent_invoice_impact
 from routebook.plans.invoices.volumes import daily_net_cases, region_daily_volume
 from routebook.plans.reasons.conflicts import survey_sale_conflicts
+from routebook.plans.reasons.mistyped import mistyped_survey_customers
 from routebook.plans.reasons.wording import reason_breakdown, reason_spelling_map
 from routebook.plans.schedule.audits import schedule_audit, territory_lookup_audit
 from routebook.plans.schedule.balance import route_load, route_rebalance
@@ -57,9 +61,11 @@ JOBS_BY_SUBJECT = {
         outcome_rollup,
         lookback_sensitivity,
         follow_up_list,
+        makeup_visit_plan,
         worksheet_rule_audit,
         corrected_outcomes,
         approx_input_profile,
+        land_exports_by_day,
     ),
     "Branches": (
         branch_preflight,
@@ -117,6 +123,7 @@ JOBS_BY_SUBJECT = {
         resent_invoice_impact,
         reversed_sales,
         misdated_invoices,
+        invoice_number_gaps,
         quantity_outliers,
         approx_lookback_buyers,
         approx_order_size_quantiles,
@@ -125,6 +132,7 @@ JOBS_BY_SUBJECT = {
         reason_breakdown,
         reason_spelling_map,
         survey_sale_conflicts,
+        mistyped_survey_customers,
     ),
     "Streams": (
         stream_worksheet,

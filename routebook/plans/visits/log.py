@@ -21,6 +21,11 @@ def past_visits(tables: Tables, run: Run, with_cases: bool = False) -> DataFrame
     return answered_visits(*tables.open("stops", "invoices", "surveys", "route_calendar"), run.history, with_cases)
 
 
+def open_visits(tables: Tables, run: Run) -> DataFrame:
+    """The past visits that neither an invoice nor a survey answered."""
+    return past_visits(tables, run).where(~F.col("served") & ~F.col("surveyed"))
+
+
 def visit_log(
     spark: SparkSession, data_dir: str, *, run: Run = DEFAULT_RUN, output_dir: str | None = None
 ) -> DataFrame:
