@@ -6,22 +6,25 @@ import argparse
 import inspect
 import json
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.errors import AnalysisException
 
-from routebook.catalog import JOBS, JOBS_BY_SUBJECT
+from routebook.catalog import JOBS_BY_SUBJECT
 from routebook.run import DEFAULT_RUN, Run
 from routebook.schemas import InputError
 from routebook.session import build_session
 
+Catalog = Mapping[str, Sequence[Callable]]
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run the job that the arguments name, and return the process's exit status."""
-    parser = _parser()
+
+def main(arguments: Sequence[str] | None = None, catalog: Catalog = JOBS_BY_SUBJECT) -> int:
+    """Run the job of ``catalog`` that the arguments name, and return the process's exit status."""
+    jobs = {job.__name__: job for own in catalog.values() for job in own}
+    parser = _parser(jobs, _job_list(catalog))
     options = parser.parse_args(arguments)
-    job = JOBS[options.job]
+    job = jobs[options.job]
     accepted = inspect.getfullargspec(job).kwonlyargs
 
     settings = dict(options.set)
@@ -50,14 +53,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(names: Collection[str], job_list: str) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="routebook",
-        description="Run one route-service job on a data folder.",
-        epilog=_job_list(),
+        description="Run one job on a data folder.",
+        epilog=job_list,
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument("job", choices=JOBS, metavar="JOB", help="one of the jobs below")
+    parser.add_argument("job", choices=names, metavar="JOB", help="one of the jobs below")
     parser.add_argument("data_dir", metavar="DATA_DIR", help="the folder that holds the job's input")
     parser.add_argument("--output", metavar="DIR", help="where a job that writes keeps its files and tables")
     parser.add_argument("--save", metavar="DIR", help="write the result to this new Parquet folder, not the screen")
@@ -84,9 +87,9 @@ def _setting(text: str) -> tuple[str, object]:
         raise argparse.ArgumentTypeError(f"expected NAME=JSON, such as single_file=true, not {text!r}") from error
 
 
-def _job_list() -> str:
+def _job_list(catalog: Catalog) -> str:
     lines = []
-    for subject, jobs in JOBS_BY_SUBJECT.items():
+    for subject, jobs in catalog.items():
         lines.append(f"\n{subject}:")
         lines.extend(f"  {job.__name__}\n      {inspect.getdoc(job).splitlines()[0]}" for job in jobs)
     return "\n".join(lines)

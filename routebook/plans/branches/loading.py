@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from routebook.functions.dates import day_of
 from routebook.operators.calendar import with_slot_codes
-from routebook.operators.keyed import stack
 from routebook.schemas import DAY_COLUMNS
 from routebook.session import together
 from routebook.sinks.set_aside import open_quarantine
@@ -53,7 +52,7 @@ def csv_quarantine(spark: SparkSession, data_dir: str, *, output_dir: str | None
     """
     files = Tables(spark, data_dir).csv_files
     quarantine = open_quarantine(spark, output_folder(spark, output_dir))
-    faults = stack(*(rejected(checked_records(files, layout)) for layout in CSV_LAYOUTS))
+    faults = rejected(checked_records(files, *CSV_LAYOUTS))
     quarantine.reload(faults, files.where(is_named_as(CSV_LAYOUTS)).select("file_path"))
     return quarantine.read().where(is_named_as(CSV_LAYOUTS))
 

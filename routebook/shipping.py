@@ -11,6 +11,6 @@ def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them, instead of importing them there.
 
     The executors then need no copy of this library. Such functions may use the standard library,
-    NumPy and Arrow, and other modules that are shipped in the same way.
+    installed packages, and other modules that are shipped in the same way.
     """
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
