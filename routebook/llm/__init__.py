@@ -2,4 +2,8 @@
 
 Each module holds one operator, as functions from DataFrames to DataFrames. ``jobs`` applies them to the
 tables of a data folder. The rest of the library does not depend on this package.
+
+Every operator reads whole texts of any length, and gives no rows for an empty table. Extra input columns never
+get in its way: one that returns its input keeps them, replacing only those named like its own results, and any
+other ignores them. Each operator's docstring says what it makes of nulls, ties and repeated rows.
 """

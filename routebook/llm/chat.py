@@ -72,7 +72,7 @@ def format_conversations(
 
     Turns are ordered by ``turn`` with nulls first, then by role in the order of the rules, then by text.
     Repeated rows count once, and a null text is empty. Roles are trimmed and lower-cased; a null or unknown
-    one has to be relabelled. The rows without ``conv_id`` form one conversation.
+    one has to be relabelled. The rows without ``conv_id`` form one conversation. An empty table gives no rows.
 
     A conversation of up to ``part_turns`` turns is part 0. A longer one comes in consecutive parts whose
     texts add up to the whole, and its repair is still the cheapest overall: each part is reduced to its

@@ -39,7 +39,7 @@ def near_duplicate_vectors(
     rows: ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id`` (the smallest id that links
     reach) and ``kept``. A vector that is null, zero or not finite throughout has no links, nor has a row
     without an id. Shorter vectors are filled up with zeros. Rows that share an id are one vector: the least
-    of their usable ones.
+    of their usable ones. An empty table gives no rows.
 
     Equal vectors go on as one, with their number. Bands of code bits put the others in buckets of about
     ``bucket_size``, with enough bands to miss a pair at the threshold at ``miss_rate``. Only codes are shuffled

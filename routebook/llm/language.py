@@ -101,6 +101,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only the text is read, and nothing is shuffled. A tie goes to the first language by name. A text that
     is null or has no letter is ``und`` with score 0, as is every text under a model of no languages.
+    All rows and other columns come back, repeated ones too; an empty table stays empty.
     """
     weights = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
     score = partial(_score, languages=model.languages, priors=model.log_priors, weights=weights, ngrams=model.ngrams)

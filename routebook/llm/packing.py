@@ -71,6 +71,7 @@ def pack_examples(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
 
     Every row is an example of its own, also with a null or repeated ``doc_id``, and other columns are
     ignored. A row without ids has no piece, a null id is 0, and an id bears loss unless its mask is false.
+    An example of any length is placed whole, in as many pieces as it takes. An empty table gives no rows.
 
     Each task packs its rows in pools of some thousand sequences, so nothing is shuffled. The open sequence
     takes the fitting piece whose demand has the largest weighted dot product with the room left, the

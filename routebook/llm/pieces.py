@@ -48,7 +48,8 @@ def encode_pieces(docs: DataFrame, model: Broadcast, *, add_begin: bool = False,
 
     Piece ``i`` came from the bytes ``begins[i]:ends[i]`` of the original text in UTF-8. Where several pieces
     come from one character, the last gets its span and the others an empty one; so do the begin and end
-    ids. A null text is empty. Rows are independent of each other, and nothing is shuffled.
+    ids. A null text is empty. All rows and other columns come back, repeated ones too, and an empty table
+    stays empty. Nothing is shuffled.
 
     The text is normalised here, by longest prefixes of the model's compiled character map, recording each
     byte's origin. The library then segments it, and the pieces' bounds are projected back to the source.

@@ -27,6 +27,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame, *, slice_days: int =
     The verdict is ``blocked``, ``allowed`` or ``unlisted``, or ``invalid`` for a URL that is null or has no host.
     A capture without a time is judged by the lists as they finally stand. Hosts ignore case and a final dot;
     paths keep their case and ignore empty segments. Scheme, credentials, port, query and fragment are ignored.
+    Repeated captures each get their verdict, and under empty lists every valid URL is ``unlisted``.
 
     The as-of join is keyed by pattern, slice of time and salt. So a busy host is spread over many tasks, and
     a capture meets only the intervals of its own slice, however long a pattern's history is.

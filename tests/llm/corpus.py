@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 import re
 from collections.abc import Iterable
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Tokenizer
 
 # Texts at the edges of splitting, normalising and encoding.
 ODD_TEXTS = [
@@ -46,3 +48,24 @@ def smallest_linked(nodes: Iterable[int], links: list[tuple[int, int]]) -> dict[
         for one, other in apart:
             label[one] = label[other] = min(label[one], label[other])
     return label
+
+
+def shingles(text: str | None) -> set[tuple]:
+    """A text's distinct runs of five words, with A to Z in lower case."""
+    words = [word.encode().lower() for word in words_of(text)]
+    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} if words else set()
+
+
+def classes_by_all_pairs(rows: list[tuple]) -> list[tuple]:
+    """The near-duplicate classes of ids and texts, from comparing every set with every other."""
+    sets = {doc_id: shingles(text) for doc_id, text in rows}
+    pairs = combinations(sets.items(), 2)
+    links = [(i, j) for (i, a), (j, b) in pairs if not a.isdisjoint(b) and 100 * len(a & b) >= 75 * len(a | b)]
+    label = smallest_linked(sets, links)
+    return [(doc_id, len(sets[doc_id]), label[doc_id], label[doc_id] == doc_id) for doc_id, _ in rows]
+
+
+def library_ids(path: str, texts: list[str | None]) -> list[list[int]]:
+    """The ids that the tokenizers library gives each whole text."""
+    encodings = Tokenizer.from_file(path).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    return [encoding.ids for encoding in encodings]

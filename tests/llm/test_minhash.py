@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,23 +12,12 @@ from pyspark.sql import functions as F
 
 from routebook.llm.classes import link_classes
 from routebook.llm.minhash import keep_one_per_class, near_duplicate_classes, shingle_sets, signatures
-from tests.llm.corpus import ODD_TEXTS, documents, prose, smallest_linked, words_of
+from tests.llm.corpus import ODD_TEXTS, classes_by_all_pairs, documents, prose, smallest_linked
 from tests.support.compare import assert_same_rows, tuples
 
 
-def shingles(text: str | None) -> set[tuple]:
-    words = [word.encode().lower() for word in words_of(text)]
-    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} if words else set()
-
-
-def by_all_pairs(rows: list[tuple]) -> list[tuple]:
-    sets = {doc_id: shingles(text) for doc_id, text in rows}
-    pairs = combinations(sets.items(), 2)
-    label = smallest_linked(sets, [(i, j) for (i, a), (j, b) in pairs if a and 100 * len(a & b) >= 75 * len(a | b)])
-    return [(doc_id, len(sets[doc_id]), label[doc_id], label[doc_id] == doc_id) for doc_id, _ in rows]
-
-
-def test_classes_equal_those_of_all_pairs(spark):
+def test_classes_equal_those_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr("routebook.llm.minhash._BLOCK_SHINGLES", 4000)
     choose, base, passage, long = random.Random(0), prose(1, 120), prose(2, 80), prose(3, 60_000)
     texts = [base[:32], base[:25], base[40:71], base[40:64], long, long[:-5000], ["ONE", "Two"], ["one", "two"], ["É"]]
     # Edited copies on both sides of the threshold, a chain of overlaps, and documents that share one passage.
@@ -40,7 +29,18 @@ def test_classes_equal_those_of_all_pairs(spark):
     everything = [" ".join(words) for words in texts] + ODD_TEXTS * 2 + ["é", "a a a a a a a a", "A a a\na a"]
     choose.shuffle(everything)
     rows = list(enumerate(everything, -5))
-    assert_same_rows(near_duplicate_classes(documents(spark, rows)), by_all_pairs(rows))
+    assert_same_rows(near_duplicate_classes(documents(spark, rows)), classes_by_all_pairs(rows))
+
+
+def test_a_link_between_two_spokes_is_found_though_neither_is_close_to_their_hub(spark):
+    rows = []
+    for group in range(40):
+        core = prose(group, 100)
+        texts = [core + prose(100 + group, 40), core, core[:-1]]
+        rows += [(3 * group + at, " ".join(words)) for at, words in enumerate(texts)]
+    minima = signatures(shingle_sets(pa.array([text for _, text in rows]), 5), 2).reshape(40, 3, 2)
+    assert (minima == minima[:, :1]).all(axis=(1, 2)).sum() > 10
+    assert_same_rows(near_duplicate_classes(documents(spark, rows), bands=2, band_size=1), classes_by_all_pairs(rows))
 
 
 def test_null_and_repeated_ids_and_clashing_columns(spark):

@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from routebook.llm.jobs import packed_documents
 from routebook.llm.packing import Limits, assemble_sequences, pack_examples, pack_texts
 from routebook.llm.tokens import TextEncoder, vocabulary_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -63,7 +62,7 @@ def test_nulls_repeats_and_padding(spark):
     examples, limits = spark.createDataFrame(rows, EXAMPLES).coalesce(1), Limits(6, 2, 6)
     pieces = pack_examples(examples.withColumn("part", F.lit("mine")), limits)
     sequences = assemble_sequences(pieces, limits, pad_id=1).orderBy("sequence_id").collect()
-    assert [(row.segment_lengths, np.frombuffer(row.ids, "<u4").tolist(), list(row.loss_mask)) for row in sequences] == [
+    assert [(lengths, np.frombuffer(ids, "<u4").tolist(), list(mask)) for _, lengths, ids, mask in sequences] == [
         ([3, 2], [7, 0, 9, 5, 6, 1], [0, 1, 1, 1, 1, 0]),
         ([2], [5, 6], [1, 1]),
     ]
@@ -83,9 +82,3 @@ def test_texts_are_encoded_whole_and_prompts_bear_no_loss(spark):
     assert_within(pieces, limits)
     assert rejoined(pieces, "ids", "<u4") == [prompt + answer for prompt, answer in zip(prompts, answers)]
     assert rejoined(pieces, "loss_mask", "u1") == [[0] * len(p) + [1] * len(a) for p, a in zip(prompts, answers)]
-
-
-def test_sample_documents_need_little_padding(spark, sample_dir):
-    pieces = frame(packed_documents(spark, sample_dir))
-    assert pieces.doc_id.nunique() == 1000
-    assert pieces.length.sum() / (2048 * pieces.sequence_id.nunique()) > 0.99

@@ -14,23 +14,17 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from routebook.llm import tokens
 from routebook.llm.elias_fano import EliasFano
 from routebook.llm.token_files import Shard, read_token_files, write_token_files
 from routebook.llm.tokens import TextEncoder, vocabulary_file
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import ODD_TEXTS, documents, library_ids, prose
 
 BYTE_LEVEL, WORD_LEVEL = "byte_bpe_50k.json", "word_bpe_49k.json"
 FRAGMENTS = [*"aBs1.,!' \n\t\r\x0b\x1féàΣ \u0085́ 　🫠", "  ", "'ll", "<|endoftext|>"]
 
 
-def library_ids(path: str, texts: list[str | None]) -> list[list[int]]:
-    encodings = Tokenizer.from_file(path).encode_batch([text or "" for text in texts], add_special_tokens=False)
-    return [encoding.ids for encoding in encodings]
-
-
 @pytest.mark.parametrize("name", [BYTE_LEVEL, WORD_LEVEL])
 def test_cached_words_give_the_ids_of_whole_texts(spark, monkeypatch, name):
     monkeypatch.setattr(tokens, "_CACHE_BYTES", 20_000)
