@@ -43,6 +43,7 @@ class Tables:
         """
         if self._store_dir and name in STAMPS:
             table = landed_table(self.spark, self._store_dir, name)
+            # Dates order as their text does. The folders of null and of signed years are left for Spark to prune.
             return table.read(day for day in table.partitions if not (since and "0" < day < since.isoformat()))
         if name not in self._opened:
             self._opened[name] = self.spark.read.parquet(f"{self._data_dir}/{name}.parquet")

@@ -76,7 +76,7 @@ def invoice_dedup_feed(invoices: DataFrame, output_dir: str) -> Feed:
     def apply(batch: DataFrame, label: str) -> None:
         unnumbered.commit(unnumbered_rows(batch), label=label)
         numbered = batch.where(F.col("invoice_no").isNotNull()).withColumn("invoice_day", day_of("invoice_ts"))
-        new = landed.unseen(numbered, content)
-        landed.commit(new.groupBy(*content, "invoice_day").agg(F.min("seq").alias("seq")), label=label)
+        distinct = numbered.groupBy(*content, "invoice_day").agg(F.min("seq").alias("seq"))
+        landed.commit(landed.unseen(materialize(distinct), content) if landed.depth else distinct, label=label)
 
     return Feed(folder, invoices.withColumn("total_cases", known_cases()), apply, landed.read, [landed, unnumbered])
