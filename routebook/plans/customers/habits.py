@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routebook.functions.dates import CYCLE_DAYS
+from routebook.functions.quantities import known_cases
 from routebook.functions.slots import is_valid_slot
 from routebook.operators.ranking import overall_running_totals
 from routebook.operators.sales import customer_volumes, sale_days
@@ -75,10 +76,10 @@ def customer_volume_classes(spark: SparkSession, data_dir: str, *, run: Run = DE
 
     Class A makes up the first 80% of the volume and class B the next 15%. The running total is kept
     as a decimal, so that a customer exactly on a boundary falls on the right side of it. Customers
-    with an infinite volume share the whole total equally.
+    with an infinite volume share the whole total equally. Infinite sales and returns give no volume.
     """
     volumes = customer_volumes(Tables(spark, data_dir).invoices, run.closed_cycles)
-    volumes = materialize(volumes.where(F.col("cases") > 0))
+    volumes = materialize(volumes.where(known_cases("cases") > 0))
     exact = _in_fitting_unit(F.col("cases"), volumes.agg(F.max("cases")).first()[0] or 1).cast("decimal(24, 6)")
     ranked, totals = overall_running_totals(volumes, [F.desc("cases"), "customer_id"], rank=F.lit(1), running=exact)
 

@@ -236,7 +236,8 @@ def test_a_placeholder_date_is_no_wrong_year_even_around_new_year(job):
 
 @pytest.mark.parametrize("huge", [1e18, 1e300, math.inf])
 def test_a_huge_volume_is_class_a(job, huge):
-    classes = job("customer_volume_classes", invoices=[(1, ORIGIN, 5), (2, ORIGIN, huge), (3, ORIGIN, huge)])
+    volumes = [(1, 5), (2, huge), (3, huge), (4, huge), (4, -huge)]
+    classes = job("customer_volume_classes", invoices=[(customer, ORIGIN, cases) for customer, cases in volumes])
     assert_same_rows(classes, [(2, huge, 1, 0.5, "A"), (3, huge, 2, 1.0, "A"), (1, 5.0, 3, 1.0, "C")])
 
 
