@@ -4,27 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routebook.llm.arrays import Ragged, mix, ranges, runs, slices
-from routebook.llm.classes import link_classes, with_classes
+from routebook.llm.classes import link_classes, smallest_reachable, with_classes
 from routebook.llm.frames import id_of, sized_for_join, stored, text_of, with_group_summary
 from routebook.llm.words import Fingerprints, Words
-from routebook.operators.ranking import top_per_group
 from routebook.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _SLICE_BYTES = 2**19
-# Up to this many, Spark picks a bucket's hubs on the map side instead of gathering the bucket.
-_HUBS_PER_TURN = 1000
+# A block holds about this many shingles. A set counts as 512 at least, which also bounds a block's documents.
+_BLOCK_SHINGLES, _LEAST_LOAD = 2**19, 512
+_SHINGLES_AT_ONCE = 2**12
 
 
 def near_duplicate_classes(
@@ -37,13 +36,16 @@ def near_duplicate_classes(
 
     A to Z are lower-cased. A text of fewer than ``shingle_words`` words is one shingle. A null text, or
     one without words, has no shingles and no links. Rows that share an id are one document, linked
-    through any of its texts. A row without an id has no links and a null class, and is kept.
+    through any of its texts. A row without an id has no links and a null class, and is kept. Long texts
+    are read whole, and an empty table gives no rows.
 
     Equal sets are linked at once and go on as one. The others meet in the buckets of their signatures'
     bands; the defaults miss about five in a million pairs at 75%, and fewer above. A bucket's members
-    are compared with one hub only, on their full sets of 64-bit shingle hashes. A bucket that still
-    holds several classes gets new hubs, until all its pairs are connected, compared or ruled out by
-    an exact bound. So no bucket is capped, and a group of copies costs in proportion to its size.
+    are compared with its hub only, on their full sets of 64-bit shingle hashes, so a group of copies costs
+    in proportion to its size.
+
+    No bucket is capped, and no link is lost to the star shape. Where a bucket still holds several classes,
+    an exact bound rules out the members that share too little, and the rest are compared block by block.
     """
     texts = docs.select(id_of(), text_of())
     sketch = partial(_sketches, shingle_words=shingle_words, bands=bands, band_size=band_size)
@@ -54,18 +56,17 @@ def near_duplicate_classes(
     shingle = partial(_sets, shingle_words=shingle_words)
     sets = stored(_of_members(texts, members).mapInArrow(shingle, "doc_id long, set array<long>"))
 
-    classes = _links_of_equal_sets(comparable)
-    for turn in count():
-        hubs = _hubs(members, turn)
-        links = _confirmed(_star_edges(members, hubs, min_percent), sets, min_percent)
-        classes = link_classes(classes.union(links), "doc_id")
-        others = members.join(hubs, ["bucket", "doc_id"], "left_anti").drop("component_id")
-        members = _undecided(with_classes(others, classes, "doc_id").drop("kept"), min_percent)
-        if turn == 0 and not members.isEmpty():
-            members = _undecided(_count_shared(members, _of_members(sets, members)), min_percent)
-            sets = stored(_of_members(sets, members))
-        if members.isEmpty():
-            return with_classes(sketches.select("doc_id", "n_shingles"), classes, "doc_id")
+    stars = _confirmed(_star_edges(members, min_percent), sets, min_percent)
+    classes = link_classes(_links_of_equal_sets(comparable).union(stars), "doc_id")
+
+    spokes = with_classes(members.where(F.col("doc_id") != F.col("hub_id")), classes, "doc_id")
+    rest = _undecided(spokes.selectExpr("bucket", "doc_id", "component_id", "size", "size AS shared"), min_percent)
+    if not rest.isEmpty():
+        sets = stored(_of_members(sets, rest))
+        rest = _undecided(_count_shared(rest, sets), min_percent)
+    if not rest.isEmpty():
+        classes = link_classes(classes.union(_remaining_links(rest, sets, min_percent)), "doc_id")
+    return with_classes(sketches.select("doc_id", "n_shingles"), classes, "doc_id")
 
 
 def keep_one_per_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -86,49 +87,40 @@ def _links_of_equal_sets(sketches: DataFrame) -> DataFrame:
 
 
 def _bucket_members(sketches: DataFrame) -> DataFrame:
-    """The distinct sets in each bucket of two or more. ``shared`` bounds a set's overlap with another class."""
+    """The distinct sets in each bucket of two or more, with the bucket's smallest id as its hub."""
     originals = sketches.groupBy("digest", "n_shingles", "buckets").agg(F.min("doc_id").alias("doc_id"))
     placed = originals.select(F.explode("buckets").alias("bucket"), "doc_id", F.col("n_shingles").alias("size"))
-    crowded = with_group_summary(placed, "bucket", "doc_id", F.col("members") > 1, members=F.count("*"))
-    return crowded.drop("members").withColumns({"shared": F.col("size"), "component_id": F.col("doc_id")})
+    hub = {"hub_id": F.min("doc_id"), "hub_size": F.min_by("size", "doc_id"), "members": F.count("*")}
+    return with_group_summary(placed, "bucket", "doc_id", F.col("members") > 1, **hub).drop("members")
 
 
 def _of_members(rows: DataFrame, members: DataFrame) -> DataFrame:
     return rows.join(sized_for_join(stored(members.select("doc_id").distinct()), 16), "doc_id", "left_semi")
 
 
-def _hubs(members: DataFrame, turn: int) -> DataFrame:
-    """Each bucket's next hubs: one at first, then sixteen times as many in every turn.
-
-    Members with the fewest shingles of their own attract the most links. They alternate with the members
-    of late classes, which tend to be the stragglers that keep a large class's bucket open.
-    """
-    order = F.desc("component_id") if turn and turn % 2 == 0 else F.col("size") - F.col("shared")
-    return top_per_group(members, ["bucket"], [order, "size", "doc_id"], min(16**turn, _HUBS_PER_TURN), "place")
-
-
-def _star_edges(members: DataFrame, hubs: DataFrame, min_percent: int) -> DataFrame:
-    """The pairs of a hub and a member of another class that could overlap enough."""
-    most = F.least("member.shared", "hub.shared")
-    possible = 100 * most >= min_percent * (F.col("member.size") + F.col("hub.size") - most)
-    apart = F.col("member.component_id") != F.col("hub.component_id")
-    stars = members.alias("member").join(hubs.alias("hub"), F.col("member.bucket").eqNullSafe(F.col("hub.bucket")))
-    return stars.where(apart & possible).select("member.doc_id", F.col("hub.doc_id").alias("hub_id")).distinct()
+def _star_edges(members: DataFrame, min_percent: int) -> DataFrame:
+    """The pairs of a member and its hub whose sizes allow a link."""
+    alike = 100 * F.least("size", "hub_size") >= min_percent * F.greatest("size", "hub_size")
+    return members.where(alike & (F.col("doc_id") != F.col("hub_id"))).select("doc_id", "hub_id").distinct()
 
 
 def _confirmed(edges: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """The edges that hold on the full sets. They are compared where the member lies, so a hub's are spread."""
-    with_hub = edges.join(sets.toDF("hub_id", "hub_set").hint("shuffle_hash"), "hub_id")
-    both = with_hub.join(sets.hint("shuffle_hash"), "doc_id")
+    """The edges that hold on the full sets.
+
+    The hub's set is joined last. Its edges then carry their true weight, so Spark sees and splits a large star.
+    """
+    with_member = edges.join(sets.hint("shuffle_hash"), "doc_id")
+    both = with_member.join(sets.toDF("hub_id", "hub_set").hint("shuffle_hash"), "hub_id")
     common = F.size(F.array_intersect("set", "hub_set")).cast("long")
     sizes = F.size("set").cast("long") + F.size("hub_set")
     return both.where((100 + min_percent) * common >= min_percent * sizes).select("doc_id", "hub_id")
 
 
 def _undecided(members: DataFrame, min_percent: int) -> DataFrame:
-    """The members that might still be linked to another class in their bucket.
+    """The members that might still be linked to another class in their bucket, with that bucket's ``load``.
 
-    A link needs ``shared`` to cover enough of the member's own set and of the partner's unshared shingles.
+    ``shared`` bounds a member's overlap with any other class. A link needs it to cover enough of the
+    member's own set and of the partner's unshared shingles.
     """
     mixed = with_group_summary(
         stored(members),
@@ -138,9 +130,10 @@ def _undecided(members: DataFrame, min_percent: int) -> DataFrame:
         lowest=F.min("component_id"),
         highest=F.max("component_id"),
         least_unshared=F.min(F.col("size") - F.col("shared")),
+        load=_load(),
     )
     possible = 100 * F.col("shared") >= min_percent * (F.col("size") + F.col("least_unshared"))
-    return stored(mixed.where(possible).select(*members.columns))
+    return stored(mixed.where(possible).select(*members.columns, "load"))
 
 
 def _count_shared(members: DataFrame, sets: DataFrame) -> DataFrame:
@@ -153,7 +146,64 @@ def _count_shared(members: DataFrame, sets: DataFrame) -> DataFrame:
     bounds = {"lowest": F.min("component_id"), "highest": F.max("component_id")}
     shared = with_group_summary(shingles, "shingle", "doc_id", F.col("lowest") < F.col("highest"), **bounds)
     counted = members.join(shared.groupBy("doc_id").count(), "doc_id")
-    return counted.withColumn("shared", F.least("size", "count")).drop("count")
+    return counted.withColumn("shared", F.least("size", "count")).drop("count", "load")
+
+
+def _remaining_links(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Links that connect all classes with a close enough pair in some bucket. No pairs are shuffled.
+
+    Each document is a host in one block of its largest bucket. It visits every block in which a bucket-mate
+    of an earlier class is a host. A large class is usually the earliest, so only its stragglers travel.
+    """
+    largest = F.max(F.struct("load", "bucket"))
+    block = F.xxhash64(largest["bucket"], _share(largest["load"]))
+    hosts = stored(members.groupBy("doc_id", "component_id").agg(block.alias("block")))
+    hosted = members.join(hosts.select("doc_id", "block"), "doc_id")
+    earliest = hosted.groupBy("bucket", "block").agg(F.min("component_id").alias("earliest"))
+    invited = members.join(earliest, "bucket").where(F.col("component_id") > F.col("earliest"))
+    visits = stored(invited.select("block", "doc_id", "component_id", "size").distinct())
+    visits = stored(with_group_summary(visits, "block", "doc_id", F.lit(True), load=_load()))
+
+    visitors = visits.select("block", _share(F.col("load")).alias("party"), "doc_id", "component_id")
+    at_home = hosts.join(visitors.select("block", "party").distinct(), "block")
+    everyone = visitors.withColumn("visits", F.lit(True)).unionByName(at_home.withColumn("visits", F.lit(False)))
+    parties = everyone.join(sets, "doc_id").groupBy("block", "party")
+    return parties.applyInArrow(lambda party: _link_party(party, min_percent), "one long, other long")
+
+
+def _load() -> Column:
+    return F.sum(F.greatest("size", F.lit(_LEAST_LOAD)))
+
+
+def _share(load: Column) -> Column:
+    """The part that a document falls in when a group of that load is cut into blocks."""
+    return F.pmod(F.xxhash64("doc_id"), F.ceil(load / _BLOCK_SHINGLES))
+
+
+def _link_party(party: pa.Table, min_percent: int) -> pa.Table:
+    """Compare a block's hosts with a party of visitors, and link each class to the smallest that it thus reaches."""
+    classes, member_of = np.unique(party["component_id"].to_numpy(), return_inverse=True)
+    visits = party["visits"].to_numpy()
+    hosts, visitors = (Ragged.of_lists(party["set"].filter(side).combine_chunks()) for side in (~visits, visits))
+    sizes = np.add.outer(hosts.lengths, visitors.lengths)
+    host, visitor = np.nonzero((100 + min_percent) * _overlaps(hosts, visitors) >= min_percent * sizes)
+    roots = classes[smallest_reachable(member_of[~visits][host], member_of[visits][visitor], len(classes))]
+    return pa.table({"one": classes, "other": roots}).filter(classes != roots)
+
+
+def _overlaps(some: Ragged, others: Ragged) -> np.ndarray:
+    """The sizes of all intersections between two lists of sets, as products of their incidence matrices."""
+    common = pa.array(some.values).filter(pc.is_in(some.values, pa.array(others.values))).unique()
+    cells = [(sets.owners, pc.index_in(sets.values, common).fill_null(-1).to_numpy()) for sets in (some, others)]
+    counts = np.zeros((len(some), len(others)))
+    for first in range(0, len(common), _SHINGLES_AT_ONCE):
+        width = min(_SHINGLES_AT_ONCE, len(common) - first)
+        left, right = matrices = [np.zeros((height, width), np.float32) for height in counts.shape]
+        for matrix, (row, column) in zip(matrices, cells):
+            within = (first <= column) & (column < first + width)
+            matrix[row[within], column[within] - first] = 1
+        counts += left @ right.T
+    return counts
 
 
 def _sketches(
