@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routebook.llm.arrays import Ragged, ranges, runs, slices
-from routebook.llm.frames import computed_columns, id_of, sized_for_join, stored, text_of, with_group_summary
+from routebook.llm.frames import computed_columns, id_of, stored, text_of, with_group_summary
 from routebook.llm.words import Fingerprints, Words
 from routebook.shipping import ship_with_tasks
 
@@ -30,7 +30,8 @@ def cut_repeated_passages(docs: DataFrame, *, min_words: int = 50, head_words: i
     added or replaced: ``removed_words``, and ``removed_spans``, the half-open ranges of word numbers that
     went. Words compare exactly and white space does not matter; a word takes the space after it along.
     The first document with a passage keeps it, and repeats within one id stay, so repeated rows get the
-    same result. Null, empty and short texts, and rows without an id, come back unchanged.
+    same result. Null, empty and short texts, and rows without an id, come back unchanged. Long texts are
+    read whole, and an empty table gives no rows.
 
     Every window of ``min_words`` words selects the suffix at its minimiser, the run of ``head_words``
     words with the least hash. Equal windows select equal heads, so about one suffix in sixteen finds
@@ -75,9 +76,9 @@ def _per_text(texts: DataFrame, find: partial, fields: str) -> DataFrame:
 
 def _with_spans(docs: DataFrame, spans: DataFrame, how: str) -> tuple[DataFrame, Column]:
     """Join each document to the list of its spans, which is no longer than its text. Also returns that column."""
-    lists = stored(spans.groupBy(*_TEXT_KEY).agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
+    lists = spans.groupBy(*_TEXT_KEY).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     same_text = (docs["doc_id"] == lists["doc_id"]) & (F.hash(docs["text"]) == lists["version"])
-    joined = docs.join(sized_for_join(lists, 64 + 32 * F.size("spans")), same_text, how)
+    joined = docs.join(lists.hint("shuffle_hash"), same_text, how)
     return joined.drop(lists["doc_id"], lists["version"]), lists["spans"]
 
 
