@@ -62,6 +62,8 @@ class WordCache:
         bounds = self._word_bounds(texts)
         words = Ragged(texts.values, bounds).strings().dictionary_encode()
         ids = Ragged.of_lists(self._look_up(words.dictionary).take(words.indices))
+        # Arrow's allocator would otherwise hold on to the cache's earlier copies, several times its size.
+        pa.default_memory_pool().release_unused()
         return Ragged(ids.values, ids.offsets[np.searchsorted(bounds, texts.offsets)])
 
     def _word_bounds(self, texts: Ragged) -> np.ndarray:
