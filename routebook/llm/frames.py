@@ -39,7 +39,8 @@ def stored(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     with configured(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        saved = materialize(rows)._jdf
+        # Spark reads that setting when a DataFrame is made, so this has to be a new one.
+        saved = materialize(rows.select("*"))._jdf
     plain = spark._jsparkSession.internalCreateDataFrame(saved.queryExecution().toRdd(), saved.schema(), False)
     return DataFrame(plain, spark)
 
