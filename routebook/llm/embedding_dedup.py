@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,13 +15,15 @@ from routebook.llm.arrays import Ragged, slices
 from routebook.llm.binary_codes import LEFT, RIGHT, Quantizer
 from routebook.llm.classes import link_classes, smallest_reachable, with_classes
 from routebook.llm.frames import id_of, sized_for_join, stored, with_group_summary
-from routebook.llm.vectors import row_bytes, unit_rows, usable_vectors
+from routebook.llm.vectors import cosine, row_bytes, unit_rows, usable_vectors
 from routebook.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_TILE = ["band", "bucket", "left_block", "right_block"]
+_BUCKET = ["band", "bucket"]
+_TILE = [*_BUCKET, "left_block", "right_block"]
 _SLICE_VALUES = 2**18
+_ROUNDING_MARGIN = 1e-12
 
 
 def near_duplicate_vectors(
@@ -48,6 +51,8 @@ def near_duplicate_vectors(
 
     A bucket of more than ``block_size`` vectors is cut into blocks, and a task takes two blocks at a time.
     Pairs never leave a task: it returns link counts, and one link per vector that keeps the groups connected.
+    The near copies that crowd such a bucket form a core if they lie within half the threshold's angle of one of
+    them. They are then all linked by the triangle inequality, and are counted without meeting each other.
     """
     if not 0 < min_cosine < 1:
         raise ValueError("min_cosine must lie between 0 and 1")
@@ -59,10 +64,13 @@ def near_duplicate_vectors(
     band_bits = math.ceil(math.log2(max(size / bucket_size, 1)))
     screen = Screen(Quantizer(dimensions or 1, seed), band_bits, min_cosine, miss_rate, confidence, seed)
     coded = stored(originals.mapInArrow(screen.encode, "vec_id long, code binary, buckets array<long>"))
-    tiles = _tiles(coded.select("vec_id", "code", F.posexplode("buckets").alias("band", "bucket")), block_size)
+    cores = _cores(_in_buckets(coded), originals, block_size, min_cosine)
+    tiles = _tiles(_in_buckets(coded.join(cores.drop("copies"), "vec_id", "left")), block_size)
     doubtful = tiles.groupBy(*_TILE).applyInArrow(lambda tile: screen.select(tile), tiles.schema)
     fetched = doubtful.join(originals, "vec_id").groupBy(*_TILE)
-    found = stored(fetched.applyInArrow(lambda tile: screen.confirm(tile), "original long, links long, hub long"))
+    confirmed = fetched.applyInArrow(lambda tile: screen.confirm(tile), "original long, links long, hub long")
+    in_cores = with_group_summary(cores, "core", "vec_id", F.lit(True), total=F.sum("copies"))
+    found = stored(confirmed.union(in_cores.select("vec_id", F.col("total") - F.col("copies"), "core")))
 
     links = members.select("vec_id", "original").union(found.select("hub", "original").distinct())
     classes = link_classes(links.where(F.col("vec_id") != F.col("original")), "vec_id")
@@ -72,14 +80,42 @@ def near_duplicate_vectors(
     return with_classes(everyone, classes, "vec_id")
 
 
+def _in_buckets(coded: DataFrame) -> DataFrame:
+    return coded.select("*", F.posexplode("buckets").alias(*_BUCKET)).drop("buckets")
+
+
+def _cores(placed: DataFrame, originals: DataFrame, block_size: int, min_cosine: float) -> DataFrame:
+    """The vectors that are so close to the centre of a crowded bucket that they join its ``core``.
+
+    A centre is the member with the least hash, and a vector joins the least centre that is close enough.
+    A cloud of near copies thus agrees on one centre, although its members are in different buckets.
+    """
+    centre = F.min_by("vec_id", F.xxhash64("vec_id")).alias("core")
+    crowded = stored(placed.groupBy(*_BUCKET).agg(centre, F.count("*").alias("size")).where(F.col("size") > block_size))
+    offers = placed.join(sized_for_join(crowded, 32), _BUCKET).select("vec_id", "core").distinct()
+    centres = stored(originals.selectExpr("vec_id AS core", "embedding AS centre").join(crowded, "core", "left_semi"))
+    pairs = offers.join(originals, "vec_id").join(sized_for_join(centres, 8 * F.size("centre") + 32), "core")
+    close = pairs.where(cosine("embedding", "centre") >= math.cos(math.acos(min_cosine) / 2) + _ROUNDING_MARGIN)
+    return stored(close.groupBy("vec_id", "copies").agg(F.min_by("core", F.xxhash64("core")).alias("core")))
+
+
 def _tiles(placed: DataFrame, block_size: int) -> DataFrame:
-    """Give each vector a ``block`` of its bucket, and repeat it for every block that it has to meet."""
-    large = stored(placed.groupBy("band", "bucket").count().where(F.col("count") > block_size))
-    blocks = F.coalesce(F.ceil(F.col("count") / block_size), F.lit(1)).cast("int")
-    dealt = placed.join(sized_for_join(large, 32), ["band", "bucket"], "left").select(
+    """Give each vector a ``block`` of its bucket, and repeat it for every block that it has to meet.
+
+    A crowded bucket's largest core gets the last blocks to itself, and these meet only the others.
+    """
+    by_core = placed.groupBy(*_BUCKET, "core").count()
+    largest = F.max(F.when(F.col("core").isNotNull(), F.struct("count", "core")))
+    buckets = by_core.groupBy(*_BUCKET).agg(F.sum("count").alias("size"), largest.alias("main"))
+    sized = placed.join(sized_for_join(stored(buckets.where(F.col("size") > block_size)), 48), _BUCKET, "left")
+
+    in_core, core_size, draw = F.col("core") == F.col("main.core"), F.zeroifnull("main.count"), F.hash("vec_id")
+    inner = F.ceil(core_size / block_size).cast("int")
+    outer = F.coalesce(F.ceil((F.col("size") - core_size) / block_size), F.lit(1)).cast("int")
+    dealt = sized.where(outer > 0).select(
         *placed.columns,
-        F.pmod(F.hash("vec_id"), blocks).alias("block"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
+        F.when(in_core, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)).alias("block"),
+        F.explode(F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + inner) - 1)).alias("other"),
     )
     sides = {"left_block": F.least("block", "other"), "right_block": F.greatest("block", "other")}
     return dealt.withColumns(sides).drop("other")
@@ -121,13 +157,14 @@ class Screen:
         return pa.table({"original": ids, "links": links.astype(np.int64), "hub": hubs[groups]}).filter(links > 0)
 
     def _doubtful_pairs(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of rows that the codes cannot rule out. A pair belongs to the first band in which it meets."""
+        """The pairs across cores that the codes cannot rule out. A pair belongs to the first band where it meets."""
         codes = Ragged.of_bytes(tile["code"].combine_chunks()).values.reshape(len(tile), -1)
         band, _, left_block, right_block = (tile[name][0].as_py() for name in _TILE)
         left, right = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (left_block, right_block))
         lefts, rights = self._quantizer.decode(codes[left], LEFT), self._quantizer.decode(codes[right], RIGHT)
         upper = lefts.inner_products(rights) + self._confidence * lefts.standard_errors(rights, self._min_cosine)
-        doubtful = upper >= self._min_cosine
+        cores = pc.coalesce(tile["core"], tile["vec_id"]).to_numpy()
+        doubtful = (upper >= self._min_cosine) & (cores[left, None] != cores[right])
         if left_block == right_block:
             ids = tile["vec_id"].to_numpy()
             doubtful &= ids[:, None] < ids
@@ -142,9 +179,9 @@ class Screen:
         return self._quantizer.signs(codes)[:, self._band_bits] @ (1 << np.arange(self._band_bits.shape[1]))
 
 
-def bands_needed(code_bits: int, band_bits: int, cosine: float, miss_rate: float) -> int:
-    """How many bands of randomly drawn code bits let a pair at ``cosine`` share no bucket at most at ``miss_rate``."""
-    flip = math.acos(cosine) / math.pi
+def bands_needed(code_bits: int, band_bits: int, min_cosine: float, miss_rate: float) -> int:
+    """How many bands of random code bits let a pair at ``min_cosine`` share no bucket at most at ``miss_rate``."""
+    flip = math.acos(min_cosine) / math.pi
     chance_of_flips = np.ones(1)
     for _ in range(code_bits):
         chance_of_flips = np.convolve(chance_of_flips, [1 - flip, flip])

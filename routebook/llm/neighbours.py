@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routebook.llm.blocks import BLOCK_ROWS, JoinStep, block_rows, join_blocks, map_blocks, opened
-from routebook.llm.frames import computed_columns, stored
+from routebook.llm.frames import stored
 from routebook.llm.graph_steps import Descent, Search, Side, nearest, random_edges
-from routebook.llm.vectors import unit_rows, usable_vectors
+from routebook.llm.vectors import cosine, unit_rows, usable_vectors
 from routebook.operators.ranking import overall_running_totals, top_per_group
 from routebook.shipping import ship_with_tasks
 
@@ -97,11 +97,10 @@ def search_graph(graph: NeighbourGraph, queries: DataFrame, *, k: int = 5, beam:
 
     found = beams.mapInArrow(partial(_front, size=_RESCORED_PER_RESULT * (k + 1)), "query long, number long")
     askers = asked.select("number", "vec_id", "embedding").toDF("query", "query_id", "query_embedding")
-    vectors = [F.col("query_embedding"), F.col("embedding")]
     scored = (
         found.join(askers, "query")
         .join(graph.nodes, "number")
-        .withColumns(computed_columns(_cosines, vectors, "score double", _BLOCK_VALUES))
+        .withColumn("score", cosine("query_embedding", "embedding"))
         .join(top_per_group(graph.members, ["digest"], ["vec_id"], k + 1, "copy"), "digest")
         .where(F.col("vec_id") != F.col("query_id"))
     )
@@ -141,9 +140,3 @@ def _front(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBa
     for beams in (beams for batch in batches for beams in opened(batch)):
         front = nearest({name: beams[name] for name in ("node", "other", "distance")}, size)
         yield pa.record_batch({"query": front["node"], "number": front["other"]})
-
-
-def _cosines(batch: pa.RecordBatch) -> list[pa.Array]:
-    dimensions = max(column.value_lengths().to_numpy().max() for column in batch.columns)
-    one, other = (unit_rows(column, dimensions) for column in batch.columns)
-    return [pa.array((one * other).sum(axis=1))]

@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routebook.llm.arrays import Ragged
-from routebook.llm.frames import id_of
+from routebook.llm.frames import computed_columns, id_of
 from routebook.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_SLICE_VALUES = 2**18
+
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """One row per non-null ``vec_id``: the least ``embedding`` of its rows that has a direction, and its ``digest``.
@@ -33,6 +35,17 @@ def _digest(vector: Column) -> Column:
     return F.unhex(F.concat(*halves))
 
 
+def cosine(one: str, other: str) -> Column:
+    """The cosine of two columns of usable vectors, in double precision."""
+    return computed_columns(_cosines, [F.col(one), F.col(other)], "cosine double", _SLICE_VALUES)["cosine"]
+
+
+def _cosines(batch: pa.RecordBatch) -> list[pa.Array]:
+    dimensions = max(column.value_lengths().to_numpy().max() for column in batch.columns)
+    one, other = (unit_rows(column, dimensions) for column in batch.columns)
+    return [pa.array((one * other).sum(axis=1))]
+
+
 def unit_rows(column: pa.Array, dimensions: int) -> np.ndarray:
     """Usable vectors scaled to length 1 in double precision. Shorter ones are filled up with zeros."""
     vectors = Ragged.of_lists(column)

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from routebook.llm import embedding_dedup
 from routebook.llm.binary_codes import LEFT, RIGHT, Quantizer
 from routebook.llm.embedding_dedup import near_duplicate_vectors
 from tests.llm.corpus import smallest_linked
@@ -18,6 +19,16 @@ def units(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def table_of(spark, vectors: np.ndarray):
+    return spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<float>")
+
+
+def links_by_all_cosines(vectors: np.ndarray) -> list[tuple]:
+    linked = units(vectors.astype(float)) @ units(vectors.astype(float)).T >= 0.95
+    label = smallest_linked(range(len(vectors)), np.argwhere(np.triu(linked)).tolist())
+    return [(at, int(row.sum()) - 1, label[at], label[at] == at) for at, row in enumerate(linked)]
+
+
 @pytest.mark.parametrize("cosine", [0.0, 0.6, 0.95])
 def test_estimates_are_unbiased_with_the_stated_error(cosine):
     pair = np.zeros((2, 64))
@@ -40,11 +51,25 @@ def test_links_equal_those_of_all_cosines(spark):
     cloud = base[200] + 0.22 * choose.standard_normal((350, 48))
     vectors = choose.permutation(np.vstack([base, near, cloud, cloud[[0] * 30], 2 * base[:9]])).astype(np.float32)
 
-    linked = units(vectors.astype(float)) @ units(vectors.astype(float)).T >= 0.95
-    label = smallest_linked(range(len(vectors)), np.argwhere(np.triu(linked)).tolist())
-    expected = [(at, int(row.sum()) - 1, label[at], label[at] == at) for at, row in enumerate(linked)]
-    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<float>")
-    assert_same_rows(near_duplicate_vectors(table, bucket_size=40, block_size=120), expected)
+    found = near_duplicate_vectors(table_of(spark, vectors), bucket_size=40, block_size=120)
+    assert_same_rows(found, links_by_all_cosines(vectors))
+
+
+def test_tight_clouds_are_counted_exactly_without_meeting_themselves(spark, monkeypatch):
+    choose = np.random.default_rng(1)
+    base = choose.standard_normal((100, 48))
+    # A large cloud with exact copies, a small one at about the threshold from it, and strays around both.
+    large = base[0] + 0.02 * choose.standard_normal((1000, 48))
+    small = base[0] + 0.32 * choose.standard_normal(48) + 0.02 * choose.standard_normal((70, 48))
+    strays = base[0] + np.linspace(0.1, 0.4, 40)[:, None] * choose.standard_normal((40, 48))
+    vectors = choose.permutation(np.vstack([base, large, large[:20], small, strays])).astype(np.float32)
+
+    tiles, make_tiles = [], embedding_dedup._tiles
+    monkeypatch.setattr(embedding_dedup, "_tiles", lambda *given: tiles.append(make_tiles(*given)) or tiles[0])
+    found = near_duplicate_vectors(table_of(spark, vectors), bucket_size=100, block_size=50)
+    assert_same_rows(found, links_by_all_cosines(vectors))
+    # Meeting its own cloud would put a vector in twenty tiles of each band.
+    assert tiles[0].groupBy("vec_id", "band").count().agg(F.avg("count")).first()[0] < 6
 
 
 def test_odd_vectors_and_ids(spark):
