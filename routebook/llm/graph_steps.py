@@ -129,6 +129,10 @@ class Search:
         edges = {"row": beams["node"] - beams["numbers"][0], "other": beams["other"]}
         return self.nodes.deal_with_vectors(take(edges, beams["fresh"]), self.queries.senders(beams))
 
+    def reopen(self, beams: Arrays) -> Addressed:
+        """Have every node in the beams visited again, since wider beams would have kept more of its links."""
+        yield int(beams["numbers"][0]) // self.queries.block_size, beams | {"fresh": np.ones_like(beams["fresh"])}
+
     def follow(self, block: Arrays, asked: list[Arrays]) -> Addressed:
         """Pass queries on along the links, and to the next few numbers: those are random, and bridge clusters."""
         if not asked:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import logging
+import warnings
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from routebook.llm.blocks import BLOCK_ROWS, JoinStep, block_rows, join_blocks, map_blocks, opened
 from routebook.llm.frames import stored
 from routebook.llm.graph_steps import Descent, Search, Side, nearest, random_edges
+from routebook.llm.recall import RecallGauge
 from routebook.llm.vectors import cosine, unit_rows, usable_vectors
 from routebook.operators.ranking import overall_running_totals, top_per_group
 from routebook.shipping import ship_with_tasks
@@ -72,7 +75,16 @@ def build_graph(
     return NeighbourGraph(members.drop("embedding"), nodes, blocks, side, dimensions)
 
 
-def search_graph(graph: NeighbourGraph, queries: DataFrame, *, k: int = 5, beam: int = 128) -> DataFrame:
+def search_graph(
+    graph: NeighbourGraph,
+    queries: DataFrame,
+    *,
+    k: int = 5,
+    beam: int = 128,
+    min_recall: float = 0.95,
+    probes: int = 256,
+    max_beam: int = 2048,
+) -> DataFrame:
     """Find each query's ``k`` nearest indexed vectors, leaving out the one with the query's own ``vec_id``.
 
     Returns ``query_id``, ``rank``, ``vec_id`` and ``score``, the cosine of the original vectors in double
@@ -81,7 +93,11 @@ def search_graph(graph: NeighbourGraph, queries: DataFrame, *, k: int = 5, beam:
 
     A query enters at a few random nodes, and at its own vector if that is indexed. It keeps the ``beam``
     nearest nodes it has seen and follows the links of all of them, until no link leads nearer. The nearest
-    are then scored exactly. A wider beam raises the recall; larger and less clustered sets need one.
+    are then scored exactly.
+
+    Larger and less clustered sets need wider beams, so the recall is measured against brute force on up to
+    ``probes`` of the queries, and logged. While it is under ``min_recall``, all searches go on with beams twice
+    as wide. If ``max_beam`` is not enough, the result comes with a warning. Brute force supplies no result.
     """
     if not graph.side.size:
         queries = queries.limit(0)
@@ -89,13 +105,21 @@ def search_graph(graph: NeighbourGraph, queries: DataFrame, *, k: int = 5, beam:
     asked, count = _numbered(stored(usable_vectors(queries).join(entries, "digest", "left")), "vec_id")
     side = Side(count, max(graph.side.block_size // 32, 1), max(beam, k + 1))
 
-    search = Search(graph.side, side)
+    gauge = RecallGauge(graph.blocks, asked, count, graph.dimensions, k, probes)
     beams = _starting_blocks(asked.fillna({"known": 0}), side, graph.dimensions, _ENTRY_POINTS, graph.side.size)
-    while _news(beams):
-        reached = _join(graph.blocks, map_blocks(beams.where("news > 0"), search.ask), search.follow, graph.side)
-        beams = stored(_join(beams, _join(graph.blocks, reached, search.score, graph.side), side.merge, side))
+    front = partial(_front, size=_RESCORED_PER_RESULT * (k + 1))
+    while True:
+        beams = _settled(graph, beams, side)
+        found = beams.mapInArrow(front, "query long, number long, distance float")
+        recall = gauge.recall(found)
+        logging.getLogger(__name__).info("recall %.3f with a beam of %d", recall, side.degree)
+        if recall >= min_recall or side.degree >= max_beam:
+            break
+        side = replace(side, degree=min(2 * side.degree, max_beam))
+        beams = stored(map_blocks(beams, Search(graph.side, side).reopen))
+    if recall < min_recall:
+        warnings.warn(f"the recall is only {recall:.3f}; raise max_beam or the graph's degree", stacklevel=2)
 
-    found = beams.mapInArrow(partial(_front, size=_RESCORED_PER_RESULT * (k + 1)), "query long, number long")
     askers = asked.select("number", "vec_id", "embedding").toDF("query", "query_id", "query_embedding")
     scored = (
         found.join(askers, "query")
@@ -108,6 +132,15 @@ def search_graph(graph: NeighbourGraph, queries: DataFrame, *, k: int = 5, beam:
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
+def _settled(graph: NeighbourGraph, beams: DataFrame, side: Side) -> DataFrame:
+    """The beams after as many hops as it takes for no link to lead nearer."""
+    search = Search(graph.side, side)
+    while _news(beams):
+        reached = _join(graph.blocks, map_blocks(beams.where("news > 0"), search.ask), search.follow, graph.side)
+        beams = stored(_join(beams, _join(graph.blocks, reached, search.score, graph.side), side.merge, side))
+    return beams
+
+
 def _numbered(rows: DataFrame, order: str) -> tuple[DataFrame, int]:
     """The rows with a ``number`` from 0, stored, and their count."""
     numbered, totals = overall_running_totals(rows, [order], number=F.lit(1))
@@ -139,4 +172,4 @@ def _news(blocks: DataFrame) -> int:
 def _front(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for beams in (beams for batch in batches for beams in opened(batch)):
         front = nearest({name: beams[name] for name in ("node", "other", "distance")}, size)
-        yield pa.record_batch({"query": front["node"], "number": front["other"]})
+        yield pa.record_batch({"query": front["node"], "number": front["other"], "distance": front["distance"]})

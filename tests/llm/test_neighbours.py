@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 
 import numpy as np
@@ -45,6 +46,23 @@ def test_recall_against_brute_force(spark):
     assert np.mean([best in links for best, (_, links) in zip(among_nodes.argmax(axis=1), linked)]) >= 0.95
 
 
+def test_a_beam_that_is_too_narrow_is_noticed_and_widened(spark, caplog):
+    vectors = np.random.default_rng(1).standard_normal((600, 32)).astype(np.float32)
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS)
+    graph, queries = build_graph(table, degree=8, max_rounds=1), table.where("vec_id % 10 = 0")
+    fifth_best = np.sort(cosines(vectors, vectors), axis=1)[:, -6]
+
+    def recall(**settings) -> float:
+        found = frame(search_graph(graph, queries, beam=16, **settings))
+        return (found.score >= fifth_best[found.query_id] - 1e-14).mean()
+
+    with caplog.at_level(logging.INFO, "routebook.llm"), pytest.warns(UserWarning, match="recall is only"):
+        narrow = recall(max_beam=16)
+    assert narrow < 0.9
+    assert caplog.messages == [f"recall {narrow:.3f} with a beam of 16"]
+    assert recall(probes=30) >= 0.9
+
+
 def test_ties_copies_and_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [*enumerate(unusable), (None, [1.0, 0.0]), (10, [0.0, 1.0]), (10, [0.0, 1.0]), (11, [-1.0]), (25, [4.0])]
