@@ -22,6 +22,7 @@ ship_with_tasks(__name__)
 
 UNDETERMINED = "und"
 
+_PREDICTION = "lang_pred string, score double, familiar double"
 _SLICE_SIZE = 2**18
 _SPACE = ord(" ")
 
@@ -99,19 +100,29 @@ def train_language_model(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add or replace ``lang_pred``, the likeliest language of each whole ``text``, and its probability ``score``.
 
+    That probability only compares the learned languages, so it can be high for a text in none of them.
+    ``familiar`` tells: it is the share of the text's n-grams that are likelier in that language than in noise.
+
     Only the text is read, and nothing is shuffled. A tie goes to the first language by name. A text that
-    is null or has no letter is ``und`` with score 0, as is every text under a model of no languages.
+    is null or has no letter is ``und`` with both numbers 0, as is every text under a model of no languages.
     All rows and other columns come back, repeated ones too; an empty table stays empty.
     """
     weights = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
     score = partial(_score, languages=model.languages, priors=model.log_priors, weights=weights, ngrams=model.ngrams)
-    return docs.withColumns(computed_columns(score, [text_of()], "lang_pred string, score double", _SLICE_SIZE))
+    return docs.withColumns(computed_columns(score, [text_of()], _PREDICTION, _SLICE_SIZE))
+
 
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, *, min_score: float = 0.5, min_familiar: float = 0.3
+) -> DataFrame:
+    """The rows, unchanged, whose language the model determines with at least ``min_score`` and ``min_familiar``.
 
-def keep_identified(docs: DataFrame, model: LanguageModel, *, min_score: float = 0.5) -> DataFrame:
-    """The rows, unchanged, whose language the model determines with at least ``min_score``."""
+    Single characters are a third of the default n-grams. So ``min_familiar`` rejects a text in a script that
+    was not learned, but none for its unusual words alone.
+    """
     judged = identify_languages(docs.select("text", F.struct("*").alias("row")), model)
-    return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")
+    convincing = (F.col("score") >= min_score) & (F.col("familiar") >= min_familiar)
+    return judged.where((F.col("lang_pred") != UNDETERMINED) & convincing).select("row.*")
 
 
 def _letters(texts: pa.Array) -> Ragged:
@@ -150,17 +161,21 @@ def _score(
     batch: pa.RecordBatch, languages: list[str], priors: np.ndarray, weights: Broadcast, ngrams: NGrams
 ) -> list[pa.Array]:
     if not languages:
-        return [pa.repeat(UNDETERMINED, len(batch)), pa.repeat(0.0, len(batch))]
-    evidence = np.zeros((len(batch), len(languages)))
+        return [pa.repeat(value, len(batch)) for value in (UNDETERMINED, 0.0, 0.0)]
+    evidence, familiar = np.zeros((2, len(batch), len(languages)))
+    sizes, noise = np.zeros(len(batch)), np.float32(-np.log(ngrams.buckets))
     for buckets in ngrams.of(batch["text"]):
         rows = np.flatnonzero(buckets.lengths)
+        starts = buckets.offsets[rows]
+        sizes[rows] += np.add.reduceat(buckets.values < ngrams.buckets, starts, dtype=np.int32)
         for language, by_bucket in enumerate(weights.value):
             terms = by_bucket.take(buckets.values, mode="wrap")
-            evidence[rows, language] += np.add.reduceat(terms, buckets.offsets[rows], dtype=np.float64)
+            evidence[rows, language] += np.add.reduceat(terms, starts, dtype=np.float64)
+            familiar[rows, language] += np.add.reduceat((noise < terms) & (terms < 0), starts, dtype=np.int32)
 
     # Each length of n-gram reads the whole text again, which would make the posterior far too sure.
     joint = evidence / ngrams.longest + priors
     posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-    known = _has_letter(batch["text"])
-    choice = np.where(known, joint.argmax(axis=1), len(languages))
-    return [pa.array([*languages, UNDETERMINED]).take(choice), pa.array(posterior * known)]
+    known, best = _has_letter(batch["text"]), joint.argmax(axis=1)
+    names = pa.array([*languages, UNDETERMINED]).take(np.where(known, best, len(languages)))
+    return [names, pa.array(posterior * known), pa.array(familiar[np.arange(len(batch)), best] / sizes * known)]

@@ -63,6 +63,15 @@ def test_texts_without_letters_are_undetermined_and_rejected(spark, model):
     assert tuples(keep_identified(docs, model)) == [(None, "abba", "mine", 0)] * 2
 
 
+def test_a_script_that_was_not_learned_is_rejected_despite_its_score(spark, model):
+    docs = documents(spark, [(1, "abba aba"), (2, "совершенно незнакомый алфавит"), (3, "完全に知らない文字で書く")])
+    judged = frame(identify_languages(docs, model)).sort_values("doc_id")
+    assert (judged.score > 0.5).all()
+    only_spaces = [ngrams(text).count(" ") / len(ngrams(text)) for text in judged.text[1:]]
+    assert judged.familiar.tolist() == pytest.approx([1, *only_spaces])
+    assert tuples(keep_identified(docs, model)) == [(1, "abba aba")]
+
+
 def test_ties_no_training_rows_and_too_many_labels(spark):
     docs = spark.createDataFrame([("same", "b"), ("same", "a")], "text string, lang string")
     for training, expected in ((docs, ("a", 0.5)), (docs.limit(0), ("und", 0.0))):

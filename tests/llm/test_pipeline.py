@@ -21,13 +21,14 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     quoting, all_quoted = document(3, original[:60] + own), document(7, other[:55] + original[100:160])
     copies = [clean[0], document(2, [*original[:-1], "changed"])]
     without_letters = [document(0, ["12", "34"]), document(5, []), (6, None, None, None, None)]
-    rows = [*clean, quoting, all_quoted, *copies, *without_letters]
+    foreign = document(8, ["совершенно", "незнакомый", "алфавит"], None)
+    rows = [*clean, quoting, all_quoted, *copies, *without_letters, foreign]
     docs = spark.createDataFrame(rows, DOCUMENTS).withColumns({name: F.lit(1) for name in ("row", "removed_words")})
     docs.write.parquet(f"{tmp_path}/documents.parquet")
 
     pieces = corpus_pipeline.run(spark, str(tmp_path), output_dir=f"{tmp_path}/out")
 
-    kept = [rows[:-3], [*clean, quoting, all_quoted], [*clean, document(3, own)]]
+    kept = [rows[:-4], [*clean, quoting, all_quoted], [*clean, document(3, own)]]
     for (name, _), expected in zip(corpus_pipeline.STAGES, kept):
         written = spark.read.parquet(f"{tmp_path}/out/{name}")
         assert written.dtypes == docs.dtypes
