@@ -14,7 +14,7 @@ from routebook.workspace import output_folder
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or that no language explains with a probability of one half.
+    """Drop the documents without a letter, in an unknown script, or without a language of probability one half.
 
     The model is learned from the documents' own labels. If none can be learned, all documents stay.
     """
