@@ -60,7 +60,7 @@ def build_graph(
     vectors are filled up with zeros. Rows that share an id are one vector: the least of their usable ones.
     """
     members = stored(usable_vectors(vectors))
-    nodes, size = _numbered(members.select("digest", "embedding").dropDuplicates(["digest"]), "digest")
+    nodes, size = _numbered(_distinct(members))
     dimensions = nodes.agg(F.max(F.size("embedding"))).first()[0] or 1
     side = Side(size, block_size or min(max(_BLOCK_VALUES // dimensions, 1), _LARGEST_BLOCK), degree)
 
@@ -93,7 +93,7 @@ def search_graph(
 
     A query enters at a few random nodes, and at its own vector if that is indexed. It keeps the ``beam``
     nearest nodes it has seen and follows the links of all of them, until no link leads nearer. The nearest
-    are then scored exactly.
+    are then scored exactly. Equal queries search as one, so that many copies do not crowd the same blocks.
 
     Larger and less clustered sets need wider beams, so the recall is measured against brute force on up to
     ``probes`` of the queries, and logged. While it is under ``min_recall``, all searches go on with beams twice
@@ -102,7 +102,8 @@ def search_graph(
     if not graph.side.size:
         queries = queries.limit(0)
     entries = graph.nodes.select("digest", F.col("number").alias("known"))
-    asked, count = _numbered(stored(usable_vectors(queries).join(entries, "digest", "left")), "vec_id")
+    askers = stored(usable_vectors(queries))
+    asked, count = _numbered(stored(_distinct(askers).join(entries, "digest", "left")))
     side = Side(count, max(graph.side.block_size // 32, 1), max(beam, k + 1))
 
     gauge = RecallGauge(graph.blocks, asked, count, graph.dimensions, k, probes)
@@ -120,15 +121,17 @@ def search_graph(
     if recall < min_recall:
         warnings.warn(f"the recall is only {recall:.3f}; raise max_beam or the graph's degree", stacklevel=2)
 
-    askers = asked.select("number", "vec_id", "embedding").toDF("query", "query_id", "query_embedding")
+    searches = asked.select("number", "digest", "embedding").toDF("query", "query_digest", "query_embedding")
     scored = (
-        found.join(askers, "query")
+        found.join(searches, "query")
         .join(graph.nodes, "number")
         .withColumn("score", cosine("query_embedding", "embedding"))
         .join(top_per_group(graph.members, ["digest"], ["vec_id"], k + 1, "copy"), "digest")
-        .where(F.col("vec_id") != F.col("query_id"))
     )
-    ranked = top_per_group(scored, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+    nearest_first = [F.desc("score"), "vec_id"]
+    best = top_per_group(scored.select("query_digest", "vec_id", "score"), ["query_digest"], nearest_first, k + 1, "at")
+    answers = askers.selectExpr("vec_id AS query_id", "digest AS query_digest").join(stored(best), "query_digest")
+    ranked = top_per_group(answers.where("vec_id != query_id"), ["query_id"], nearest_first, k, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
@@ -141,9 +144,13 @@ def _settled(graph: NeighbourGraph, beams: DataFrame, side: Side) -> DataFrame:
     return beams
 
 
-def _numbered(rows: DataFrame, order: str) -> tuple[DataFrame, int]:
-    """The rows with a ``number`` from 0, stored, and their count."""
-    numbered, totals = overall_running_totals(rows, [order], number=F.lit(1))
+def _distinct(vectors: DataFrame) -> DataFrame:
+    return vectors.select("digest", "embedding").dropDuplicates(["digest"])
+
+
+def _numbered(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows with a ``number`` from 0 in the order of their digests, stored, and their count."""
+    numbered, totals = overall_running_totals(rows, ["digest"], number=F.lit(1))
     return stored(numbered.withColumn("number", F.col("number") - 1)), totals["number"]
 
 

@@ -73,6 +73,10 @@ def test_ties_copies_and_odd_vectors(spark):
         search_graph(graph, table.where("vec_id IS NULL OR vec_id <= 20 AND vec_id != 11"), k=2),
         [(10, 1, 11, 0.0), (10, 2, 20, 0.0), (20, 1, 25, 1.0), (20, 2, 30, 1.0)],
     )
+    assert_same_rows(
+        search_graph(graph, table.where("vec_id IN (20, 30, 50)"), k=3).drop("rank", "score"),
+        [(20, 25), (20, 30), (20, 40), (30, 20), (30, 25), (30, 40), (50, 20), (50, 25), (50, 30)],
+    )
     everyone = search_graph(graph, table.where("vec_id = 11"), k=9).orderBy("rank")
     assert [row.vec_id for row in everyone.collect()] == [10, 20, 25, 30, 40, 50]
 
