@@ -12,14 +12,17 @@ from routebook.llm.minhash import near_duplicate_classes
 from routebook.llm.neighbours import build_graph, search_graph
 from routebook.llm.packing import Limits, pack_texts
 from routebook.llm.passages import cut_repeated_passages
-from routebook.llm.pieces import decode_pieces, encode_pieces, load_piece_model
+from routebook.llm.pieces import decode_pieces, encode_pieces, ids_digest, load_piece_model
 from routebook.llm.token_files import read_token_files, write_token_files
 from routebook.llm.tokens import TextEncoder, vocabulary_file
+from routebook.session import configured
 from routebook.sources.tables import Tables
-from routebook.workspace import output_folder
+from routebook.workspace import materialize, output_folder
 
 # Plain documents may be cut anywhere, so no sequence needs to be left with much room.
 DOCUMENT_LIMITS = Limits(tokens=2048, segments=128, loss_tokens=2048, max_gap=16)
+# A task that encodes and decodes has two Python workers. Each of them, and Spark for each, holds a batch several times.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,12 +47,14 @@ def piece_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str |
     """Encode every document with SentencePiece and decode it again, giving digests by which to audit a tokenisation."""
     model = load_piece_model(spark, vocabulary_file("piece_bpe_32k.model", tokenizer_dir))
     encoded = encode_pieces(Tables(spark, data_dir).read("documents").select("doc_id", "text"), model, add_end=True)
-    return decode_pieces(encoded, model).select(
+    audit = decode_pieces(encoded, model).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        ids_digest().alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+    with configured(spark, _SMALL_BATCHES):
+        return materialize(audit)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

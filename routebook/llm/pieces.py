@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import io
+from collections.abc import Callable, Iterable
 from functools import partial
+from hashlib import sha256
 from itertools import count, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -23,7 +25,6 @@ from routebook.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 _SLICE_BYTES = 2**21
-_SLICE_IDS = 2**20
 
 # Field numbers in a model file: of the model, of its trainer settings, of its normaliser and of a piece.
 _PIECE, _TRAINER, _NORMALIZER = 1, 2, 3
@@ -61,8 +62,12 @@ def encode_pieces(docs: DataFrame, model: Broadcast, *, add_begin: bool = False,
 
 def decode_pieces(encoded: DataFrame, model: Broadcast) -> DataFrame:
     """Add or replace ``decoded``, the library's text for ``ids``. Null ids are skipped, and a null list is empty."""
-    ids = F.coalesce(F.col("ids").cast("array<int>"), F.array()).alias("ids")
-    return encoded.withColumns(computed_columns(partial(_decode, model=model), [ids], "decoded string", _SLICE_IDS))
+    return encoded.withColumn("decoded", _text_from_ids(partial(_decode, model=model)))
+
+
+def ids_digest() -> Column:
+    """The SHA-256, in hex, of the vocabulary ``ids`` as decimals joined by spaces. Ids are read as in decoding."""
+    return _text_from_ids(_digests)
 
 
 class PieceEncoder:
@@ -88,7 +93,7 @@ class PieceEncoder:
         self._sizes = np.where([piece.get(_PIECE_TYPE) == _BYTE for piece in pieces], 1, list(map(len, texts)))
         # Other kinds of model add up scores along the whole text, so rounding could depend on the cuts.
         cuts = _cuts_between_pieces(texts) & (trainer.get(_MODEL_TYPE) == _BPE)
-        self._cache = WordCache(self._segment, cuts)
+        self._cache = WordCache(partial(_segment, self.library), cuts)
 
     def encode(self, texts: pa.Array) -> tuple[Ragged, np.ndarray, np.ndarray]:
         """The ids of each text, and where in its text each id begins and ends."""
@@ -104,14 +109,15 @@ class PieceEncoder:
         ids = Ragged(np.where(unknown, self.library.unk_id(), pieces.values), pieces.offsets)
         return ids, begins - before, ends - before
 
-    def _segment(self, words: list[str]) -> list[list[int]]:
-        """The ids of normalised words. An unknown piece has no fixed size, and is given as minus its bytes."""
-        segmented, unknown = self.library.encode(words, num_threads=1), self.library.unk_id()
-        for word, ids in zip(words, segmented):
-            if unknown in ids:
-                texts = (piece.replace(SPACE_MARK, " ").encode() for piece in self.library.encode_as_pieces(word))
-                ids[:] = [-len(text) if one == unknown else one for one, text in zip(ids, texts)]
-        return segmented
+
+def _segment(library: SentencePieceProcessor, words: list[str]) -> list[list[int]]:
+    """The ids of normalised words. An unknown piece has no fixed size, and is given as minus its bytes."""
+    segmented, unknown = library.encode(words, num_threads=1), library.unk_id()
+    for word, ids in zip(words, segmented):
+        if unknown in ids:
+            texts = (piece.replace(SPACE_MARK, " ").encode() for piece in library.encode_as_pieces(word))
+            ids[:] = [-len(text) if one == unknown else one for one, text in zip(ids, texts)]
+    return segmented
 
 
 def _cuts_between_pieces(texts: list[bytes]) -> np.ndarray:
@@ -140,11 +146,26 @@ def _encode(batch: pa.RecordBatch, model: Broadcast, add_begin: bool, add_end: b
     return [Ragged(values, offsets).lists(np.int32) for values in columns]
 
 
-def _decode(batch: pa.RecordBatch, model: Broadcast) -> list[pa.Array]:
+def _text_from_ids(compute: Callable[[list[np.ndarray]], Iterable[str]]) -> Column:
+    """A text for each row's ``ids``. Spark computes all such columns in one worker, and sends it the ids once."""
+
+    def run(lists: pa.Array) -> pa.Array:
+        return pa.array(compute([ids.values.drop_null().to_numpy() for ids in lists]), pa.string())
+
+    return F.arrow_udf(run, "string")(F.coalesce(F.col("ids").cast("array<int>"), F.array()))
+
+
+def _decode(lists: list[np.ndarray], model: Broadcast) -> Iterable[str]:
     if "decoder" not in model.value:
         model.value["decoder"] = SentencePieceProcessor(model_proto=model.value["model"])
-    lists = (ids.values.drop_null().to_numpy() for ids in batch["ids"])
-    return [pa.array(map(model.value["decoder"].decode, lists), pa.string())]
+    return map(model.value["decoder"].decode, lists)
+
+
+def _digests(lists: list[np.ndarray]) -> Iterable[str]:
+    largest = max((ids.max(initial=0) for ids in lists), default=0)
+    # NumPy fills the shorter decimals up with zero bytes.
+    decimals = np.array([b"%d " % number for number in range(largest + 1)])
+    return (sha256(decimals.take(ids).tobytes().translate(None, b"\0")[:-1]).hexdigest() for ids in lists)
 
 
 def _fields(message: bytes) -> list[tuple[int, int | bytes]]:

@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from routebook.llm.arrays import Ragged
+from routebook.llm.words import byte_hashes
 from routebook.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -24,6 +25,7 @@ ship_with_tasks(__name__)
 PUNCTUATION = b".,;:!?"
 
 _CACHE_BYTES = 64 * 2**20
+_CACHE_SLOTS = 2**22
 _WORDS_PER_CALL = 2**14
 _IDS = pa.list_(pa.int32())
 # The last but one byte of every white-space character beyond ASCII, in UTF-8.
@@ -49,20 +51,22 @@ class WordCache:
     """Encodes texts word by word, and remembers up to 64 MB of words with their ids.
 
     ``cuts[a, b]`` says that a text may be cut between the bytes ``a`` and ``b`` without changing its ids.
-    When the cache is full it forgets its later half, since frequent words are met early.
+    When the cache is full it forgets its later half, since frequent words are met early. Words are found
+    by their hashes and added in place, so a text takes no longer when the cache holds more.
     """
 
     def __init__(self, encode_words: Callable[[list[str]], list[list[int]]], cuts: np.ndarray) -> None:
         self._encode_words = encode_words
         self._cuts = cuts.T.ravel()
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
+        self._words, self._ids = _GrowingRows(np.uint8), _GrowingRows(np.int32)
+        self._entries = np.full(_CACHE_SLOTS, -1, np.int32)
 
     def encode(self, texts: Ragged) -> Ragged:
         """The ids of each row of UTF-8 bytes."""
         bounds = self._word_bounds(texts)
         words = Ragged(texts.values, bounds).strings().dictionary_encode()
         ids = Ragged.of_lists(self._look_up(words.dictionary).take(words.indices))
-        # Arrow's allocator would otherwise hold on to the cache's earlier copies, several times its size.
+        # Arrow's allocator would otherwise hold on to the memory of the working arrays.
         pa.default_memory_pool().release_unused()
         return Ragged(ids.values, ids.offsets[np.searchsorted(bounds, texts.offsets)])
 
@@ -77,20 +81,65 @@ class WordCache:
         return np.flatnonzero(is_bound)
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        place = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        entry = np.full(len(words), -1)
-        entry[place[place >= 0]] = np.flatnonzero(place >= 0)
-        unknown = words.filter(entry < 0)
-        entry[entry < 0] = len(self._words) + np.arange(len(unknown))
-
-        calls = (unknown.slice(at, _WORDS_PER_CALL) for at in range(0, len(unknown), _WORDS_PER_CALL))
-        learned = [pa.array(self._encode_words(part.to_numpy(False).tolist()), _IDS) for part in calls]
-        self._words, self._ids = pa.concat_arrays([self._words, unknown]), pa.concat_arrays([self._ids, *learned])
-        ids = self._ids.take(entry)
-        while self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
-            self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
+        slots = self._slots(words)
+        entry = self._entries[slots]
+        new = np.flatnonzero(entry < 0)
+        entry[new] = self._words.count + np.arange(len(new))
+        for at in range(0, len(new), _WORDS_PER_CALL):
+            unknown = words.take(new[at : at + _WORDS_PER_CALL])
+            self._ids.extend(Ragged.of_lists(pa.array(self._encode_words(unknown.to_numpy(False).tolist()), _IDS)))
+            self._words.extend(Ragged.of_bytes(unknown))
+        # Of new words that want the same slot only one gets it. The others are learned again when next met.
+        self._entries[slots[new]] = entry[new]
+
+        ids = self._ids.rows.lists().take(entry)
+        while self._words.nbytes + self._ids.nbytes > _CACHE_BYTES or self._words.count > len(self._entries) // 2:
+            self._words.count = self._ids.count = self._words.count // 2
+            self._entries[self._entries >= self._words.count] = -1
         return ids
 
+    def _slots(self, words: pa.Array) -> np.ndarray:
+        """The first slot from each word's hash on that holds that very word, or is free."""
+        text, known = Ragged.of_bytes(words), self._words.rows
+        known = pa.StringArray.from_buffers(len(known), pa.py_buffer(known.offsets), pa.py_buffer(known.values))
+        slots = (byte_hashes(text.values, text.offsets[:-1], text.lengths) % len(self._entries)).astype(np.int64)
+        unsettled = np.arange(len(words))
+        while len(unsettled := unsettled[self._entries[slots[unsettled]] >= 0]):
+            differs = pc.not_equal(known.take(self._entries[slots[unsettled]]), words.take(unsettled))
+            unsettled = unsettled[differs.to_numpy(False)]
+            slots[unsettled] = (slots[unsettled] + 1) % len(self._entries)
+        return slots
+
+
+class _GrowingRows:
+    """``count`` rows of varying length, with room to add more without copying them each time."""
+
+    def __init__(self, dtype: type) -> None:
+        self._values, self._offsets, self.count = np.empty(0, dtype), np.zeros(1, np.int32), 0
+
+    @property
+    def rows(self) -> Ragged:
+        return Ragged(self._values[: self._offsets[self.count]], self._offsets[: self.count + 1])
+
+    @property
+    def nbytes(self) -> int:
+        return self.rows.values.nbytes + self.count * self._offsets.itemsize
+
+    def extend(self, more: Ragged) -> None:
+        used = int(self._offsets[self.count])
+        self._values = _written(self._values, used, more.values)
+        self._offsets = _written(self._offsets, self.count, used + more.offsets)
+        self.count += len(more)
+
+
+def _written(room: np.ndarray, at: int, values: np.ndarray) -> np.ndarray:
+    """``room`` with ``values`` from position ``at`` on, or a larger copy if they do not fit."""
+    if at + len(values) > len(room):
+        kept, room = room[:at], np.empty(2 * (at + len(values)), room.dtype)
+        room[:at] = kept
+    room[at : at + len(values)] = values
+    return room
+
 
 class TextEncoder:
     """A vocabulary of the ``tokenizers`` library, sent to the executors once, that ends each text with ``end_id``.

@@ -35,18 +35,22 @@ class Words:
         self.counts = np.diff(self.offsets)
 
     def hashes(self) -> np.ndarray:
-        """A hash of each word, read eight bytes at a time."""
-        padded = np.concatenate([self.text.values, np.zeros(8, np.uint8)])
-        eight_from = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
-        sizes = self.stops - self.starts
-        hashes = mix(eight_from[self.starts] & _FIRST_BYTES.take(sizes, mode="clip")) + sizes.view(np.uint64)
-
-        longer = np.flatnonzero(sizes > 8)
-        parts = ranges(1, (sizes[longer] - 1) // 8)
-        word, skipped = longer[parts.owners], 8 * parts.values
-        content = eight_from[self.starts[word] + skipped] & _FIRST_BYTES.take(sizes[word] - skipped, mode="clip")
-        np.add.at(hashes, word, mix(mix(content) + skipped.view(np.uint64)))
-        return hashes
+        """A hash of each word."""
+        return byte_hashes(self.text.values, self.starts, self.stops - self.starts)
+
+
+def byte_hashes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A hash of each range of bytes, read eight bytes at a time."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eight_from = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
+    hashes = mix(eight_from[starts] & _FIRST_BYTES.take(sizes, mode="clip")) + sizes.view(np.uint64)
+
+    longer = np.flatnonzero(sizes > 8)
+    parts = ranges(1, (sizes[longer] - 1) // 8)
+    word, skipped = longer[parts.owners], 8 * parts.values
+    content = eight_from[starts[word] + skipped] & _FIRST_BYTES.take(sizes[word] - skipped, mode="clip")
+    np.add.at(hashes, word, mix(mix(content) + skipped.view(np.uint64)))
+    return hashes
 
 
 class Fingerprints:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
 from importlib.resources import files
 from pathlib import Path
 
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from routebook.llm.pieces import PieceEncoder, decode_pieces, encode_pieces, load_piece_model
+from routebook.llm.pieces import PieceEncoder, decode_pieces, encode_pieces, ids_digest, load_piece_model
 from routebook.llm.tokens import vocabulary_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
@@ -73,3 +74,12 @@ def test_nulls_and_empty_tables(spark):
     assert [row.decoded for row in decode_pieces(encoded, model).collect()] == ["", "", "the"]
     assert encode_pieces(documents(spark, [(1, None)]), model).first().ids == []
     assert decode_pieces(encode_pieces(documents(spark, []), model), model).collect() == []
+
+
+def test_ids_are_digested_in_the_pass_that_decodes_them(spark):
+    lists = [[], [0], [9, 10, 31_999, 100, 2]]
+    encoded = spark.createDataFrame([(ids,) for ids in lists], "ids array<int>")
+    audit = decode_pieces(encoded, load_piece_model(spark, vocabulary_file(MODEL))).withColumn("digest", ids_digest())
+    assert audit._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    expected = [sha256(" ".join(map(str, ids)).encode()).hexdigest() for ids in lists]
+    assert [row.digest for row in audit.collect()] == expected

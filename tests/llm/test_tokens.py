@@ -16,6 +16,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from routebook.llm import tokens
+from routebook.llm.arrays import Ragged
 from routebook.llm.elias_fano import EliasFano
 from routebook.llm.token_files import Shard, read_token_files, write_token_files
 from routebook.llm.tokens import TextEncoder, vocabulary_file
@@ -35,6 +36,29 @@ def test_cached_words_give_the_ids_of_whole_texts(spark, monkeypatch, name):
     assert encoded == library_ids(vocabulary_file(name), texts)
 
 
+def spelling_cache() -> tokens.WordCache:
+    """A cache that cuts before spaces, and whose ids are a word's bytes."""
+    cuts = np.zeros((256, 256), bool)
+    cuts[:, ord(" ")] = True
+    return tokens.WordCache(lambda words: [list(word.encode()) for word in words], cuts)
+
+
+def test_a_short_text_does_not_copy_a_large_cache():
+    cache, pool = spelling_cache(), pa.default_memory_pool()
+    cache.encode(Ragged.of_bytes(pa.array([" ".join(map(str, range(200_000)))])))
+    before = pool.total_bytes_allocated()
+    assert cache.encode(Ragged.of_bytes(pa.array([" 7 new"]))).values.tolist() == list(b" 7 new")
+    assert pool.total_bytes_allocated() - before < 100_000
+
+
+def test_words_that_compete_for_the_caches_slots_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(tokens, "_CACHE_SLOTS", 64)
+    cache, choose = spelling_cache(), np.random.default_rng(0)
+    for size in range(200):
+        text = " ".join(map(str, choose.integers(0, 90, size % 70)))
+        assert cache.encode(Ragged.of_bytes(pa.array([text]))).values.tolist() == list(text.encode())
+
+
 def test_a_tokenizer_of_another_kind_gets_whole_texts(spark, tmp_path):
     settings = json.loads(Path(vocabulary_file(BYTE_LEVEL)).read_text(encoding="utf-8"))
     settings["pre_tokenizer"]["add_prefix_space"] = True
