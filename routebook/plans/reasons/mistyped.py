@@ -28,6 +28,7 @@ def mistyped_survey_customers(spark: SparkSession, data_dir: str, *, run: Run =
     ``status`` is ``matched``, with the ``meant_id``, if exactly one fits, and else ``ambiguous`` or ``unmatched``.
 
     The few hundred numbers within one slip are looked up, so a survey is never paired with a whole route.
+    They stream past the candidates, so that no task holds them.
     """
     tables = Tables(spark, data_dir)
     known = (table.select("customer_id", F.lit(True).alias("known")) for table in (tables.stops, tables.invoices))
@@ -41,13 +42,15 @@ def mistyped_survey_customers(spark: SparkSession, data_dir: str, *, run: Run =
     )
 
     visits = open_visits(tables, run).where(F.col("territory").isNotNull())
-    visits = materialize(visits.select("territory", F.col("visit_day").alias("survey_day"), "customer_id"))
+    visits = visits.select("territory", F.col("visit_day").alias("survey_day"), "customer_id")
+    visits = materialize(lookup(visits, strays.select(*_ROUTE).distinct().hint("shuffle_hash"), _ROUTE, "left_semi"))
+    # The slips compress so well that Spark would take them for the small side, and broadcast them.
     fitting = (
         strays.where(F.col("typed_id") >= 0)
         .select(*_ROUTE, "typed_id")
         .distinct()
         .withColumn("customer_id", F.explode(_within_one_slip(F.col("typed_id").cast("string"))))
-        .join(visits, [*_ROUTE, "customer_id"])
+        .join(visits.hint("shuffle_hash"), [*_ROUTE, "customer_id"])
         .groupBy(*_ROUTE, "typed_id")
         .agg(F.count("*").alias("fits"), F.min("customer_id").alias("meant_id"))
     )

@@ -113,3 +113,11 @@ def test_spark_can_split_a_hot_territory_when_the_lookup_is_too_large_to_broadca
     joined = with_region(spark.range(90_000).withColumn("territory", territory), Tables(spark, dirty_dir).territories)
     assert joined.toArrow().num_rows == 90_000
     assert "skew=true" in plan_of(joined)
+
+
+def test_the_slips_of_mistyped_numbers_stream_through_their_join(spark, dirty_dir, configure):
+    for threshold in ("-1", "1g"):
+        configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+        plan = plan_of(JOBS["mistyped_survey_customers"](spark, dirty_dir))
+        [join] = re.findall(r"\w+Join \[territory[^]]*customer_id.*", plan)
+        assert re.match(r"ShuffledHashJoin .*BuildRight", join)
