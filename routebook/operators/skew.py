@@ -7,8 +7,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DateType, IntegralType, NumericType, TimestampNTZType
 
+from routebook.functions.columns import column
 from routebook.operators.keyed import lookup
 from routebook.session import shuffle_partitions
 from routebook.workspace import materialize
@@ -57,6 +58,23 @@ class KeyFilter:
         return keys if _fits_broadcast(keys) else None
 
 
+def within_bounds(rows: DataFrame, batch: DataFrame) -> DataFrame:
+    """The ``rows`` that could equal a row of ``batch``, going by the range of each whole number, date and time.
+
+    Unlike a ``KeyFilter``, this takes a batch of any size.
+    """
+    fields = [field for field in rows.schema if isinstance(field.dataType, IntegralType | DateType | TimestampNTZType)]
+    if not fields:
+        return rows
+    values = [column(field.name) for field in fields]
+    # The bounds come as text, since Python has no dates beyond the year 9999.
+    bounds = (F.struct(F.min(one).cast("string"), F.max(one).cast("string"), F.max(one.isNull())) for one in values)
+    for field, value, (low, high, has_null) in zip(fields, values, batch.agg(*bounds).first()):
+        inside = value.between(F.lit(low).cast(field.dataType), F.lit(high).cast(field.dataType))
+        rows = rows.where(inside | value.isNull() if has_null else inside)
+    return rows
+
+
 def hot_keys(rows: DataFrame, key: str, min_rows: int = _HOT_KEY_ROWS) -> list:
     """The heaviest values of ``key`` that hold about ``min_rows`` rows or more, going by a 1% probe."""
     counts = rows.select(key).sample(_PROBE_FRACTION, seed=0).groupBy(key).count()

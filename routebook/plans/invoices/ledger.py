@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routebook.folders import Journal
@@ -10,6 +10,7 @@ from routebook.functions.dates import day_of
 from routebook.functions.quantities import exact_sum, known_cases
 from routebook.operators.keyed import stack
 from routebook.operators.sales import loads_by_arrival
+from routebook.operators.skew import hot_keys
 from routebook.run import DEFAULT_RUN, Run
 from routebook.schemas import SCHEMAS
 from routebook.session import together
@@ -26,6 +27,7 @@ LEDGER_SCHEMA = (
 _BUCKETS = 1024
 _BLOCKS_IN_FIRST_LOAD = 16
 _LEAST_BLOCK_SIZE = 2**15
+_ROWS_PER_TASK = 500_000
 
 
 class Ledger:
@@ -63,25 +65,26 @@ class Ledger:
             layout = {"block_size": self._block_size or _fitting_block_size(invoices), "buckets": _BUCKETS}
             self._layout.publish(1, layout)
         bucket = F.pmod(F.floor(F.col("invoice_no") / layout["block_size"]), layout["buckets"])
-        self._catch_up(bucket)
+        self._catch_up()
         self.log.add_unseen(invoices.withColumn("bucket", bucket), f"load {len(self.log.labels) + 1}")
-        self._catch_up(bucket)
+        self._catch_up()
 
-    def _catch_up(self, bucket: Column) -> None:
+    def _catch_up(self) -> None:
         """Merge the log's latest load, unless that has been done."""
         for load in self.log.labels - self.current.labels:
             versions = self.log.read(label=load).withColumns({"total_cases": known_cases(), "versions": F.lit(1)})
-            self.current.merge(versions, lambda rows: current_versions(rows).withColumn("bucket", bucket), load)
+            self.current.merge(versions, _current_by_bucket, load, clustered=True)
 
 
-def current_versions(versions: DataFrame) -> DataFrame:
+def current_versions(versions: DataFrame, *scope: str) -> DataFrame:
     """Each invoice number's last row to arrive, with the sum of the rows' ``versions``.
 
-    An unknown arrival counts as the earliest, and the higher ``seq`` wins a tie.
+    An unknown arrival counts as the earliest, and the higher ``seq`` wins a tie. The columns ``scope``
+    follow from the number, and are kept.
     """
     latest = F.max(F.struct("received_ts", "seq", "customer_id", "invoice_ts", "total_cases"))
-    grouped = versions.groupBy("invoice_no").agg(latest.alias("latest"), F.sum("versions").alias("versions"))
-    return grouped.select("invoice_no", "latest.*", "versions")
+    grouped = versions.groupBy(*scope, "invoice_no").agg(latest.alias("latest"), F.sum("versions").alias("versions"))
+    return grouped.select(*scope, "invoice_no", "latest.*", "versions")
 
 
 def invoice_ledger_merge(
@@ -126,6 +129,19 @@ def resent_invoice_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _current_by_bucket(versions: DataFrame) -> DataFrame:
+    """``current_versions`` in the order of the buckets, by one shuffle and one sort that also serve the write.
+
+    Most numbers come once, so reducing all rows before the shuffle would sort them for nothing. Only the
+    numbers that would overfill a task are reduced first.
+    """
+    if hot := hot_keys(versions, "invoice_no"):
+        is_hot = F.col("invoice_no").isin(hot)
+        versions = versions.where(~is_hot).unionByName(current_versions(versions.where(is_hot), "bucket"))
+    in_order = versions.repartitionByRange(versions.count() // _ROWS_PER_TASK + 1, "bucket", "invoice_no")
+    return current_versions(in_order, "bucket")
+
+
 def _fitting_block_size(invoices: DataFrame) -> int:
     """A size that divides the bulk of these numbers into a few blocks, leaving most partitions for growth."""
     low, high = invoices.agg(F.percentile_approx("invoice_no", [0.05, 0.95], 100)).first()[0]

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from routebook.folders import Folder, Journal
 from routebook.operators.keyed import lookup
-from routebook.operators.skew import KeyFilter
+from routebook.operators.skew import KeyFilter, within_bounds
 from routebook.workspace import materialize
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -112,28 +112,34 @@ class StoredTable:
         reader = self._spark.read.schema(self._schema).option("basePath", self._folder)
         return reader.parquet(*folders).select(*self._schema.names)
 
-    def commit(self, rows: DataFrame, replacing: Collection[str] = (), label: str | None = None) -> None:
+    def commit(
+        self, rows: DataFrame, replacing: Collection[str] = (), label: str | None = None, *, clustered: bool = False
+    ) -> None:
         """Add ``rows``, and in the same step drop all stored rows of the partitions in ``replacing``.
 
-        Partitions that many small commits have scattered are first rewritten in one piece.
+        Partitions that many small commits have scattered are first rewritten in one piece. Rows that are
+        ``clustered`` by partition already, in tasks of a fitting size, are written without a shuffle.
         """
         if label in self._labels:
             return
         scattered = [name for name, commits in self._partitions.items() if len(commits) >= _MAX_FOLDERS_PER_PARTITION]
         if scattered:
             self._commit(self.read(scattered), scattered, None)
-        self._commit(rows, replacing, label)
+        self._commit(rows, replacing, label, clustered)
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The ``rows`` whose keys no stored row has, null matching null.
 
-        The keys must determine the partition. Of the stored rows, only those that share the first key
-        with one of ``rows`` are shuffled.
+        The keys must determine the partition. Of the stored rows, only those are shuffled that lie within
+        the bounds of ``rows`` and, unless these are very many, share the first key with one of them.
         """
         touched = self.touched_by(rows)
         if not touched:
             return rows
-        return lookup(rows, KeyFilter(rows, keys[0]).narrow(self.read(touched).select(*keys)), keys, "left_anti")
+        stored = within_bounds(self.read(touched).select(*keys), rows)
+        if stored.isEmpty():
+            return rows
+        return lookup(rows, KeyFilter(rows, keys[0]).narrow(stored), keys, "left_anti")
 
     def add_unseen(self, rows: DataFrame, label: str | None = None) -> None:
         """Add the ``rows`` that equal no stored row in all columns. If there are none, nothing is committed."""
@@ -165,15 +171,23 @@ class StoredTable:
             Folder(self._spark, folder).remove()
             self._written.remove(folder)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str | None = None) -> None:
+    def merge(
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        label: str | None = None,
+        *,
+        clustered: bool = False,
+    ) -> None:
         """Replace the partitions that ``changes`` touch by ``combine`` of their stored and new rows.
 
-        ``combine`` must keep rows within their partition. ``changes`` may be read twice.
+        ``combine`` must keep rows within their partition, and may leave them ``clustered`` for ``commit``.
+        ``changes`` may be read twice.
         """
         if label not in self._labels:
             touched = self.touched_by(changes)
             both = self.read(touched).unionByName(changes.select(*self._schema.names))
-            self.commit(combine(both), touched, label)
+            self.commit(combine(both), touched, label, clustered=clustered)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], label: str | None = None) -> None:
         """Put ``rows`` in place of the stored rows with the same keys, null matching null.
@@ -195,10 +209,10 @@ class StoredTable:
         kept = lookup(self.read(partitions), keys, keys.columns, "left_anti")
         self.commit(kept.unionByName(rows.select(*self._schema.names)), partitions, label)
 
-    def _commit(self, rows: DataFrame, replacing: Collection[str], label: str | None) -> None:
+    def _commit(self, rows: DataFrame, replacing: Collection[str], label: str | None, clustered: bool = False) -> None:
         commit = f"{self._number + 1}-{uuid.uuid4().hex[:8]}"
         partitions = self._partitions | {partition: [] for partition in replacing}
-        for partition in self._write(rows, f"{self._folder}/commit={commit}"):
+        for partition in self._write(rows, f"{self._folder}/commit={commit}", clustered):
             partitions[partition] = [*partitions.get(partition, []), commit]
             self._written.add(self._folder_of(commit, partition))
 
@@ -212,12 +226,13 @@ class StoredTable:
         self._journal.publish(self._number + 1, {"labels": labels, "partitions": partitions})
         self._number, self._labels, self._partitions = self._number + 1, labels, partitions
 
-    def _write(self, rows: DataFrame, folder: str) -> list[str]:
+    def _write(self, rows: DataFrame, folder: str, clustered: bool) -> list[str]:
         """Write rows to a new folder, and return their partitions.
 
         Rebalancing gives a small partition one file, and spreads a large one over as many tasks as it needs.
         """
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
-        typed.hint("rebalance", *self._folder_levels).write.partitionBy(*self._folder_levels).parquet(folder)
+        placed = typed if clustered else typed.hint("rebalance", *self._folder_levels)
+        placed.write.partitionBy(*self._folder_levels).parquet(folder)
         prefix = f"{self._partition_by}="
         return [name.removeprefix(prefix) for name in Folder(self._spark, folder).names() if name.startswith(prefix)]

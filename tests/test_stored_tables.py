@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+import uuid
 from datetime import date
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -164,6 +166,49 @@ def test_the_ledger_takes_later_exports(spark, tmp_path):
     assert_same_rows(current, [(70, 3, 4.0, 2), (71, 2, 1.0, 1), (72, 4, 2.0, 1)])
 
 
+def shuffled_rows(spark, work) -> int:
+    """How many rows all tasks write to shuffles during ``work``."""
+    context, tracker, tag = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker(), uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        work()
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, context.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+def test_a_load_is_shuffled_once_for_the_log_and_once_for_the_ledger(spark, tmp_path, as_on_a_cluster):
+    ledger, size = Ledger(spark, str(tmp_path), block_size=500), 2000
+    for day in (1, 2):
+        stamp = f"timestamp_ntz '2024-01-0{day}'"
+        load = spark.range(size).selectExpr(f"id + {day * size}", "id", stamp, "1D", "id", stamp)
+        load = load.toDF("seq", "customer_id", "invoice_ts", "total_cases", "invoice_no", "received_ts")
+        least = 2 * size + ledger.current.read().count()
+        assert least <= shuffled_rows(spark, partial(ledger.apply, load)) < least + size // 4
+    assert tuples(ledger.current.read().groupBy("versions").count()) == [(2, size)]
+
+
+def test_a_number_that_fills_a_load_counts_all_its_versions(spark, tmp_path):
+    ledger, stamp = Ledger(spark, str(tmp_path)), "timestamp_ntz '2024-01-01'"
+    load = spark.range(150_000).selectExpr("id", "id", stamp, "1D", "least(id, 2)", stamp)
+    ledger.apply(load.toDF("seq", "customer_id", "invoice_ts", "total_cases", "invoice_no", "received_ts"))
+    current = ledger.current.read().select("invoice_no", "seq", "versions")
+    assert_same_rows(current, [(0, 0, 1), (1, 1, 1), (2, 149_999, 149_998)])
+
+
+def test_rows_with_null_or_extreme_values_are_seen_again(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "id bigint, stamp timestamp_ntz, part int", "part")
+    values = [(None, None, 1), (-(2**63), "-0044-03-15 00:00:00.000001", 1), (2**63 - 1, "20024-01-01", 1)]
+    rows = spark.createDataFrame(values, "id bigint, stamp string, part int")
+    rows = rows.withColumn("stamp", rows.stamp.cast("timestamp_ntz"))
+    table.add_unseen(rows)
+    for again in (rows, rows.where("id IS NULL"), rows.where("id < 0")):
+        assert table.unseen(again, rows.columns).isEmpty()
+
+
 def test_landing_resumes_and_lets_the_worksheet_open_only_its_lookback(spark, dirty_dir, tmp_path):
     tables = {name: read_rows(dirty_dir, name) for name in SCHEMAS}
     for name in STAMPS:
