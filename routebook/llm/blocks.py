@@ -7,7 +7,7 @@ dense array operations.
 
 from __future__ import annotations
 
-import io
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -30,17 +30,17 @@ def block_rows(sender: int, addressed: Addressed) -> pa.Table:
     """One row for each block that ``sender`` has arrays for."""
     blocks, news, data = [], [], []
     for block, arrays in addressed:
-        np.savez(packed := io.BytesIO(), **arrays)
         blocks.append(block)
         news.append(np.count_nonzero(arrays.get("fresh", ())))
-        data.append(packed.getvalue())
+        data.append(_packed(arrays))
     numbers = [pa.array(column, pa.int64()) for column in (blocks, [sender] * len(blocks), news)]
     return pa.table([*numbers, pa.array(data, pa.binary())], ["block", "sender", "news", "data"])
 
 
 def opened(rows: pa.Table | pa.RecordBatch) -> list[Arrays]:
     """The arrays of some rows, ordered by sender so that the order of a shuffle does not matter."""
-    return [dict(np.load(io.BytesIO(rows["data"][int(at)].as_py()))) for at in np.argsort(rows["sender"])]
+    data = rows["data"]
+    return [_unpacked(data[at].as_buffer()) for at in np.argsort(rows["sender"]).tolist()]
 
 
 def map_blocks(blocks: DataFrame, step: Callable[[Arrays], Addressed]) -> DataFrame:
@@ -60,3 +60,28 @@ def join_blocks(blocks: DataFrame, sent: DataFrame, step: JoinStep) -> DataFrame
         return block_rows(key[0].as_py(), step(*opened(own), opened(received)))
 
     return blocks.groupBy("block").cogroup(sent.groupBy("block")).applyInArrow(run, BLOCK_ROWS)
+
+
+def gather_blocks(sent: DataFrame, step: Callable[[list[Arrays]], Addressed]) -> DataFrame:
+    """What ``step`` makes of all that was ``sent`` to each block, for steps that need nothing of the block itself."""
+
+    def run(key: tuple[pa.Scalar], received: pa.Table) -> pa.Table:
+        return block_rows(key[0].as_py(), step(opened(received)))
+
+    return sent.groupBy("block").applyInArrow(run, BLOCK_ROWS)
+
+
+def _packed(arrays: Arrays) -> bytes:
+    """The arrays as bytes, with 64-bit integers in as few bytes as their largest needs."""
+    parts = []
+    for name, values in arrays.items():
+        kept = np.min_scalar_type(values.view(np.uint64).max(initial=0)) if values.dtype == np.int64 else values.dtype
+        parts.append((name, values.dtype.str, values.shape, kept.str, values.astype(kept, copy=False).tobytes()))
+    return pickle.dumps(parts)
+
+
+def _unpacked(packed: pa.Buffer) -> Arrays:
+    return {
+        name: np.frombuffer(data, kept).astype(dtype, copy=False).reshape(shape)
+        for name, dtype, shape, kept, data in pickle.loads(packed)
+    }

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from routebook.folders import Folder
 from routebook.functions.columns import named
 from routebook.llm.arrays import slices
 from routebook.session import configured
@@ -37,12 +38,37 @@ def stored(rows: DataFrame) -> DataFrame:
     The checkpoint's size estimate is dropped. Joins multiply estimates, so in a loop they would grow to
     millions of digits. Without one, Spark also broadcasts the rows only after it has measured them.
     """
+    return _checkpoint(rows)[0]
+
+
+class LoopState:
+    """The successive states of a loop, of which only the latest takes up room in the shared folder."""
+
+    def __init__(self) -> None:
+        self._written: Folder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """``stored(rows)``. They may derive from the state before, which cannot be read afterwards."""
+        saved, folder = _checkpoint(rows)
+        self.clear()
+        self._written = folder
+        return saved
+
+    def clear(self) -> None:
+        """Remove the checkpoint that this very object wrote last."""
+        if self._written is not None:
+            self._written.remove()
+            self._written = None
+
+
+def _checkpoint(rows: DataFrame) -> tuple[DataFrame, Folder]:
+    """The stored rows, and the new folder that was made for them."""
     spark = rows.sparkSession
     with configured(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         # Spark reads that setting when a DataFrame is made, so this has to be a new one.
         saved = materialize(rows.select("*"))._jdf
     plain = spark._jsparkSession.internalCreateDataFrame(saved.queryExecution().toRdd(), saved.schema(), False)
-    return DataFrame(plain, spark)
+    return DataFrame(plain, spark), Folder(spark, saved.queryExecution().logical().rdd().getCheckpointFile().get())
 
 
 def sized_for_join(table: DataFrame, row_bytes: Column | int) -> DataFrame:

@@ -20,6 +20,7 @@ from routebook.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 _EDGE = ("node", "other", "distance", "fresh")
+_MEETING = ("row", "other", "distance", "fresh")
 # No two unit vectors are this far apart, so an edge that has not been measured gives way to any that has.
 _UNMEASURED = 5
 _SHORTCUTS = 4
@@ -79,15 +80,21 @@ class Descent:
         edges = nearest(edges, self.nodes.degree)
         return self.nodes.deal(edges["node"], edges)
 
-    def introduce(self, block: Arrays, reversed_edges: list[Arrays]) -> Addressed:
-        """Send each node's vector to its neighbours in both directions, and to itself."""
+    def arrange(self, block: Arrays, reversed_edges: list[Arrays]) -> Addressed:
+        """The block with the round's meetings: each node goes to its neighbours in both directions, and to itself."""
         numbers = block["numbers"]
         loops = dict(zip(_EDGE, [numbers, numbers, np.zeros(len(numbers), np.float32), np.ones(len(numbers), bool)]))
         edges = nearest(concat([loops, block, *reversed_edges], _EDGE), 2 * self.nodes.degree)
         edges["row"] = edges.pop("node") - numbers[0]
-        return self.nodes.deal_with_vectors(edges, self.nodes.senders(block))
+        yield int(numbers[0]) // self.nodes.block_size, block | {f"meeting_{name}": edges[name] for name in _MEETING}
 
-    def compare(self, block: Arrays, introduced: list[Arrays]) -> Addressed:
+    def introduce(self, block: Arrays, wave: int, waves: int) -> Addressed:
+        """Send each node's vector to its meetings in those blocks whose turn it is in this ``wave``."""
+        edges = {name: block[f"meeting_{name}"] for name in _MEETING}
+        due = edges["other"] // self.nodes.block_size % waves == wave
+        return self.nodes.deal_with_vectors(take(edges, due), self.nodes.senders(block))
+
+    def compare(self, introduced: list[Arrays]) -> Addressed:
         """Among the neighbours of each node, propose to each the few others that would improve its list most."""
         edges, senders = _received(introduced, "distance", "fresh")
         width = 2 * self.nodes.degree
@@ -96,7 +103,7 @@ class Descent:
         members, stale = np.zeros(present.shape, np.int64), np.zeros(present.shape, bool)
         members[present], stale[present] = edges["other"], ~edges["fresh"]
 
-        proposals, step = [], max(_VALUES_AT_ONCE // (width * max(width, block["vectors"].shape[1])), 1)
+        proposals, step = [], max(_VALUES_AT_ONCE // (width * max(width, senders["vectors"].shape[1])), 1)
         for some in (slice(at, at + step) for at in range(0, len(members), step)):
             distances = _pairwise_distances(senders["vectors"][members[some]], present[some])
             np.putmask(distances, stale[some, :, None] & stale[some, None, :], np.inf)
@@ -108,6 +115,15 @@ class Descent:
         best = nearest(concat(proposals, _EDGE[:3]), self.nodes.degree)
         return self.nodes.deal(best["node"], best)
 
+    def shortlist(self, proposed: list[Arrays]) -> Addressed:
+        """Of the proposals for one block, as many for each node as its list can take."""
+        best = nearest(concat(proposed, _EDGE[:3]), self.nodes.degree)
+        yield int(best["node"][0]) // self.nodes.block_size, best
+
+    def improve(self, block: Arrays, proposed: list[Arrays]) -> Addressed:
+        """End the round: the block without its meetings, and with the proposals merged."""
+        return self.nodes.merge({name: block[name] for name in ("numbers", "vectors", *_EDGE)}, proposed)
+
     def finish(self, block: Arrays, reversed_edges: list[Arrays]) -> Addressed:
         """The block as a search reads it: each node's ``links`` in both directions, from its ``offsets`` on."""
         edges = nearest(concat([block, *reversed_edges], _EDGE[:3]), 2 * self.nodes.degree)
@@ -125,25 +141,33 @@ class Search:
     queries: Side
 
     def ask(self, beams: Arrays) -> Addressed:
-        """Send each query to the nodes in its beam that it has not been to."""
-        edges = {"row": beams["node"] - beams["numbers"][0], "other": beams["other"]}
-        return self.nodes.deal_with_vectors(take(edges, beams["fresh"]), self.queries.senders(beams))
+        """Ask for the links of the nodes in each beam that its query has not been to."""
+        edges = take({name: beams[name] for name in _EDGE[:2]}, beams["fresh"])
+        return self.nodes.deal(edges["other"], edges)
 
     def reopen(self, beams: Arrays) -> Addressed:
         """Have every node in the beams visited again, since wider beams would have kept more of its links."""
         yield int(beams["numbers"][0]) // self.queries.block_size, beams | {"fresh": np.ones_like(beams["fresh"])}
 
     def follow(self, block: Arrays, asked: list[Arrays]) -> Addressed:
-        """Pass queries on along the links, and to the next few numbers: those are random, and bridge clusters."""
-        if not asked:
-            return ()
-        edges, senders = _received(asked)
-        slots = edges["other"] - block["numbers"][0]
-        links = ranges(block["offsets"][slots], np.diff(block["offsets"])[slots])
-        shortcuts = (edges["other"][:, None] + np.arange(_SHORTCUTS + 1)) % self.nodes.size
-        rows = np.append(np.repeat(edges["row"], links.lengths), np.repeat(edges["row"], _SHORTCUTS + 1))
-        onward = {"row": rows, "other": np.append(block["links"][links.values], shortcuts)}
-        return self.nodes.deal_with_vectors(onward, senders)
+        """Tell the queries where the links of those nodes lead."""
+        for edges in asked:
+            slots = edges["other"] - block["numbers"][0]
+            links = ranges(block["offsets"][slots], block["offsets"][slots + 1] - block["offsets"][slots])
+            answer = {"node": edges["node"], "count": links.lengths, "links": block["links"][links.values]}
+            yield int(edges["node"][0]) // self.queries.block_size, answer
+
+    def visit(self, beams: Arrays, answers: list[Arrays]) -> Addressed:
+        """Send queries along the links, and to the next few numbers: those are random, and bridge clusters.
+
+        A query's vector goes to a block once, and a node is named once, however many links lead there.
+        """
+        linked, fresh = concat(answers, ("node", "count", "links")), beams["fresh"]
+        shortcuts = (beams["other"][fresh, None] + np.arange(_SHORTCUTS + 1)) % self.nodes.size
+        askers = np.append(np.repeat(linked["node"], linked["count"]), np.repeat(beams["node"][fresh], _SHORTCUTS + 1))
+        pairs = np.sort(np.append(linked["links"], shortcuts) * self.queries.block_size + askers - beams["numbers"][0])
+        others, rows = np.divmod(pairs[runs(pairs)[0]], self.queries.block_size)
+        return self.nodes.deal_with_vectors({"row": rows, "other": others}, self.queries.senders(beams))
 
     def score(self, block: Arrays, arrived: list[Arrays]) -> Addressed:
         """Measure the queries against the nodes they reached, and return those that would enter their beams."""
@@ -159,6 +183,11 @@ class Search:
         best = nearest(take(found, distance < senders["radius"][rows]), self.queries.degree)
         return self.queries.deal(best["node"], best)
 
+    def advance(self, beams: Arrays, scored: list[Arrays], wave: int, waves: int) -> Addressed:
+        """The beams with their finds merged, or as they were if this ``wave`` was not their turn."""
+        block = int(beams["numbers"][0]) // self.queries.block_size
+        return self.queries.merge(beams, scored) if block % waves == wave else [(block, beams)]
+
 
 def random_edges(numbers: np.ndarray, known: np.ndarray, count: int, size: int) -> Arrays:
     """Unmeasured edges from each of ``numbers`` to one ``known`` node, and to random others of ``size`` nodes."""

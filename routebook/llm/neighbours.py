@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routebook.llm.blocks import BLOCK_ROWS, JoinStep, block_rows, join_blocks, map_blocks, opened
-from routebook.llm.frames import stored
+from routebook.llm.blocks import BLOCK_ROWS, JoinStep, block_rows, gather_blocks, join_blocks, map_blocks, opened
+from routebook.llm.frames import LoopState, stored
 from routebook.llm.graph_steps import Descent, Search, Side, nearest, random_edges
 from routebook.llm.recall import RecallGauge
 from routebook.llm.vectors import cosine, unit_rows, usable_vectors
@@ -27,6 +27,10 @@ _BLOCK_VALUES = 2**18
 _LARGEST_BLOCK = 4096
 _ENTRY_POINTS = 8
 _RESCORED_PER_RESULT = 4
+_WAVE_BYTES = 2**31
+_MAX_WAVES = 64
+# What following one edge sends in all, apart from vectors: the edge itself and the proposals that come of it.
+_DESCENT_EDGE_BYTES, _SEARCH_EDGE_BYTES = 64, 16
 
 
 @dataclass(frozen=True)
@@ -37,6 +41,7 @@ class NeighbourGraph:
         members: Every indexed ``vec_id``, with its vector's ``digest``.
         nodes: Each node's ``number``, ``digest`` and original ``embedding``.
         blocks: The nodes' unit vectors and links, one row per block.
+        wave_bytes: About how much a search shuffles at a time.
     """
 
     members: DataFrame
@@ -44,35 +49,51 @@ class NeighbourGraph:
     blocks: DataFrame
     side: Side
     dimensions: int
+    wave_bytes: int = _WAVE_BYTES
 
 
 def build_graph(
-    vectors: DataFrame, *, degree: int = 32, settled: float = 0.1, max_rounds: int = 20, block_size: int | None = None
+    vectors: DataFrame,
+    *,
+    degree: int = 32,
+    settled: float = 0.1,
+    max_rounds: int = 20,
+    block_size: int | None = None,
+    wave_bytes: int = _WAVE_BYTES,
 ) -> NeighbourGraph:
     """Index every usable ``embedding`` under its ``vec_id``; other columns are ignored.
 
-    Each node starts with ``degree`` random neighbours. In every round, three joins bring each node's
+    Each node starts with ``degree`` random neighbours. In every round, a few joins bring each node's
     neighbours together, compare them with each other and keep the improvements. The descent ends once a
     round replaces less than the share ``settled`` of all edges. A task holds one block of ``block_size``
     nodes, by default 1 MB of vectors, and about twice ``degree`` neighbours for each.
 
+    A round sends each vector to up to twice ``degree`` blocks. So the blocks take turns, in waves that shuffle
+    about ``wave_bytes``, or a 64th of the round if that is more. A wave's files are freed before the next.
+
     Vectors that are null, zero or not finite throughout take no part, nor do rows without an id. Shorter
     vectors are filled up with zeros. Rows that share an id are one vector: the least of their usable ones.
     """
-    members = stored(usable_vectors(vectors))
-    nodes, size = _numbered(_distinct(members))
+    indexed, state, shortlists = LoopState(), LoopState(), LoopState()
+    members = indexed.store(usable_vectors(vectors))
+    nodes, size = _numbered(state.store(_distinct(members)))
+    members = indexed.store(members.drop("embedding"))
     dimensions = nodes.agg(F.max(F.size("embedding"))).first()[0] or 1
     side = Side(size, block_size or min(max(_BLOCK_VALUES // dimensions, 1), _LARGEST_BLOCK), degree)
 
     descent = Descent(side)
     blocks = _starting_blocks(nodes.withColumn("known", F.col("number") + 1), side, dimensions, degree, size)
+    blocks = state.store(blocks)
+    sent = size * (min(2 * degree, side.blocks) * 4 * dimensions + 2 * degree * _DESCENT_EDGE_BYTES)
     for _ in range(max_rounds):
-        introduced = _join(blocks, map_blocks(blocks, descent.reverse), descent.introduce, side)
-        blocks = stored(_join(blocks, _join(blocks, introduced, descent.compare, side), side.merge, side))
+        blocks = state.store(_join(blocks, map_blocks(blocks, descent.reverse), descent.arrange, side))
+        proposals = _proposals(blocks, descent, _waves(sent, wave_bytes, side), shortlists)
+        blocks = state.store(_join(blocks, proposals, descent.improve, side))
+        shortlists.clear()
         if _news(blocks) <= settled * size * min(degree, size - 1):
             break
-    blocks = stored(_join(blocks, map_blocks(blocks, descent.reverse), descent.finish, side))
-    return NeighbourGraph(members.drop("embedding"), nodes, blocks, side, dimensions)
+    blocks = state.store(_join(blocks, map_blocks(blocks, descent.reverse), descent.finish, side))
+    return NeighbourGraph(members, nodes, blocks, side, dimensions, wave_bytes)
 
 
 def search_graph(
@@ -108,16 +129,18 @@ def search_graph(
 
     gauge = RecallGauge(graph.blocks, asked, count, graph.dimensions, k, probes)
     beams = _starting_blocks(asked.fillna({"known": 0}), side, graph.dimensions, _ENTRY_POINTS, graph.side.size)
+    state = LoopState()
+    beams = state.store(beams)
     front = partial(_front, size=_RESCORED_PER_RESULT * (k + 1))
     while True:
-        beams = _settled(graph, beams, side)
+        beams = _settled(graph, beams, side, state)
         found = beams.mapInArrow(front, "query long, number long, distance float")
         recall = gauge.recall(found)
         logging.getLogger(__name__).info("recall %.3f with a beam of %d", recall, side.degree)
         if recall >= min_recall or side.degree >= max_beam:
             break
         side = replace(side, degree=min(2 * side.degree, max_beam))
-        beams = stored(map_blocks(beams, Search(graph.side, side).reopen))
+        beams = state.store(map_blocks(beams, Search(graph.side, side).reopen))
     if recall < min_recall:
         warnings.warn(f"the recall is only {recall:.3f}; raise max_beam or the graph's degree", stacklevel=2)
 
@@ -135,15 +158,35 @@ def search_graph(
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-def _settled(graph: NeighbourGraph, beams: DataFrame, side: Side) -> DataFrame:
-    """The beams after as many hops as it takes for no link to lead nearer."""
+def _proposals(blocks: DataFrame, descent: Descent, waves: int, shortlists: LoopState) -> DataFrame:
+    """The improvements that a round's meetings find. Between waves, only each node's best are kept."""
+    proposals = None
+    for wave in range(waves):
+        found = gather_blocks(map_blocks(blocks, partial(descent.introduce, wave=wave, waves=waves)), descent.compare)
+        if proposals is not None:
+            found = found.union(shortlists.store(gather_blocks(proposals, descent.shortlist)))
+        proposals = found.coalesce(4 * descent.nodes.blocks)
+    return proposals
+
+
+def _settled(graph: NeighbourGraph, beams: DataFrame, side: Side, state: LoopState) -> DataFrame:
+    """The beams after as many hops as it takes for no link to lead nearer. In a large hop the queries take turns."""
     search = Search(graph.side, side)
-    while _news(beams):
-        reached = _join(graph.blocks, map_blocks(beams.where("news > 0"), search.ask), search.follow, graph.side)
-        beams = stored(_join(beams, _join(graph.blocks, reached, search.score, graph.side), side.merge, side))
+    while links := _news(beams) * 2 * graph.side.degree:
+        sent = min(links, side.size * graph.side.blocks) * 4 * graph.dimensions + links * _SEARCH_EDGE_BYTES
+        waves = _waves(sent, graph.wave_bytes, side)
+        for wave in range(waves):
+            due = beams.where((F.col("news") > 0) & (F.col("block") % waves == wave))
+            linked = _join(graph.blocks, map_blocks(due, search.ask), search.follow, graph.side)
+            scored = _join(graph.blocks, _join(due, linked, search.visit, side), search.score, graph.side)
+            beams = state.store(_join(beams, scored, partial(search.advance, wave=wave, waves=waves), side))
     return beams
 
 
+def _waves(sent: int, wave_bytes: int, side: Side) -> int:
+    return max(min(-(-sent // wave_bytes), side.blocks, _MAX_WAVES), 1)
+
+
 def _distinct(vectors: DataFrame) -> DataFrame:
     return vectors.select("digest", "embedding").dropDuplicates(["digest"])
 
@@ -164,7 +207,7 @@ def _starting_blocks(numbered: DataFrame, side: Side, dimensions: int, edges: in
         return block_rows(block, [(block, own | random_edges(numbers, rows["known"].to_numpy(), edges, nodes))])
 
     placed = numbered.withColumn("block", F.floor(F.col("number") / side.block_size))
-    return stored(placed.groupBy("block").applyInArrow(start, BLOCK_ROWS).coalesce(4 * side.blocks))
+    return placed.groupBy("block").applyInArrow(start, BLOCK_ROWS).coalesce(4 * side.blocks)
 
 
 def _join(blocks: DataFrame, sent: DataFrame, step: JoinStep, side: Side) -> DataFrame:

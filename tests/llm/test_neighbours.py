@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import logging
 import math
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from routebook.llm.blocks import opened
+from routebook.llm.graph_steps import Search, Side, random_edges
 from routebook.llm.neighbours import build_graph, search_graph
 from tests.support.compare import assert_same_rows, frame
 
@@ -85,3 +87,33 @@ def test_a_single_vector_and_an_empty_index_have_no_neighbours(spark):
     table = spark.createDataFrame([(0, [1.0, 2.0])], VECTORS)
     assert search_graph(build_graph(table), table).isEmpty()
     assert search_graph(build_graph(table.limit(0)), table).isEmpty()
+
+
+def test_waves_change_no_result_and_leave_no_files_behind(spark):
+    vectors = np.random.default_rng(2).standard_normal((120, 4)).astype(np.float32)
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+
+    def run(**settings) -> tuple[list, list]:
+        before = set(shared.glob("*/rdd-*"))
+        graph = build_graph(table, degree=8, max_rounds=2, block_size=40, **settings)
+        found = sorted(search_graph(graph, table.where("vec_id % 40 = 0"), beam=64).collect())
+        assert len(set(shared.glob("*/rdd-*")) - before) <= 10
+        blocks = opened(graph.blocks.toArrow())
+        return [set(links) for block in blocks for links in np.split(block["links"], block["offsets"][1:-1])], found
+
+    assert run(wave_bytes=20_000) == run()
+
+
+def test_a_hop_sends_a_querys_vector_to_each_block_once():
+    search, numbers = Search(Side(100, 10, 50), Side(1, 1, 20)), np.arange(1)
+    beams = {"numbers": numbers, "vectors": np.ones((1, 4), np.float32)} | random_edges(numbers, numbers, 20, 100)
+    everywhere = {"links": np.tile(np.arange(100), 10), "offsets": 100 * np.arange(11)}
+    answers = [
+        answer
+        for block, asked in search.ask(beams)
+        for _, answer in search.follow(everywhere | {"numbers": 10 * block + np.arange(10)}, [asked])
+    ]
+    assert not any("vectors" in answer for answer in answers)
+    visits = [(block, len(sent["vectors"]), len(sent["other"])) for block, sent in search.visit(beams, answers)]
+    assert visits == [(block, 1, 10) for block in range(10)]
